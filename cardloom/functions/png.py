@@ -1,0 +1,127 @@
+"""Reading and writing PNG pictures as RGB arrays, following the public PNG specification."""
+
+import struct
+import zlib
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+HEADER = ">IIBBBBB"
+MAX_PIXELS = 50_000_000
+
+# Colour types with their samples per pixel and their allowed bits per sample.
+GREY, RGB, PALETTE, GREY_ALPHA, RGB_ALPHA = 0, 2, 3, 4, 6
+LAYOUTS = {
+    GREY: (1, (1, 2, 4, 8, 16)),
+    RGB: (3, (8, 16)),
+    PALETTE: (1, (1, 2, 4, 8)),
+    GREY_ALPHA: (2, (8, 16)),
+    RGB_ALPHA: (4, (8, 16)),
+}
+
+# The passes of each interlace method: first row, first column, row step, column step.
+PASSES = {
+    0: [(0, 0, 1, 1)],
+    1: [
+        (0, 0, 8, 8),
+        (0, 4, 8, 8),
+        (4, 0, 8, 4),
+        (0, 2, 4, 4),
+        (2, 0, 4, 2),
+        (0, 1, 2, 2),
+        (1, 0, 2, 1),
+    ],
+}
+
+
+def decode(content: bytes) -> np.ndarray:
+    """Return a height x width x 3 array of bytes; transparency is ignored.
+
+    Raises ``ValueError`` for anything that is not a complete, undamaged PNG.
+    """
+    try:
+        return _decode(_chunks(content))
+    except (KeyError, IndexError, struct.error, zlib.error) as error:
+        raise ValueError(f"Damaged PNG: {error!r}") from error
+
+
+def encode(pixels: np.ndarray) -> bytes:
+    """Write a height x width x 3 array of bytes as an RGB PNG."""
+    height, width, _ = pixels.shape
+    scanlines = np.pad(pixels.reshape(height, -1), ((0, 0), (1, 0)))
+    chunks = [
+        b"IHDR" + struct.pack(HEADER, width, height, 8, RGB, 0, 0, 0),
+        b"IDAT" + zlib.compress(scanlines.tobytes()),
+        b"IEND",
+    ]
+    return SIGNATURE + b"".join(
+        struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk))
+        for chunk in chunks
+    )
+
+
+def _chunks(content: bytes) -> dict[bytes, bytearray]:
+    if not content.startswith(SIGNATURE):
+        raise ValueError("Not a PNG.")
+    chunks: dict[bytes, bytearray] = {}
+    start = len(SIGNATURE)
+    while b"IEND" not in chunks:
+        length, kind = struct.unpack_from(">I4s", content, start)
+        end = start + 8 + length
+        if struct.unpack_from(">I", content, end)[0] != zlib.crc32(content[start + 4 : end]):
+            raise ValueError("Damaged PNG: wrong checksum.")
+        chunks.setdefault(kind, bytearray()).extend(content[start + 8 : end])
+        start = end + 4
+    return chunks
+
+
+def _decode(chunks: dict[bytes, bytearray]) -> np.ndarray:
+    width, height, depth, colour, _, _, interlace = struct.unpack(HEADER, chunks[b"IHDR"])
+    channels, depths = LAYOUTS[colour]
+    if depth not in depths or not 0 < width * height <= MAX_PIXELS:
+        raise ValueError(f"Unsupported PNG: {width}x{height} pixels of {depth} bits.")
+
+    samples = np.empty((height, width, channels), np.uint8)
+    inflater, packed = zlib.decompressobj(), chunks[b"IDAT"]
+    for row, col, row_step, col_step in PASSES[interlace]:
+        target = samples[row::row_step, col::col_step]
+        if target.size:
+            n_lines, n_samples = len(target), target[0].size
+            line_bytes = 1 + (n_samples * depth + 7) // 8
+            raw = np.frombuffer(inflater.decompress(packed, n_lines * line_bytes), np.uint8)
+            packed = inflater.unconsumed_tail
+            lines = _unfilter(raw.reshape(n_lines, line_bytes), max(1, channels * depth // 8))
+            target[:] = _unpack(lines, depth)[:, :n_samples].reshape(target.shape)
+
+    if colour == PALETTE:
+        palette = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)
+        return palette.take(samples[..., 0], axis=0)
+    if colour in (GREY, GREY_ALPHA):
+        return samples[..., :1].repeat(3, axis=2) * np.uint8(255 // (2 ** min(depth, 8) - 1))
+    return samples[..., :3]
+
+
+def _unpack(lines: np.ndarray, depth: int) -> np.ndarray:
+    """One byte for each sample; a 16-bit sample keeps its high byte."""
+    if depth >= 8:
+        return lines[:, :: depth // 8]
+    shifts = np.arange(8 - depth, -1, -depth, dtype=np.uint8)
+    return ((lines[..., None] >> shifts) & (2**depth - 1)).reshape(len(lines), -1)
+
+
+def _unfilter(scanlines: np.ndarray, pixel_bytes: int) -> np.ndarray:
+    """Undo the line filters. Pixels on one anti-diagonal are independent and go together."""
+    filters, residuals = scanlines[:, :1], scanlines[:, 1:]
+    if not filters.any():
+        return residuals
+    residuals = residuals.reshape(len(scanlines), -1, pixel_bytes)
+    height, width, _ = residuals.shape
+    padded = np.zeros((height + 1, width + 1, pixel_bytes), np.int16)
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = near = np.stack([padded[y + 1, x], padded[y, x + 1], padded[y, x]])
+        paeth = np.abs(left + up - corner - near).argmin(axis=0).choose(near)
+        predicted = filters[y].choose([0, left, up, (left + up) // 2, paeth])
+        padded[y + 1, x + 1] = (residuals[y, x] + predicted) & 0xFF
+    return padded[1:, 1:].astype(np.uint8).reshape(height, -1)

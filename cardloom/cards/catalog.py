@@ -19,8 +19,8 @@ from cardloom.functions.type_line import (
 )
 from cardloom.functions.values import map_values, or_default
 from cardloom.operators.joins import attach
+from cardloom.sources.web import HTTP_OK
 
-HTTP_OK = 200
 # The endpoints that list no subtypes, and the categories that share the list of spell types.
 PLAIN_ENDPOINTS = {"supertypes": SUPERTYPE, "types": TYPE}
 SPELL_CATEGORY, SPELL_TYPES = "Spell", ["Instant", "Sorcery"]

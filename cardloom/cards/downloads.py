@@ -1,19 +1,22 @@
 """The image download as table work: what is pending, how each slot ended, and thumbnails."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.cards.catalog import HTTP_OK
 from cardloom.cards.image_paths import SIZES
 from cardloom.functions.times import utc_date, utc_hour
 from cardloom.operators.joins import attach, flag_listed, keep_unlisted
 from cardloom.operators.pictures import CHANNEL_MEANS, resized
+from cardloom.sources.file_store import store_files
+from cardloom.sources.web import HTTP_OK, Getter, fetch_urls, http_get
 
 # The size of a 'small' picture, and the larger sizes that are scaled down to it.
 THUMBNAIL_WIDTH, THUMBNAIL_HEIGHT = 146, 204
 OVERSIZED = ("normal", "large")
 
 NO_URL, SKIPPED, FETCHED, FAILED = "no_url", "skipped", "fetched", "failed"
+# A work list is small in bytes but slow to do, so it is cut finer than its size would suggest.
+TASKS_PER_CORE = 4
 
 
 def pending_paths(slots: DataFrame, listing: DataFrame) -> DataFrame:
@@ -37,21 +40,44 @@ def with_attempts(pending: DataFrame, fetches: DataFrame) -> DataFrame:
     return attach(pending, history, ["url"]).withColumn("n_attempts", F.zeroifnull("n_attempts"))
 
 
-def slot_outcomes(slots: DataFrame, listing: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add each slot's ``outcome``, and ``size_bytes`` and ``fetched_at`` of the last good answer."""
-    answers = (
+def good_answers(fetches: DataFrame) -> DataFrame:
+    """``size_bytes`` and ``fetched_at`` of the last successful answer for each ``url``."""
+    return (
         fetches.where(F.col("status") == HTTP_OK)
         .groupBy("url")
         .agg(F.max(F.struct("fetched_at", "fetch_id", "size_bytes")).alias("answer"))
         .select("url", "answer.size_bytes", "answer.fetched_at")
     )
+
+
+def fetch_and_store(pending: DataFrame, root: str, get: Getter = http_get) -> DataFrame:
+    """Download each pending path, scale it down if need be, and store it under ``root``.
+
+    Pictures go from the server to the store inside one task and are never shuffled. Returns a log
+    with the ``http_status`` and the store's ``outcome`` of each try.
+    """
+    work = pending.select("path", "url", F.col("image_size").alias("size_label"))
+    n_tasks = work.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
+    answers = fetch_urls(work.repartition(n_tasks, "path"), get)
+    files = thumbnails(answers, "path", "url", F.col("status").alias("http_status")).select(
+        *("path", "url", "http_status"),
+        F.col("thumbnail").alias("content"),
+        F.length("thumbnail").cast("bigint").alias("size_bytes"),
+        F.current_timestamp().alias("fetched_at"),
+    )
+    return store_files(files, root)
+
+
+def slot_outcomes(slots: DataFrame, listing: DataFrame, fetched: DataFrame, on: str) -> DataFrame:
+    """Add each slot's ``outcome``. ``fetched`` has one row for each URL or path that came through."""
     outcome = (
         F.when(F.col("url").isNull(), NO_URL)
         .when(F.col("is_stored"), SKIPPED)
         .when(F.col("fetched_at").isNotNull(), FETCHED)
         .otherwise(FAILED)
     )
-    answered = attach(flag_listed(slots, listing), answers, ["url"])
+    answers = fetched.select(on, "size_bytes", "fetched_at")
+    answered = attach(flag_listed(slots, listing), answers, [on])
     return answered.withColumn("outcome", outcome).drop("is_stored")
 
 
@@ -99,7 +125,7 @@ def hourly_progress(fetches: DataFrame) -> DataFrame:
     )
 
 
-def thumbnails(bodies: DataFrame, *keep: str) -> DataFrame:
+def thumbnails(bodies: DataFrame, *keep: Column | str) -> DataFrame:
     """Scale oversized ``content`` down and pass the rest through; a broken picture is 'failed'."""
     is_oversized, content = F.col("size_label").isin(*OVERSIZED), F.col("content")
     result = resized(F.when(is_oversized, content), THUMBNAIL_WIDTH, THUMBNAIL_HEIGHT)

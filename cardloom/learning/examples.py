@@ -16,7 +16,7 @@ from cardloom.workspace import checkpoint
 
 # Every partition sends its own statistics for every tree node, so more partitions than cores only
 # add traffic. More are used only when a partition would otherwise outgrow a task's memory.
-MIN_PARTITION_ROWS = 2_500
+MIN_PARTITION_ROWS = 1_000
 MAX_PARTITION_ROWS = 2_000_000
 
 
@@ -43,7 +43,8 @@ class Examples:
 
         Bootstrap samples are drawn by position, so the rows are partitioned and sorted by ``key``
         and checkpointed: neither the input order nor a lost executor changes the fitted model.
-        ``parallel_fits`` says how many fits will share the cores.
+        ``parallel_fits`` says how many fits will share the cores; a small table is cut less finely
+        for many.
         """
         counts = class_counts(df, label)
         if not counts:
@@ -55,9 +56,9 @@ class Examples:
         # Stating the number of classes spares each fit a pass; Spark insists on at least two.
         metadata = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
 
-        cores = df.sparkSession.sparkContext.defaultParallelism // parallel_fits
+        cores = df.sparkSession.sparkContext.defaultParallelism
         n_partitions = max(
-            min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)),
+            min(cores, math.ceil(n_rows / (MIN_PARTITION_ROWS * parallel_fits))),
             math.ceil(n_rows / MAX_PARTITION_ROWS),
         )
         rows = (

@@ -44,7 +44,7 @@ class Model:
         Features are picked by name, so the order of the table's columns does not matter.
         """
         require_columns(df, *self.features)
-        is_scorable = all_finite(self.features)
+        is_scorable = all_finite(df, self.features)
         blank = F.array_repeat(F.lit(0.0), len(self.features))
         values = F.when(is_scorable, feature_array(self.features)).otherwise(blank)
         scored = self.pipeline.transform(df.withColumn(VECTOR, array_to_vector(values)))

@@ -16,6 +16,7 @@ from pyspark.ml.feature import (
     MinMaxScaler,
     Normalizer,
     StandardScaler,
+    VarianceThresholdSelector,
 )
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
@@ -49,6 +50,7 @@ PREPROCESSORS = {
     "standard": partial(StandardScaler, withMean=True),
     "max_abs": MaxAbsScaler,
     "unit_length": Normalizer,
+    "drop_near_constant": partial(VarianceThresholdSelector, varianceThreshold=0.01),
 }
 
 # With cached node ids a task carries only the nodes being split, not all trees grown so far.

@@ -17,8 +17,6 @@ from cardloom.learning.recipes import CLASS_NO, PREDICTED_NO, Recipe
 from cardloom.operators.splitting import stratified_folds
 from cardloom.session import run_together
 
-N_FOLDS = 5
-
 STANDARD_CANDIDATES = (
     Recipe.of("random_forest", numTrees=20, maxDepth=10, featureSubsetStrategy="0.5"),
     Recipe.of("random_forest", "min_max", numTrees=20, maxDepth=10, featureSubsetStrategy="0.2"),
@@ -49,7 +47,7 @@ def best_first(trials: Iterable[Trial]) -> list[Trial]:
 class CrossValidation:
     """Fixed stratified folds of some examples, on which any number of recipes can be scored."""
 
-    def __init__(self, examples: Examples, n_folds: int = N_FOLDS):
+    def __init__(self, examples: Examples, n_folds: int):
         if examples.n_rows < n_folds:
             raise EmptyDatasetError(f"{examples.n_rows} rows cannot fill {n_folds} folds.")
         self._rows = stratified_folds(examples.rows, examples.key, CLASS_NO, n_folds)

@@ -1,10 +1,10 @@
 """Choosing columns, checking rows against rules, and removing incomplete and repeated rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from cardloom.functions.text import as_decimal, as_integer
 from cardloom.functions.values import as_cell, column, non_empty, or_default, present, quoted
@@ -16,14 +16,14 @@ Rules = Mapping[str, Column]
 CELL_TYPES = ("empty", "bigint", "double", "string")
 
 
-def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
+def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """The names of the numeric columns, in table order."""
-    return _columns_of_type(df, NumericType, set(exclude))
+    return _columns_of_type(df, NumericType, exclude)
 
 
-def text_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
+def text_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """The names of the text columns, in table order."""
-    return _columns_of_type(df, StringType, set(exclude))
+    return _columns_of_type(df, StringType, exclude)
 
 
 def columns_with_prefix(columns: Iterable[str], prefixes: Iterable[str]) -> dict[str, str]:
@@ -73,10 +73,12 @@ def is_complete(columns: Sequence[str]) -> Column:
     return ~F.array_contains(F.array(*(F.isnull(column(name)) for name in columns)), True)
 
 
-def all_finite(columns: Sequence[str]) -> Column:
+def all_finite(df: DataFrame, columns: Sequence[str]) -> Column:
     """Whether every one of the numeric columns holds a finite number; never null."""
-    tests = (f"abs(double({quoted(name)})) < double('Infinity')" for name in columns)
-    return F.expr(f"array_contains(array({', '.join(tests)}), false) IS FALSE")
+    floating = set(_columns_of_type(df, (DoubleType, FloatType)))
+    tests = [f"{quoted(name)} IS NOT NULL" for name in columns]
+    tests += [f"abs({quoted(name)}) < double('Infinity')" for name in columns if name in floating]
+    return F.expr(" AND ".join(tests))
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -94,7 +96,7 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     return missing_to_null(df).groupBy(*content).agg(*totals).select(key, *content, "n_copies")
 
 
-def as_cells(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+def as_cells(df: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Every column but those to ``keep`` as spreadsheet-safe text that is never null."""
     fields = [field for field in df.schema if field.name not in keep]
     return df.withColumns({f.name: as_cell(column(f.name), f.dataType) for f in fields})
@@ -110,9 +112,9 @@ def cell_type_number(cell: Column) -> Column:
     )
 
 
-def infer_types(df: DataFrame) -> DataFrame:
+def infer_types(df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """Cast each text column to bigint or double if all of its non-empty cells allow it."""
-    names = text_columns(df)
+    names = text_columns(df, exclude)
     if not names:
         return df
     widest = df.agg(*(F.max(cell_type_number(column(name))) for name in names)).first()
@@ -121,5 +123,5 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.withColumns({n: non_empty(column(n)).cast(kind) for n, kind in numeric.items()})
 
 
-def _columns_of_type(df: DataFrame, kind: type, exclude: set[str]) -> list[str]:
+def _columns_of_type(df: DataFrame, kind: type | tuple, exclude: Collection[str] = ()) -> list[str]:
     return [f.name for f in df.schema if isinstance(f.dataType, kind) and f.name not in exclude]

@@ -79,7 +79,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Ranks are computed on the distinct values and joined back, so the rows are never sorted.
     """
-    rows = df.where(all_finite(columns)).select(*map(quoted, columns))
+    rows = df.where(all_finite(df, columns)).select(*map(quoted, columns))
     frequencies = stack_numbers(rows, columns).groupBy("column_no", "column_value").count()
     mean_rank = F.col("n_so_far") - (F.col("count") - 1) / 2
     ranks = stage(
@@ -89,7 +89,9 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     ranked = rows.toDF(*(f"value_{number}" for number in range(len(columns))))
     for number in range(len(columns)):
-        own = ranks.for_join().where(F.col("column_no") == number).drop("column_no")
+        own = ranks.rows.where(F.col("column_no") == number).drop("column_no")
+        # One column of many values must not cost the others, with their hot keys, a shuffle.
+        own = F.broadcast(own) if ranks.is_small else stage(own).for_join()
         ranked = ranked.join(own.toDF(f"value_{number}", f"rank_{number}"), f"value_{number}")
     in_order = ranked.select(*(f"rank_{number}" for number in range(len(columns))))
     return pearson_matrix(in_order.toDF(*columns), columns).withColumnRenamed("n_pairs", "n_rows")

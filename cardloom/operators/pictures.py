@@ -1,5 +1,6 @@
 """Resizing pictures that lie in a binary column."""
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +15,10 @@ CHANNEL_MEANS = ("mean_red", "mean_green", "mean_blue")
 
 
 def resized(content: Column, width: int, height: int) -> Column:
-    """Stretch a PNG to the given size: a struct of the new ``picture`` and its channel means.
+    """Stretch a picture to the given size: a struct of the PNG ``picture`` and its channel means.
 
-    All fields are null for content that is null, damaged or no picture.
+    All fields are null for content that is null, damaged or no picture. Formats other than PNG
+    are read only where Pillow is installed on the executors.
     """
     result = pa.struct({"picture": pa.binary(), **dict.fromkeys(CHANNEL_MEANS, pa.float64())})
 
@@ -30,22 +32,38 @@ def resized(content: Column, width: int, height: int) -> Column:
 
 def resample(pixels: np.ndarray, width: int, height: int) -> np.ndarray:
     """Make each new pixel the mean of the area that it covers, which keeps the overall colour."""
-    rows = _coverage(len(pixels), height) @ pixels.reshape(len(pixels), -1).astype(np.float32)
-    columns = rows.reshape(height, -1, 3).swapaxes(0, 1).reshape(-1, height * 3)
-    result = (_coverage(len(columns), width) @ columns).reshape(width, height, 3).swapaxes(0, 1)
-    return np.rint(result).clip(0, 255).astype(np.uint8)
+    lines = _resample_lines(pixels, height)
+    result = _resample_lines(lines.swapaxes(0, 1), width).swapaxes(0, 1)
+    return np.rint(result).astype(np.uint8)
 
 
-def _coverage(n_old: int, n_new: int) -> np.ndarray:
-    """Entry [i, j] is the share of new pixel i that old pixel j fills."""
-    edges = np.linspace(0, n_old, n_new + 1, dtype=np.float32)[:, None]
-    filled = (edges - np.arange(n_old, dtype=np.float32)).clip(0, 1)
-    return np.diff(filled, axis=0) * np.float32(n_new / n_old)
+def _resample_lines(lines: np.ndarray, n_new: int) -> np.ndarray:
+    """Each new line is a weighted sum of the few old lines that it overlaps."""
+    n_old = len(lines)
+    edges = np.linspace(0, n_old, n_new + 1)[:, None]
+    sources = edges[:-1].astype(int) + np.arange(n_old // n_new + 2)
+    overlap = (edges[1:] - sources).clip(0, 1) - (edges[:-1] - sources).clip(0, 1)
+    weights = (overlap * n_new / n_old).astype(np.float32)
+    gathered = lines.reshape(n_old, -1).take(sources, axis=0, mode="clip")
+    return (weights[:, None] @ gathered.astype(np.float32)).reshape(n_new, *lines.shape[1:])
+
+
+def _decode(content: bytes) -> np.ndarray:
+    if content.startswith(png.SIGNATURE):
+        return png.decode(content)
+    try:
+        from PIL import Image
+    except ImportError as error:
+        raise ValueError("Not a PNG.") from error
+    try:
+        return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+    except (OSError, SyntaxError, Image.DecompressionBombError) as error:
+        raise ValueError("Not a readable picture.") from error
 
 
 def _resize(content: bytes | None, width: int, height: int) -> dict:
     try:
-        pixels = resample(png.decode(content or b""), width, height)
+        pixels = resample(_decode(content or b""), width, height)
     except ValueError:
         return {}
     means = pixels.mean(axis=0).mean(axis=0)

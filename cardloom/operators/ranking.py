@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cardloom.operators.joins import attach
 from cardloom.workspace import checkpoint, stage
 
+MAX_WINDOW_ROWS = 50_000
+
 
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[str], **amounts: Column
@@ -20,7 +22,7 @@ def running_totals(
     sum of the slices before it.
     """
     staged = stage(df)
-    if staged.is_small:
+    if staged.is_small and staged.n_rows <= MAX_WINDOW_ROWS:
         return _windowed_totals(staged.rows, by, order, amounts)
 
     ranged = staged.rows.repartitionByRange(*by, *order)

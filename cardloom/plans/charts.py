@@ -7,46 +7,55 @@ from cardloom.cards import charts
 from cardloom.cards.features import KEY, LABEL, MEASURES, feature_columns, indicator_columns
 from cardloom.operators import correlation
 from cardloom.operators.distribution import Distribution, outliers
+from cardloom.registry import job
 from cardloom.sources.tables import read_table
 
 
+@job
 def cmc_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cards by cost in bins of width 1, in both binnings that the charts use."""
     return charts.cost_histograms(Distribution(_features(spark, data_dir), ["cmc"]))
 
 
+@job
 def feature_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cards for each number of colours, types and supertypes, and for each rarity."""
     return charts.bar_counts(Distribution(_features(spark, data_dir), charts.BAR_CHART_COLUMNS))
 
 
+@job
 def indicator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cards having each colour, colour identity, type and supertype."""
     return charts.trait_counts(_features(spark, data_dir))
 
 
+@job
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the box plots of cost, colour count and text length."""
     numbers = Distribution(_features(spark, data_dir), charts.BOX_PLOT_COLUMNS)
     return numbers.boxplots(charts.BOX_PLOT_COLUMNS)
 
 
+@job
 def boxplot_outliers_by_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cards whose cost or text length is an outlier for their rarity."""
     labelled = _features(spark, data_dir).where(F.col(LABEL).isNotNull())
     return outliers(labelled, KEY, ["cmc", "text_length"], by=[LABEL])
 
 
+@job
 def yearly_feature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the rarity mix, cost and text length change by release year."""
     return charts.yearly_trends(_features(spark, data_dir))
 
 
+@job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the Pearson correlations of all measures, indicators and the label."""
     return charts.correlations(_features(spark, data_dir))
 
 
+@job
 def strong_correlation_pairs(
     spark: SparkSession, data_dir: str, threshold: float = 0.75
 ) -> DataFrame:
@@ -54,6 +63,7 @@ def strong_correlation_pairs(
     return correlation.strong_pairs(correlation_matrix(spark, data_dir), threshold)
 
 
+@job
 def correlated_feature_groups(
     spark: SparkSession, data_dir: str, threshold: float = 0.4
 ) -> DataFrame:
@@ -63,11 +73,13 @@ def correlated_feature_groups(
     return correlation.linked_groups(correlation.pearson_matrix(table, names), names, threshold)
 
 
+@job
 def rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute Spearman correlations of the measures and the label, which long tails do not sway."""
     return correlation.spearman_matrix(_features(spark, data_dir), [*MEASURES, LABEL])
 
 
+@job
 def rarity_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly each indicator is tied to the rarity class."""
     table = _features(spark, data_dir)

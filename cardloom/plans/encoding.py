@@ -8,10 +8,12 @@ from cardloom.cards.features import KEY, LIST_PREFIXES, MEASURES, NEW_FROM_YEAR
 from cardloom.functions.lists import split_list
 from cardloom.operators.encoding import MultiHotEncoder, list_vocabulary, sparse_encode
 from cardloom.operators.scaling import MinMaxScaler, StandardScaler, clean_and_scale
+from cardloom.registry import job
 from cardloom.sources.tables import read_table, write_table
 from cardloom.workspace import output_folder
 
 
+@job
 def multi_hot_vocabulary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -21,6 +23,7 @@ def multi_hot_vocabulary(
     return write_table(vocabulary, output_folder(spark, out_dir), "vocabulary")
 
 
+@job
 def multi_hot_saved_vocabulary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, new_from: int = NEW_FROM_YEAR
 ) -> DataFrame:
@@ -37,6 +40,7 @@ def multi_hot_saved_vocabulary(
     return newer.select(KEY, encoder.flags().alias("flags"), encoder.unseen().alias("unseen"))
 
 
+@job
 def subtype_sparse_encoding(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -48,12 +52,14 @@ def subtype_sparse_encoding(
     return sparse_encode(rows, KEY, "subtypes", saved)
 
 
+@job
 def feature_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the six measures to mean 0 and standard deviation 1."""
     rows = read_table(spark, data_dir, "card_features").select(KEY, *MEASURES)
     return StandardScaler.fit(rows, MEASURES).apply(rows, "_z").drop(*MEASURES)
 
 
+@job
 def minmax_fit_apply(
     spark: SparkSession, data_dir: str, new_from: int = NEW_FROM_YEAR
 ) -> DataFrame:
@@ -65,6 +71,7 @@ def minmax_fit_apply(
     return scaler.apply(rows, "_scaled").drop(*MEASURES)
 
 
+@job
 def metadata_clean_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the metadata to its complete, distinct rows, with the numbers scaled to [0, 1]."""
     return clean_and_scale(read_table(spark, data_dir, "card_metadata"), KEY)

@@ -15,6 +15,7 @@ from cardloom.operators.quality import require_rows
 from cardloom.operators.splitting import TEST, TRAIN
 from cardloom.plans import processing, training
 from cardloom.plans.metadata import card_metadata_build
+from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources import storage
 from cardloom.sources.tables import read_table, table_path, write_table
@@ -34,6 +35,7 @@ class Stage(NamedTuple):
     settings: str = ""
 
 
+@job
 def records_to_model_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, recipe: Recipe = RARITY_FOREST
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The image download, and audits of the image folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardloom import schemas
 from cardloom.cards import downloads, image_audits
@@ -8,20 +9,25 @@ from cardloom.cards.image_paths import download_slots
 from cardloom.cards.records import eligibility_rules
 from cardloom.operators.cleaning import keep_valid
 from cardloom.operators.joins import keep_unlisted
+from cardloom.registry import job
 from cardloom.session import run_together
+from cardloom.sources import storage
 from cardloom.sources.file_store import list_files
-from cardloom.sources.tables import read_table, write_table
+from cardloom.sources.tables import literal_table, read_table, write_table, write_tables
 from cardloom.sources.versioned import VersionedTable
+from cardloom.sources.web import Getter, http_get
 from cardloom.workspace import output_folder, spread
 
 STORE_NAME = "images"
 
 
+@job
 def image_download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the size, URL and target path of every image to download."""
     return download_slots(read_table(spark, data_dir, "card_records"))
 
 
+@job
 def pending_image_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the work list of a restarted download, with the results of earlier tries."""
     pending = downloads.pending_paths(
@@ -31,11 +37,12 @@ def pending_image_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.with_attempts(work, read_table(spark, data_dir, "image_fetches"))
 
 
+@job
 def image_download_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Settle every image slot against the recorded server answers, and report the totals.
 
-    Writes ``download_log``, ``download_report`` and the grown ``image_files`` listing. What earlier
-    runs into the same folder fetched counts as stored, so a restart fetches nothing twice.
+    Writes ``download_log``, ``download_report`` and the listing ``updated_image_files``. What
+    earlier runs into the same folder fetched counts as stored, so a restart fetches nothing twice.
     """
     out_dir = output_folder(spark, out_dir)
     records = read_table(spark, data_dir, "card_records")
@@ -44,32 +51,53 @@ def image_download_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     if fetched.version() >= 0:
         listing = listing.union(keep_unlisted(fetched.read(), listing))
 
-    outcomes = downloads.slot_outcomes(
-        download_slots(records), listing, read_table(spark, data_dir, "image_fetches")
-    )
+    answers = downloads.good_answers(read_table(spark, data_dir, "image_fetches"))
+    outcomes = downloads.slot_outcomes(download_slots(records), listing, answers, on="url")
     outcomes = write_table(outcomes, out_dir, "download_log")
     new_files = downloads.fetched_files(outcomes)
-
-    def write_report() -> DataFrame:
-        n_cards = keep_valid(records, eligibility_rules()).count()
-        return write_table(downloads.download_report(outcomes, n_cards), out_dir, "download_report")
-
     report, _, _ = run_together(
         spark,
         [
-            write_report,
+            lambda: _write_report(records, outcomes, out_dir),
             lambda: fetched.add(new_files),
-            lambda: write_table(listing.union(new_files), out_dir, "image_files"),
+            lambda: write_table(listing.union(new_files), out_dir, "updated_image_files"),
         ],
     )
     return report
 
 
+@job
+def image_download_live(
+    spark: SparkSession, data_dir: str, out_dir: str, get: Getter = http_get
+) -> DataFrame:
+    """Download the missing images over HTTP into the tree ``images`` under ``out_dir``.
+
+    Writes ``fetch_log``, ``download_log``, ``download_report`` and the ``image_files`` listing. The
+    tree itself says what is stored, so a restart fetches only what is still missing.
+    """
+    root = f"{out_dir}/{STORE_NAME}"
+    records = read_table(spark, data_dir, "card_records")
+    slots = download_slots(records)
+    listing = literal_table(spark, [], schemas.TABLES["image_files"])
+    if storage.exists(spark, root):
+        listing = list_files(spark, root).drop("folder")
+
+    tries = downloads.fetch_and_store(downloads.pending_paths(slots, listing), root, get)
+    stored = tries.where(F.col("outcome") != downloads.FAILED)
+    outcomes = downloads.slot_outcomes(slots, listing, stored, on="path")
+    outcomes = write_table(outcomes, out_dir, "download_log")
+    grown = listing.union(downloads.fetched_files(outcomes))
+    write_tables({"fetch_log": tries, "image_files": grown}, out_dir)
+    return _write_report(records, outcomes, out_dir)
+
+
+@job
 def image_thumbnail_resize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale downloaded normal and large pictures to thumbnail size, isolating broken files."""
     return downloads.thumbnails(spread(read_table(spark, data_dir, "image_bodies")), "image_id")
 
 
+@job
 def image_store_listing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -79,6 +107,7 @@ def image_store_listing(
     return files.select("path", "folder", "size_bytes")
 
 
+@job
 def image_path_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find images that are saved under a path at which the metadata job never looks."""
     return image_audits.path_mismatches(
@@ -86,6 +115,7 @@ def image_path_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def orphan_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored files that nothing refers to. None is deleted."""
     return image_audits.orphan_files(
@@ -95,8 +125,14 @@ def orphan_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def image_coverage_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of each set's artwork is stored, pending or not on offer."""
     return image_audits.coverage_by_set(
         read_table(spark, data_dir, "card_records"), read_table(spark, data_dir, "image_files")
     )
+
+
+def _write_report(records: DataFrame, outcomes: DataFrame, out_dir: str) -> DataFrame:
+    n_cards = keep_valid(records, eligibility_rules()).count()
+    return write_table(downloads.download_report(outcomes, n_cards), out_dir, "download_report")

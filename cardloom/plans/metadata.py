@@ -8,6 +8,7 @@ from cardloom.cards.catalog import TYPE_LISTS, TypeCatalog, word_lists
 from cardloom.cards.image_paths import expected_paths
 from cardloom.cards.records import count_by_eligibility, flat_fields
 from cardloom.operators.quality import require_rows
+from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources.csv_files import read_csv, write_csv
 from cardloom.sources.tables import read_table, write_table
@@ -16,6 +17,7 @@ from cardloom.workspace import checkpoint, output_folder, spread
 CSV_NAME = "card_metadata.csv"
 
 
+@job
 def card_metadata_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -41,6 +43,7 @@ def card_metadata_build(
     return kept
 
 
+@job
 def record_rejections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List every record that yields no metadata row, and keep it whole in ``rejected_records``."""
     rejected = metadata.rejected_records(
@@ -50,34 +53,40 @@ def record_rejections(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.select("card_id", "name", "reason")
 
 
+@job
 def eligible_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records by language and layout, marking those that the jobs will take."""
     return count_by_eligibility(read_table(spark, data_dir, "card_records"))
 
 
+@job
 def record_scalar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each record's flat fields, with defaults for the missing ones."""
     fields = (value.alias(name) for name, value in flat_fields().items())
     return read_table(spark, data_dir, "card_records").select("card_id", *fields)
 
 
+@job
 def image_path_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the image paths that the metadata job looks for, for each named card."""
     named = read_table(spark, data_dir, "card_records").where(F.col("name").isNotNull())
     return named.select("card_id", expected_paths().alias("paths"))
 
 
+@job
 def type_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each card's type line into supertypes, types and subtypes."""
     lines = spread(read_table(spark, data_dir, "card_records").select("card_id", "type_line"))
     return read_catalog(spark, data_dir).parse(lines).select("card_id", *TYPE_LISTS)
 
 
+@job
 def unknown_type_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the type-line words that the catalogue lacks, to show where it is out of date."""
     return read_catalog(spark, data_dir).unknown_words(read_table(spark, data_dir, "card_records"))
 
 
+@job
 def metadata_csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the metadata as CSV and return it as a reader of that export will see it."""
     rows = read_table(spark, data_dir, "card_metadata")

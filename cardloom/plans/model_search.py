@@ -13,6 +13,7 @@ from cardloom.learning.selection import STANDARD_CANDIDATES, CrossValidation, Tr
 from cardloom.operators.metrics import evaluate
 from cardloom.operators.splitting import TEST, TRAIN, stratified_split
 from cardloom.plans import training
+from cardloom.registry import job
 from cardloom.session import CONCURRENT_ACTIONS
 from cardloom.sources.tables import literal_table, write_table
 from cardloom.workspace import output_folder
@@ -24,46 +25,52 @@ RANKING = (
 )
 
 
+@job
 def cross_validated_model_ranking(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     candidates: Sequence[Recipe] = STANDARD_CANDIDATES,
+    n_folds: int = 5,
 ) -> DataFrame:
     """Compare a fixed set of classifiers, list the best three, and refit and save the winner.
 
     Writes every candidate's score to ``candidate_scores``.
     """
-    ranking = _choose(spark, data_dir, out_dir, lambda folds: folds.score(candidates))
+    ranking = _choose(spark, data_dir, out_dir, n_folds, lambda folds: folds.score(candidates))
     return ranking.drop("generation")
 
 
+@job
 def evolutionary_model_search(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     population: int = Search.population,
     generations: int = Search.generations,
+    n_folds: int = 3,
 ) -> DataFrame:
     """Evolve preprocessor and classifier combinations, list the best three and save the winner.
 
-    Writes every candidate's score, with the generation that bred it, to ``candidate_scores``.
+    Writes every candidate's score, with the generation that bred it, to ``candidate_scores``. The
+    search tries fifty candidates by default, so it uses fewer folds than the fixed comparison.
     """
     search = Search(population, generations)
-    return _choose(spark, data_dir, out_dir, lambda folds: search.run(folds.score))
+    return _choose(spark, data_dir, out_dir, n_folds, lambda folds: search.run(folds.score))
 
 
 def _choose(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
+    n_folds: int,
     compete: Callable[[CrossValidation], list[Trial]],
 ) -> DataFrame:
     out_dir = output_folder(spark, out_dir)
     table = training.read_training_table(spark, data_dir)
     rows = stratified_split(table.where(training.is_usable(table)), KEY, LABEL)
     examples = training.card_examples(rows.where(F.col("split") == TRAIN), CONCURRENT_ACTIONS)
-    trials = best_first(compete(CrossValidation(examples)))
+    trials = best_first(compete(CrossValidation(examples, n_folds)))
 
     winner = Model.fit(trials[0].recipe, examples)
     winner.save(spark, f"{out_dir}/{training.MODEL_NAME}")

@@ -12,6 +12,7 @@ from cardloom.operators import metrics
 from cardloom.operators.quality import ACCURACY_THRESHOLD, apply_gate, validate_dataset
 from cardloom.operators.splitting import TEST
 from cardloom.plans.training import MODEL_NAME, train_and_hold_out
+from cardloom.registry import job
 from cardloom.sources.tables import literal_table, read_table, write_table
 from cardloom.sources.versioned import VersionedTable
 from cardloom.workspace import checkpoint, output_folder
@@ -19,6 +20,7 @@ from cardloom.workspace import checkpoint, output_folder
 log = logging.getLogger(__name__)
 
 
+@job
 def model_monitoring_run(
     spark: SparkSession,
     data_dir: str,
@@ -59,6 +61,7 @@ def model_monitoring_run(
     return verdict.select("n_test", "n_correct", "accuracy", "threshold", "test_status", "alert")
 
 
+@job
 def quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decide for every past monitoring run whether it calls for an alert.
 
@@ -76,6 +79,7 @@ def quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+@job
 def run_accuracy_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each run's accuracy and mean absolute error on the class codes."""
     pairs = predictions.pairs_by_run(_prediction_log(spark, data_dir))
@@ -88,6 +92,7 @@ def metrics_of_run(spark: SparkSession, data_dir: str, run_id: int) -> Row:
     return metrics.evaluate(predictions.distinct_predictions(own))
 
 
+@job
 def classification_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -97,6 +102,7 @@ def classification_report(
     return write_table(report, output_folder(spark, out_dir), "class_report")
 
 
+@job
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each model which rarities it mistakes for which."""
     runs = read_table(spark, data_dir, "monitor_runs")
@@ -104,12 +110,14 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_cells(pairs, ["model_name"])
 
 
+@job
 def top_models(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Rank the best models by their accuracy over all their runs."""
     runs = read_table(spark, data_dir, "monitor_runs")
     return predictions.best_models(_prediction_log(spark, data_dir), runs, k)
 
 
+@job
 def error_analysis_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often, and in which direction, each card name's rarity is misjudged."""
     records = read_table(spark, data_dir, "card_records")

@@ -12,11 +12,13 @@ from cardloom.operators.distribution import Distribution
 from cardloom.operators.encoding import MultiHotEncoder, list_vocabulary
 from cardloom.plans import profiles
 from cardloom.plans.splits import split_tables
+from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources.tables import read_table, write_table, write_tables
 from cardloom.workspace import checkpoint, output_folder
 
 
+@job
 def feature_table_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -39,6 +41,7 @@ def feature_table_build(
     return rows.select(*features.LEADING_COLUMNS, indicators, LABEL, "split")
 
 
+@job
 def exploration_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Analyse the metadata: clean it against the stored images, encode, split and profile it.
 
@@ -82,6 +85,7 @@ def exploration_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+@job
 def metadata_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the metadata rows that each cleaning rule of the analysis removes."""
     return features.cleaning_funnel(

@@ -9,6 +9,7 @@ from cardloom.operators import profiling, sketches
 from cardloom.operators.cleaning import distinct_rows, is_complete, text_columns
 from cardloom.operators.distribution import Distribution
 from cardloom.operators.splitting import sample_rows
+from cardloom.registry import job
 from cardloom.schemas import METADATA_COLUMNS
 from cardloom.session import run_together
 from cardloom.sources.tables import read_table, write_table
@@ -18,22 +19,26 @@ SAMPLE_FIELDS = (KEY, "image_paths", "collector_number", "year", "rarity", "type
 MANY_VALUED_FIELDS = ("name", "set_code", "collector_number", "type_line")
 
 
+@job
 def metadata_sample(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Draw a repeatable random sample of metadata rows for a first look."""
     return sample_rows(read_table(spark, data_dir, "card_metadata").select(*SAMPLE_FIELDS), KEY, n)
 
 
+@job
 def metadata_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in each metadata column."""
     return profiling.missing_profile(read_table(spark, data_dir, "card_metadata"), METADATA_COLUMNS)
 
 
+@job
 def metadata_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each numeric metadata column, with exact quartiles."""
     summary = Distribution(read_table(spark, data_dir, "card_metadata"), RAW_MEASURES).summary()
     return summary.select("column_name", "n_values", *profiling.REPORT_STATISTICS)
 
 
+@job
 def metadata_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count exactly the distinct values in each metadata column."""
     metadata = read_table(spark, data_dir, "card_metadata")
@@ -44,23 +49,27 @@ def metadata_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def metadata_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the copies of each distinct metadata row, and say whether it lacks a value."""
     distinct = distinct_rows(read_table(spark, data_dir, "card_metadata"), KEY)
     return distinct.select(KEY, "n_copies", is_complete(METADATA_COLUMNS).alias("is_complete"))
 
 
+@job
 def feature_zero_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the zeros in each measure and in the label."""
     return profiling.zero_profile(read_table(spark, data_dir, "card_features"), [*MEASURES, LABEL])
 
 
+@job
 def indicator_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the indicators from rarest to most common, flagging those too rare to learn from."""
     table = read_table(spark, data_dir, "card_features")
     return profiling.imbalance_profile(table, indicator_columns(table))
 
 
+@job
 def feature_profile_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -78,28 +87,33 @@ def feature_profile_report(
     return run_together(spark, [write_report, write_overview])[0]
 
 
+@job
 def feature_profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feature table's rows, columns, missing cells and repeated rows."""
     return profiling.profile_overview(read_table(spark, data_dir, "card_features").drop(KEY))
 
 
+@job
 def feature_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of columns with gaps, many zeros, one value, imbalance or a strong correlation."""
     content = read_table(spark, data_dir, "card_features").drop(KEY)
     return profiling.profile_alerts(content, correlations(content), indicator_columns(content))
 
 
+@job
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of each numeric metadata column in a single pass."""
     return sketches.estimate_quartiles(read_table(spark, data_dir, "card_metadata"), RAW_MEASURES)
 
 
+@job
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values in each text field of the records."""
     records = read_table(spark, data_dir, "card_records")
     return sketches.estimate_distinct(records, text_columns(records))
 
 
+@job
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names, sets, numbers and type lines that make up 1% of the records or more."""
     records = read_table(spark, data_dir, "card_records")

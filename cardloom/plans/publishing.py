@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.cleaning import as_cells
 from cardloom.operators.splitting import TEST, TRAIN, random_split
+from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources.csv_files import read_csv, write_csv
 from cardloom.sources.tables import read_table, write_tables
@@ -27,6 +28,7 @@ PUBLISHED_FIELDS = (
 SET_SCHEMA = "card_id BIGINT, " + ", ".join(f"{name} STRING" for name in PUBLISHED_FIELDS)
 
 
+@job
 def raw_split_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split all records 70/30, write both sets as CSV and publish each as its own table."""
     out_dir = output_folder(spark, out_dir)
@@ -40,6 +42,7 @@ def raw_split_publish(spark: SparkSession, data_dir: str, out_dir: str | None =
     return publish_sets(spark, out_dir, out_dir)
 
 
+@job
 def publish_sets(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Publish ``train.csv`` and ``test.csv`` as the tables ``raw_train`` and ``raw_test``.
 

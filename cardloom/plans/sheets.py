@@ -5,21 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.operators import worksheets
+from cardloom.registry import job
 from cardloom.sources.tables import read_table, write_table
 from cardloom.workspace import checkpoint, output_folder
 
 
+@job
 def sheet_header_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each worksheet's rows in order under its header, and square off ragged ones."""
     return worksheets.promote_headers(read_table(spark, data_dir, "sheet_rows"))
 
 
+@job
 def sheet_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each worksheet column from all of its cells."""
     squared = worksheets.square_off(read_table(spark, data_dir, "sheet_rows"))
     return worksheets.column_facts(squared).drop("low", "high")
 
 
+@job
 def sheet_clean_scale(
     spark: SparkSession,
     data_dir: str,

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from cardloom.cards.features import KEY, LABEL
 from cardloom.operators import splitting
 from cardloom.operators.splitting import TEST, TRAIN
+from cardloom.registry import job
 from cardloom.sources.tables import read_table, write_tables
 from cardloom.workspace import output_folder
 
 
+@job
 def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the labelled cards 70/30 with exact class proportions, and write both sets."""
     rows = splitting.stratified_split(read_table(spark, data_dir, "card_features"), KEY, LABEL)
@@ -17,12 +19,14 @@ def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return rows.where(F.col(LABEL).isNotNull()).select(KEY, LABEL, "split")
 
 
+@job
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the labelled cards to five folds that are balanced in size and class."""
     labelled = read_table(spark, data_dir, "card_features").where(F.col(LABEL).isNotNull())
     return splitting.stratified_folds(labelled.select(KEY, LABEL), KEY, LABEL)
 
 
+@job
 def split_sizes_by_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the training and test cards that the 70/30 split gives each rarity."""
     rows = splitting.stratified_split(read_table(spark, data_dir, "card_features"), KEY, LABEL)

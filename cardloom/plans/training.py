@@ -14,14 +14,16 @@ from cardloom.operators.cleaning import all_finite
 from cardloom.operators.quality import validate_dataset
 from cardloom.operators.scaling import MinMaxScaler
 from cardloom.operators.splitting import TEST, TRAIN, random_split, stratified_split
+from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources import storage
 from cardloom.sources.tables import literal_table, read_table, write_table, write_tables
-from cardloom.workspace import output_folder
+from cardloom.workspace import output_folder, spread
 
 MODEL_NAME = "model"
 
 
+@job
 def feature_vector_assembly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def feature_vector_assembly(
     return table.where(is_usable(table)).select(KEY, vector, F.col(LABEL).alias("label"))
 
 
+@job
 def forest_train_evaluate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, recipe: Recipe = RARITY_FOREST
 ) -> DataFrame:
@@ -53,6 +56,7 @@ def forest_train_evaluate(
     return predictions
 
 
+@job
 def scaled_forest_predict(
     spark: SparkSession, data_dir: str, recipe: Recipe = SCALED_FOREST
 ) -> DataFrame:
@@ -62,6 +66,7 @@ def scaled_forest_predict(
     return predict_cards(fit_cards(recipe, rows.where(F.col("split") == TRAIN)), rows, "split")
 
 
+@job
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
@@ -79,6 +84,7 @@ def saved_model_scoring(
     return write_table(predictions, out_dir, "predictions")
 
 
+@job
 def forest_feature_importance(
     spark: SparkSession, data_dir: str, recipe: Recipe = RARITY_FOREST
 ) -> DataFrame:
@@ -104,7 +110,7 @@ def read_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_usable(table: DataFrame) -> Column:
     """Whether a row of the feature table has its label and a finite value for every feature."""
-    return all_finite([*feature_columns(table), LABEL])
+    return all_finite(table, [*feature_columns(table), LABEL])
 
 
 def set_aside_unusable(table: DataFrame, out_dir: str) -> None:
@@ -127,7 +133,7 @@ def fit_cards(recipe: Recipe, table: DataFrame) -> Model:
 
 def predict_cards(model: Model, table: DataFrame, *keep: str) -> DataFrame:
     """Each card's id, ``label`` and ``predicted`` rarity code."""
-    return model.predict(table).select(KEY, F.col(LABEL).alias("label"), *keep, "predicted")
+    return model.predict(spread(table)).select(KEY, F.col(LABEL).alias("label"), *keep, "predicted")
 
 
 def train_and_hold_out(

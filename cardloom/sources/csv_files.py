@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cardloom.functions.values import column
-from cardloom.operators.cleaning import infer_types
 from cardloom.sources import storage
 
 # The cell texts that pandas reads as a missing value by default.
@@ -38,27 +37,31 @@ def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: str | StructType | None = None,
+    schema: str | StructType,
+    missing_words: Sequence[str] = MISSING_WORDS,
+) -> DataFrame:
+    """Read what :func:`write_csv` wrote. A header or a cell that does not fit fails the read."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    cells = read_csv_text(spark, path, declared.names, missing_words=missing_words)
+    return cells.withColumns({f.name: column(f.name).cast(f.dataType) for f in declared})
+
+
+def read_csv_text(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
     separator: str = ",",
     missing_words: Sequence[str] = MISSING_WORDS,
     line_separator: str | None = "\n",
 ) -> DataFrame:
-    """Read a CSV file or folder; empty cells and ``missing_words`` become null.
+    """Read a CSV file or folder as text; empty cells and ``missing_words`` become null.
 
-    With a ``schema``, a header or a cell that does not fit it fails the read. Without one, the
-    types are inferred from all cells. ``line_separator=None`` detects each file's line ending, at
-    the price that line breaks inside cells may come back as plain line feeds.
+    The header must match ``columns``, if given. ``line_separator=None`` detects each file's line
+    ending, at the price that line breaks inside cells may come back as plain line feeds.
     """
-    storage.require_path(spark, path)
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST")
-    if declared:
-        as_text = StructType([StructField(name, StringType()) for name in declared.names])
-        reader = reader.schema(as_text).option("enforceSchema", False)
-    raw = reader.csv(path, sep=separator, lineSep=line_separator)
-
+    reader = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    if columns:
+        reader = reader.schema(StructType([StructField(name, StringType()) for name in columns]))
+    raw = reader.csv(storage.require_path(spark, path), sep=separator, lineSep=line_separator)
     missing = [F.lit(word) for word in ("", *missing_words)]
-    cells = raw.withColumns({n: F.when(~column(n).isin(missing), column(n)) for n in raw.columns})
-    if not declared:
-        return infer_types(cells)
-    return cells.withColumns({f.name: column(f.name).cast(f.dataType) for f in declared})
+    return raw.withColumns({n: F.when(~column(n).isin(missing), column(n)) for n in raw.columns})

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardloom.sources import storage
 from cardloom.sources.tables import literal_table
@@ -38,13 +39,13 @@ HELPER_FOLDERS = ("_temporary", "_spark_metadata")
 def store_files(files: DataFrame, root: str) -> DataFrame:
     """Write each row's ``content`` to its ``path`` under ``root``, leaving existing files alone.
 
-    Returns ``path`` and ``outcome``: 'written', 'exists' or 'failed'. A file appears under its
-    name only when complete, so a repeated task neither damages nor repeats a write. A path that
-    leads out of the root fails.
+    In the returned rows ``content`` gives way to ``outcome``: 'written', 'exists' or 'failed'. A
+    file appears under its name only when complete, so a repeated task cannot damage it. A row
+    without content fails, and so does a path that leads out of the root.
     """
     write = partial(_store_batches, storage.qualified(files.sparkSession, root))
-    outcomes = files.select("path", "content").mapInArrow(write, "path STRING, outcome STRING")
-    return checkpoint(outcomes)
+    schema = StructType(list(files.drop("content").schema)).add("outcome", "string")
+    return checkpoint(files.mapInArrow(write, schema))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +82,7 @@ def _store_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             _store(file_system, base, path.as_py(), content.as_py())
             for path, content in zip(batch["path"], batch["content"])
         ]
-        yield pa.record_batch({"path": batch["path"], "outcome": pa.array(outcomes, pa.string())})
+        yield batch.drop_columns("content").append_column("outcome", pa.array(outcomes, pa.string()))
 
 
 def _store(file_system: fs.FileSystem, base: str, path: str | None, content: bytes | None) -> str:

@@ -18,12 +18,14 @@ from cardloom.learning.recipes import RARITY_FOREST
 from cardloom.operators.profiling import moment_profile
 from cardloom.plans import training
 from cardloom.plans.metadata import read_catalog
+from cardloom.registry import job
 from cardloom.sources.tables import read_table, stream_table, table_path
 from cardloom.sources.versioned import VersionedTable
 from cardloom.streaming.runner import FILES_PER_BATCH, catch_up, keep_totals, stream_into
 from cardloom.workspace import checkpoint, output_folder, spread
 
 
+@job
 def stream_feed_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -50,6 +52,7 @@ def stream_feed_upsert(
     )
 
 
+@job
 def stream_card_metadata(
     spark: SparkSession,
     data_dir: str,
@@ -73,6 +76,7 @@ def stream_card_metadata(
     return metadata.kept_rows(stream_into(records, screened, append))
 
 
+@job
 def stream_download_progress(
     spark: SparkSession,
     data_dir: str,
@@ -85,6 +89,7 @@ def stream_download_progress(
     return keep_totals(hours, path, ["fetch_date", "fetch_hour"])
 
 
+@job
 def stream_daily_accuracy(
     spark: SparkSession,
     data_dir: str,
@@ -100,6 +105,7 @@ def stream_daily_accuracy(
     return keep_totals(days, path, ["model_name", "score_date"])
 
 
+@job
 def stream_running_profile(
     spark: SparkSession,
     data_dir: str,
@@ -114,6 +120,7 @@ def stream_running_profile(
     return stream_into(profile, table, table.replace, "complete")
 
 
+@job
 def stream_model_scoring(
     spark: SparkSession,
     data_dir: str,

@@ -85,7 +85,9 @@ def spread(df: DataFrame) -> DataFrame:
     A large table already has more splits than there are cores and is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+    if df.isStreaming or df.rdd.getNumPartitions() * 2 > cores:
+        return df
+    return df.repartition(cores)
 
 
 def _row_bytes(df: DataFrame) -> Column:

@@ -50,7 +50,9 @@ PREPROCESSORS = {
     "standard": partial(StandardScaler, withMean=True),
     "max_abs": MaxAbsScaler,
     "unit_length": Normalizer,
-    "drop_near_constant": partial(VarianceThresholdSelector, varianceThreshold=0.01),
+    "drop_near_constant": lambda inputCol, outputCol: VarianceThresholdSelector(
+        featuresCol=inputCol, outputCol=outputCol, varianceThreshold=0.01
+    ),
 }
 
 # With cached node ids a task carries only the nodes being split, not all trees grown so far.

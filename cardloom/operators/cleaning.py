@@ -1,13 +1,15 @@
 """Choosing columns, checking rows against rules, and removing incomplete and repeated rows."""
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from cardloom.functions.text import as_decimal, as_integer
-from cardloom.functions.values import as_cell, column, non_empty, or_default, present, quoted
+from cardloom.functions.values import as_cell, column, finite, non_empty, or_default, present
 
 # Named conditions that a row has to meet, in the order in which they are applied.
 Rules = Mapping[str, Column]
@@ -70,15 +72,14 @@ def missing_to_null(df: DataFrame) -> DataFrame:
 
 def is_complete(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
-    return ~F.array_contains(F.array(*(F.isnull(column(name)) for name in columns)), True)
+    return reduce(and_, (F.isnotnull(column(name)) for name in columns))
 
 
 def all_finite(df: DataFrame, columns: Sequence[str]) -> Column:
     """Whether every one of the numeric columns holds a finite number; never null."""
     floating = set(_columns_of_type(df, (DoubleType, FloatType)))
-    tests = [f"{quoted(name)} IS NOT NULL" for name in columns]
-    tests += [f"abs({quoted(name)}) < double('Infinity')" for name in columns if name in floating]
-    return F.expr(" AND ".join(tests))
+    values = (finite(column(name)) if name in floating else column(name) for name in columns)
+    return reduce(and_, map(F.isnotnull, values))
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

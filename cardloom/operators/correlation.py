@@ -41,7 +41,8 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .toDF("a")
         .select(a, F.explode(F.sequence(a, F.lit(k - 1))).alias("b"), F.lit(0).alias("n"))
     )
-    shares = df.select(*map(quoted, columns)).mapInArrow(_task_moments, PAIR_MOMENTS)
+    values = df.select(*map(quoted, columns)).toDF(*(f"value_{i}" for i in range(k)))
+    shares = values.mapInArrow(_task_moments, PAIR_MOMENTS)
 
     pair = Window.partitionBy(a, b)
 

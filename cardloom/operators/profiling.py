@@ -136,7 +136,7 @@ def profile_report(
 def profile_overview(df: DataFrame) -> DataFrame:
     """One row: the numbers of rows, columns, missing cells and rows that repeat another."""
     n_copies = F.col("_copies")
-    n_missing = F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns))
+    n_missing = F.size(F.array_remove(F.array(*(F.isnull(quoted(n)) for n in df.columns)), False))
     copies = missing_to_null(df).groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
     return copies.agg(
         F.zeroifnull(F.sum(n_copies)).alias("n_rows"),
@@ -154,11 +154,14 @@ def profile_alerts(
 ) -> DataFrame:
     """One row for each column and warning that applies to it, with the ``measure`` behind it."""
     n_rows, n_missing, n_zeros = F.col("n_rows"), F.col("n_missing"), F.col("n_zeros")
-    rarer_share = F.least(n_zeros, n_rows - n_missing - n_zeros) / n_rows
+    missing_share, zero_share, rarer_share = (
+        F.try_divide(count, n_rows)
+        for count in (n_missing, n_zeros, F.least(n_zeros, n_rows - n_missing - n_zeros))
+    )
     is_indicator = _is_one_of(indicators)
     checks = {
-        "missing": (n_missing / n_rows, n_missing / n_rows > limits.missing),
-        "zeros": (n_zeros / n_rows, ~is_indicator & (n_zeros / n_rows > limits.zeros)),
+        "missing": (missing_share, missing_share > limits.missing),
+        "zeros": (zero_share, ~is_indicator & (zero_share > limits.zeros)),
         "constant": (F.lit(1.0), F.col("is_constant")),
         "imbalance": (
             rarer_share,

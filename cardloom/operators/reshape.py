@@ -42,9 +42,10 @@ def count_per_column(
     df: DataFrame, columns: Sequence[str], value: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """For each column and group: ``n_matches``, the rows holding ``value``, out of ``n_rows``."""
-    counts = ", ".join(f"count_if({quoted(name)} = {value:d})" for name in columns)
+    wanted = F.lit(value)
+    counts = F.array(*(F.count_if(F.equal_null(column(name), wanted)) for name in columns))
     totals = df.groupBy(*by).agg(
-        F.count("*").alias("n_rows"), F.expr(f"array({counts})").cast("array<bigint>").alias("all")
+        F.count("*").alias("n_rows"), counts.cast("array<bigint>").alias("all")
     )
     stacked = totals.select(*by, "n_rows", F.posexplode("all").alias("column_no", "n_matches"))
     return stacked.select(*by, column_name(columns), "n_matches", "n_rows")

@@ -23,6 +23,7 @@ DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -31,7 +32,7 @@ DIALECT = {
 def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
     """Replace the folder at ``path`` with CSV files; nulls become empty cells."""
     writer = df.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, sep=separator, lineSep="\n", quoteAll=True)
+    writer.csv(path, sep=separator, lineSep="\n")
 
 
 def read_csv(

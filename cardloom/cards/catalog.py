@@ -106,7 +106,7 @@ class TypeCatalog:
         """How often, and on how many cards, each unlisted word stands in a head or a tail."""
         # Reprints share their type line, so each distinct line is parsed once.
         lines = records.groupBy("type_line").agg(F.count("*").alias("n_cards"))
-        unlisted = self._labelled(lines).select("n_cards", unlisted_terms(F.col("_parts")).alias("all"))
+        unlisted = self._labelled(lines).withColumn("all", unlisted_terms(F.col("_parts")))
 
         def occurrence(term: Column, position: Column) -> Column:
             is_first = F.array_position("all", term) == position + 1

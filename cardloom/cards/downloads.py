@@ -69,7 +69,7 @@ def fetch_and_store(pending: DataFrame, root: str, get: Getter = http_get) -> Da
 
 
 def slot_outcomes(slots: DataFrame, listing: DataFrame, fetched: DataFrame, on: str) -> DataFrame:
-    """Add each slot's ``outcome``. ``fetched`` has one row for each URL or path that came through."""
+    """Add each slot's ``outcome``. ``fetched`` has a row per URL or path that came through."""
     outcome = (
         F.when(F.col("url").isNull(), NO_URL)
         .when(F.col("is_stored"), SKIPPED)

@@ -16,7 +16,7 @@ from cardloom.operators.joins import flag_listed, keep_listed
 KEY = "row_id"
 LABEL = "rarity_numeric"
 MAX_COST = 20
-# By default, cards of this year and later are new: they are scored, and older ones are learned from.
+# By default, cards of this year and later count as new, and older ones are learned from.
 NEW_FROM_YEAR = 2020
 
 # The label's code for each rarity.
@@ -80,10 +80,10 @@ def cleaning_funnel(metadata: DataFrame, listing: DataFrame) -> DataFrame:
     return rule_funnel(rows, _cleaning_rules(is_stored=F.col("is_stored")))
 
 
-def feature_table(cleaned: DataFrame, encoder: MultiHotEncoder, *keep: str) -> DataFrame:
+def feature_table(cleaned: DataFrame, encoder: MultiHotEncoder) -> DataFrame:
     """The wide table: leading columns, one column for each indicator, and the label."""
     indicators = (value.alias(name) for name, value in encoder.columns().items())
-    return cleaned.select(*LEADING_COLUMNS, *indicators, LABEL, *keep)
+    return cleaned.select(*LEADING_COLUMNS, *indicators, LABEL)
 
 
 def active_indicators() -> Column:

@@ -19,6 +19,7 @@ from cardloom.session import build_session
 OPTION_TYPES = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     str: {},
     str | None: {},

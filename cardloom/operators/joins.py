@@ -33,8 +33,10 @@ def flag_listed(df: DataFrame, listing: DataFrame, path: str = "path") -> DataFr
 def keep_listed_elements(df: DataFrame, listing: DataFrame, key: str, paths: str) -> DataFrame:
     """For each ``key`` that has any, the elements of ``paths`` in the listing, in their order."""
     elements = df.select(key, F.posexplode_outer(paths).alias("position", "path"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "path")))["path"]
-    return keep_listed(elements, listing).groupBy(key).agg(in_order.alias(paths))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "path")))["path"]
+    # Unlike a semi join, an inner join lets a small batch be broadcast to a large listing.
+    found = elements.join(listing.select("path"), "path")
+    return found.groupBy(key).agg(in_order.alias(paths))
 
 
 def attach(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

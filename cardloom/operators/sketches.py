@@ -1,47 +1,50 @@
-"""Approximate profiles: one scan, with only a fixed-size sketch per column crossing the network."""
+"""Approximate profiles: one scan, with only fixed-size sketches crossing the network.
+
+Every task makes one sketch per column. They are merged in two steps, so the last task receives the
+same number of sketches however many tasks the scan had.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.values import column, finite, non_empty
 from cardloom.operators.distribution import QUARTILES
-from cardloom.operators.reshape import column_name, stack_texts
-
+from cardloom.operators.reshape import column_name, stack_numbers, stack_texts, with_every_column
 
-def estimate_quartiles(
-    df: DataFrame, columns: Sequence[str], rank_error: float = 0.0002
-) -> DataFrame:
-    """Exact counts and extremes, and quartiles that are at most ``rank_error`` * n places off."""
+MERGE_LANES = 256
 
-    def estimates(name: str) -> Column:
-        value = finite(column(name))
-        quartiles = F.percentile_approx(value, list(QUARTILES.values()), math.ceil(1 / rank_error))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n_values"),
-            F.min(value).alias("min_value"),
-            *(quartiles[i].alias(label) for i, label in enumerate(QUARTILES)),
-            F.max(value).alias("max_value"),
-        )
+# An aggregate of the cells, and the aggregate function that merges several of its results.
+Mergeable = tuple[Column, Callable[[str], Column]]
 
-    return df.agg(F.array(*map(estimates, columns)).alias("lines")).select(F.inline("lines"))
 
+def estimate_quartiles(df: DataFrame, columns: Sequence[str], size: int = 16_384) -> DataFrame:
+    """Exact counts and extremes, and quartiles from a KLL sketch.
 
-def estimate_distinct(df: DataFrame, columns: Sequence[str], log2_buckets: int = 15) -> DataFrame:
-    """HyperLogLog counts of distinct non-empty texts; the default standard error is about 0.6%."""
+    With the default ``size``, a quartile is off by about 0.02% of the values at most.
+    """
+    value = F.col("column_value")
+    merged = _per_column(
+        stack_numbers(df, columns),
+        columns,
+        min_value=(F.min(value), F.min),
+        max_value=(F.max(value), F.max),
+        sketch=(F.kll_sketch_agg_double(value, size), F.kll_merge_agg_double),
+    )
+    quartiles = (
+        F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p))).alias(q)
+        for q, p in QUARTILES.items()
+    )
+    return merged.select("column_name", "n_values", "min_value", *quartiles, "max_value")
 
-    def estimates(name: str) -> Column:
-        value = non_empty(column(name))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n_values"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(value, log2_buckets)).alias("approx_distinct"),
-        )
 
-    return df.agg(F.array(*map(estimates, columns)).alias("lines")).select(F.inline("lines"))
+def estimate_distinct(df: DataFrame, columns: Sequence[str], log2_buckets: int = 15) -> DataFrame:
+    """HyperLogLog counts of distinct values; the default standard error is about 0.6%."""
+    sketch = F.hll_sketch_agg("column_value", log2_buckets), F.hll_union_agg
+    return _per_column(stack_texts(df, columns), columns, sketch=sketch).select(
+        "column_name", "n_values", F.hll_sketch_estimate("sketch").alias("approx_distinct")
+    )
 
 
 def estimate_frequent(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -50,17 +53,27 @@ def estimate_frequent(df: DataFrame, columns: Sequence[str], share: float = 0.01
     The frequent-items sketch is sized so that a count is off by less than a tenth of ``share``.
     The line is drawn at three quarters of ``share``, which leaves room on both sides.
     """
-    value, line = F.col("column_value"), 0.75 * share
-    top = F.call_function(
-        "approx_top_k", value, F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
+    size = F.lit(math.ceil(40 / share))
+    sketch = (
+        F.call_function("approx_top_k_accumulate", "column_value", size),
+        lambda name: F.call_function("approx_top_k_combine", name, size),
+    )
+    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / share)))
+    return (
+        _per_column(stack_texts(df, columns), columns, sketch=sketch)
+        .select("column_name", F.inline(top).alias("column_value", "approx_count"), "n_values")
+        .where(F.col("column_value").isNotNull())
+        .where(F.col("approx_count") >= 0.75 * share * F.col("n_values"))
     )
+
+
+def _per_column(cells: DataFrame, columns: Sequence[str], **aggregates: Mergeable) -> DataFrame:
+    aggregates["n_values"] = F.count("column_value"), F.sum
     return (
-        stack_texts(df, columns)
-        .where(value.isNotNull())
-        .groupBy("column_no")
-        .agg(F.count("*").alias("n_values"), top.alias("top"))
-        .select(
-            column_name(columns), F.inline("top").alias("column_value", "approx_count"), "n_values"
-        )
-        .where(F.col("approx_count") >= line * F.col("n_values"))
+        with_every_column(cells, columns)
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("column_no", "lane")
+        .agg(*(build.alias(name) for name, (build, _) in aggregates.items()))
+        .groupBy(column_name(columns))
+        .agg(*(merge(name).alias(name) for name, (_, merge) in aggregates.items()))
     )

@@ -39,12 +39,19 @@ def stratified_split(
 
     The other labelled rows get 'train', and rows without a label get null.
     """
-    return _split(df, key, column(label), class_counts(df, label), test_share, seed)
+    return df.withColumn("split", stratified_rule(df, key, label, test_share, seed))
+
+
+def stratified_rule(
+    df: DataFrame, key: str, label: str, test_share: float = 0.3, seed: int = SEED
+) -> Column:
+    """:func:`stratified_split` as an expression of key and label, for any form of the same rows."""
+    return _split_rule(df, key, column(label), class_counts(df, label), test_share, seed)
 
 
 def random_split(df: DataFrame, key: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'test' for the share of all rows, rounded up, and 'train' for the rest."""
-    return _split(df, key, F.lit(0), {0: df.count()}, test_share, seed)
+    return df.withColumn("split", _split_rule(df, key, F.lit(0), {0: df.count()}, test_share, seed))
 
 
 def stratified_folds(
@@ -83,7 +90,7 @@ def class_counts(df: DataFrame, label: str) -> dict[Hashable, int]:
 
 
 def proportional_quotas(counts: ClassCounts, share: float) -> dict[Hashable, int]:
-    """Share out the rounded-up ``share`` of all rows by largest remainder, ties to lower classes."""
+    """Allot the rounded-up ``share`` of all rows by largest remainder, ties to lower classes."""
     total = sum(counts.values())
     if not total:
         return dict.fromkeys(counts, 0)
@@ -113,15 +120,15 @@ def _lot(purpose: str, key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), column(key))
 
 
-def _split(
+def _split_rule(
     df: DataFrame, key: str, stratum: Column, counts: ClassCounts, test_share: float, seed: int
-) -> DataFrame:
+) -> Column:
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}.")
     quotas = proportional_quotas(counts, test_share)
     sizes = {label: [quotas[label], n - quotas[label]] for label, n in counts.items()}
     part = _part_number(df, _lot("split", key, seed), stratum, sizes)
-    return df.withColumn("split", F.get(F.lit([TEST, TRAIN]), part))
+    return F.get(F.lit([TEST, TRAIN]), part)
 
 
 def _part_number(

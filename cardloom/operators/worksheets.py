@@ -71,12 +71,8 @@ def column_facts(squared: DataFrame) -> DataFrame:
     """
     is_header, cell, kind = F.col("is_header"), F.col("cell"), F.col("kind")
     number = F.when(F.col("is_complete") & kind.isin(1, 2), _as_number(cell))
-    cells = squared.select(
-        "sheet_id",
-        "column_names",
-        is_header,
-        _is_complete().alias("is_complete"),
-        F.posexplode_outer("cell_values").alias("position", "cell"),
+    cells = squared.withColumn("is_complete", _is_complete()).select(
+        "*", F.posexplode_outer("cell_values").alias("position", "cell")
     )
     # The header row counts for nothing, but keeps the columns of a worksheet without data.
     return (

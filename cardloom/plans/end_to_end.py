@@ -13,8 +13,10 @@ from cardloom.cards.features import LABEL, clean_metadata
 from cardloom.learning.recipes import RARITY_FOREST, Recipe
 from cardloom.operators.quality import require_rows
 from cardloom.operators.splitting import TEST, TRAIN
-from cardloom.plans import processing, training
+from cardloom.plans import training
 from cardloom.plans.metadata import card_metadata_build
+from cardloom.plans.processing import write_feature_table
+from cardloom.plans.splits import write_split
 from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources import storage
@@ -50,11 +52,11 @@ def records_to_model_run(
         return require_rows(read_table(spark, out_dir, name), f"The table '{name}'")
 
     def build_metadata() -> None:
-        card_metadata_build(spark, data_dir, out_dir)
+        card_metadata_build(spark, data_dir, out_dir, fail_if_empty=True)
 
     def build_features() -> None:
-        _, wide = processing.encode_and_split(clean_metadata(stage_input("card_metadata")))
-        processing.write_feature_tables(wide, out_dir)
+        wide = write_feature_table(clean_metadata(stage_input("card_metadata")), out_dir)
+        write_split(wide, out_dir)
 
     def build_model() -> None:
         test = stage_input(TEST)

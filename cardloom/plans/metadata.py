@@ -1,5 +1,7 @@
 """The job that flattens card records into metadata, and reports on each of its steps."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,30 +9,40 @@ from cardloom.cards import metadata
 from cardloom.cards.catalog import TYPE_LISTS, TypeCatalog, word_lists
 from cardloom.cards.image_paths import expected_paths
 from cardloom.cards.records import count_by_eligibility, flat_fields
-from cardloom.operators.quality import require_rows
+from cardloom.errors import EmptyDatasetError
 from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources.csv_files import read_csv, write_csv
 from cardloom.sources.tables import read_table, write_table
 from cardloom.workspace import checkpoint, output_folder, spread
 
+log = logging.getLogger(__name__)
+
 CSV_NAME = "card_metadata.csv"
 
 
 @job
 def card_metadata_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fail_if_empty: bool = False
 ) -> DataFrame:
     """Flatten the English cards that have a stored image into the 13 metadata columns.
 
     Writes ``card_metadata`` as CSV and as a table, with the card's id as ``row_id``, and logs the
-    other English cards in ``dropped_records``. When no row is left, it fails and writes nothing.
+    other English cards in ``dropped_records``. When no row is left it writes nothing and logs an
+    error, which ``fail_if_empty`` also raises.
     """
     out_dir = output_folder(spark, out_dir)
     records = spread(read_table(spark, data_dir, "card_records"))
     listing = read_table(spark, data_dir, "image_files")
     screened = checkpoint(metadata.screen_records(records, read_catalog(spark, data_dir), listing))
-    kept = require_rows(metadata.kept_rows(screened), "The card metadata")
+    kept = metadata.kept_rows(screened)
+    if kept.isEmpty():
+        problem = f"The metadata of {data_dir} is empty; nothing was written."
+        log.error(problem)
+        if fail_if_empty:
+            raise EmptyDatasetError(problem)
+        return kept
+
     exported = kept.withColumnRenamed("card_id", "row_id")
     run_together(
         spark,

@@ -2,14 +2,19 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.cards import predictions
 from cardloom.cards.features import LABEL
 from cardloom.learning.model import Model
 from cardloom.operators import metrics
-from cardloom.operators.quality import ACCURACY_THRESHOLD, apply_gate, validate_dataset
+from cardloom.operators.quality import (
+    ACCURACY_THRESHOLD,
+    apply_gate,
+    require_rows,
+    validate_dataset,
+)
 from cardloom.operators.splitting import TEST
 from cardloom.plans.training import MODEL_NAME, train_and_hold_out
 from cardloom.registry import job
@@ -80,16 +85,16 @@ def quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 @job
-def run_accuracy_mae(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each run's accuracy and mean absolute error on the class codes."""
-    pairs = predictions.pairs_by_run(_prediction_log(spark, data_dir))
-    return metrics.error_summary(pairs, ["run_id"]).drop("n_correct")
+def run_accuracy_mae(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Compute each run's accuracy and mean absolute error on the class codes.
 
-
-def metrics_of_run(spark: SparkSession, data_dir: str, run_id: int) -> Row:
-    """The metrics of one run; fails if the run scored nothing."""
-    own = _prediction_log(spark, data_dir).where(F.col("run_id") == run_id)
-    return metrics.evaluate(predictions.distinct_predictions(own))
+    Asked for one ``run_id``, it fails if that run scored nothing.
+    """
+    rows = _prediction_log(spark, data_dir)
+    if run_id is not None:
+        rows = rows.where(F.col("run_id") == run_id)
+        require_rows(metrics.complete_pairs(rows), f"The set of scored rows of run {run_id}")
+    return metrics.error_summary(predictions.pairs_by_run(rows), ["run_id"]).drop("n_correct")
 
 
 @job

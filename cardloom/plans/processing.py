@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from cardloom.cards import charts, features
 from cardloom.cards.features import KEY, LABEL, LIST_PREFIXES, MEASURES
 from cardloom.functions.values import whole_part
-from cardloom.operators import profiling, splitting
+from cardloom.operators import profiling
 from cardloom.operators.cleaning import numeric_columns
 from cardloom.operators.distribution import Distribution
 from cardloom.operators.encoding import MultiHotEncoder, list_vocabulary
 from cardloom.plans import profiles
-from cardloom.plans.splits import split_tables
+from cardloom.plans.splits import write_split
 from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources.tables import read_table, write_table, write_tables
@@ -24,21 +24,21 @@ def feature_table_build(
 ) -> DataFrame:
     """Clean and encode the metadata, split it 70/30 by rarity, and save the chart data.
 
-    Writes what :func:`write_feature_tables` writes, and the folder ``charts``. In the returned rows
-    the 0/1 columns are folded into one list, so that their layout does not depend on the data.
+    Writes ``card_features``, ``train``, ``test``, ``unlabelled``, ``split_sizes`` and the folder
+    ``charts``. In the returned rows the 0/1 columns are folded into one list, so that their layout
+    does not depend on the data.
     """
     out_dir = output_folder(spark, out_dir)
-    rows, wide = encode_and_split(
-        features.clean_metadata(read_table(spark, data_dir, "card_metadata"))
-    )
+    cleaned = features.clean_metadata(read_table(spark, data_dir, "card_metadata"))
+    wide = write_feature_table(cleaned, out_dir)
 
     def write_charts() -> None:
         numbers = Distribution(wide, [*MEASURES, LABEL])
         write_tables(charts.chart_tables(wide, numbers), f"{out_dir}/charts")
 
-    run_together(spark, [lambda: write_feature_tables(wide, out_dir), write_charts])
+    split, _ = run_together(spark, [lambda: write_split(wide, out_dir), write_charts])
     indicators = features.active_indicators().alias("indicators")
-    return rows.select(*features.LEADING_COLUMNS, indicators, LABEL, "split")
+    return cleaned.select(*features.LEADING_COLUMNS, indicators, LABEL, split.alias("split"))
 
 
 @job
@@ -53,7 +53,8 @@ def exploration_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
     cleaned = features.clean_metadata(
         read_table(spark, data_dir, "card_metadata"), read_table(spark, data_dir, "image_files")
     )
-    _, wide = encode_and_split(cleaned.withColumn("cmc", whole_part(F.col("cmc"))))
+    cleaned = checkpoint(cleaned.withColumn("cmc", whole_part(F.col("cmc"))))
+    wide = write_feature_table(cleaned, out_dir)
 
     def describe_raw_input() -> None:
         reports = {
@@ -64,7 +65,7 @@ def exploration_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
         write_tables({name: run(spark, data_dir) for name, run in reports.items()}, profile_dir)
 
     def describe_processed() -> DataFrame:
-        content = wide.drop(KEY, "split")
+        content = wide.drop(KEY)
         indicators = features.indicator_columns(content)
         numbers = Distribution(content, numeric_columns(content))
         chart_data = write_tables(charts.chart_tables(content, numbers), f"{out_dir}/charts")
@@ -76,7 +77,7 @@ def exploration_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
         return write_tables(reports, profile_dir)["columns"]
 
     report, _, _ = run_together(
-        spark, [describe_processed, describe_raw_input, lambda: write_feature_tables(wide, out_dir)]
+        spark, [describe_processed, describe_raw_input, lambda: write_split(wide, out_dir)]
     )
     return report.where(F.col("column_name").isin(*MEASURES, LABEL)).select(
         "column_name",
@@ -93,20 +94,8 @@ def metadata_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encode_and_split(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the cleaned rows and the wide feature table, both with their ``split``."""
-    cleaned = checkpoint(cleaned)
-
-    def fit_encoder() -> MultiHotEncoder:
-        vocabulary = list_vocabulary(cleaned, LIST_PREFIXES)
-        return MultiHotEncoder.from_vocabulary(vocabulary, LIST_PREFIXES)
-
-    encoder, rows = run_together(
-        cleaned.sparkSession, [fit_encoder, lambda: splitting.stratified_split(cleaned, KEY, LABEL)]
-    )
-    return rows, features.feature_table(rows, encoder, "split")
-
-
-def write_feature_tables(wide: DataFrame, out_dir: str) -> None:
-    """Write ``card_features``, ``train``, ``test``, ``unlabelled`` and ``split_sizes``."""
-    write_tables({"card_features": wide.drop("split"), **split_tables(wide)}, out_dir)
+def write_feature_table(cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """Find the list values of the cleaned rows, and write ``card_features`` with a column each."""
+    vocabulary = list_vocabulary(cleaned, LIST_PREFIXES)
+    encoder = MultiHotEncoder.from_vocabulary(vocabulary, LIST_PREFIXES)
+    return write_table(features.feature_table(cleaned, encoder), out_dir, "card_features")

@@ -1,6 +1,6 @@
 """Dividing the feature table for training, testing and cross-validation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.cards.features import KEY, LABEL
@@ -14,9 +14,9 @@ from cardloom.workspace import output_folder
 @job
 def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the labelled cards 70/30 with exact class proportions, and write both sets."""
-    rows = splitting.stratified_split(read_table(spark, data_dir, "card_features"), KEY, LABEL)
-    write_tables(split_tables(rows), output_folder(spark, out_dir))
-    return rows.where(F.col(LABEL).isNotNull()).select(KEY, LABEL, "split")
+    table = read_table(spark, data_dir, "card_features")
+    split = write_split(table, output_folder(spark, out_dir))
+    return table.where(F.col(LABEL).isNotNull()).select(KEY, LABEL, split.alias("split"))
 
 
 @job
@@ -33,12 +33,14 @@ def split_sizes_by_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.split_sizes(rows, by=[LABEL])
 
 
-def split_tables(rows: DataFrame) -> dict[str, DataFrame]:
-    """The tables that a ``split`` column gives: both sets, the rows in neither, and the sizes."""
-    split = F.col("split")
-    return {
-        TRAIN: rows.where(split == TRAIN).drop("split"),
-        TEST: rows.where(split == TEST).drop("split"),
-        "unlabelled": rows.where(F.col(LABEL).isNull()).drop("split"),
-        "split_sizes": splitting.split_sizes(rows),
+def write_split(table: DataFrame, out_dir: str) -> Column:
+    """Write ``train``, ``test``, ``unlabelled`` and ``split_sizes``; return the rule that split."""
+    split = splitting.stratified_rule(table, KEY, LABEL)
+    tables = {
+        TRAIN: table.where(split == TRAIN),
+        TEST: table.where(split == TEST),
+        "unlabelled": table.where(F.col(LABEL).isNull()),
+        "split_sizes": splitting.split_sizes(table.select(split.alias("split"))),
     }
+    write_tables(tables, out_dir)
+    return split

@@ -19,8 +19,8 @@ SELECT feed_id, card_id, updated_at,
        if(json_type(doc, '$.colors') = 'ARRAY'
               AND list_has_all(['VARCHAR'], json_type(doc, '$.colors[*]')),
           doc ->> '$.colors[*]', NULL) AS colors,
-       if(json_type(doc, '$.card_faces') = 'ARRAY', json_array_length(doc, '$.card_faces'), NULL)::INT
-           AS n_faces,
+       if(json_type(doc, '$.card_faces') = 'ARRAY',
+          json_array_length(doc, '$.card_faces'), NULL)::INT AS n_faces,
        if(json_type(doc, '$.image_uris.normal') = 'VARCHAR', doc ->> '$.image_uris.normal', NULL)
            AS normal_url
 FROM documents

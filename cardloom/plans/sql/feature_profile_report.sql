@@ -1,7 +1,8 @@
 WITH numbers AS (
     SELECT *, count(x) OVER (PARTITION BY column_name, x) AS n_equal FROM {{feature_cells}}
 ), texts AS (
-    SELECT column_name, nullif(cell, '') AS x, count(x) OVER (PARTITION BY column_name, x) AS n_equal
+    SELECT column_name, nullif(cell, '') AS x,
+           count(x) OVER (PARTITION BY column_name, x) AS n_equal
     FROM (SELECT collector_number, subtypes, image_path FROM card_features)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )

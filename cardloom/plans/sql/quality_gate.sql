@@ -1,6 +1,7 @@
 WITH results AS (
     SELECT run_id, count(prediction_id) AS n_predictions,
-           if(n_predictions = 0, -999, count(*) FILTER (y_true = y_pred) / n_predictions) AS accuracy,
+           if(n_predictions = 0, -999, count(*) FILTER (y_true = y_pred) / n_predictions)
+               AS accuracy,
            coalesce(nullif(any_value(test_status), ''), 'FAILED') AS test_status
     FROM monitor_runs LEFT JOIN (SELECT DISTINCT * FROM prediction_log) USING (run_id)
     GROUP BY run_id

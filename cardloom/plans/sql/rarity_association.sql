@@ -11,7 +11,8 @@ WITH observed AS (
         USING (column_name)
     LEFT JOIN observed USING (column_name, x, rarity_numeric)
 )
-SELECT column_name, sum(seen)::BIGINT AS n_rows, sum((seen - expected) ^ 2 / expected) AS chi_square,
+SELECT column_name, sum(seen)::BIGINT AS n_rows,
+       sum((seen - expected) ^ 2 / expected) AS chi_square,
        ((count(DISTINCT x) - 1) * (count(DISTINCT rarity_numeric) - 1))::INT AS degrees_of_freedom,
        if(degrees_of_freedom > 0, sqrt(chi_square / n_rows), NULL) AS cramers_v
 FROM crossed

@@ -116,7 +116,7 @@ def is_usable(table: DataFrame) -> Column:
 def set_aside_unusable(table: DataFrame, out_dir: str) -> None:
     """Write the rows that cannot be learned from to ``unusable_rows``, and ``row_counts``."""
     usable = is_usable(table)
-    counts = table.agg(F.count_if(usable).alias("n_usable"), F.count_if(~usable).alias("n_unusable"))
+    counts = table.agg(F.count_if(usable), F.count_if(~usable)).toDF("n_usable", "n_unusable")
     write_tables({"unusable_rows": table.where(~usable), "row_counts": counts}, out_dir)
 
 

@@ -43,6 +43,7 @@ def store_files(files: DataFrame, root: str) -> DataFrame:
     file appears under its name only when complete, so a repeated task cannot damage it. A row
     without content fails, and so does a path that leads out of the root.
     """
+    storage.make_folder(files.sparkSession, root)
     write = partial(_store_batches, storage.qualified(files.sparkSession, root))
     schema = StructType(list(files.drop("content").schema)).add("outcome", "string")
     return checkpoint(files.mapInArrow(write, schema))
@@ -82,7 +83,8 @@ def _store_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             _store(file_system, base, path.as_py(), content.as_py())
             for path, content in zip(batch["path"], batch["content"])
         ]
-        yield batch.drop_columns("content").append_column("outcome", pa.array(outcomes, pa.string()))
+        log = batch.drop_columns("content")
+        yield log.append_column("outcome", pa.array(outcomes, pa.string()))
 
 
 def _store(file_system: fs.FileSystem, base: str, path: str | None, content: bytes | None) -> str:

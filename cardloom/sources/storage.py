@@ -31,6 +31,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly under a folder of few entries; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

@@ -7,6 +7,6 @@ SQL_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sq
 
 
 def load_sql(name: str) -> str:
-    """The statement in ``<name>.sql``, with each ``{{other}}`` expanded to that file as a subquery."""
+    """The statement in ``<name>.sql``, with each ``{{other}}`` file put in as a subquery."""
     text = SQL_FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{load_sql(match[1])})", text)

@@ -21,15 +21,15 @@ TYPE_LINES = [
     "",
     " ",
     "—",
-    "Unit — Time Lord Foo Doctor Lord",
-    "Unit – Time Lord Doctor Time Lord",
-    "Unit — Lord Doctor Who",
-    "Unit — Time Time Lord",
-    "Unit — Elf Elf // Terrain Unit — Elf Forest Forest",
-    "Terrain — Power-Forest",
-    "\xa0Unit  Relic\xa0— Elf\u3000Foo\tFoo\nLord",
+    "Unit — Sea King Foo Crab King",
+    "Unit – Sea King Crab Sea King",
+    "Unit — King Crab Egg",
+    "Unit — Sea Sea King",
+    "Unit — Elf Elf // Terrain Unit — Elf Marsh Marsh",
+    "Terrain — Salt-Marsh",
+    "\xa0Unit  Relic\xa0— Elf\u3000Foo\tFoo\nKing",
     "Unit /// Relic // // Elf — Unit",
-    "unit Foo — Time // Lord",
+    "unit Foo — Sea // King",
     None,
 ]
 URLS = [
@@ -43,6 +43,7 @@ URLS = [
     None,
 ]
 TEXTS = ["one two", "", " ", "a\xa0b\u3000c\n", 'say "hi",\r\nthen\\', "\r", "NA", "#x", "é🃏", None]
+DATES = ["2019-05-03"] * 3 + ["0007", "20199", "201", "+201", "٢٠١٩", "", None]
 RARITIES = ["common", "common", "uncommon", "rare", "mythic", "bonus", "Rare", " rare", "", None]
 PATHS = [
     "cards/Ox/s_1.jpg",
@@ -80,7 +81,7 @@ PAYLOADS = [
     '{"name": "\\u00e9\\n\\"\\ud83c\\udccf", "cmc": 2.5E1, "colors": [], "card_faces": [1, null]}',
     '{"name": {"a": 1}, "cmc": true, "colors": ["B", 1], "image_uris": {"normal": 7}}',
     '{"name": "", "cmc": 12345678901234567890, "colors": ["B", null], "image_uris": ["x"]}',
-    '{"rarity": null, "cmc": 0.1, "extra": {"name": "inner"}, "image_uris": {"normal": "u", "a": 1}}',
+    '{"rarity": null, "cmc": 0.1, "more": {"name": "in"}, "image_uris": {"normal": "u", "a": 1}}',
 ]
 SHEETS = {
     1: [
@@ -147,7 +148,7 @@ def record(random, card_id):
         "layout": pick(["normal"] * 4 + ["art_series", "Art_series", "", None]),
         "set_code": pick(["s"] * 6 + ["unknown_set", "", None]),
         "collector_number": pick(["1"] * 8 + ["1★", "", None]),
-        "released_at": pick(["2019-05-03"] * 3 + ["0007", "20199", "201", "+201", "٢٠١٩", "", None]),
+        "released_at": pick(DATES),
         "type_line": pick(TYPE_LINES),
         "oracle_text": pick(TEXTS),
         "cmc": pick([0.0, 0.1, 3.0, 20.0, 20.5, 1e300, inf, -inf, nan, None]),
@@ -190,8 +191,8 @@ def catalog_responses():
     responses = [
         ("supertypes", 200, ["Fabled", "Proxy", None]),
         ("types", 200, ["Unit", None, "Relic", "Proxy", "Terrain", "Unit"]),
-        ("unit-types", 200, ["Time Lord", "Lord Doctor", "Lord Doctor Who", "Lord", "Doctor", "Elf"]),
-        ("terrain-types", 200, ["Forest", "Power-Forest", 'é"\\', "", " Foo"]),
+        ("unit-types", 200, ["Sea King", "King Crab", "King Crab Egg", "King", "Crab", "Elf"]),
+        ("terrain-types", 200, ["Marsh", "Salt-Marsh", 'é"\\', "", " Foo"]),
         ("spell-types", 200, ["Elf", "Trap"]),
         ("relic-types", 503, ["Foo"]),
         ("siege-types", None, ["Foo"]),
@@ -242,7 +243,7 @@ def metadata(random):
             "rarity": pick(RARITIES),
             "supertypes": pick(["Fabled", "a.b", "`q`", "it's", "${x}", "", None]),
             "types": pick(["Unit", "unit", "Relic,Unit", "", None]),
-            "subtypes": pick(["Elf", "Lord,Elf,Elf", "elf, Elf,,", "Ａ,🃏,é", "None", "", None]),
+            "subtypes": pick(["Elf", "King,Elf,Elf", "elf, Elf,,", "Ａ,🃏,é", "None", "", None]),
         }
         for _ in range(300)
     ]
@@ -293,7 +294,9 @@ def sheet_rows(random):
 
 def predictions(random):
     pick = random.choice
-    codes = [(pick([1, 2, 3, 4, 99]), pick([0, 1, 2, None]), pick([0, 1, 5, None])) for _ in range(300)]
+    codes = [
+        (pick([1, 2, 3, 4, 99]), pick([0, 1, 2, None]), pick([0, 1, 5, None])) for _ in range(300)
+    ]
     codes += [(5, 1, 1)] * 13 + [(5, 1, 0)] * 7 + [(6, None, 1), (8, 1, 1), (9, 1, 1)]
     rows = [
         {

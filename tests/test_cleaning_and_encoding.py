@@ -37,7 +37,8 @@ def test_all_kinds_of_missing_values_are_alike(spark):
 
 def test_types_are_inferred_from_every_cell(spark):
     cells = [("1", "1", "1", ""), ("", ".5", "12d", None)]
-    typed = cleaning.infer_types(literal_table(spark, cells, "a STRING, b STRING, c STRING, d STRING"))
+    table = literal_table(spark, cells, "a STRING, b STRING, c STRING, d STRING")
+    typed = cleaning.infer_types(table)
     assert dict(typed.dtypes) == {"a": "bigint", "b": "double", "c": "string", "d": "string"}
     assert typed.collect() == [(1, 1.0, "1", ""), (None, 0.5, "12d", None)]
 

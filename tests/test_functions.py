@@ -86,6 +86,6 @@ def test_calendar_fields_are_in_utc(check):
 
 def test_only_exactly_one_json_object_is_accepted(check):
     # Made-up payloads, broken on purpose.
-    broken = ["{} {}", "{}]", "{},1]", '{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":"\n"}', "[{}]", ""]
-    cases = [(" {}\n", True), ('{"a":[{}]}', True), *((payload, False) for payload in broken)]
+    broken = ["{} {}", "{}]", "{},1]", '{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":"\n"}', "[{}]"]
+    cases = [(" {}\n", True), ('{"a":[{}]}', True), ("", False), *((p, False) for p in broken)]
     check(lambda x: json_fields.parse_object(x).isNotNull(), cases)

@@ -22,7 +22,7 @@ def test_a_restarted_download_skips_what_it_fetched(spark, odd_dir, out_dir):
     assert by_key(read_table(spark, out_dir, "updated_image_files")).keys() == expected
 
 
-def test_live_download_stores_thumbnails_and_retries_only_failures(spark, odd_dir, tmp_path, out_dir):
+def test_live_download_scales_stores_and_retries_failures(spark, odd_dir, tmp_path, out_dir):
     picture = png.encode(np.full((40, 30, 3), 90, np.uint8))
     # A made-up server; nothing is sent.
     server = {

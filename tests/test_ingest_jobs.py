@@ -106,13 +106,16 @@ def test_every_record_is_either_kept_or_rejected(spark, odd_dir, out_dir):
     assert read_table(spark, out_dir, "rejected_records").columns == [*records.columns, "reason"]
     logged = by_key(read_table(spark, out_dir, "dropped_records"))
     assert logged == {key: row for key, row in rejected.items() if row.reason != "language"}
-    exported = {int(row["row_id"]): row["types"] for row in csv_rows(f"{out_dir}/card_metadata.csv")}
+    lines = csv_rows(f"{out_dir}/card_metadata.csv")
+    exported = {int(line["row_id"]): line["types"] for line in lines}
     assert exported == {key: row.types for key, row in kept.items()}
 
 
-def test_no_metadata_means_no_output(spark, empty_dir, out_dir):
+def test_no_metadata_means_an_error_and_no_output(spark, empty_dir, out_dir, caplog):
+    metadata.card_metadata_build(spark, empty_dir, out_dir)
+    assert "nothing was written" in caplog.text
     with pytest.raises(EmptyDatasetError):
-        metadata.card_metadata_build(spark, empty_dir, out_dir)
+        metadata.card_metadata_build(spark, empty_dir, out_dir, fail_if_empty=True)
     assert not Path(out_dir).exists()
 
 

@@ -1,6 +1,9 @@
 """Every job whose result SQL can state is compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from cardloom.cli import all_jobs
 from cardloom.errors import EmptyDatasetError
@@ -42,7 +45,6 @@ LINES_WHEN_EMPTY = {
     "stratified_split": (0, {}),
 }
 FAIL_WHEN_EMPTY = [
-    "card_metadata_build",
     "cross_validated_model_ranking",
     "evolutionary_model_search",
     "forest_train_evaluate",
@@ -54,14 +56,35 @@ FAIL_WHEN_EMPTY = [
 ]
 
 
+@pytest.fixture(scope="module")
+def compared(spark, request):
+    """Compare the selected jobs of one test side by side, since each alone leaves cores idle."""
+    outcomes = {}
+
+    def compare(name, data_dir):
+        assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+
+    def outcome(test, name, data_dir):
+        for item in request.session.items:
+            if item.function is test and (test, item.callspec.params["name"]) not in outcomes:
+                other = item.callspec.params["name"]
+                outcomes[test, other] = pool.submit(in_session(compare), other, data_dir)
+        return outcomes[test, name].result()
+
+    in_session = inheritable_thread_target(spark)
+    pool = ThreadPoolExecutor(4)
+    yield outcome
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), name, small_dir)
+def test_sample_tables(compared, small_dir, name):
+    compared(test_sample_tables, name, small_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), name, odd_dir)
+def test_awkward_rows(compared, odd_dir, name):
+    compared(test_awkward_rows, name, odd_dir)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -70,8 +93,8 @@ def test_the_way_for_large_tables(spark, odd_dir, as_if_large, name):
 
 
 @pytest.mark.parametrize("name", sorted({*WITH_SQL} - {*LINES_WHEN_EMPTY, *FAIL_WHEN_EMPTY}))
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), name, empty_dir)
+def test_empty_tables(compared, empty_dir, name):
+    compared(test_empty_tables, name, empty_dir)
 
 
 @pytest.mark.parametrize("name", LINES_WHEN_EMPTY)

@@ -103,8 +103,8 @@ class TestModel:
         assert [row.predicted for row in model.predict(rows).collect()] == [4, None, None]
 
     def test_min_max_puts_constants_at_zero(self, spark):
-        rows = literal_table(spark, [(1, 7, 0), (3, 7, 1), (5, 7, 1)], "x INT, fixed INT, label INT")
-        examples = Examples.of(rows, "x", ["x", "fixed"], "label")
+        rows = literal_table(spark, [(1, 7, 0), (3, 7, 1), (5, 7, 1)], "x INT, fixed INT, y INT")
+        examples = Examples.of(rows, "x", ["x", "fixed"], "y")
         scaler = Model.fit(TREE.but(preprocessor="min_max"), examples).pipeline.stages[0]
         scaled = [row[-1].toArray().tolist() for row in scaler.transform(examples.rows).collect()]
         assert scaled == [[0, 0], [0.5, 0], [1, 0]]

@@ -23,8 +23,8 @@ def test_nothing_to_evaluate_is_an_error(spark, odd_dir):
     with pytest.raises(EmptyDatasetError):
         metrics.evaluate(predictions(spark, [], []))
     with pytest.raises(EmptyDatasetError):
-        monitoring.metrics_of_run(spark, odd_dir, run_id=6)
-    assert monitoring.metrics_of_run(spark, odd_dir, run_id=5).accuracy == 0.65
+        monitoring.run_accuracy_mae(spark, odd_dir, run_id=6)
+    assert monitoring.run_accuracy_mae(spark, odd_dir, run_id=5).first().accuracy == 0.65
 
 
 def test_classes_that_are_never_true_or_never_predicted_score_zero(spark):
@@ -58,7 +58,8 @@ def test_dataset_status_reports_what_the_guard_would_raise(spark):
 
 def test_gate_passes_at_the_threshold_and_fails_on_missing_results(spark):
     results = [(0.65, "PASSED"), (0.6499, "PASSED"), (None, "PASSED"), (0.9, ""), (0.9, "failed")]
-    verdicts = quality.apply_gate(literal_table(spark, results, "accuracy DOUBLE, test_status STRING"))
+    table = literal_table(spark, results, "accuracy DOUBLE, test_status STRING")
+    verdicts = quality.apply_gate(table)
     assert [row.alert for row in verdicts.collect()] == [False, True, True, True, False]
 
 

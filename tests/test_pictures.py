@@ -22,7 +22,8 @@ PIXELS = np.random.default_rng(5).integers(0, 256, (11, 13, 3), np.uint8)
 def build_png(width, height, depth, colour, scanlines, interlace=0, palette=b""):
     packed = zlib.compress(bytes(scanlines))
     header = struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlace)
-    chunks = [b"IHDR" + header, b"PLTE" + palette, b"IDAT" + packed[:3], b"IDAT" + packed[3:], b"IEND"]
+    data = [b"IDAT" + packed[:3], b"IDAT" + packed[3:]]
+    chunks = [b"IHDR" + header, b"PLTE" + palette, *data, b"IEND"]
     return png.SIGNATURE + b"".join(
         (len(chunk) - 4).to_bytes(4, "big") + chunk + zlib.crc32(chunk).to_bytes(4, "big")
         for chunk in chunks
@@ -126,4 +127,5 @@ def test_thumbnails_keep_the_colour_of_their_source(spark, medium_dir):
         pixels = png.decode(row.thumbnail)
         assert pixels.shape[:2] == (row.height, row.width) == (204, 146)
         assert row[-3:] == approx(pixels.mean(axis=(0, 1)))
-        assert row[-3:] == approx(png.decode(sources[row.image_id].content).mean(axis=(0, 1)), abs=1)
+        source = png.decode(sources[row.image_id].content)
+        assert row[-3:] == approx(source.mean(axis=(0, 1)), abs=1)

@@ -52,16 +52,21 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark):
 
 def test_the_latest_row_is_chosen_before_the_shuffle_too(spark):
     rows = spark.range(0, 100, numPartitions=4).withColumn("key", F.col("id") % 2)
-    assert re.search("WindowGroupLimit.*Partial", final_plan(ranking.latest_per_key(rows, ["key"], ["id"])))
+    plan = final_plan(ranking.latest_per_key(rows, ["key"], ["id"]))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize(
     "job, columns, n_shuffles",
     [
         (metadata.eligible_record_counts, "lang layout", 1),
-        (metadata.image_path_build, "card_id name set_code collector_number image_uris card_faces", 0),
+        (
+            metadata.image_path_build,
+            "card_id name set_code collector_number image_uris card_faces",
+            0,
+        ),
         (monitoring.run_accuracy_mae, "prediction_id run_id y_true y_pred", 3),
-        (profiles.approx_quartiles, "cmc num_colors year num_types text_length", 1),
+        (profiles.approx_quartiles, "cmc num_colors year num_types text_length", 2),
     ],
 )
 def test_scans_read_only_what_is_needed(spark, small_dir, job, columns, n_shuffles):

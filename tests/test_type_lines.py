@@ -11,11 +11,11 @@ LINES = [
     ("Proxy", ["Proxy"], [], []),
     ("", [], [], []),
     (None, [], [], []),
-    ("Unit — Time Lord Foo Doctor Lord", [], ["Unit"], ["Time Lord", "Doctor", "Lord"]),
-    ("Unit — Time Lord Doctor", [], ["Unit"], ["Time Lord", "Doctor"]),
+    ("Unit — Sea King Foo Crab King", [], ["Unit"], ["Sea King", "Crab", "King"]),
+    ("Unit — Sea King Crab", [], ["Unit"], ["Sea King", "Crab"]),
     ("Unit — Elf Elf", [], ["Unit"], ["Elf", "Elf"]),
-    ("Unit — Elf // Terrain — Elf Forest", [], ["Unit", "Terrain"], ["Elf", "Forest"]),
-    ("Terrain — Power-Forest", [], ["Terrain"], ["Forest"]),
+    ("Unit — Elf // Terrain — Elf Marsh", [], ["Unit", "Terrain"], ["Elf", "Marsh"]),
+    ("Terrain — Salt-Marsh", [], ["Terrain"], ["Marsh"]),
 ]
 
 

@@ -20,6 +20,7 @@ from cardloom.functions.type_line import (
 from cardloom.functions.values import map_values, or_default
 from cardloom.operators.joins import attach
 from cardloom.sources.web import HTTP_OK
+from cardloom.workspace import stage
 
 # The endpoints that list no subtypes, and the categories that share the list of spell types.
 PLAIN_ENDPOINTS = {"supertypes": SUPERTYPE, "types": TYPE}
@@ -35,35 +36,29 @@ def failed_endpoints(responses: DataFrame) -> DataFrame:
 
 
 def word_lists(responses: DataFrame) -> DataFrame:
-    """``kind``, ``category`` and ``entries`` of each list that arrived."""
+    """``endpoint``, ``kind`` and ``entries`` of each list that arrived."""
     kind = or_default(map_values(F.col("endpoint"), PLAIN_ENDPOINTS), SUBTYPE)
-    category = capitalized(F.replace("endpoint", F.lit("-types")))
-    categories = (
-        F.when(kind != SUBTYPE, F.lit([""]))
-        .when(category == SPELL_CATEGORY, F.lit(SPELL_TYPES))
-        .otherwise(F.array(category))
-    )
-    return responses.where(F.col("status") == HTTP_OK).select(
-        kind.alias("kind"),
-        F.explode(categories).alias("category"),
-        F.array_compact(F.coalesce("entries", no_strings())).alias("entries"),
-    )
+    entries = F.array_compact(F.coalesce("entries", no_strings()))
+    arrived = responses.where(F.col("status") == HTTP_OK)
+    return arrived.select("endpoint", kind.alias("kind"), entries.alias("entries"))
 
 
 def as_document(lists: DataFrame) -> DataFrame:
     """The word lists as one row: ``supertypes``, ``types``, and ``subtypes`` by category."""
+    category = capitalized(F.replace("endpoint", F.lit("-types")))
+    categories = F.when(category == SPELL_CATEGORY, F.lit(SPELL_TYPES)).otherwise(F.array(category))
 
     def of_kind(kind: str, value: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, value)))
 
-    return lists.agg(
+    return lists.withColumn("category", F.explode(categories)).agg(
         *(F.flatten(of_kind(k, F.col("entries"))).alias(n) for n, k in PLAIN_ENDPOINTS.items()),
         F.map_from_entries(of_kind(SUBTYPE, F.struct("category", "entries"))).alias("subtypes"),
     )
 
 
 def from_document(document: DataFrame) -> DataFrame:
-    """The inverse of :func:`as_document`."""
+    """``kind``, ``category`` and ``entries`` of each list in a saved catalogue."""
     kinds = F.create_map(
         F.lit(SUPERTYPE),
         F.create_map(F.lit(""), "supertypes"),
@@ -85,12 +80,12 @@ def catalog_entries(lists: DataFrame) -> DataFrame:
 class TypeCatalog:
     """Parses the ``type_line`` column of card records against the word lists.
 
-    A catalogue of up to ``max_inline`` entries becomes hash sets inside the query plan, so parsing
-    needs no join. A larger one is joined with the words of the distinct type lines instead.
+    ``lists`` comes from :func:`word_lists` or :func:`from_document`. Up to ``max_inline`` entries
+    become hash sets inside the query plan; more are joined with the words of the type lines.
     """
 
     def __init__(self, lists: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
-        self._entries = catalog_entries(lists).select("kind", "entry")
+        self._entries = lists.select("kind", F.explode("entries").alias("entry"))
         rows = self._entries.limit(max_inline + 1).collect()
         self._inline = None
         if len(rows) <= max_inline:
@@ -98,13 +93,18 @@ class TypeCatalog:
             self._inline = _InlineLists({k: [r.entry for r in rows if r.kind == k] for k in kinds})
 
     def parse(self, records: DataFrame) -> DataFrame:
-        """Add the lists ``supertypes``, ``types`` and ``subtypes``."""
-        lists = {name: terms_of_kind(F.col("_parts"), kind) for name, kind in TYPE_LISTS.items()}
-        return self._labelled(records).withColumns(lists).drop("_parts")
+        """Add the lists ``supertypes``, ``types`` and ``subtypes``.
+
+        Cards share few type lines, so each distinct line is parsed once and broadcast. If there
+        prove to be many, parsing every row is cheaper than shuffling the records.
+        """
+        lines = stage(records.select("type_line").distinct())
+        if self._inline and not lines.is_small:
+            return self._with_lists(records)
+        return attach(records, self._with_lists(lines.rows), ["type_line"])
 
     def unknown_words(self, records: DataFrame) -> DataFrame:
         """How often, and on how many cards, each unlisted word stands in a head or a tail."""
-        # Reprints share their type line, so each distinct line is parsed once.
         lines = records.groupBy("type_line").agg(F.count("*").alias("n_cards"))
         unlisted = self._labelled(lines).withColumn("all", unlisted_terms(F.col("_parts")))
 
@@ -121,6 +121,10 @@ class TypeCatalog:
             )
         )
 
+    def _with_lists(self, records: DataFrame) -> DataFrame:
+        lists = {name: terms_of_kind(F.col("_parts"), kind) for name, kind in TYPE_LISTS.items()}
+        return self._labelled(records).withColumns(lists).drop("_parts")
+
     def _labelled(self, records: DataFrame) -> DataFrame:
         line = F.col("type_line")
         if self._inline:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardloom.cards.records import eligibility_rules
 from cardloom.functions.lists import no_strings
-from cardloom.functions.paths import first_available, join_path, safe_name, url_extension
+from cardloom.functions.paths import file_path, first_available, safe_name, url_extension
 from cardloom.functions.values import or_default
 from cardloom.operators.cleaning import keep_valid
 
@@ -78,4 +78,4 @@ def _image_path(face_name: Column, extension: Column, also_keep: str = "") -> Co
         safe_name(face_name, also_keep),
     )
     folder = safe_name(F.col("name"), also_keep)
-    return join_path(F.lit(IMAGE_ROOT), folder, F.concat(stem, extension))
+    return file_path(IMAGE_ROOT, folder, F.concat(stem, extension))

@@ -14,23 +14,29 @@ from cardloom.schemas import METADATA_COLUMNS
 PATH_SEPARATOR = ";"
 
 
-def screen_records(records: DataFrame, catalog: TypeCatalog, listing: DataFrame) -> DataFrame:
-    """Each English record as a metadata row, plus its ``name`` and the ``reason`` to drop it.
+def flatten_records(records: DataFrame) -> DataFrame:
+    """All that follows from an English record alone, without its long text and its URL maps.
 
-    The reason is null for the rows that stay. Records are flattened before they meet the listing,
-    so their long texts and URL maps are never shuffled.
+    This is a plain projection, so it works on a stream too.
     """
-    english = records.where(F.col("lang") == LANGUAGE)
-    flat = catalog.parse(english).select(
+    return records.where(F.col("lang") == LANGUAGE).select(
         "card_id",
         "name",
+        "type_line",
+        expected_paths().alias("paths"),
         first_broken_rule(_record_rules()).alias("reason"),
         *(value.alias(name) for name, value in flat_fields().items()),
-        *(join_list(F.col(name)).alias(name) for name in TYPE_LISTS),
     )
+
+
+def screen_records(flat: DataFrame, catalog: TypeCatalog, listing: DataFrame) -> DataFrame:
+    """Each flattened record as a metadata row, with its ``name`` and any ``reason`` to drop it."""
     reason = F.coalesce("reason", first_broken_rule(_final_rules(F.col("year"))))
-    return flat.join(_stored_images(english, listing), "card_id", "left").select(
-        "card_id", *METADATA_COLUMNS, "name", reason.alias("reason")
+    return (
+        catalog.parse(flat)
+        .withColumns({name: join_list(F.col(name)) for name in TYPE_LISTS})
+        .join(_stored_images(flat, listing), "card_id", "left")
+        .select("card_id", *METADATA_COLUMNS, "name", reason.alias("reason"))
     )
 
 
@@ -47,8 +53,9 @@ def dropped_rows(screened: DataFrame) -> DataFrame:
 def rejected_records(records: DataFrame, listing: DataFrame) -> DataFrame:
     """Every record, of any language, that yields no metadata row: whole, with its ``reason``."""
     reason = first_broken_rule(_record_rules() | _final_rules(release_year()))
+    wanted = keep_valid(records, _record_rules()).withColumn("paths", expected_paths())
     return (
-        records.join(_stored_images(records, listing), "card_id", "left")
+        records.join(_stored_images(wanted, listing), "card_id", "left")
         .select(*records.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -66,7 +73,6 @@ def _final_rules(year: Column) -> dict[str, Column]:
     return {"no_stored_image": F.col("image_paths").isNotNull(), "bad_date": year.isNotNull()}
 
 
-def _stored_images(records: DataFrame, listing: DataFrame) -> DataFrame:
-    wanted = keep_valid(records, _record_rules()).select("card_id", expected_paths().alias("paths"))
-    stored = keep_listed_elements(wanted, listing, "card_id", "paths")
+def _stored_images(cards: DataFrame, listing: DataFrame) -> DataFrame:
+    stored = keep_listed_elements(cards, listing, "card_id", "paths")
     return stored.select("card_id", join_list(F.col("paths"), PATH_SEPARATOR).alias("image_paths"))

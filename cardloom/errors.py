@@ -13,6 +13,10 @@ class MissingInputError(CardloomError, FileNotFoundError):
     """A table, file, worksheet or manifest entry that the job needs is absent."""
 
 
+class ForeignOutputError(CardloomError, FileExistsError):
+    """Something that the library did not write lies where an output should go."""
+
+
 class EmptyDatasetError(CardloomError, ValueError):
     """There are no rows to work on."""
 

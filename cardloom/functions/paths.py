@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardloom.functions.values import non_empty
-
 
 def safe_name(name: Column, also_keep: str = "") -> Column:
     """Keep letters, numbers, spaces, '_', '-' and ``also_keep``, then drop trailing spaces."""
@@ -24,9 +22,9 @@ def url_extension(url: Column) -> Column:
     )
 
 
-def join_path(*segments: Column) -> Column:
-    """Join path segments with '/', leaving out empty ones."""
-    return F.concat_ws("/", *map(non_empty, segments))
+def file_path(root: str, folder: Column, file_name: Column) -> Column:
+    """``root/folder/file_name``; an empty folder is left out together with its slash."""
+    return F.concat(F.rtrim(F.concat(F.lit(f"{root}/"), folder), F.lit("/")), F.lit("/"), file_name)
 
 
 def first_available(options: Column, preference: Sequence[str]) -> Column:

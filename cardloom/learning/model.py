@@ -66,8 +66,9 @@ class Model:
             "features": self.features,
             "classes": self.classes,
         }
+        pipeline_path = storage.claim(spark, path, PIPELINE_FOLDER)
         storage.write_text(spark, f"{path}/{DESCRIPTION_FILE}", "")
-        self.pipeline.write().overwrite().save(f"{path}/{PIPELINE_FOLDER}")
+        self.pipeline.write().overwrite().save(pipeline_path)
         storage.write_text(spark, f"{path}/{DESCRIPTION_FILE}", json.dumps(description, indent=2))
 
     @staticmethod

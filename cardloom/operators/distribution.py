@@ -7,6 +7,7 @@ and histograms alike.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from cardloom.functions.values import whole_part
 from cardloom.operators.joins import attach
 from cardloom.operators.ranking import running_totals
 from cardloom.operators.reshape import column_name, stack_numbers, with_every_column
+from cardloom.workspace import stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_DISTANCE = 1.5
@@ -31,25 +33,16 @@ class Distribution:
     def __init__(self, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()):
         cells = stack_numbers(df, columns, keep=by)
         cells = cells.withColumn("n_rows", F.lit(1)) if by else with_every_column(cells, columns)
-        frequencies = (
+        self._group = [*by, "column_name"]
+        self._frequencies = stage(
             cells.groupBy(*by, "column_no", "column_value")
             .agg(F.sum("n_rows").alias("n_rows"))
             .select(*by, column_name(columns), "column_value", "n_rows")
         )
-        value, n_rows = F.col("column_value"), F.col("n_rows")
-        self._group = [*by, "column_name"]
-        self._ranked = running_totals(
-            frequencies,
-            self._group,
-            ["column_value"],
-            values=F.when(value.isNotNull(), n_rows),
-            sum=value * n_rows,
-        )
 
     def value_counts(self, columns: Sequence[str]) -> DataFrame:
         """``n_rows`` for each ``column_value`` that occurs in the given columns."""
-        found = self._only(columns).where(F.col("column_value").isNotNull())
-        return found.select(*self._group, "column_value", "n_rows")
+        return _only(self._frequencies.rows, columns).where(F.col("column_value").isNotNull())
 
     def summary(self) -> DataFrame:
         """Counts, mean, sample deviation, extremes and quartiles of each column."""
@@ -87,7 +80,7 @@ class Distribution:
         value, n_rows = F.col("column_value"), F.col("n_rows")
         is_low, is_high = value < F.col("lower_fence"), value > F.col("upper_fence")
         inside = F.when(~is_low & ~is_high, value)
-        fenced = attach(self._only(columns), self.fences(), self._group)
+        fenced = attach(_only(self._ranked, columns), self.fences(), self._group)
         return fenced.groupBy(*self._group).agg(
             F.max("values_total").alias("n_values"),
             *(F.max(name).alias(name) for name in QUARTILES),
@@ -97,8 +90,11 @@ class Distribution:
             F.sum(F.when(is_high, n_rows).otherwise(0)).alias("n_high_outliers"),
         )
 
-    def _only(self, columns: Sequence[str]) -> DataFrame:
-        return self._ranked.where(F.col("column_name").isin(*columns))
+    @cached_property
+    def _ranked(self) -> DataFrame:
+        value, n_rows = F.col("column_value"), F.col("n_rows")
+        amounts = {"values": F.when(value.isNotNull(), n_rows), "sum": value * n_rows}
+        return running_totals(self._frequencies, self._group, ["column_value"], **amounts)
 
 
 def outliers(df: DataFrame, key: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -137,6 +133,10 @@ def histogram(counts: DataFrame, first_edge: float, n_bins: int, width: float =
     )
 
 
+def _only(frequencies: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return frequencies.where(F.col("column_name").isin(*columns))
+
+
 def _quantile(p: float) -> Column:
     """Interpolate linearly at position p * (n - 1) of the sorted values, counted from 0."""
     position = p * (F.col("values_total") - 1)

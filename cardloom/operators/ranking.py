@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import attach
-from cardloom.workspace import checkpoint, stage
+from cardloom.workspace import Staged, checkpoint, stage
 
 MAX_WINDOW_ROWS = 50_000
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], **amounts: Column
+    table: DataFrame | Staged, by: Sequence[str], order: Sequence[str], **amounts: Column
 ) -> DataFrame:
     """Add ``<name>_so_far`` and ``<name>_total`` for each amount, within each ``by`` group.
 
@@ -21,7 +21,7 @@ def running_totals(
     size, however uneven its groups are. Each slice is summed on its own and then raised by the
     sum of the slices before it.
     """
-    staged = stage(df)
+    staged = table if isinstance(table, Staged) else stage(table)
     if staged.is_small and staged.n_rows <= MAX_WINDOW_ROWS:
         return _windowed_totals(staged.rows, by, order, amounts)
 

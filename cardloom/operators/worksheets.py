@@ -57,7 +57,9 @@ def promote_headers(rows: DataFrame) -> DataFrame:
     ).select("sheet_id", "block", (F.col("n_so_far") - F.col("count")).alias("n_before"))
     in_block = F.row_number().over(Window.partitionBy("sheet_id", "block").orderBy("row_id"))
     return (
-        attach(square_off(rows).select("*", block), offsets, ["sheet_id", "block"])
+        square_off(rows)
+        .select("*", block)
+        .join(stage(offsets).for_join(), ["sheet_id", "block"])
         .withColumn("row_no", F.col("n_before") + in_block - 1)
         .where(~F.col("is_header"))
         .select("sheet_id", "row_id", "row_no", "column_names", "cell_values", "n_extra_cells")

@@ -14,6 +14,7 @@ from cardloom.learning.recipes import RARITY_FOREST, Recipe
 from cardloom.operators.quality import require_rows
 from cardloom.operators.splitting import TEST, TRAIN
 from cardloom.plans import training
+from cardloom.plans.ingest import catalog_source
 from cardloom.plans.metadata import card_metadata_build
 from cardloom.plans.processing import write_feature_table
 from cardloom.plans.splits import write_split
@@ -25,8 +26,6 @@ from cardloom.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-INPUT_TABLES = ("card_records", "catalog_responses", "image_files")
-
 
 class Stage(NamedTuple):
     """A step of the chain: what it does, what it leaves behind, and the settings it depends on."""
@@ -69,7 +68,9 @@ def records_to_model_run(
         model_path = f"{out_dir}/{training.MODEL_NAME}"
         run_together(spark, [evaluate, lambda: model.save(spark, model_path)])
 
-    inputs = " ".join(storage.fingerprint(spark, table_path(data_dir, n)) for n in INPUT_TABLES)
+    sources = [table_path(data_dir, name) for name in ("card_records", "image_files")]
+    sources.append(catalog_source(spark, data_dir))
+    inputs = " ".join(storage.fingerprint(spark, path) for path in sources)
     run_stages(
         spark,
         out_dir,

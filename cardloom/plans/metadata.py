@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.cards import metadata
-from cardloom.cards.catalog import TYPE_LISTS, TypeCatalog, word_lists
+from cardloom.cards.catalog import TYPE_LISTS
 from cardloom.cards.image_paths import expected_paths
 from cardloom.cards.records import count_by_eligibility, flat_fields
 from cardloom.errors import EmptyDatasetError
+from cardloom.plans.ingest import read_catalog
 from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources.csv_files import read_csv, write_csv
 from cardloom.sources.tables import read_table, write_table
-from cardloom.workspace import checkpoint, output_folder, spread
+from cardloom.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
-CSV_NAME = "card_metadata.csv"
-
 
 @job
 def card_metadata_build(
@@ -32,9 +31,9 @@ def card_metadata_build(
     error, which ``fail_if_empty`` also raises.
     """
     out_dir = output_folder(spark, out_dir)
-    records = spread(read_table(spark, data_dir, "card_records"))
+    flat = metadata.flatten_records(read_table(spark, data_dir, "card_records"))
     listing = read_table(spark, data_dir, "image_files")
-    screened = checkpoint(metadata.screen_records(records, read_catalog(spark, data_dir), listing))
+    screened = checkpoint(metadata.screen_records(flat, read_catalog(spark, data_dir), listing))
     kept = metadata.kept_rows(screened)
     if kept.isEmpty():
         problem = f"The metadata of {data_dir} is empty; nothing was written."
@@ -47,7 +46,7 @@ def card_metadata_build(
     run_together(
         spark,
         [
-            lambda: write_csv(exported, f"{out_dir}/{CSV_NAME}"),
+            lambda: write_csv(exported, out_dir, "card_metadata"),
             lambda: write_table(exported, out_dir, "card_metadata"),
             lambda: write_table(metadata.dropped_rows(screened), out_dir, "dropped_records"),
         ],
@@ -88,8 +87,8 @@ def image_path_build(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def type_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each card's type line into supertypes, types and subtypes."""
-    lines = spread(read_table(spark, data_dir, "card_records").select("card_id", "type_line"))
-    return read_catalog(spark, data_dir).parse(lines).select("card_id", *TYPE_LISTS)
+    records = read_table(spark, data_dir, "card_records")
+    return read_catalog(spark, data_dir).parse(records).select("card_id", *TYPE_LISTS)
 
 
 @job
@@ -102,11 +101,5 @@ def unknown_type_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def metadata_csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the metadata as CSV and return it as a reader of that export will see it."""
     rows = read_table(spark, data_dir, "card_metadata")
-    path = f"{output_folder(spark, out_dir)}/{CSV_NAME}"
-    write_csv(rows, path)
+    path = write_csv(rows, output_folder(spark, out_dir), "card_metadata")
     return read_csv(spark, path, rows.schema)
-
-
-def read_catalog(spark: SparkSession, data_dir: str) -> TypeCatalog:
-    """The catalogue that the stored endpoint responses make up."""
-    return TypeCatalog(word_lists(read_table(spark, data_dir, "catalog_responses")))

@@ -36,7 +36,7 @@ def raw_split_publish(spark: SparkSession, data_dir: str, out_dir: str | None =
     cells = as_cells(spread(random_split(records, "card_id")), keep=["card_id", "split"])
 
     def write_set(name: str) -> None:
-        write_csv(cells.where(F.col("split") == name).drop("split"), f"{out_dir}/{name}.csv")
+        write_csv(cells.where(F.col("split") == name).drop("split"), out_dir, name)
 
     run_together(spark, [partial(write_set, name) for name in (TRAIN, TEST)])
     return publish_sets(spark, out_dir, out_dir)

@@ -29,10 +29,12 @@ DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
-    """Replace the folder at ``path`` with CSV files; nulls become empty cells."""
+def write_csv(df: DataFrame, folder: str, name: str) -> str:
+    """Write or replace the folder of files ``<name>.csv`` and return its path. Nulls are empty."""
+    path = storage.claim(df.sparkSession, folder, f"{name}.csv")
     writer = df.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, sep=separator, lineSep="\n")
+    writer.csv(path, lineSep="\n")
+    return path
 
 
 def read_csv(

@@ -3,7 +3,7 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from cardloom.errors import MissingInputError
+from cardloom.errors import ForeignOutputError, MissingInputError
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,6 +25,19 @@ def require_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """Return the path of an output, after making sure that replacing it destroys no one's data.
+
+    A hidden mark beside each output says that the library wrote it. Anything else is left alone.
+    """
+    path, mark = f"{folder}/{name}", f"{folder}/.{name}.cardloom"
+    if not exists(spark, mark):
+        if exists(spark, path):
+            raise ForeignOutputError(f"{path} is not an earlier output; choose another folder.")
+        make_folder(spark, mark)
+    return path
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with the scheme of the file system that holds it."""
     file_system, location = _locate(spark, path)

@@ -43,8 +43,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 def write_table(
     df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace a table, and return it as stored so that later steps do not compute it again."""
-    path = table_path(folder, name)
+    """Write or replace a table, and return it as stored so that nothing computes it again."""
+    path = storage.claim(df.sparkSession, folder, f"{name}.parquet")
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)

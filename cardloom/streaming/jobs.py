@@ -17,7 +17,7 @@ from cardloom.learning.model import Model
 from cardloom.learning.recipes import RARITY_FOREST
 from cardloom.operators.profiling import moment_profile
 from cardloom.plans import training
-from cardloom.plans.metadata import read_catalog
+from cardloom.plans.ingest import read_catalog
 from cardloom.registry import job
 from cardloom.sources.tables import read_table, stream_table, table_path
 from cardloom.sources.versioned import VersionedTable
@@ -70,10 +70,10 @@ def stream_card_metadata(
     screened = VersionedTable(spark, path, schema)
 
     def append(batch: DataFrame, version: int) -> None:
-        screened.add(metadata.screen_records(spread(batch), catalog, listing), version)
+        screened.add(metadata.screen_records(checkpoint(batch), catalog, listing), version)
 
     records = stream_table(spark, data_dir, "card_records", files_per_batch)
-    return metadata.kept_rows(stream_into(records, screened, append))
+    return metadata.kept_rows(stream_into(metadata.flatten_records(records), screened, append))
 
 
 @job

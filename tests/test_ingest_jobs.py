@@ -15,10 +15,11 @@ from cardloom.operators.worksheets import sheet_as_table
 from cardloom.plans import feed as feed_jobs
 from cardloom.plans import ingest, metadata, publishing, sheets
 from cardloom.schemas import TABLES
+from cardloom.session import session_settings
 from cardloom.sources.tables import literal_table, read_table
 from cardloom.sources.versioned import read_versioned
 from tests.odd_tables import START, write_rows
-from tests.support import by_key, rows_of
+from tests.support import assert_matches_sql, by_key, rows_of
 
 
 def csv_rows(folder):
@@ -50,6 +51,21 @@ def test_the_catalogue_is_one_document_and_replaces_the_last(spark, small_dir, o
     assert failed == [("relic-types", 503), ("siege-types", None)]
 
 
+def test_a_saved_catalogue_can_stand_in_for_the_responses(spark, odd_dir, out_dir):
+    ingest.type_catalog_build(spark, odd_dir, out_dir)
+    Path(out_dir, "card_records.parquet").symlink_to(f"{odd_dir}/card_records.parquet")
+    assert_matches_sql(metadata.type_line_parse(spark, out_dir), "type_line_parse", odd_dir)
+
+
+def test_one_large_dump_without_ids_is_split_and_numbered(spark, tmp_path):
+    lines = ",\n".join(json.dumps({"name": str(i)}) for i in range(500))
+    (tmp_path / "card_dump.json").write_text(f"[\n{lines}\n]")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        landed = ingest.bulk_array_ingest(spark, str(tmp_path), one_per_line=True, assign_ids=True)
+    assert len(landed.inputFiles()) > 1
+    assert sorted(int(row.name) for row in by_key(landed).values()) == list(range(500))
+
+
 def test_the_dump_lands_once_however_it_is_laid_out(spark, tmp_path, out_dir):
     dump = tmp_path / "card_dump.json"
     dump.mkdir()

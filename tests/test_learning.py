@@ -197,7 +197,7 @@ class TestModelSearch:
 def test_the_chain_resumes_at_the_first_unfinished_stage(spark, small_dir, tmp_path, out_dir):
     data_dir = tmp_path / "in"
     data_dir.mkdir()
-    for name in end_to_end.INPUT_TABLES:
+    for name in ("card_records", "catalog_responses", "image_files"):
         shutil.copyfile(f"{small_dir}/{name}.parquet", data_dir / f"{name}.parquet")
 
     def run(recipe=TREE):

@@ -37,6 +37,13 @@ def test_a_catalogue_too_large_to_inline_gives_the_same(spark, lists, odd_dir):
     assert_matches_sql(catalog.unknown_words(records), "unknown_type_words", odd_dir)
 
 
-def test_parsing_needs_no_shuffle_and_no_python(spark, lists, odd_dir):
+def test_few_distinct_lines_are_broadcast(spark, lists, odd_dir):
     plan = final_plan(TypeCatalog(lists).parse(read_table(spark, odd_dir, "card_records")))
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
+def test_many_distinct_lines_are_parsed_in_place(spark, lists, odd_dir, as_if_large):
+    parsed = TypeCatalog(lists).parse(read_table(spark, odd_dir, "card_records"))
+    assert_matches_sql(parsed.select("card_id", *TYPE_LISTS), "type_line_parse", odd_dir)
+    plan = final_plan(parsed)
     assert "Exchange" not in plan and "Python" not in plan

@@ -14,6 +14,7 @@ from cardloom.functions.values import as_cell, column, finite, non_empty, or_def
 # Named conditions that a row has to meet, in the order in which they are applied.
 Rules = Mapping[str, Column]
 
+FLOATING = (DoubleType, FloatType)
 # The types that text can be read as, from narrow to wide.
 CELL_TYPES = ("empty", "bigint", "double", "string")
 
@@ -70,6 +71,11 @@ def missing_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({f.name: present(column(f.name), f.dataType) for f in df.schema})
 
 
+def only_finite(df: DataFrame) -> DataFrame:
+    """Turn NaN and infinite numbers into null."""
+    return df.withColumns({name: finite(column(name)) for name in _columns_of_type(df, FLOATING)})
+
+
 def is_complete(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
     return reduce(and_, (F.isnotnull(column(name)) for name in columns))
@@ -77,7 +83,7 @@ def is_complete(columns: Sequence[str]) -> Column:
 
 def all_finite(df: DataFrame, columns: Sequence[str]) -> Column:
     """Whether every one of the numeric columns holds a finite number; never null."""
-    floating = set(_columns_of_type(df, (DoubleType, FloatType)))
+    floating = set(_columns_of_type(df, FLOATING))
     values = (finite(column(name)) if name in floating else column(name) for name in columns)
     return reduce(and_, map(F.isnotnull, values))
 

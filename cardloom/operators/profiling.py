@@ -11,6 +11,7 @@ from cardloom.operators.cleaning import (
     columns_with_prefix,
     missing_to_null,
     numeric_columns,
+    only_finite,
     text_columns,
 )
 from cardloom.operators.distribution import Distribution
@@ -137,7 +138,7 @@ def profile_overview(df: DataFrame) -> DataFrame:
     """One row: the numbers of rows, columns, missing cells and rows that repeat another."""
     n_copies = F.col("_copies")
     n_missing = F.size(F.array_remove(F.array(*(F.isnull(quoted(n)) for n in df.columns)), False))
-    equal_rows = missing_to_null(df).groupBy(*map(quoted, df.columns))
+    equal_rows = missing_to_null(only_finite(df)).groupBy(*map(quoted, df.columns))
     return equal_rows.agg(F.count("*").alias("_copies")).agg(
         F.zeroifnull(F.sum(n_copies)).alias("n_rows"),
         F.lit(len(df.columns)).alias("n_columns"),

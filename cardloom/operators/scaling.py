@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.values import column, finite
-from cardloom.operators.cleaning import distinct_rows, drop_incomplete, numeric_columns
+from cardloom.operators.cleaning import distinct_rows, drop_incomplete, numeric_columns, only_finite
 from cardloom.operators.reshape import stack_numbers
 
 
@@ -79,7 +79,7 @@ def clean_and_scale(df: DataFrame, key: str) -> DataFrame:
     do not move a range either, so it is learned without waiting for their removal.
     """
     numbers = numeric_columns(df, exclude=[key])
-    complete = drop_incomplete(df.withColumns({name: finite(column(name)) for name in numbers}))
+    complete = drop_incomplete(only_finite(df))
     return MinMaxScaler.fit(complete, numbers).apply(distinct_rows(complete, key).drop("n_copies"))
 
 

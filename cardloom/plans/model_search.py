@@ -89,5 +89,5 @@ def _choose(
         )
         for rank, trial in enumerate(trials, start=1)
     ]
-    scores = write_table(literal_table(spark, lines, RANKING), out_dir, "candidate_scores")
-    return scores.where(F.col("model_rank") <= N_LISTED)
+    write_table(literal_table(spark, lines, RANKING), out_dir, "candidate_scores")
+    return literal_table(spark, lines[:N_LISTED], RANKING)

@@ -21,7 +21,7 @@ from cardloom.plans.splits import write_split
 from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources import storage
-from cardloom.sources.tables import read_table, table_path, write_table
+from cardloom.sources.tables import is_finished, read_table, table_path, write_table
 from cardloom.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -95,9 +95,8 @@ def run_stages(spark: SparkSession, out_dir: str, stages: Sequence[Stage]) -> No
     for stage in stages:
         basis = hashlib.sha256(f"{mark}|{stage.settings}".encode()).hexdigest()
         path = f"{out_dir}/_finished/{stage.name}"
-        needed = [path, *(f"{table_path(out_dir, name)}/_SUCCESS" for name in stage.tables)]
-        is_whole = all(storage.exists(spark, file) for file in needed)
-        mark = storage.read_text(spark, path) if is_whole else ""
+        has_tables = all(is_finished(spark, table_path(out_dir, name)) for name in stage.tables)
+        mark = storage.read_text(spark, path) if has_tables and storage.exists(spark, path) else ""
         if mark.endswith(basis):
             log.info("Reusing the finished stage '%s'.", stage.name)
             continue

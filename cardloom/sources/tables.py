@@ -15,6 +15,12 @@ from cardloom import schemas
 from cardloom.session import run_together
 from cardloom.sources import storage
 
+# Whatever the cluster's defaults: a table is replaced whole, and marked once it is complete.
+WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder of files."""
@@ -45,7 +51,7 @@ def write_table(
 ) -> DataFrame:
     """Write or replace a table, and return it as stored so that nothing computes it again."""
     path = storage.claim(df.sparkSession, folder, f"{name}.parquet")
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("overwrite").options(**WRITE_OPTIONS)
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -57,6 +63,11 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, run_together(spark, writes)))
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder at ``path`` ran to its end."""
+    return storage.exists(spark, f"{path}/_SUCCESS")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str) -> DataFrame:
     """A few rows as a table that lives in the query plan and needs no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from cardloom.errors import MissingInputError
 from cardloom.session import session_settings
+from cardloom.sources import storage
 from cardloom.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 1_000
@@ -22,7 +24,7 @@ LARGE_STATE = {
 
 def catch_up(writer: DataStreamWriter, table_path: str) -> None:
     """Process all input that has arrived. Progress is kept beside the table, for the next run."""
-    writer = writer.option("checkpointLocation", f"{table_path}.progress")
+    writer = writer.option("checkpointLocation", _progress_path(table_path))
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -41,12 +43,11 @@ def stream_into(
     ``write`` must end by storing that version of ``table``. Spark repeats the last batch after a
     stop; if the table already has its version, it is not written again.
     """
+    if table.version() >= 0 and not storage.exists(table.spark, _progress_path(table.path)):
+        raise MissingInputError(f"{table.path} cannot be resumed: its progress folder is gone.")
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        stored = table.version()
-        if batch_id < stored:
-            raise RuntimeError(f"{table.path} is ahead of its stream's recorded progress.")
-        if batch_id == stored:
+        if batch_id == table.version():
             # The batch must still be computed, or the stream's state would miss it.
             batch.write.format("noop").mode("append").save()
         else:
@@ -63,3 +64,7 @@ def keep_totals(totals: DataFrame, path: str, key: list[str]) -> DataFrame:
     unset = {name: value for name, value in LARGE_STATE.items() if not spark.conf.get(name, None)}
     with session_settings(spark, unset):
         return stream_into(totals, table, table.add, "update")
+
+
+def _progress_path(table_path: str) -> str:
+    return f"{table_path}.progress"

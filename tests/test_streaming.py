@@ -5,11 +5,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cardloom.errors import MissingInputError
 from cardloom.learning.model import Model
 from cardloom.learning.recipes import Recipe
 from cardloom.plans import training
 from cardloom.sources.tables import read_table
-from cardloom.sources.versioned import read_versioned
+from cardloom.sources.versioned import VersionedTable, read_versioned
 from cardloom.sql_text import load_sql
 from cardloom.streaming import jobs
 from tests.support import assert_matches_sql, assert_matches_statement, rows_of
@@ -77,3 +78,9 @@ def test_a_run_without_new_files_changes_nothing(spark, odd_dir, out_dir):
     jobs.stream_download_progress(spark, odd_dir, out_dir)
     again = jobs.stream_download_progress(spark, odd_dir, out_dir)
     assert_matches_sql(again, "stream_download_progress", odd_dir)
+
+
+def test_a_table_without_its_progress_is_not_resumed(spark, odd_dir, out_dir):
+    VersionedTable(spark, f"{out_dir}/running_profile", "id BIGINT").replace(spark.range(1))
+    with pytest.raises(MissingInputError, match="progress"):
+        jobs.stream_running_profile(spark, odd_dir, out_dir)

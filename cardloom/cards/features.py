@@ -15,6 +15,7 @@ from cardloom.operators.joins import flag_listed, keep_listed
 
 KEY = "row_id"
 LABEL = "rarity_numeric"
+# Cards that cost more than this are outliers and are left out.
 MAX_COST = 20
 # By default, cards of this year and later count as new, and older ones are learned from.
 NEW_FROM_YEAR = 2020

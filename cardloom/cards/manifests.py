@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardloom.errors import MissingInputError
 from cardloom.functions.values import non_empty
 
+# The type under which a manifest lists the dump of all cards.
 CARD_DUMP = "default_cards"
 
 

@@ -9,6 +9,7 @@ from cardloom.functions.type_line import head_word_count
 from cardloom.functions.values import or_default
 from cardloom.operators.cleaning import first_broken_rule
 
+# The language of the wanted cards, and the layout of art prints, which are not wanted.
 LANGUAGE = "en"
 EXCLUDED_LAYOUT = "art_series"
 # What a record gets for a field that it lacks.

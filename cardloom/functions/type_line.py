@@ -14,6 +14,7 @@ from cardloom.functions.lists import merge_in_order, no_strings
 from cardloom.functions.text import strip, words
 from cardloom.functions.values import or_default
 
+# A hyphen, an en dash and an em dash all count as the em dash; two slashes separate the parts.
 DASH = "—"
 ANY_DASH = "[-–—]"
 PART_SEPARATOR = "//"

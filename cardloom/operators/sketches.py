@@ -22,7 +22,7 @@ Mergeable = tuple[Column, Callable[[str], Column]]
 def estimate_quartiles(df: DataFrame, columns: Sequence[str], size: int = 16_384) -> DataFrame:
     """Exact counts and extremes, and quartiles from a KLL sketch.
 
-    With the default ``size``, a quartile is off by about 0.02% of the values at most.
+    With the default ``size``, a quartile is within 0.02% of its true rank 99 times in 100.
     """
     value = F.col("column_value")
     merged = _per_column(

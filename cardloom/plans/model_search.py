@@ -5,13 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.cards.features import KEY, LABEL
+from cardloom.cards.features import LABEL
 from cardloom.learning.evolution import Search
 from cardloom.learning.model import Model
 from cardloom.learning.recipes import Recipe
 from cardloom.learning.selection import STANDARD_CANDIDATES, CrossValidation, Trial, best_first
 from cardloom.operators.metrics import evaluate
-from cardloom.operators.splitting import TEST, TRAIN, stratified_split
+from cardloom.operators.splitting import TEST, TRAIN
 from cardloom.plans import training
 from cardloom.registry import job
 from cardloom.session import CONCURRENT_ACTIONS
@@ -67,8 +67,7 @@ def _choose(
     compete: Callable[[CrossValidation], list[Trial]],
 ) -> DataFrame:
     out_dir = output_folder(spark, out_dir)
-    table = training.read_training_table(spark, data_dir)
-    rows = stratified_split(table.where(training.is_usable(table)), KEY, LABEL)
+    rows = training.hold_out(training.read_training_table(spark, data_dir))
     examples = training.card_examples(rows.where(F.col("split") == TRAIN), CONCURRENT_ACTIONS)
     trials = best_first(compete(CrossValidation(examples, n_folds)))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardloom.cards import predictions
 from cardloom.cards.features import LABEL
 from cardloom.learning.model import Model
+from cardloom.learning.recipes import RARITY_FOREST
 from cardloom.operators import metrics
 from cardloom.operators.quality import (
     ACCURACY_THRESHOLD,
@@ -15,8 +16,8 @@ from cardloom.operators.quality import (
     require_rows,
     validate_dataset,
 )
-from cardloom.operators.splitting import TEST
-from cardloom.plans.training import MODEL_NAME, train_and_hold_out
+from cardloom.operators.splitting import TEST, TRAIN
+from cardloom.plans import training
 from cardloom.registry import job
 from cardloom.sources.tables import literal_table, read_table, write_table
 from cardloom.sources.versioned import VersionedTable
@@ -43,11 +44,14 @@ def model_monitoring_run(
     runs = read_table(spark, data_dir, "monitor_runs")
     if training_dir is None:
         training_dir = out_dir
-        train_and_hold_out(spark, data_dir, training_dir)
-
-    model = Model.load(spark, f"{training_dir}/{MODEL_NAME}")
-    scored = model.predict(validate_dataset(read_table(spark, training_dir, TEST), LABEL))
-    is_right = F.col("predicted") == F.col(LABEL)
+        rows = training.hold_out(training.read_training_table(spark, data_dir))
+        fitted = training.fit_cards(RARITY_FOREST, rows.where(F.col("split") == TRAIN))
+        training.save_with_test_set(fitted, rows, training_dir)
+
+    model = Model.load(spark, f"{training_dir}/{training.MODEL_NAME}")
+    test_set = validate_dataset(read_table(spark, training_dir, TEST), LABEL)
+    scored = training.predict_cards(model, test_set)
+    is_right = F.col("predicted") == F.col("label")
     n_test, n_correct = scored.agg(F.count("*"), F.count_if(is_right)).first()
     latest = runs.orderBy(F.desc("started_at"), F.desc("run_id")).select("test_status", "test_log")
     results = literal_table(

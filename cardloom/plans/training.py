@@ -50,10 +50,18 @@ def forest_train_evaluate(
     and sets unusable rows aside.
     """
     out_dir = output_folder(spark, out_dir)
-    model, rows = train_and_hold_out(spark, data_dir, out_dir, recipe)
-    predictions = write_table(predict_cards(model, rows, "split"), out_dir, "predictions")
-    write_evaluation(predictions.where(F.col("split") == TEST), out_dir)
-    return predictions
+    table = read_training_table(spark, data_dir)
+    rows, _ = run_together(
+        spark, [lambda: hold_out(table), lambda: set_aside_unusable(table, out_dir)]
+    )
+    model = fit_cards(recipe, rows.where(F.col("split") == TRAIN))
+
+    def evaluate() -> DataFrame:
+        predictions = write_table(predict_cards(model, rows, "split"), out_dir, "predictions")
+        write_evaluation(predictions.where(F.col("split") == TEST), out_dir)
+        return predictions
+
+    return run_together(spark, [evaluate, lambda: save_with_test_set(model, rows, out_dir)])[0]
 
 
 @job
@@ -136,22 +144,15 @@ def predict_cards(model: Model, table: DataFrame, *keep: str) -> DataFrame:
     return model.predict(spread(table)).select(KEY, F.col(LABEL).alias("label"), *keep, "predicted")
 
 
-def train_and_hold_out(
-    spark: SparkSession, data_dir: str, out_dir: str, recipe: Recipe = RARITY_FOREST
-) -> tuple[Model, DataFrame]:
-    """Fit on a stratified 70%, save the model and the ``test`` set, and return the split rows."""
-    table = read_training_table(spark, data_dir)
-    rows = stratified_split(table.where(is_usable(table)), KEY, LABEL)
-    model = fit_cards(recipe, rows.where(F.col("split") == TRAIN))
-    run_together(
-        spark,
-        [
-            lambda: model.save(spark, f"{out_dir}/{MODEL_NAME}"),
-            lambda: write_table(rows.where(F.col("split") == TEST).drop("split"), out_dir, TEST),
-            lambda: set_aside_unusable(table, out_dir),
-        ],
-    )
-    return model, rows
+def hold_out(table: DataFrame) -> DataFrame:
+    """The usable rows of a feature table, with a stratified 30% marked as the test set."""
+    return stratified_split(table.where(is_usable(table)), KEY, LABEL)
+
+
+def save_with_test_set(model: Model, rows: DataFrame, out_dir: str) -> None:
+    """Write what the monitoring job reads: the ``model`` and the ``test`` rows it has not seen."""
+    write_table(rows.where(F.col("split") == TEST).drop("split"), out_dir, TEST)
+    model.save(rows.sparkSession, f"{out_dir}/{MODEL_NAME}")
 
 
 def write_evaluation(predictions: DataFrame, out_dir: str) -> None:

@@ -60,7 +60,9 @@ def fetch_and_store(pending: DataFrame, root: str, get: Getter = http_get) -> Da
     n_tasks = work.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
     answers = fetch_urls(work.repartition(n_tasks, "path"), get)
     files = thumbnails(answers, "path", "url", F.col("status").alias("http_status")).select(
-        *("path", "url", "http_status"),
+        "path",
+        "url",
+        "http_status",
         F.col("thumbnail").alias("content"),
         F.length("thumbnail").cast("bigint").alias("size_bytes"),
         F.current_timestamp().alias("fetched_at"),

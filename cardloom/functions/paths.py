@@ -24,7 +24,9 @@ def url_extension(url: Column) -> Column:
 
 def file_path(root: str, folder: Column, file_name: Column) -> Column:
     """``root/folder/file_name``; an empty folder is left out together with its slash."""
-    return F.concat(F.rtrim(F.concat(F.lit(f"{root}/"), folder), F.lit("/")), F.lit("/"), file_name)
+    slash = F.lit("/")
+    middle = F.replace(F.concat(slash, folder, slash), F.lit("//"), slash)
+    return F.concat(F.lit(root), middle, file_name)
 
 
 def first_available(options: Column, preference: Sequence[str]) -> Column:

@@ -77,7 +77,7 @@ def family_totals(df: DataFrame, prefixes: Iterable[str]) -> DataFrame:
     name = F.col("column_name")
     prefix = map_values(name, prefix_of) if prefix_of else F.lit("")
     totals = count_per_column(df, list(prefix_of), 1).select(
-        F.rtrim(prefix, F.lit("_")).alias("family"),
+        F.btrim(prefix, F.lit("_")).alias("family"),
         F.substr(name, F.length(prefix) + 1).alias("trait"),
         F.col("n_matches").alias("n_rows"),
     )

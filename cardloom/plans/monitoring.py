@@ -83,8 +83,12 @@ def quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     raised.add(alerts.join(raised.read(), "run_id", "left_anti"))
     return verdicts.select(
         "run_id",
-        *("n_predictions", "accuracy", "test_status"),
-        *("below_threshold", "tests_failed", "alert"),
+        "n_predictions",
+        "accuracy",
+        "test_status",
+        "below_threshold",
+        "tests_failed",
+        "alert",
     )
 
 

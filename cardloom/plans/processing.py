@@ -81,8 +81,15 @@ def exploration_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
     return report.where(F.col("column_name").isin(*MEASURES, LABEL)).select(
         "column_name",
-        *("n_rows", "n_missing", "n_distinct", "n_zeros"),
-        *("mean", "std", "min_value", "median", "max_value"),
+        "n_rows",
+        "n_missing",
+        "n_distinct",
+        "n_zeros",
+        "mean",
+        "std",
+        "min_value",
+        "median",
+        "max_value",
     )
 
 

@@ -33,12 +33,17 @@ def sheet_clean_scale(
     """Drop incomplete and repeated rows from each worksheet, and scale its numbers to [0, 1].
 
     Writes ``processed_sheets``, one partition per worksheet with its header as the lowest row.
-    ``sheet_ids`` narrows the job to some worksheets, which must then exist.
+    ``sheet_ids`` narrows the job to some worksheets, which must exist; the others stay as they are.
     """
     rows = read_table(spark, data_dir, "sheet_rows")
     if sheet_ids is not None:
         rows = worksheets.select_sheets(rows, sheet_ids)
     scaled = checkpoint(worksheets.clean_and_scale_sheets(rows))
-    processed = worksheets.as_sheet_rows(scaled)
-    write_table(processed, output_folder(spark, out_dir), "processed_sheets", ["sheet_id"])
+    write_table(
+        worksheets.as_sheet_rows(scaled),
+        output_folder(spark, out_dir),
+        "processed_sheets",
+        partition_by=["sheet_id"],
+        keep_other_partitions=sheet_ids is not None,
+    )
     return worksheets.as_cell_rows(scaled)

@@ -47,11 +47,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 
 def write_table(
-    df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    keep_other_partitions: bool = False,
 ) -> DataFrame:
     """Write or replace a table, and return it as stored so that nothing computes it again."""
     path = storage.claim(df.sparkSession, folder, f"{name}.parquet")
     writer = df.write.mode("overwrite").options(**WRITE_OPTIONS)
+    if keep_other_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

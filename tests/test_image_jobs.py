@@ -2,6 +2,7 @@ from pathlib import Path
 
 import numpy as np
 
+from cardloom.cards import downloads
 from cardloom.functions import png
 from cardloom.plans import images
 from cardloom.sources.tables import read_table
@@ -22,7 +23,8 @@ def test_a_restarted_download_skips_what_it_fetched(spark, odd_dir, out_dir):
     assert by_key(read_table(spark, out_dir, "updated_image_files")).keys() == expected
 
 
-def test_live_download_scales_stores_and_retries_failures(spark, odd_dir, tmp_path, out_dir):
+def test_live_download_stores_scales_and_retries(spark, odd_dir, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(downloads, "TASKS_PER_CORE", 1)
     picture = png.encode(np.full((40, 30, 3), 90, np.uint8))
     # A made-up server; nothing is sent.
     server = {

@@ -167,11 +167,16 @@ def test_only_newer_deliveries_change_the_stored_cards(spark, odd_dir, tmp_path,
     assert stored[fresh].card_faces == [("F", {"small": "u"})]
 
 
-def test_processed_sheets_are_written_with_their_headers(spark, odd_dir, out_dir):
-    sheets.sheet_clean_scale(spark, odd_dir, out_dir)
+def test_processed_sheets_replace_their_earlier_content(spark, small_dir, odd_dir, out_dir):
+    def written(sheets_wanted):
+        rows = read_table(spark, out_dir, "processed_sheets").where(sheets_wanted)
+        return [row.cells for row in rows.orderBy("sheet_id", "row_id").collect()]
+
+    sheets.sheet_clean_scale(spark, small_dir, out_dir)
+    first_sheet = written("sheet_id = 1")
     sheets.sheet_clean_scale(spark, odd_dir, out_dir, sheet_ids=[2, 5])
-    written = read_table(spark, out_dir, "processed_sheets").orderBy("sheet_id", "row_id")
-    assert [row.cells for row in written.collect()] == [["only", "header"], ["t"], ["t"], ["T"]]
+    assert written("sheet_id IN (2, 5)") == [["only", "header"], ["t"], ["t"], ["T"]]
+    assert written("sheet_id = 1") == first_sheet != []
 
 
 def test_a_requested_worksheet_must_exist(spark, odd_dir):

@@ -11,6 +11,7 @@ from cardloom.errors import ConfigurationError
 from cardloom.operators import joins, ranking
 from cardloom.plans import images, metadata, monitoring, profiles
 from cardloom.session import run_together, session_settings
+from cardloom.sources import storage
 from tests.support import final_plan
 
 # With these, a few kilobytes in one partition count as skew.
@@ -50,6 +51,16 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark):
     assert staged(1_000).is_small and not staged(1_000_000).is_small
 
 
+def test_a_staged_table_lies_in_the_shared_folder(spark):
+    def saved():
+        workspace.shared_folder(spark)
+        return set(storage.child_names(spark, spark.sparkContext.getCheckpointDir()))
+
+    before = saved()
+    staged = workspace.stage(spark.range(10))
+    assert len(saved() - before) == 1 and staged.rows.count() == staged.n_rows == 10
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle_too(spark):
     rows = spark.range(0, 100, numPartitions=4).withColumn("key", F.col("id") % 2)
     plan = final_plan(ranking.latest_per_key(rows, ["key"], ["id"]))

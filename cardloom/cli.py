@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 import sys
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from cardloom import plans, streaming
 from cardloom.errors import CardloomError
+from cardloom.learning.recipes import Recipe
 from cardloom.registry import JOBS
 from cardloom.session import build_session
 
-# A job's parameters of these types become options; the others are for Python callers only.
+# A job's parameters of these types, and its recipe, become options; the rest are for Python only.
 OPTION_TYPES = {
     bool: {"action": "store_true"},
     int: {"type": int},
@@ -44,12 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            kind = OPTION_TYPES.get(parameter.annotation)
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, **kind)
-            elif kind is not None:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **kind)
+            _add_option(command, parameter)
         command.add_argument("--result", help="write the returned table here, not to the screen")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     return parser
@@ -71,3 +68,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     else:
         result.show(n_shown, truncate=60)
     return 0
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+
+    def changed_recipe(text: str) -> Recipe:
+        return default.but(**json.loads(text))
+
+    if default is parameter.empty:
+        command.add_argument(parameter.name, **OPTION_TYPES[parameter.annotation])
+    elif parameter.annotation is Recipe:
+        hint = 'settings to change, as in {"maxDepth": 30}'
+        command.add_argument(flag, default=default, type=changed_recipe, help=hint)
+    elif parameter.annotation in OPTION_TYPES:
+        command.add_argument(flag, default=default, **OPTION_TYPES[parameter.annotation])

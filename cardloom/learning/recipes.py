@@ -55,9 +55,8 @@ PREPROCESSORS = {
     ),
 }
 
-# With cached node ids a task carries only the nodes being split, not all trees grown so far.
 CLASSIFIERS = {
-    "random_forest": partial(RandomForestClassifier, seed=SEED, cacheNodeIds=True),
+    "random_forest": partial(RandomForestClassifier, seed=SEED),
     "decision_tree": partial(DecisionTreeClassifier, seed=SEED),
     "logistic_regression": LogisticRegression,
     "naive_bayes": partial(NaiveBayes, modelType="gaussian"),
@@ -108,7 +107,7 @@ class Recipe:
         return Pipeline(stages=[*before, classifier])
 
 
-# The rarity forest. Held-out accuracy stops rising at about twelve levels, while fitting time and
+# The rarity forest. Held-out accuracy gains little beyond twelve levels, while fitting time and
 # model size keep growing; use ``RARITY_FOREST.but(maxDepth=30)`` for the deepest trees Spark grows.
 RARITY_FOREST = Recipe.of(
     "random_forest",
@@ -118,6 +117,8 @@ RARITY_FOREST = Recipe.of(
     featureSubsetStrategy="0.5",
     minInstancesPerNode=1,
     maxDepth=12,
+    # A task then carries only the nodes being split, not all trees grown so far.
+    cacheNodeIds=True,
 )
 
 # The pipeline that the model search once exported.

@@ -44,6 +44,7 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = df.select(*map(quoted, columns)).toDF(*(f"value_{i}" for i in range(k)))
     shares = values.mapInArrow(_task_moments, PAIR_MOMENTS)
 
+    # A pair has one row for each task of the scan.
     pair = Window.partitionBy(a, b)
 
     def offset(mean: str) -> Column:

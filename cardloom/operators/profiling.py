@@ -62,12 +62,14 @@ def zero_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def imbalance_profile(df: DataFrame, columns: Sequence[str], rare_pct: float = 5.0) -> DataFrame:
     """The 0/1 columns from rarest to most common, flagging those below ``rare_pct``."""
     n_ones = F.col("n_matches")
+    # This window holds one row per column, however long the table is.
+    rarest_first = Window.orderBy(n_ones, "column_name")
     return count_per_column(df, columns, 1).select(
         "column_name",
         n_ones.alias("n_ones"),
         _percent(n_ones).alias("ones_pct"),
         (_percent(n_ones) < rare_pct).alias("is_rare"),
-        F.row_number().over(Window.orderBy(n_ones, "column_name")).alias("sort_no"),
+        F.row_number().over(rarest_first).alias("sort_no"),
     )
 
 

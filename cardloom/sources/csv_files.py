@@ -55,16 +55,19 @@ def read_csv_text(
     columns: Sequence[str] | None = None,
     separator: str = ",",
     missing_words: Sequence[str] = MISSING_WORDS,
-    line_separator: str | None = "\n",
 ) -> DataFrame:
     """Read a CSV file or folder as text; empty cells and ``missing_words`` become null.
 
-    The header must match ``columns``, if given. ``line_separator=None`` detects each file's line
-    ending, at the price that line breaks inside cells may come back as plain line feeds.
+    The header must match ``columns``, if given. Otherwise it names them, and also shows whether the
+    lines end in a carriage return.
     """
+    storage.require_path(spark, path)
     reader = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
     if columns:
         reader = reader.schema(StructType([StructField(name, StringType()) for name in columns]))
-    raw = reader.csv(storage.require_path(spark, path), sep=separator, lineSep=line_separator)
+    # Left to detect the line ending itself, the parser would rewrite line breaks inside cells.
+    raw = reader.csv(path, sep=separator, lineSep="\n")
+    if raw.columns and "\r" in raw.columns[-1]:
+        raw = reader.csv(path, sep=separator, lineSep="\r\n")
     missing = [F.lit(word) for word in ("", *missing_words)]
     return raw.withColumns({n: F.when(~column(n).isin(missing), column(n)) for n in raw.columns})

@@ -1,8 +1,8 @@
 """A folder tree of loose files, written and listed by the executors.
 
-Spark's ``binaryFile`` source keeps the whole listing in one process and passes over empty files
-and folders whose name starts with '_'. An image store has too many files for the first, and the
-other two do occur in it, so the tree is walked here one level at a time.
+Spark's ``binaryFile`` source keeps the whole listing in one process, which an image store outgrows.
+It also passes over empty files and names that start with '_', and both occur in such a store. So
+the tree is walked here one level at a time, with each level's folders spread over the tasks.
 """
 
 import os
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial, reduce
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,7 +34,8 @@ ENTRY_ARROW = pa.schema(
     }
 )
 ENTRIES_PER_BATCH = 10_000
-HELPER_FOLDERS = ("_temporary", "_spark_metadata")
+# What storage systems leave beside data, apart from names that start with a dot.
+HELPER_NAMES = ("_SUCCESS", "_temporary", "_metadata", "_common_metadata", "_spark_metadata")
 
 
 def store_files(files: DataFrame, root: str) -> DataFrame:
@@ -73,7 +75,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 def _open(root: str) -> tuple[fs.FileSystem, str]:
     if root.startswith("file:"):
         return fs.LocalFileSystem(), root.removeprefix("file:")
-    return fs.FileSystem.from_uri(root)
+    return fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def _store_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +114,7 @@ def _list_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for batch in batches
         for folder in batch["path"].to_pylist()
         for name, is_folder, size, modified_at in _children(file_system, f"{base}/{folder}")
-        if not _is_helper(name, is_folder)
+        if not name.startswith(".") and name not in HELPER_NAMES
     )
     while rows := list(islice(entries, ENTRIES_PER_BATCH)):
         yield pa.record_batch(list(zip(*rows)), schema=ENTRY_ARROW)
@@ -133,7 +135,3 @@ def _children(file_system: fs.FileSystem, folder: str) -> Iterator[tuple]:
     else:
         for info in file_system.get_file_info(fs.FileSelector(folder.rstrip("/"))):
             yield info.base_name, not info.is_file, info.size, info.mtime
-
-
-def _is_helper(name: str, is_folder: bool) -> bool:
-    return name.startswith(".") or (name in HELPER_FOLDERS if is_folder else name.startswith("_"))

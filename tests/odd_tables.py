@@ -260,7 +260,7 @@ def features(random, columns):
         black = pick([0, 1])
         values = {
             "cmc": pick([0.1, 1.1, 2.0, 4.1, 4.1, 19.5]),
-            "collector_number": pick(["1", "e\u0301🃏", "", None]),
+            "collector_number": pick(["1", "e\u0301🃏", 'a\r\n"b"', "", None]),
             "num_colors": pick([1] * 9 + [0, 3]),
             "year": pick([2001, 2019, 2020]),
             "num_types": 1,

@@ -1,6 +1,7 @@
 import pytest
 
 from cardloom import cli
+from cardloom.learning.recipes import RARITY_FOREST
 
 
 @pytest.fixture(autouse=True)
@@ -14,6 +15,11 @@ def test_options_come_from_the_job(spark, odd_dir, out_dir):
     assert [row.model_name for row in best] == ["Z", "z"]
 
 
+def test_a_recipe_can_be_changed():
+    arguments = ["forest_train_evaluate", "data", "--recipe", '{"maxDepth": 30}']
+    assert cli.build_parser().parse_args(arguments).recipe == RARITY_FOREST.but(maxDepth=30)
+
+
 def test_a_result_is_printed_by_default(odd_dir, capsys):
     assert cli.main(["bulk_manifest_lookup", odd_dir]) == 0
     assert "no_entry" in capsys.readouterr().out

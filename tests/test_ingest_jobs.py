@@ -5,6 +5,7 @@ import json
 import math
 from datetime import timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -150,6 +151,33 @@ def test_of_a_repeated_key_the_last_value_counts(spark):
     assert rows_of(parsed.select("name", "reason")) == [("last", None)]
 
 
+def test_randomly_damaged_payloads_are_judged_like_a_strict_parser(spark):
+    # A made-up record, damaged on purpose by inserting, replacing and dropping characters.
+    random = Random(13)
+    whole = '{"name": "a\\n\\u00e9", "x": [true, {"name": null}], "cmc": -12.5e1, "colors": ["B"]}'
+    noise = [*'{}[]",:\\/ \t\n\x0b\0+-.019eE#\'', "", "", "\ufeff", "\xa0"]
+
+    def damage(text):
+        at = random.randint(0, len(text))
+        return text[:at] + random.choice(noise) + text[at + random.randint(0, 1) :]
+
+    def strictly(payload):
+        try:
+            value = json.loads(payload, parse_int=float)
+        except ValueError:
+            value = None
+        if not isinstance(value, dict):
+            return feed.MALFORMED, None, None
+        name, cost = value.get("name"), value.get("cmc")
+        return None, name if type(name) is str else None, cost if type(cost) is float else None
+
+    payloads = [damage(damage(whole)) if i % 2 else damage(whole) for i in range(6_000)]
+    deliveries = [(number, 1, START, payload) for number, payload in enumerate(payloads)]
+    parsed = feed.parse_deliveries(literal_table(spark, deliveries, TABLES["card_feed"]))
+    for payload, *found in parsed.select("payload", "reason", "name", "cmc").collect():
+        assert tuple(found) == strictly(payload), payload
+
+
 def test_only_newer_deliveries_change_the_stored_cards(spark, odd_dir, tmp_path, out_dir):
     first = rows_of(feed_jobs.card_snapshot_upsert(spark, odd_dir, out_dir))
     assert rows_of(feed_jobs.card_snapshot_upsert(spark, odd_dir, out_dir)) == first

@@ -1,6 +1,7 @@
 """Properties of the query plans that decide whether the jobs hold up on large, skewed tables."""
 
 import re
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -99,6 +100,17 @@ def test_a_cluster_must_name_a_shared_folder():
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_a_local_session_without_the_setting_gets_a_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    for conf in ({"spark.checkpoint.dir": "hdfs:///shared"}, {}):
+        workspace.shared_folder(SimpleNamespace(conf=conf, sparkContext=context))
+    assert chosen[0] == "hdfs:///shared" and chosen[1].startswith(str(tmp_path))
+
+
 def test_actions_run_together_keep_their_order_and_errors(spark):
     assert run_together(spark, [spark.range(n).count for n in range(12)]) == list(range(12))
     with pytest.raises(ZeroDivisionError):

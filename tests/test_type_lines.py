@@ -1,7 +1,10 @@
+from random import Random
+
 import pytest
 
 from cardloom.cards.catalog import TYPE_LISTS, TypeCatalog, word_lists
 from cardloom.sources.tables import literal_table, read_table
+from tests.odd_tables import write_rows
 from tests.support import assert_matches_sql, assert_rows, final_plan
 
 LINES = [
@@ -47,3 +50,23 @@ def test_many_distinct_lines_are_parsed_in_place(spark, lists, odd_dir, as_if_la
     assert_matches_sql(parsed.select("card_id", *TYPE_LISTS), "type_line_parse", odd_dir)
     plan = final_plan(parsed)
     assert "Exchange" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize("max_inline", [0, 1000])
+def test_random_lines(spark, lists, odd_dir, tmp_path, max_inline):
+    random = Random(11)
+    words = ["Sea", "King", "King", "Crab", "Egg", "Elf", "Foo", "Unit", "Proxy", "Marsh", ""]
+    gaps = [" "] * 12 + ["  ", "\xa0", "\n", "-", "–", " — ", " — ", "//", " // ", "/"]
+    lines = (
+        "".join(random.choice(words) + random.choice(gaps) for _ in range(random.randint(0, 14)))
+        for _ in range(3_000)
+    )
+    rows = [{"card_id": card_id, "type_line": line} for card_id, line in enumerate(lines)]
+    write_rows(tmp_path / "card_records.parquet", "card_records", rows, like=odd_dir)
+    (tmp_path / "catalog_responses.parquet").symlink_to(f"{odd_dir}/catalog_responses.parquet")
+
+    catalog = TypeCatalog(lists, max_inline)
+    records = read_table(spark, str(tmp_path), "card_records")
+    parsed = catalog.parse(records).select("card_id", *TYPE_LISTS)
+    assert_matches_sql(parsed, "type_line_parse", tmp_path)
+    assert_matches_sql(catalog.unknown_words(records), "unknown_type_words", tmp_path)

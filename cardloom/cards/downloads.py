@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardloom.cards.image_paths import SIZES
 from cardloom.functions.times import utc_date, utc_hour
+from cardloom.operators.cleaning import drop_redelivered
 from cardloom.operators.joins import attach, flag_listed, keep_unlisted
 from cardloom.operators.pictures import CHANNEL_MEANS, resized
 from cardloom.sources.file_store import store_files
@@ -114,8 +115,7 @@ def hourly_progress(fetches: DataFrame) -> DataFrame:
     status, fetched_at = F.col("status"), F.col("fetched_at")
     succeeded = status == HTTP_OK
     return (
-        fetches.select("fetch_id", fetched_at, status, "size_bytes")
-        .dropDuplicates(["fetch_id"])
+        drop_redelivered(fetches.select("fetch_id", fetched_at, status, "size_bytes"), "fetch_id")
         .groupBy(utc_date(fetched_at).alias("fetch_date"), utc_hour(fetched_at).alias("fetch_hour"))
         .agg(
             F.count("*").alias("n_fetches"),

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import utc_date
+from cardloom.operators.cleaning import drop_redelivered
 from cardloom.operators.metrics import complete_pairs, count_where, pair_counts
 from cardloom.operators.quality import ACCURACY_THRESHOLD, apply_gate
 from cardloom.operators.ranking import top_rows
+from cardloom.workspace import stage
 
 ALERT_FIELDS = ("accuracy", "threshold", "test_status", "test_log")
 
 
 def distinct_predictions(log: DataFrame, *keep: str) -> DataFrame:
     """Each prediction once, however often it was delivered, with only the columns to ``keep``."""
-    return log.select("prediction_id", "y_true", "y_pred", *keep).dropDuplicates(["prediction_id"])
+    return drop_redelivered(log.select("prediction_id", "y_true", "y_pred", *keep), "prediction_id")
 
 
 def pairs_by_run(log: DataFrame) -> DataFrame:
@@ -81,9 +83,11 @@ def daily_accuracy(log: DataFrame, runs: DataFrame) -> DataFrame:
     dated = log.where(F.col("scored_at").isNotNull())
     n_correct = F.count_if(F.col("y_true") == F.col("y_pred"))
     accuracy = n_correct / F.count("*")
+    # A stream with state is not planned adaptively, so the runs are measured beforehand.
+    names = stage(_model_names(runs)).for_join()
     return (
         distinct_predictions(dated, "run_id", "scored_at")
-        .join(_model_names(runs), "run_id")
+        .join(names, "run_id")
         .groupBy("model_name", utc_date(F.col("scored_at")).alias("score_date"))
         .agg(
             F.count("*").alias("n_predictions"),

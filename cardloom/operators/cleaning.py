@@ -1,9 +1,11 @@
 """Choosing columns, checking rows against rules, and removing incomplete and repeated rows."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
@@ -103,6 +105,21 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     return missing_to_null(df).groupBy(*content).agg(*totals).select(key, *content, "n_copies")
 
 
+def drop_redelivered(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, where rows of one key are copies. Works on a stream too.
+
+    Spark merges copies before the shuffle in a batch but not in a stream, so there each task thins
+    them out first, and a row that is delivered over and over does not flood one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    thinned = df.mapInArrow(first_of_each, df.schema) if df.isStreaming else df
+    return thinned.dropDuplicates([key])
+
+
 def as_cells(df: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Every column but those to ``keep`` as spreadsheet-safe text that is never null."""
     fields = [field for field in df.schema if field.name not in keep]

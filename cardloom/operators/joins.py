@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.values import column
-from cardloom.workspace import stage
+from cardloom.workspace import Staged, stage
 
 
 def keep_listed(df: DataFrame, listing: DataFrame, path: str = "path") -> DataFrame:
@@ -39,13 +39,17 @@ def keep_listed_elements(df: DataFrame, listing: DataFrame, key: str, paths: str
     return found.groupBy(key).agg(in_order.alias(paths))
 
 
-def attach(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    df: DataFrame, lookup: DataFrame | Staged, on: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Add the columns of a computed ``lookup`` table that has one row per key.
 
     The lookup is staged and measured, then broadcast if it is small. Null keys match each other.
+    Such a join does not leave the rows partitioned by the plain key, so a finer grouping after it
+    gets its own shuffle instead of running a hot key's rows in one task.
     """
     renamed = {name: f"_lookup_{i}" for i, name in enumerate(on)}
-    right = stage(lookup.withColumnsRenamed(renamed)).for_join()
+    right = stage(lookup).for_join().withColumnsRenamed(renamed)
     matches = [column(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return df.join(right, matches, how).drop(*renamed.values())
 

@@ -21,7 +21,7 @@ def running_totals(
     size, however uneven its groups are. Each slice is summed on its own and then raised by the
     sum of the slices before it.
     """
-    staged = table if isinstance(table, Staged) else stage(table)
+    staged = stage(table)
     if staged.is_small and staged.n_rows <= MAX_WINDOW_ROWS:
         return _windowed_totals(staged.rows, by, order, amounts)
 

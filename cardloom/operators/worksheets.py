@@ -15,7 +15,7 @@ from cardloom.operators.cleaning import CELL_TYPES, cell_type_number, infer_type
 from cardloom.operators.joins import attach
 from cardloom.operators.ranking import running_totals
 from cardloom.operators.scaling import to_unit_range
-from cardloom.workspace import stage
+from cardloom.workspace import Staged, stage
 
 # Row ids are unique, so the ids that agree in all but these low bits are at most 4096 rows.
 BLOCK_BITS = 12
@@ -31,21 +31,26 @@ def select_sheets(rows: DataFrame, sheet_ids: Sequence[int]) -> DataFrame:
     return selected
 
 
-def square_off(rows: DataFrame) -> DataFrame:
+def sheet_headers(rows: DataFrame) -> DataFrame:
+    """Each worksheet's ``header_id`` and ``column_names``."""
+    return rows.groupBy("sheet_id").agg(
+        F.min("row_id").alias("header_id"), F.min_by("cells", "row_id").alias("column_names")
+    )
+
+
+def square_off(rows: DataFrame, headers: Staged | None = None) -> DataFrame:
     """Give every row its ``column_names``, and ``cell_values`` cut or padded to their number.
 
-    Empty cells become null. The header rows stay, marked by ``is_header``.
+    Empty cells become null. The header rows stay, marked by ``is_header``. Pass ``headers`` when
+    :func:`sheet_headers` is already at hand; any further columns in it reach the rows too.
     """
-    headers = rows.groupBy("sheet_id").agg(
-        F.min("row_id").alias("header_id"), F.min_by("cells", "row_id").alias("column_names")
-    )
-    return attach(rows, headers, ["sheet_id"], "inner").select(
-        "sheet_id",
-        "row_id",
-        (F.col("row_id") == F.col("header_id")).alias("is_header"),
-        "column_names",
-        F.transform("column_names", lambda _, i: non_empty(F.get("cells", i))).alias("cell_values"),
-        F.greatest(F.size("cells") - F.size("column_names"), F.lit(0)).alias("n_extra_cells"),
+    values = F.transform("column_names", lambda _, i: non_empty(F.get("cells", i)))
+    return attach(rows, headers or sheet_headers(rows), ["sheet_id"], "inner").withColumns(
+        {
+            "is_header": F.col("row_id") == F.col("header_id"),
+            "cell_values": values,
+            "n_extra_cells": F.greatest(F.size("cells") - F.size("column_names"), F.lit(0)),
+        }
     )
 
 
@@ -101,32 +106,34 @@ def clean_and_scale_sheets(rows: DataFrame) -> DataFrame:
     each other's places. Header rows stay, marked by ``is_header``. Standardising first would change
     nothing, since min-max scaling undoes any shift and stretch.
     """
-    squared = square_off(rows)
+    headers = stage(sheet_headers(rows))
     is_numeric = F.col("inferred_type").isin("bigint", "double").alias("is_numeric")
-    facts = F.struct("column_no", "column_name", is_numeric, "low", "high")
+    facts = F.struct("column_no", is_numeric, "low", "high")
+    # Layouts and headers go together: two joins in a row on one key could not split a long sheet.
     layouts = stage(
-        column_facts(squared)
+        column_facts(square_off(rows, headers))
         .groupBy("sheet_id")
         .agg(F.sort_array(F.collect_list(facts)).alias("layout"))
-    ).for_join()
+        .join(headers.for_join(), "sheet_id")
+    )
 
     texts = F.zip_with("cell_values", "layout", lambda cell, c: F.when(~c["is_numeric"], cell))
     numbers = F.zip_with(
         "cell_values", "layout", lambda cell, c: F.when(c["is_numeric"], _as_number(cell))
     )
     distinct = (
-        squared.where(F.col("is_header") | _is_complete())
-        .join(layouts, "sheet_id")
+        square_off(rows, layouts)
+        .where(F.col("is_header") | _is_complete())
         .select("sheet_id", "is_header", "row_id", texts.alias("texts"), numbers.alias("numbers"))
         .groupBy("sheet_id", "is_header", "texts", "numbers")
         .agg(F.min("row_id").alias("row_id"))
     )
     scaled = F.zip_with("numbers", "layout", lambda x, c: to_unit_range(x, c["low"], c["high"]))
-    return distinct.join(layouts, "sheet_id").select(
+    return attach(distinct, layouts, ["sheet_id"], "inner").select(
         "sheet_id",
         "row_id",
         "is_header",
-        F.col("layout.column_name").alias("column_names"),
+        "column_names",
         "texts",
         scaled.alias("numbers"),
     )

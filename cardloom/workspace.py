@@ -69,8 +69,10 @@ class Staged:
         return F.broadcast(self.rows) if self.is_small else self.rows
 
 
-def stage(df: DataFrame) -> Staged:
-    """Checkpoint ``df`` and measure it in the same pass."""
+def stage(df: DataFrame | Staged) -> Staged:
+    """Checkpoint ``df`` and measure it in the same pass, unless that is done already."""
+    if isinstance(df, Staged):
+        return df
     size = Observation()
     measured = df.observe(size, F.count("*").alias("rows"), F.sum(_row_bytes(df)).alias("bytes"))
     rows = checkpoint(measured)

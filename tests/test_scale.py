@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cardloom import workspace
 from cardloom.errors import ConfigurationError
-from cardloom.operators import joins, ranking
+from cardloom.operators import cleaning, joins, ranking, worksheets
 from cardloom.plans import images, metadata, monitoring, profiles
 from cardloom.session import run_together, session_settings
 from cardloom.sources import storage
+from cardloom.sources.tables import stream_table, write_table
 from tests.support import final_plan
 
 # With these, a few kilobytes in one partition count as skew.
@@ -20,6 +21,7 @@ TOUCHY_SKEW_DETECTION = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 
@@ -44,6 +46,18 @@ def test_a_hot_path_is_split_among_tasks(spark, as_if_large, join):
         assert "skew=true" in final_plan(join(rows, listing))
 
 
+def test_a_long_worksheet_is_never_cleaned_in_one_task(spark, as_if_large):
+    number = F.col("id")
+    rows = spark.range(0, 8_000, numPartitions=8).select(
+        number.alias("row_id"),
+        F.when(number % 10 == 0, number % 400).otherwise(1).alias("sheet_id"),
+        F.array(number.cast("string")).alias("cells"),
+    )
+    with session_settings(spark, TOUCHY_SKEW_DETECTION):
+        plan = final_plan(worksheets.clean_and_scale_sheets(rows))
+    assert plan.count("skew=true") == plan.count("SortMergeJoin") > 0
+
+
 def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark):
     def staged(text_length):
         text = F.repeat(F.lit("x"), text_length)
@@ -62,6 +76,16 @@ def test_a_staged_table_lies_in_the_shared_folder(spark):
     assert len(saved() - before) == 1 and staged.rows.count() == staged.n_rows == 10
 
 
+def test_a_stream_thins_out_copies_before_its_state_sees_them(spark, out_dir):
+    write_table(spark.range(0, 9_000, 1, 2).select((F.col("id") % 3).alias("id")), out_dir, "ids")
+    ids = cleaning.drop_redelivered(stream_table(spark, out_dir, "ids", files_per_batch=9), "id")
+    writer = ids.writeStream.format("noop").option("checkpointLocation", f"{out_dir}/progress")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (3, 3)
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle_too(spark):
     rows = spark.range(0, 100, numPartitions=4).withColumn("key", F.col("id") % 2)
     plan = final_plan(ranking.latest_per_key(rows, ["key"], ["id"]))

@@ -72,8 +72,8 @@ class TestRarityForest:
         assert at_threshold[:2] == (expected.n_scored, expected.n_correct)
         assert not at_threshold.alert and not Path(out_dir).exists()
 
-        without_checks = monitoring.model_monitoring_run(spark, empty_dir, out_dir, training_dir)
-        assert without_checks.first()[-2:] == ("FAILED", True)
+        unchecked = monitoring.model_monitoring_run(spark, empty_dir, out_dir, training_dir)
+        assert unchecked.first()[-2:] == ("FAILED", True)
         (alert,) = read_versioned(spark, f"{out_dir}/model_alerts").collect()
         assert alert[1:] == (expected.accuracy, 0.65, "FAILED", None)
 

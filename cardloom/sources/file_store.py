@@ -72,14 +72,15 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return files.select("path", folder, "size_bytes", "modified_at")
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def open_store(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified path and the path within it, for use inside a task."""
     if root.startswith("file:"):
         return fs.LocalFileSystem(), root.removeprefix("file:")
     return fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def _store_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open(root)
+    file_system, base = open_store(root)
     for batch in batches:
         outcomes = [
             _store(file_system, base, path.as_py(), content.as_py())
@@ -108,7 +109,7 @@ def _store(file_system: fs.FileSystem, base: str, path: str | None, content: byt
 
 
 def _list_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open(root)
+    file_system, base = open_store(root)
     entries = (
         (posixpath.join(folder, name), is_folder, size, modified_at)
         for batch in batches

@@ -78,10 +78,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
+    return read_bytes(spark, path).decode("utf-8")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
     file_system, location = _locate(spark, require_path(spark, path))
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

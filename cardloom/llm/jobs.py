@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.llm import quality
+from cardloom.llm import chat, main_text, neighbours, quality, sentence_pieces, warc
 from cardloom.llm.near_duplicates import near_duplicate_groups
 from cardloom.llm.packing import pack_documents
 from cardloom.llm.repeated_lines import drop_repeated_lines
@@ -11,8 +11,10 @@ from cardloom.llm.sketching import Similarity
 from cardloom.llm.text_arrays import text_bytes
 from cardloom.llm.tokenizing import vocabulary_path
 from cardloom.sources.tables import read_table
+from cardloom.workspace import output_folder
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 
 
@@ -50,3 +52,57 @@ def document_packing(
 ) -> DataFrame:
     """Report where each piece of each document lies in the packed sequences."""
     return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the node model on layouts round the crawl's own texts, and extract every page with it."""
+    pages = read_table(spark, data_dir, "pages")
+    model = main_text.fit_node_model(main_text.compose_labelled_pages(pages))
+    return main_text.extract_main_text(pages, model)
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, query_every: int = 20, k: int = 20
+) -> DataFrame:
+    """Index all embeddings, and search them for each one whose id ``query_every`` divides."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return neighbours.search_index(neighbours.build_index(embeddings), queries, k)
+
+
+def document_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document with the SentencePiece vocabulary, and decode it again as a check."""
+    model = sentence_pieces.PieceModel.load(spark, vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
+    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), model)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+
+
+def page_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as a WARC archive, and list what reading it back finds."""
+    folder = output_folder(spark, out_dir)
+    index = warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    return warc.archive_inventory(warc.read_records(spark, folder, index))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and report digests of the turns and loss text read back from them."""
+    formatted = F.col("formatted")
+    read_back = chat.format_conversations(turns).withColumns(
+        {
+            "turns": chat.parse_turns(formatted),
+            "learned": chat.text_under(formatted, F.col("loss_spans")),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+        F.size("attachments").cast("bigint").alias("n_attachments"),
+        "attachment_tokens",
+    )

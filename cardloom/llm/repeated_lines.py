@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cardloom.llm.columns import let, restore_row, whole_row
 from cardloom.llm.text_arrays import binary_array, text_bytes, text_slices
 from cardloom.workspace import checkpoint, stage
 
@@ -53,18 +54,15 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
     suspects = suspects.select("doc", F.col("places").alias("place"), _key("lines").alias("key"))
     dropped = stage(_confirmed_places(checkpoint(suspects), min_docs, keep_first))
 
-    marked = docs.select(doc.alias("doc"), "text", F.struct("*").alias("row"))
+    marked = docs.select(doc.alias("doc"), "text", whole_row())
     marked = marked.join(dropped.for_join(), "doc", "left")
     n_lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n"))
     kept = _lines_at(F.array_except(F.sequence(F.lit(0), n_lines - 1), "places"))
     text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    row = (
-        F.col("row")
-        .withField("text", text)
-        .withField("n_lines", n_lines.cast("bigint"))
-        .withField("n_dropped", F.zeroifnull(F.array_size("places")).cast("bigint"))
+    n_dropped = F.zeroifnull(F.array_size("places")).cast("bigint")
+    return restore_row(
+        marked, {"text": text, "n_lines": n_lines.cast("bigint"), "n_dropped": n_dropped}
     )
-    return marked.select(row.alias("row")).select("row.*")
 
 
 def twice_seen_filter(hashed: DataFrame, n_words: int) -> DataFrame:
@@ -118,9 +116,7 @@ def _key(line: str) -> Column:
 
 
 def _lines_at(places: Column) -> Column:
-    # The one-element array binds the split to a variable, so it is not repeated for every place.
-    split_once = F.array(F.split("text", "\n"))
-    return F.transform(split_once, lambda lines: F.transform(places, lambda at: lines[at]))[0]
+    return let(F.split("text", "\n"), lambda lines: F.transform(places, lambda at: lines[at]))
 
 
 def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,6 @@ import numpy as np
 
 N_ENTRIES = 16
 MAX_BATCH = 256
-MAX_NORM_RATIO = 1e6
 
 
 @dataclass(frozen=True)
@@ -26,26 +25,19 @@ class GraphSettings:
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """The out-neighbours of each vector; the number of vectors stands for no neighbour.
 
-    The graph is built on the vectors inverted in a sphere, where near in distance corresponds to
-    large in inner product (Zhou et al., 2019); vectors of equal length keep their distances. A
-    last edge leads from each vector to the next, so every one can be reached.
+    The graph links directions; lengths count only in the search, since a few long vectors would
+    otherwise draw all edges to themselves. A last edge leads from each vector to the next, so every
+    one can be reached.
     """
     n = len(vectors)
-    directions, log_norms = split_norms(vectors)
-    limit = np.log(MAX_NORM_RATIO)
-    inverse_norms = np.exp(np.clip(np.median(log_norms) - log_norms, -limit, limit))
-    points = with_blank_row(directions * inverse_norms[:, None])
-    # With these two extra coordinates, the largest inner product is the least distance.
-    targets = np.column_stack([points, -(points**2).sum(axis=1) / 2])
-    probes = np.column_stack([points, np.ones(n + 1, np.float32)])
-
+    points = with_blank_row(split_norms(vectors)[0])
     graph = np.full((n + 1, settings.degree), n, np.int32)
     order = np.random.default_rng(0).permutation(n)
     done = 1
     while done < n:
         batch = order[done : done + min(done, MAX_BATCH)]
         entries = order[: min(done, N_ENTRIES)]
-        proposals = beam_search(targets, graph, entries, probes[batch], settings.build_beam)
+        proposals = beam_search(points, graph, entries, points[batch], settings.build_beam)
         graph[batch] = robust_prune(points, batch, proposals, settings)
         _link_back(points, graph, batch, settings)
         done += len(batch)

@@ -12,12 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.text_arrays import GOLDEN, Words, count_between, mix, text_bytes, text_slices
-from cardloom.workspace import spread, stage
+from cardloom.workspace import spread
 
 N_BUCKETS = 1 << 16
 PRIOR_NGRAMS_PER_BUCKET = 2
@@ -27,8 +26,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 MEASURES = (
-    "doc_id BIGINT, version BIGINT, n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, "
-    "n_dup_lines BIGINT, n_repeat_words BIGINT, score DOUBLE"
+    "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, "
+    "n_repeat_words BIGINT, base_failed BOOLEAN, kept BOOLEAN, score DOUBLE"
 )
 
 
@@ -75,17 +74,16 @@ def judge_quality(
     are read whole. Each row is judged by its text alone, so repeated rows and rows without an id
     are returned like any other. Other columns are ignored.
     """
-    return _verdicts(docs, log_ratios, min_score).drop("version")
+    verdict = _verdict(docs, log_ratios, min_score).alias("verdict")
+    judged = spread(docs.select("doc_id", "text")).select(F.col("doc_id").cast("bigint"), verdict)
+    return judged.select("doc_id", "verdict.*")
 
 
 def keep_quality(
     docs: DataFrame, log_ratios: np.ndarray, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with all their columns."""
-    rejected = _verdicts(docs, log_ratios, min_score).where("NOT kept")
-    rejected = stage(rejected.selectExpr("doc_id AS rejected_id", "version")).for_join()
-    same_id = docs["doc_id"].eqNullSafe(rejected["rejected_id"])
-    return docs.join(rejected, same_id & (F.xxhash64(docs["text"]) == rejected["version"]), "anti")
+    """The rows that :func:`judge_quality` keeps, with all their columns; none is shuffled."""
+    return docs.where(_verdict(docs, log_ratios, min_score)["kept"])
 
 
 def ngram_buckets(words: Words, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,17 +107,15 @@ def _byte_kinds() -> np.ndarray:
     return kinds
 
 
-def _verdicts(docs: DataFrame, log_ratios: np.ndarray, min_score: float) -> DataFrame:
+def _verdict(docs: DataFrame, log_ratios: np.ndarray, min_score: float) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
-    version = F.xxhash64("text").alias("version")
-    texts = spread(docs.select(F.col("doc_id").cast("bigint"), version, text_bytes()))
-    measures = texts.mapInArrow(partial(_measure_batches, shared), MEASURES)
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    base_failed = (F.col("n_words") < MIN_WORDS) | repetitive
-    kept = ~base_failed & (F.col("score") >= min_score)
-    return measures.select(
-        *measures.columns[:-1], base_failed.alias("base_failed"), kept.alias("kept"), "score"
-    )
+
+    @F.arrow_udf(MEASURES)
+    def judge_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in text_slices(pa.record_batch({"text": texts}) for texts in columns):
+            yield _measure(batch["text"], shared.value, min_score)
+
+    return judge_texts(text_bytes())
 
 
 def _count_batches(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,29 +127,27 @@ def _count_batches(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     yield pa.record_batch({"bucket": used, "n": counts[used]})
 
 
-def _measure_batches(
-    shared: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    log_ratios = shared.value
-    is_symbol = np.isin(np.arange(256), list(SYMBOLS))
-    for batch in text_slices(batches):
-        words, n_texts = Words.of(batch["text"]), len(batch)
-        buckets, owners = ngram_buckets(words, len(log_ratios))
-        n_ngrams = np.maximum(np.bincount(owners, minlength=n_texts), 1)
-        word_bytes = np.bincount(words.owners, words.ends - words.starts, n_texts).astype(np.int64)
-        continuation_bytes = count_between(words.data >> 6 == 0b10, words.byte_offsets)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "version": batch["version"],
-                "n_words": np.diff(words.word_offsets),
-                "word_chars": word_bytes - continuation_bytes,
-                "n_symbols": count_between(is_symbol.take(words.data), words.byte_offsets),
-                "n_dup_lines": list(map(_repeated_lines, batch["text"].to_pylist())),
-                "n_repeat_words": _repeated_words(words),
-                "score": np.bincount(owners, log_ratios[buckets], n_texts) / n_ngrams,
-            }
-        )
+def _measure(texts: pa.Array, log_ratios: np.ndarray, min_score: float) -> pa.StructArray:
+    words, n_texts = Words.of(texts), len(texts)
+    buckets, owners = ngram_buckets(words, len(log_ratios))
+    n_ngrams = np.maximum(np.bincount(owners, minlength=n_texts), 1)
+    scores = np.bincount(owners, log_ratios[buckets], n_texts) / n_ngrams
+    word_bytes = np.bincount(words.owners, words.ends - words.starts, n_texts).astype(np.int64)
+    continuation_bytes = count_between(words.data >> 6 == 0b10, words.byte_offsets)
+    is_symbol = np.isin(np.arange(256), list(SYMBOLS)).take(words.data)
+    n_words, n_repeated = np.diff(words.word_offsets), _repeated_words(words)
+    base_failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words)
+    measures = {
+        "n_words": n_words,
+        "word_chars": word_bytes - continuation_bytes,
+        "n_symbols": count_between(is_symbol, words.byte_offsets),
+        "n_dup_lines": list(map(_repeated_lines, texts.to_pylist())),
+        "n_repeat_words": n_repeated,
+        "base_failed": base_failed,
+        "kept": ~base_failed & (scores >= min_score),
+        "score": scores,
+    }
+    return pa.record_batch(measures).to_struct_array()
 
 
 def _repeated_lines(text: bytes) -> int:

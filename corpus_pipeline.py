@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.llm import quality
+from cardloom.llm.columns import restore_row, whole_row
 from cardloom.llm.jobs import packed_pieces
 from cardloom.llm.near_duplicates import drop_near_duplicates
 from cardloom.llm.repeated_lines import WHITE_SPACE, drop_repeated_lines
@@ -30,15 +31,14 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Sparing the first lets one copy of a much-copied document through. A document that loses all
     its words goes; one that loses no line, a null or empty one too, passes unchanged.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    cleaned = drop_repeated_lines(rows, min_docs=10, keep_first=True)
-    untouched = F.col("n_dropped") == 0
-    row = F.col("row").withField("text", F.col("text"))
+    others = whole_row().withField("text", F.lit("")).alias("row")
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text", others), min_docs=10)
+    untouched, changes = F.col("n_dropped") == 0, {"text": F.col("text")}
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(n_chars))
+        changes["n_chars"] = F.when(untouched, F.col("row.n_chars")).otherwise(n_chars)
     has_words = F.btrim("text", F.lit(WHITE_SPACE)) != ""
-    return cleaned.where(untouched | has_words).select(row.alias("row")).select("row.*")
+    return restore_row(cleaned.where(untouched | has_words), changes)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

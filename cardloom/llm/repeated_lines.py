@@ -3,8 +3,9 @@
 Every task enters its lines in a once-seen filter, or in a twice-seen filter if they are there
 already. The filters grow with the corpus and are never whole in one place: tasks hand on only the
 words they touched, and each segment is merged by a task of its own. Lines that the merged
-twice-seen filter knows are suspects. Only their text is shuffled, to be counted exactly, so a false
-alarm costs a little time and changes no result.
+twice-seen filter knows are suspects. Only they are shuffled by their text, to be counted exactly, so
+a false alarm costs a little time and changes no result. The documents move once at most, whole, to
+meet the places of their suspects and then of their dropped lines.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,8 @@ from cardloom.llm.text_arrays import binary_array, text_bytes, text_slices
 from cardloom.workspace import checkpoint, stage
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+# A document is known by its id and its text, so repeated and missing ids need no other way.
+DOC = "STRUCT<nameless: BOOLEAN, id: BIGINT, version: BIGINT>"
 # A line sets one bit in each 16-bit lane of one 64-bit word. Its hash's low bits choose the bits.
 LANES = 4
 LANE_BITS = 16
@@ -41,21 +44,20 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
     Rows equal in id and text count as one document, and each gets that document's result. Rows
     without an id take part too and come last in the choice of the first.
     """
-    # A document is known by its id and its text, so repeated and missing ids need no other way.
-    doc = F.struct(
-        F.col("doc_id").isNull().alias("nameless"),
-        F.zeroifnull("doc_id").cast("bigint").alias("id"),
-        F.xxhash64("text").alias("version"),
+    doc = F.struct(F.isnull("doc_id"), F.zeroifnull("doc_id"), F.xxhash64("text")).cast(DOC)
+    places = checkpoint(_suspect_places(docs.select(doc.alias("doc"), "text"), min_docs))
+    # Both joins take the row unpruned, so that Spark shuffles it once and reads that shuffle again.
+    rows, own_text = docs.select(doc.alias("doc"), whole_row()), let(F.col("row"), lambda r: r.text)
+    suspects = (
+        rows.join(places, "doc")
+        .withColumn("text", own_text)
+        .select("doc", "places", _lines_at(F.col("places")).alias("lines"))
+        .select("doc", F.inline_outer(F.arrays_zip("places", "lines")))
+        .select("doc", F.col("places").alias("place"), _key("lines").alias("key"))
     )
-    texts = docs.select(doc.alias("doc"), "text")
-    suspects = texts.join(stage(_suspect_places(texts, min_docs)).for_join(), "doc")
-    suspects = suspects.select("doc", "places", _lines_at(F.col("places")).alias("lines"))
-    suspects = suspects.select("doc", F.inline(F.arrays_zip("places", "lines")))
-    suspects = suspects.select("doc", F.col("places").alias("place"), _key("lines").alias("key"))
-    dropped = stage(_confirmed_places(checkpoint(suspects), min_docs, keep_first))
-
-    marked = docs.select(doc.alias("doc"), "text", whole_row())
-    marked = marked.join(dropped.for_join(), "doc", "left")
+    dropped = _confirmed_places(suspects, min_docs, keep_first)
+
+    marked = rows.join(dropped, "doc", "left").withColumn("text", own_text)
     n_lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n"))
     kept = _lines_at(F.array_except(F.sequence(F.lit(0), n_lines - 1), "places"))
     text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
@@ -79,9 +81,7 @@ def _suspect_places(texts: DataFrame, min_docs: int) -> DataFrame:
     """For each document with suspects, the ``places`` of the lines that may occur elsewhere."""
     total = Observation()
     hashed = texts.select("doc", text_bytes())
-    hashed = hashed.mapInArrow(
-        _hash_batches, f"doc {hashed.schema['doc'].dataType.simpleString()}, hashes ARRAY<BIGINT>"
-    )
+    hashed = hashed.mapInArrow(_hash_batches, f"doc {DOC}, hashes ARRAY<BIGINT>")
     hashed = checkpoint(hashed.observe(total, F.sum(F.size("hashes")).alias("lines")))
     n_words = (total.get["lines"] or 0) // LINES_PER_WORD + 1
 
@@ -103,8 +103,9 @@ def _confirmed_places(suspects: DataFrame, min_docs: int, keep_first: bool) -> D
     keys = suspects.groupBy("key").agg(
         F.count_distinct("doc").alias("n_docs"), F.min(occurrence).alias("first")
     )
-    repeated = stage(keys.where(F.col("n_docs") >= min_docs).drop("n_docs"))
-    lines = suspects.join(repeated.for_join(), "key")
+    repeated = keys.where(F.col("n_docs") >= min_docs).selectExpr("key AS repeated", "first")
+    # A null-safe join shuffles both sides anew, which lets adaptive execution split a hot line.
+    lines = suspects.join(repeated, F.col("key").eqNullSafe(F.col("repeated")))
     if keep_first:
         lines = lines.where(occurrence != F.col("first"))
     return lines.groupBy("doc").agg(F.collect_set("place").alias("places"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cardloom.llm import jobs
 from cardloom.llm.repeated_lines import LINES_PER_WORD, drop_repeated_lines, twice_seen_filter
+from cardloom.sources.tables import read_table
 from tests.llm.support import documents, with_clashing_columns
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, final_plan
 
 ROWS = [
     (5, "Menu\nown five\n\n menu\t"),
@@ -70,6 +71,11 @@ def test_few_unique_lines_reach_the_twice_seen_filter(spark):
     assert twice_seen_filter(hashed, 200_000 // LINES_PER_WORD).count() < 2_000
 
 
+def test_the_documents_are_shuffled_only_once(spark, small_dir, as_if_large):
+    plan = final_plan(drop_repeated_lines(read_table(spark, small_dir, "documents")))
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 def test_other_columns_pass_through(spark):
     docs = with_clashing_columns(documents(spark, ROWS[:3]), "doc", "row", "a.b", "n_lines")
     cleaned = drop_repeated_lines(docs, min_docs=3, keep_first=False)

@@ -13,6 +13,10 @@ class MissingInputError(CardloomError, FileNotFoundError):
     """A table, file, worksheet or manifest entry that the job needs is absent."""
 
 
+class MalformedInputError(CardloomError, ValueError):
+    """A delivered file is cut off or not of the expected form."""
+
+
 class ForeignOutputError(CardloomError, FileExistsError):
     """Something that the library did not write lies where an output should go."""
 
@@ -26,7 +30,7 @@ class MissingColumnError(CardloomError, ValueError):
 
 
 class TooManyValuesError(CardloomError, ValueError):
-    """A column has too many distinct values to serve as a class label or as 0/1 columns."""
+    """A column has too many values to serve as class labels, 0/1 columns or numbered bins."""
 
 
 class ModelLoadError(CardloomError, ValueError):

@@ -1,70 +1,45 @@
-"""Resizing pictures that lie in a binary column."""
+"""JPEG and PNG pictures in a binary column, decoded inside the JVM by its own codecs."""
 
-import io
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from cardloom.functions import png
+from cardloom.functions.java_udfs import call_java
 
 CHANNEL_MEANS = ("mean_red", "mean_green", "mean_blue")
+RESULT = "STRUCT<source_width: INT, source_height: INT, picture: BINARY, {}>".format(
+    ", ".join(f"{name}: DOUBLE" for name in CHANNEL_MEANS)
+)
+# The first bytes of each format's files, and the endings of their names.
+SIGNATURES = {"jpeg": b"\xff\xd8\xff", "png": b"\x89PNG\r\n\x1a\n"}
+ENDINGS = {"jpeg": r"(?i)\.jpe?g\z", "png": r"(?i)\.png\z"}
 
 
-def resized(content: Column, width: int, height: int) -> Column:
-    """Stretch a picture to the given size: a struct of the PNG ``picture`` and its channel means.
-
-    All fields are null for content that is null, damaged or no picture. Formats other than PNG
-    are read only where Pillow is installed on the executors.
-    """
-    result = pa.struct({"picture": pa.binary(), **dict.fromkeys(CHANNEL_MEANS, pa.float64())})
-
-    @F.arrow_udf(from_arrow_type(result))
-    def resize_pictures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([_resize(item.as_py(), width, height) for item in batch], result)
+def format_of_content(content: Column) -> Column:
+    """'jpeg' or 'png' by the first bytes; null for anything else."""
+    return F.coalesce(
+        *(F.when(F.startswith(content, F.lit(head)), name) for name, head in SIGNATURES.items())
+    )
 
-    return resize_pictures(content)
 
+def format_of_name(name: Column) -> Column:
+    """'jpeg' or 'png' by the ending, in any case; null for any other."""
+    return F.coalesce(*(F.when(name.rlike(ending), kind) for kind, ending in ENDINGS.items()))
 
-def resample(pixels: np.ndarray, width: int, height: int) -> np.ndarray:
-    """Make each new pixel the mean of the area that it covers, which keeps the overall colour."""
-    lines = _resample_lines(pixels, height)
-    result = _resample_lines(lines.swapaxes(0, 1), width).swapaxes(0, 1)
-    return np.rint(result).astype(np.uint8)
 
+def resized(
+    spark: SparkSession, content: Column, width: int, height: int, to_format: Column
+) -> Column:
+    """Stretch a picture: a struct of its old size, the new ``picture`` and that one's channel means.
 
-def _resample_lines(lines: np.ndarray, n_new: int) -> np.ndarray:
-    """Each new line is a weighted sum of the few old lines that it overlaps."""
-    n_old = len(lines)
-    edges = np.linspace(0, n_old, n_new + 1)[:, None]
-    sources = edges[:-1].astype(int) + np.arange(n_old // n_new + 2)
-    overlap = (edges[1:] - sources).clip(0, 1) - (edges[:-1] - sources).clip(0, 1)
-    weights = (overlap * n_new / n_old).astype(np.float32)
-    gathered = lines.reshape(n_old, -1).take(sources, axis=0, mode="clip")
-    return (weights[:, None] @ gathered.astype(np.float32)).reshape(n_new, *lines.shape[1:])
-
-
-def _decode(content: bytes) -> np.ndarray:
-    if content.startswith(png.SIGNATURE):
-        return png.decode(content)
-    try:
-        from PIL import Image
-    except ImportError as error:
-        raise ValueError("Not a PNG.") from error
-    try:
-        return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
-    except (OSError, SyntaxError, Image.DecompressionBombError) as error:
-        raise ValueError("Not a readable picture.") from error
+    Each new pixel is the mean of the area that it covers, which keeps the overall colour;
+    transparency is ignored. A picture of any size is read in strips of bounded memory. The struct
+    is null for content that is null, cut off, damaged or no JPEG or PNG, and ``picture`` is null
+    if ``to_format`` is. A Java runtime without the codecs fails the job, not the picture.
+    """
+    arguments = content, format_of_content(content), to_format.cast("string")
+    return call_java(spark, "Pictures", RESULT, *arguments, F.lit(width), F.lit(height))
 
 
-def _resize(content: bytes | None, width: int, height: int) -> dict:
-    try:
-        pixels = resample(_decode(content or b""), width, height)
-    except ValueError:
-        return {}
-    means = pixels.mean(axis=0).mean(axis=0)
-    return {"picture": png.encode(pixels), **dict(zip(CHANNEL_MEANS, means))}
+def measured(spark: SparkSession, content: Column) -> Column:
+    """Decode a whole picture for its ``source_width``, ``source_height`` and mean colour."""
+    return resized(spark, content, 1, 1, F.lit(None))

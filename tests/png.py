@@ -1,4 +1,4 @@
-"""Reading and writing PNG pictures as RGB arrays, following the public PNG specification."""
+"""A PNG codec after the public specification, independent of the one that the library uses."""
 
 import struct
 import zlib

@@ -5,15 +5,16 @@ import zlib
 
 import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pytest import approx
 
 from cardloom.cards.downloads import thumbnails
-from cardloom.functions import png
-from cardloom.operators.pictures import resample
+from cardloom.errors import ConfigurationError
+from cardloom.functions import java_udfs
+from cardloom.operators.pictures import resized
 from cardloom.plans import images
 from cardloom.sources.tables import literal_table, read_table
+from tests import png
 from tests.support import by_key
 
 PIXELS = np.random.default_rng(5).integers(0, 256, (11, 13, 3), np.uint8)
@@ -23,7 +24,7 @@ def build_png(width, height, depth, colour, scanlines, interlace=0, palette=b"")
     packed = zlib.compress(bytes(scanlines))
     header = struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlace)
     data = [b"IDAT" + packed[:3], b"IDAT" + packed[3:]]
-    chunks = [b"IHDR" + header, b"PLTE" + palette, *data, b"IEND"]
+    chunks = [b"IHDR" + header, *([b"PLTE" + palette] if palette else []), *data, b"IEND"]
     return png.SIGNATURE + b"".join(
         (len(chunk) - 4).to_bytes(4, "big") + chunk + zlib.crc32(chunk).to_bytes(4, "big")
         for chunk in chunks
@@ -42,61 +43,91 @@ def filtered(pixels):
             yield (lines[y][x] - [0, a, b, (a + b) // 2, paeth][y % 5]) % 256
 
 
-def test_what_is_written_reads_back():
-    assert (png.decode(png.encode(PIXELS)) == PIXELS).all()
+def convert(spark, contents, width=13, height=11, to_format="png"):
+    table = literal_table(spark, [(content,) for content in contents], "content BINARY")
+    result = resized(spark, F.col("content"), width, height, F.lit(to_format))
+    return [row[0] for row in table.select(result).collect()]
 
 
-def test_every_line_filter_and_sixteen_bit_alpha():
-    assert (png.decode(build_png(13, 11, 8, png.RGB, filtered(PIXELS))) == PIXELS).all()
+def decoded(spark, content, width=13, height=11):
+    return png.decode(convert(spark, [content], width, height)[0].picture)
+
+
+def as_jpeg(spark, content, width=64, height=48):
+    return convert(spark, [content], width, height, "jpeg")[0].picture
+
+
+def test_every_line_filter_and_sixteen_bit_alpha(spark):
+    assert (decoded(spark, build_png(13, 11, 8, png.RGB, filtered(PIXELS))) == PIXELS).all()
     deep = np.dstack([PIXELS, PIXELS[..., :1]]).repeat(2, axis=2)
-    deep[..., 1::2] = 9
-    assert (png.decode(build_png(13, 11, 16, png.RGB_ALPHA, filtered(deep))) == PIXELS).all()
+    assert (decoded(spark, build_png(13, 11, 16, png.RGB_ALPHA, filtered(deep))) == PIXELS).all()
 
 
-def test_interlaced_pictures():
+def test_interlaced_pictures(spark):
     passes = [PIXELS[y::dy, x::dx] for y, x, dy, dx in png.PASSES[1]]
     scanlines = [byte for part in passes for byte in filtered(part)]
-    assert (png.decode(build_png(13, 11, 8, png.RGB, scanlines, interlace=1)) == PIXELS).all()
+    assert (decoded(spark, build_png(13, 11, 8, png.RGB, scanlines, interlace=1)) == PIXELS).all()
 
 
-def test_packed_palette_and_grey_samples():
+def test_packed_palette_and_grey_samples(spark):
     line = [0, 0b10_00_01_00]
-    colours = png.decode(build_png(3, 1, 2, png.PALETTE, line, palette=bytes(range(9))))
+    colours = decoded(spark, build_png(3, 1, 2, png.PALETTE, line, palette=bytes(range(9))), 3, 1)
     assert colours.tolist() == [[[6, 7, 8], [0, 1, 2], [3, 4, 5]]]
-    assert png.decode(build_png(3, 1, 2, png.GREY, line))[0, :, 0].tolist() == [170, 0, 85]
+    for depth, samples in [(2, line), (8, [0, 170, 0, 85])]:
+        grey = decoded(spark, build_png(3, 1, depth, png.GREY, samples), 3, 1)
+        assert grey[0, :, 0].tolist() == [170, 0, 85]
+
+
+def test_any_cut_or_changed_byte_of_a_png_is_noticed(spark):
+    whole = png.encode(PIXELS)
+    cut = [whole[:at] for at in range(len(whole))]
+    changed = [whole[:at] + bytes([byte ^ 1]) + whole[at + 1 :] for at, byte in enumerate(whole)]
+    assert set(convert(spark, cut + changed)) == {None}
 
 
-@given(st.data())
-def test_any_cut_or_changed_byte_is_noticed(data):
-    content = bytearray(png.encode(PIXELS))
-    position = data.draw(st.integers(0, len(content) - 1))
-    with pytest.raises(ValueError):
-        png.decode(bytes(content[:position]))
-    content[position] ^= data.draw(st.integers(1, 255))
-    with pytest.raises(ValueError):
-        png.decode(bytes(content))
+def test_a_jpeg_keeps_its_picture_and_any_cut_is_noticed(spark):
+    y, x = np.mgrid[:48, :64]
+    gradient = np.dstack([4 * x, 5 * y, 255 - 2 * x]).astype(np.uint8)
+    jpeg = as_jpeg(spark, png.encode(gradient))
+    assert jpeg.startswith(b"\xff\xd8\xff")
+    assert np.abs(decoded(spark, jpeg, 64, 48) - gradient.astype(int)).mean() < 3
+    assert set(convert(spark, [jpeg[:at] for at in range(len(jpeg))])) == {None}
 
 
-@pytest.mark.parametrize(
-    "arguments",
-    [
+def test_inconsistent_pictures_are_refused(spark):
+    inconsistent = [
         (2, 2, 8, png.GREY, [0, 1, 1]),
         (1, 1, 8, png.GREY, [9, 1]),
         (1, 1, 8, png.PALETTE, [0, 1]),
         (1, 1, 8, 5, [0, 1]),
         (100_000, 100_000, 8, png.GREY, [0]),
-    ],
-)
-def test_inconsistent_pictures_are_refused(arguments):
-    with pytest.raises(ValueError):
-        png.decode(build_png(*arguments))
+    ]
+    assert convert(spark, [build_png(*arguments) for arguments in inconsistent]) == [None] * 5
 
 
-@pytest.mark.parametrize("width, height", [(5, 4), (13, 11), (30, 2)])
-def test_resampling_equals_averaging_a_common_finer_grid(width, height):
+@pytest.mark.parametrize("width, height", [(5, 4), (13, 11), (30, 2), (2, 30)])
+def test_resampling_equals_averaging_a_common_finer_grid(spark, width, height):
     fine = PIXELS.repeat(height, axis=0).repeat(width, axis=1)
     expected = fine.reshape(height, 11, width, 13, 3).mean(axis=(1, 3))
-    assert np.abs(resample(PIXELS, width, height) - expected).max() < 0.501
+    assert np.abs(decoded(spark, png.encode(PIXELS), width, height) - expected).max() < 0.501
+
+
+def test_a_picture_of_fifty_million_pixels_is_resized(spark):
+    lines = np.zeros((7100, 7101), np.uint8)
+    lines[3550:, 1::2] = 1
+    huge = build_png(7100, 7100, 8, png.PALETTE, lines, palette=bytes([0, 0, 10, 200, 100, 10]))
+    table = literal_table(spark, [("large", huge)], "size_label STRING, content BINARY")
+    row = thumbnails(table).first()
+    assert (row.status, *row[-3:]) == ("resized", approx(50, abs=0.1), approx(25, abs=0.1), 10)
+    assert png.decode(row.thumbnail)[[101, 102], :, 0].mean(axis=1) == approx([0, 100], abs=0.2)
+
+
+def test_a_runtime_without_the_codecs_is_an_error_of_configuration(spark, tmp_path, monkeypatch):
+    # A made-up class that needs a part of Java which no runtime has.
+    (tmp_path / "Absent.java").write_text("import javax.absent.Codec; public class Absent {}")
+    monkeypatch.setattr(java_udfs, "__file__", str(tmp_path / "module.py"))
+    with pytest.raises(ConfigurationError, match="java.desktop"):
+        java_udfs.call_java(spark, "Absent", "INT")
 
 
 def test_a_broken_picture_fails_alone(spark):

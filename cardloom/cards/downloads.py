@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cardloom.cards.image_paths import SIZES
 from cardloom.functions.times import utc_date, utc_hour
-from cardloom.operators.cleaning import drop_redelivered
+from cardloom.operators.cleaning import drop_redelivered, first_broken_rule
 from cardloom.operators.joins import attach, flag_listed, keep_unlisted
-from cardloom.operators.pictures import CHANNEL_MEANS, resized
+from cardloom.operators.pictures import CHANNEL_MEANS, format_of_name, resized
+from cardloom.operators.ranking import latest_per_key
 from cardloom.sources.file_store import store_files
 from cardloom.sources.web import HTTP_OK, Getter, fetch_urls, http_get
 
@@ -51,37 +52,61 @@ def good_answers(fetches: DataFrame) -> DataFrame:
     )
 
 
-def fetch_and_store(pending: DataFrame, root: str, get: Getter = http_get) -> DataFrame:
-    """Download each pending path, scale it down if need be, and store it under ``root``.
+def ask_server(pending: DataFrame, get: Getter = http_get) -> DataFrame:
+    """Add the ``status`` and ``content`` with which the server answers each ``url``."""
+    n_tasks = pending.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
+    return fetch_urls(pending.repartition(n_tasks, "path"), get)
 
-    Pictures go from the server to the store inside one task and are never shuffled. Returns a log
-    with the ``http_status`` and the store's ``outcome`` of each try.
+
+def ask_recording(pending: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add the ``status`` and ``content`` of the last recorded answer for each ``url``."""
+    latest = latest_per_key(responses, ["url"], ["response_id"]).drop("response_id")
+    return attach(pending, latest, ["url"])
+
+
+def store_answers(answers: DataFrame, root: str) -> DataFrame:
+    """Store each answer at its ``path`` under ``root``, scaled down if it is oversized.
+
+    A scaled picture is saved in the format that its path names. Pictures go from the answer to the
+    store inside one task. Returns a log with the store's ``outcome`` and a failure's ``reason``.
     """
-    work = pending.select("path", "url", F.col("image_size").alias("size_label"))
-    n_tasks = work.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
-    answers = fetch_urls(work.repartition(n_tasks, "path"), get)
-    files = thumbnails(answers, "path", "url", F.col("status").alias("http_status")).select(
+    is_oversized, content = F.col("image_size").isin(*OVERSIZED), F.col("content")
+    body, wanted = F.when(F.col("status") == HTTP_OK, content), format_of_name(F.col("path"))
+    scaled = _thumbnail(answers, F.when(is_oversized & wanted.isNotNull(), body), wanted)["picture"]
+    rules = {
+        "no_answer": F.col("status").isNotNull(),
+        "http_error": F.col("status") == HTTP_OK,
+        "no_content": content.isNotNull(),
+        "unknown_ending": ~is_oversized | wanted.isNotNull(),
+        "broken_picture": F.col("file").isNotNull(),
+    }
+    files = answers.withColumn("file", F.when(is_oversized, scaled).otherwise(body)).select(
         "path",
         "url",
-        "http_status",
-        F.col("thumbnail").alias("content"),
-        F.length("thumbnail").cast("bigint").alias("size_bytes"),
+        F.col("status").alias("http_status"),
+        F.col("file").alias("content"),
+        F.length("file").cast("bigint").alias("size_bytes"),
         F.current_timestamp().alias("fetched_at"),
+        first_broken_rule(rules).alias("reason"),
     )
-    return store_files(files, root)
+    reason = F.when(F.col("outcome") == FAILED, F.coalesce("reason", F.lit("not_storable")))
+    return store_files(files, root).withColumn("reason", reason)
 
 
 def slot_outcomes(slots: DataFrame, listing: DataFrame, fetched: DataFrame, on: str) -> DataFrame:
     """Add each slot's ``outcome``. ``fetched`` has a row per URL or path that came through."""
     outcome = (
-        F.when(F.col("url").isNull(), NO_URL)
-        .when(F.col("is_stored"), SKIPPED)
+        F.when(F.col("is_stored"), SKIPPED)
         .when(F.col("fetched_at").isNotNull(), FETCHED)
         .otherwise(FAILED)
     )
+    # Slots without a URL would all meet at one null key, so they go round the joins.
+    has_url = F.col("url").isNotNull()
     answers = fetched.select(on, "size_bytes", "fetched_at")
-    answered = attach(flag_listed(slots, listing), answers, [on])
-    return answered.withColumn("outcome", outcome).drop("is_stored")
+    answered = attach(flag_listed(slots.where(has_url), listing), answers, [on])
+    without_url = slots.where(~has_url).withColumn("outcome", F.lit(NO_URL))
+    settled = answered.withColumn("outcome", outcome).drop("is_stored")
+    return settled.unionByName(without_url, allowMissingColumns=True)
 
 
 def fetched_files(outcomes: DataFrame) -> DataFrame:
@@ -130,7 +155,7 @@ def hourly_progress(fetches: DataFrame) -> DataFrame:
 def thumbnails(bodies: DataFrame, *keep: Column | str) -> DataFrame:
     """Scale oversized ``content`` down and pass the rest through; a broken picture is 'failed'."""
     is_oversized, content = F.col("size_label").isin(*OVERSIZED), F.col("content")
-    result = resized(F.when(is_oversized, content), THUMBNAIL_WIDTH, THUMBNAIL_HEIGHT)
+    result = _thumbnail(bodies, F.when(is_oversized, content), F.lit("png"))
     picture = F.col("result.picture")
     thumbnail = F.when(is_oversized, picture).otherwise(content)
     status = F.when(thumbnail.isNull(), FAILED).when(is_oversized, "resized").otherwise("copied")
@@ -142,3 +167,7 @@ def thumbnails(bodies: DataFrame, *keep: Column | str) -> DataFrame:
         F.when(picture.isNotNull(), THUMBNAIL_HEIGHT).alias("height"),
         *(f"result.{name}" for name in CHANNEL_MEANS),
     )
+
+
+def _thumbnail(df: DataFrame, content: Column, to_format: Column) -> Column:
+    return resized(df.sparkSession, content, THUMBNAIL_WIDTH, THUMBNAIL_HEIGHT, to_format)

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.cards.downloads import THUMBNAIL_HEIGHT, THUMBNAIL_WIDTH
 from cardloom.cards.image_paths import UNKNOWN_SET, download_slots, expected_paths
 from cardloom.cards.metadata import PATH_SEPARATOR
 from cardloom.functions.lists import split_list
 from cardloom.functions.values import or_default
+from cardloom.operators.cleaning import first_broken_rule
 from cardloom.operators.joins import flag_listed, keep_unlisted
+from cardloom.operators.pictures import format_of_content, format_of_name, measured
 
 
 def path_mismatches(records: DataFrame, listing: DataFrame) -> DataFrame:
@@ -64,3 +67,28 @@ def coverage_by_set(records: DataFrame, listing: DataFrame) -> DataFrame:
             (slots_where(is_stored) / F.sum("slots")).alias("stored_share"),
         )
     )
+
+
+def judge_pictures(files: DataFrame) -> DataFrame:
+    """For each ``path`` and ``content``: what the file is, and the first fault found or 'ok'."""
+    content, width, height = F.col("content"), F.col("width"), F.col("height")
+    file_format = format_of_content(content)
+    rules = {
+        "empty": F.col("size_bytes") > 0,
+        "not_picture": content.isNull() | file_format.isNotNull(),
+        "damaged": width.isNotNull(),
+        "wrong_ending": format_of_name(F.col("path")) == file_format,
+        "wrong_size": (width == THUMBNAIL_WIDTH) & (height == THUMBNAIL_HEIGHT),
+    }
+    return (
+        files.withColumn("picture", measured(files.sparkSession, content))
+        .selectExpr("*", "picture.source_width AS width", "picture.source_height AS height")
+        .select(
+            "path",
+            "size_bytes",
+            or_default(file_format, "other").alias("file_format"),
+            width,
+            height,
+            or_default(first_broken_rule(rules), "ok").alias("verdict"),
+        )
+    )

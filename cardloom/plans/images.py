@@ -7,16 +7,18 @@ from cardloom import schemas
 from cardloom.cards import downloads, image_audits
 from cardloom.cards.image_paths import download_slots
 from cardloom.cards.records import eligibility_rules
+from cardloom.functions.values import or_default
 from cardloom.operators.cleaning import keep_valid
 from cardloom.operators.joins import keep_unlisted
+from cardloom.operators.pictures import format_of_content
 from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources import storage
-from cardloom.sources.file_store import list_files
-from cardloom.sources.tables import literal_table, read_table, write_table, write_tables
+from cardloom.sources.file_store import list_files, read_files
+from cardloom.sources.tables import literal_table, read_table, table_path, write_table, write_tables
 from cardloom.sources.versioned import VersionedTable
 from cardloom.sources.web import Getter, http_get
-from cardloom.workspace import output_folder, spread
+from cardloom.workspace import checkpoint, output_folder, spread
 
 STORE_NAME = "images"
 
@@ -68,27 +70,55 @@ def image_download_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @job
 def image_download_live(
-    spark: SparkSession, data_dir: str, out_dir: str, get: Getter = http_get
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    online: bool = False,
+    get: Getter = http_get,
 ) -> DataFrame:
-    """Download the missing images over HTTP into the tree ``images`` under ``out_dir``.
+    """Fetch the missing pictures, scale the larger ones down and store them as files.
 
-    Writes ``fetch_log``, ``download_log``, ``download_report`` and the ``image_files`` listing. The
-    tree itself says what is stored, so a restart fetches only what is still missing.
+    Answers come from the recording ``image_responses``, or with ``online`` from the server itself.
+    Pictures that an ``image_files`` table in ``data_dir`` lists are not wanted again. The others go
+    to the tree ``images`` under ``out_dir`` and are returned as read back from it. A restart fetches
+    only what that tree still lacks. Writes ``fetch_log`` with the reason for each failure,
+    ``download_log``, ``download_report`` and the grown ``image_files``.
     """
+    out_dir = output_folder(spark, out_dir)
     root = f"{out_dir}/{STORE_NAME}"
     records = read_table(spark, data_dir, "card_records")
-    slots = download_slots(records)
+    slots = checkpoint(download_slots(records))
     listing = literal_table(spark, [], schemas.TABLES["image_files"])
+    if storage.exists(spark, table_path(data_dir, "image_files")):
+        listing = checkpoint(read_table(spark, data_dir, "image_files"))
+    wanted = downloads.pending_paths(slots, listing).select("path", "url", "image_size")
+    pending = wanted = checkpoint(spread(wanted))
     if storage.exists(spark, root):
-        listing = list_files(spark, root).drop("folder")
-
-    tries = downloads.fetch_and_store(downloads.pending_paths(slots, listing), root, get)
+        in_tree = list_files(spark, root).drop("folder")
+        pending = keep_unlisted(wanted, in_tree)
+        listing = listing.union(keep_unlisted(in_tree, listing))
+
+    if online:
+        answers = downloads.ask_server(pending, get)
+    else:
+        answers = downloads.ask_recording(pending, read_table(spark, data_dir, "image_responses"))
+    tries = downloads.store_answers(answers, root)
     stored = tries.where(F.col("outcome") != downloads.FAILED)
     outcomes = downloads.slot_outcomes(slots, listing, stored, on="path")
     outcomes = write_table(outcomes, out_dir, "download_log")
     grown = listing.union(downloads.fetched_files(outcomes))
     write_tables({"fetch_log": tries, "image_files": grown}, out_dir)
-    return _write_report(records, outcomes, out_dir)
+    _write_report(records, outcomes, out_dir)
+
+    content, is_oversized = F.col("content"), F.col("image_size").isin(*downloads.OVERSIZED)
+    outcome = F.when(content.isNull(), downloads.FAILED).when(is_oversized, "resized")
+    file_format = F.when(content.isNotNull(), or_default(format_of_content(content), "other"))
+    return read_files(wanted, root).select(
+        *wanted.columns,
+        outcome.otherwise("copied").alias("outcome"),
+        file_format.alias("file_format"),
+        content.alias("file_bytes"),
+    )
 
 
 @job
@@ -107,6 +137,21 @@ def image_store_listing(
     return files.select("path", "folder", "size_bytes")
 
 
+@job
+def image_store_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Open every file in the tree ``images`` and find the empty, broken, misnamed and unscaled ones.
+
+    The download skips any path that exists, so it would keep those for ever. Their paths and
+    verdicts are written to ``faulty_images``; no file is changed.
+    """
+    root = f"{data_dir}/{STORE_NAME}"
+    files = read_files(list_files(spark, root).select("path", "size_bytes"), root)
+    judged = checkpoint(image_audits.judge_pictures(files))
+    faulty = judged.where(F.col("verdict") != "ok").select("path", "verdict")
+    write_table(faulty, output_folder(spark, out_dir), "faulty_images")
+    return judged.select(F.substring_index("path", "/", -1).alias("file_name"), "*").drop("path")
+
+
 @job
 def image_path_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find images that are saved under a path at which the metadata job never looks."""

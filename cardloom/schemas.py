@@ -53,6 +53,7 @@ TABLES = {
         "fetch_id BIGINT, url STRING, fetched_at TIMESTAMP, status INT, size_bytes BIGINT"
     ),
     "image_bodies": "image_id BIGINT, card_id BIGINT, size_label STRING, content BINARY",
+    "image_responses": "response_id BIGINT, url STRING, status INT, content BINARY",
     "card_metadata": f"row_id BIGINT, {METADATA_FIELDS}",
     "sheet_rows": "row_id BIGINT, sheet_id BIGINT, cells ARRAY<STRING>",
     "prediction_log": (

@@ -2,14 +2,14 @@
 
 Spark's ``binaryFile`` source keeps the whole listing in one process, which an image store outgrows.
 It also passes over empty files and names that start with '_', and both occur in such a store. So
-the tree is walked here one level at a time, with each level's folders spread over the tasks.
+the tree is walked here one level at a time, with each level's folders spread over the tasks. A
+folder's task only streams names; they are spread again before any file is measured or opened.
 """
 
 import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from datetime import datetime, timezone
 from functools import partial, reduce
 from itertools import islice
 from urllib.parse import quote
@@ -34,6 +34,8 @@ ENTRY_ARROW = pa.schema(
     }
 )
 ENTRIES_PER_BATCH = 10_000
+FILES_PER_TASK = 100_000
+FILES_PER_READ = 64
 # What storage systems leave beside data, apart from names that start with a dot.
 HELPER_NAMES = ("_SUCCESS", "_temporary", "_metadata", "_common_metadata", "_spark_metadata")
 
@@ -52,26 +54,37 @@ def store_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``: relative ``path``, ``folder``, ``size_bytes``, ``modified_at``."""
+    """Every file under ``root``: relative ``path``, ``folder``, ``size_bytes``, ``modified_at``.
+
+    The rows are spread evenly over partitions, however uneven the folders are.
+    """
     root = storage.qualified(spark, storage.require_path(spark, root))
     folders = literal_table(spark, [("",)], "path STRING")
-    levels = []
+    levels, n_files = [], 0
     while True:
         found = Observation()
         entries = folders.mapInArrow(partial(_list_batches, root), ENTRY)
-        levels.append(checkpoint(entries.observe(found, F.count_if("is_folder").alias("folders"))))
+        counts = F.count_if("is_folder").alias("folders"), F.count("*").alias("entries")
+        levels.append(checkpoint(entries.observe(found, *counts)))
         n_folders = found.get["folders"]
+        n_files += found.get["entries"] - n_folders
         if not n_folders:
             break
-        n_tasks = min(n_folders, spark.sparkContext.defaultParallelism)
-        folders = levels[-1].where("is_folder").select("path").repartition(n_tasks, "path")
+        folders = _dealt(levels[-1].where("is_folder").select("path"), n_folders)
 
+    named = _dealt(reduce(DataFrame.union, levels).where(~F.col("is_folder")), n_files)
+    files = checkpoint(named.mapInArrow(partial(_measure_batches, root), ENTRY))
     parent = F.try_element_at(F.split("path", "/"), F.lit(-2))
     folder = F.coalesce(parent, F.lit(posixpath.basename(root))).alias("folder")
-    files = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
     return files.select("path", folder, "size_bytes", "modified_at")
 
 
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` of each row's ``path`` under ``root``; null where none can be read."""
+    read = partial(_read_batches, storage.qualified(files.sparkSession, root))
+    return files.mapInArrow(read, StructType(list(files.schema)).add("content", "binary"))
+
+
 def open_store(root: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified path and the path within it, for use inside a task."""
     if root.startswith("file:"):
@@ -79,6 +92,32 @@ def open_store(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
+def _dealt(entries: DataFrame, n_entries: int) -> DataFrame:
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    return entries.repartition(max(1, min(n_entries, cores), n_entries // FILES_PER_TASK), "path")
+
+
+def _stays_inside(path: str | None) -> bool:
+    return bool(path) and not {"", ".", ".."} & set(path.split("/"))
+
+
+def _read_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = open_store(root)
+
+    def read(path: str) -> bytes | None:
+        try:
+            with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                return stream.read()
+        except (OSError, pa.ArrowInvalid):
+            return None
+
+    for batch in batches:
+        for first in range(0, len(batch), FILES_PER_READ):
+            rows = batch.slice(first, FILES_PER_READ)
+            contents = [read(p) if _stays_inside(p) else None for p in rows["path"].to_pylist()]
+            yield rows.append_column("content", pa.array(contents, pa.binary()))
+
+
 def _store_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = open_store(root)
     for batch in batches:
@@ -91,7 +130,7 @@ def _store_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _store(file_system: fs.FileSystem, base: str, path: str | None, content: bytes | None) -> str:
-    if content is None or not path or {"", ".", ".."} & set(path.split("/")):
+    if content is None or not _stays_inside(path):
         return "failed"
     target = f"{base}/{path}"
     folder = posixpath.dirname(target)
@@ -121,18 +160,23 @@ def _list_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch(list(zip(*rows)), schema=ENTRY_ARROW)
 
 
+def _measure_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Look up the sizes that listing did not give. Files that have gone since are left out."""
+    file_system, base = open_store(root)
+    for batch in batches:
+        yield batch.filter(batch["size_bytes"].is_valid()).cast(ENTRY_ARROW)
+        paths = batch["path"].filter(batch["size_bytes"].is_null()).to_pylist()
+        infos = file_system.get_file_info([f"{base}/{path}" for path in paths])
+        if rows := [(p, False, i.size, i.mtime) for p, i in zip(paths, infos) if i.is_file]:
+            yield pa.record_batch(list(zip(*rows)), schema=ENTRY_ARROW)
+
+
 def _children(file_system: fs.FileSystem, folder: str) -> Iterator[tuple]:
-    """Name, folder flag, size and time of each entry; mounted folders are read as a stream."""
+    """Name and folder flag of each entry, with size and time only where they cost no extra call."""
     if isinstance(file_system, fs.LocalFileSystem):
         with os.scandir(folder) as entries:
             for entry in entries:
-                try:
-                    status = entry.stat()
-                except FileNotFoundError:
-                    continue
-                modified_at = datetime.fromtimestamp(status.st_mtime, timezone.utc)
-                if entry.is_file() or entry.is_dir(follow_symlinks=False):
-                    yield entry.name, entry.is_dir(), status.st_size, modified_at
+                yield entry.name, entry.is_dir(follow_symlinks=False), None, None
     else:
         for info in file_system.get_file_info(fs.FileSelector(folder.rstrip("/"))):
             yield info.base_name, not info.is_file, info.size, info.mtime

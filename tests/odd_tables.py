@@ -125,6 +125,7 @@ def all_tables(like):
         ],
         "image_fetches": fetches(random),
         "image_bodies": [],
+        "image_responses": [],
         "card_metadata": metadata(random),
         "card_features": features(random, pq.read_schema(f"{like}/card_features.parquet").names),
         "sheet_rows": sheet_rows(random),

@@ -3,11 +3,12 @@ from pathlib import Path
 import numpy as np
 
 from cardloom.cards import downloads
-from cardloom.functions import png
 from cardloom.plans import images
 from cardloom.sources.tables import read_table
-from tests.odd_tables import write_rows
-from tests.support import by_key
+from tests import png
+from tests.odd_tables import START, write_rows
+from tests.support import by_key, rows_of
+from tests.test_pictures import as_jpeg
 
 
 def test_a_restarted_download_skips_what_it_fetched(spark, odd_dir, out_dir):
@@ -43,17 +44,80 @@ def test_live_download_stores_scales_and_retries(spark, odd_dir, tmp_path, out_d
     records += [records[0] | {"card_id": 8}, card | {"card_id": 9}]
     write_rows(tmp_path / "card_records.parquet", "card_records", records, like=odd_dir)
 
-    report = images.image_download_live(spark, str(tmp_path), out_dir, server.get).first()
-    assert report == (7, 3, 0, 4, 2, 0, 1)
+    def download():
+        images.image_download_live(spark, str(tmp_path), out_dir, online=True, get=server.get)
+        return read_table(spark, out_dir, "download_report").first()
+
+    assert download() == (7, 3, 0, 4, 2, 0, 1)
     folder = Path(out_dir, "images/cards/Ox")
     assert (folder / "s_0.jpg").read_bytes() == b"as it is"
     assert png.decode((folder / "s_1.png").read_bytes()).shape == (204, 146, 3)
 
     server["h/slow.jpg"] = (200, b"at last")
-    report = images.image_download_live(spark, str(tmp_path), out_dir, server.get).first()
-    assert report == (7, 4, 3, 3, 3, 0, 1)
+    assert download() == (7, 4, 3, 3, 3, 0, 1)
     tries = {row.url: row.http_status for row in read_table(spark, out_dir, "fetch_log").collect()}
     assert tries == {"h/broken.png": 200, "h/gone.jpg": 404, "h/slow.jpg": 200}
 
     recorded = by_key(read_table(spark, out_dir, "image_files").select("path", "size_bytes"))
     assert by_key(images.image_store_listing(spark, out_dir).drop("folder")) == recorded
+
+
+def test_the_download_against_a_recording(spark, odd_dir, tmp_path, out_dir):
+    picture = png.encode(np.full((40, 30, 3), 90, np.uint8))
+    # Made-up answers, some broken on purpose: size, URL, status, body, and what should follow.
+    cases = [
+        ("small", "h/0.jpg", 200, b"", "copied", "other", None),
+        ("small", "h/1.jpg", 200, picture, "copied", "png", None),
+        ("large", "h/2.JPEG?v=1", 200, picture, "resized", "jpeg", None),
+        ("normal", "h/3.png", 200, as_jpeg(spark, picture), "resized", "png", None),
+        ("normal", "h/4.gif", 200, picture, "failed", None, "unknown_ending"),
+        ("normal", "h/5.png", 200, picture[:-1], "failed", None, "broken_picture"),
+        ("small", "h/6.jpg", 404, picture, "failed", None, "http_error"),
+        ("small", "h/7.jpg", 200, None, "failed", None, "no_content"),
+        ("small", "h/8.jpg", None, None, "failed", None, "no_answer"),
+        ("small", "h/9.jpg", 200, b"listed already", None, None, None),
+    ]
+    card = {"name": "Ox", "lang": "en", "set_code": "s"}
+    tables = {
+        "card_records": [
+            card | {"card_id": n, "collector_number": str(n), "image_uris": [case[:2]]}
+            for n, case in enumerate(cases)
+        ],
+        "image_responses": [{"response_id": -1, "url": "h/6.jpg", "status": 200, "content": b"old"}]
+        + [dict(zip(("response_id", "url", "status", "content"), (n, *c[1:4]))) for n, c in enumerate(cases)],
+        "image_files": [{"path": "cards/Ox/s_9.jpg", "size_bytes": 1, "modified_at": START}],
+    }
+    for name, rows in tables.items():
+        write_rows(tmp_path / f"{name}.parquet", name, rows, like=odd_dir)
+
+    found = sorted(images.image_download_live(spark, str(tmp_path), out_dir).collect())
+    reasons = {row.url: row.reason for row in read_table(spark, out_dir, "fetch_log").collect()}
+    assert [(r.outcome, r.file_format, reasons[r.url]) for r in found] == [c[4:] for c in cases[:-1]]
+    files = sorted(Path(out_dir, "images/cards/Ox").iterdir())
+    assert [path.read_bytes() for path in files] == [row.file_bytes for row in found[:4]]
+
+    assert sorted(images.image_download_live(spark, str(tmp_path), out_dir).collect()) == found
+    assert read_table(spark, out_dir, "fetch_log").count() == 5
+
+
+def test_the_audit_gives_each_file_its_first_fault(spark, tmp_path, out_dir):
+    right, turned = (png.encode(np.zeros((*size, 3), np.uint8)) for size in [(204, 146), (146, 204)])
+    jpeg = as_jpeg(spark, right, 146, 204)
+    # Made-up files, some broken on purpose.
+    files = {
+        "a.jpg": (b"", "other", None, None, "empty"),
+        "b.jpg": (b"<html>", "other", None, None, "not_picture"),
+        "c.png": (jpeg[:-2], "jpeg", None, None, "damaged"),
+        "d.jpg": (turned, "png", 204, 146, "wrong_ending"),
+        "e": (jpeg, "jpeg", 146, 204, "wrong_ending"),
+        "f.png": (turned, "png", 204, 146, "wrong_size"),
+        "g.JPEG": (jpeg, "jpeg", 146, 204, "ok"),
+        "h.png": (right, "png", 146, 204, "ok"),
+    }
+    (tmp_path / "images/deep/er").mkdir(parents=True)
+    for name, (content, *_) in files.items():
+        (tmp_path / "images/deep/er" / name).write_bytes(content)
+    audit = images.image_store_audit(spark, str(tmp_path), out_dir)
+    assert rows_of(audit) == [(name, len(file[0]), *file[1:]) for name, file in files.items()]
+    faulty = rows_of(read_table(spark, out_dir, "faulty_images"))
+    assert faulty == [(f"deep/er/{name}", file[-1]) for name, file in files.items()][:6]

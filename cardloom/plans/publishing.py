@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.cleaning import as_cells
 from cardloom.operators.splitting import TEST, TRAIN, random_split
+from cardloom.plans.ingest import read_dump
 from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources.csv_files import read_csv, write_csv
-from cardloom.sources.tables import read_table, write_tables
+from cardloom.sources.tables import read_table, write_table, write_tables
 from cardloom.workspace import output_folder, spread
 
 # The record fields that are published.
@@ -25,36 +26,57 @@ PUBLISHED_FIELDS = (
     "rarity",
     "image_uris",
 )
-SET_SCHEMA = "card_id BIGINT, " + ", ".join(f"{name} STRING" for name in PUBLISHED_FIELDS)
 
 
 @job
 def raw_split_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split all records 70/30, write both sets as CSV and publish each as its own table."""
-    out_dir = output_folder(spark, out_dir)
-    records = read_table(spark, data_dir, "card_records").select("card_id", *PUBLISHED_FIELDS)
-    cells = as_cells(spread(random_split(records, "card_id")), keep=["card_id", "split"])
+    records = read_table(spark, data_dir, "card_records")
+    return _split_and_publish(records, "card_id", output_folder(spark, out_dir))
 
-    def write_set(name: str) -> None:
-        write_csv(cells.where(F.col("split") == name).drop("split"), out_dir, name)
 
-    run_together(spark, [partial(write_set, name) for name in (TRAIN, TEST)])
-    return publish_sets(spark, out_dir, out_dir)
+@job
+def dump_to_publish_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run the daily raw chain on a dump without ids: land and number it, split it and publish it.
+
+    A record's ``record_no`` is its position in ``card_dump.json``, and its split follows from that
+    alone. Writes ``landed_records`` and what :func:`raw_split_publish` writes. An absent or cut-off
+    dump fails before anything is written.
+    """
+    out_dir = output_folder(spark, out_dir)
+    records = read_dump(spark, data_dir, may_number=True).drop("card_id")
+    return _split_and_publish(write_table(records, out_dir, "landed_records"), "record_no", out_dir)
 
 
 @job
-def publish_sets(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def publish_sets(
+    spark: SparkSession, data_dir: str, out_dir: str, key: str = "card_id"
+) -> DataFrame:
     """Publish ``train.csv`` and ``test.csv`` as the tables ``raw_train`` and ``raw_test``.
 
     If either set is absent, neither table is touched.
     """
+    schema = ", ".join([f"{key} BIGINT", *(f"{name} STRING" for name in PUBLISHED_FIELDS)])
     sets = {
-        f"raw_{name}": read_csv(spark, f"{data_dir}/{name}.csv", SET_SCHEMA, missing_words=())
+        f"raw_{name}": read_csv(spark, f"{data_dir}/{name}.csv", schema, missing_words=())
         for name in (TRAIN, TEST)
     }
     published = write_tables({table: rows.fillna("") for table, rows in sets.items()}, out_dir)
     labelled = (
-        published[f"raw_{name}"].select("card_id", F.lit(name).alias("split"), *PUBLISHED_FIELDS)
+        published[f"raw_{name}"].select(key, F.lit(name).alias("split"), *PUBLISHED_FIELDS)
         for name in (TRAIN, TEST)
     )
     return reduce(DataFrame.union, labelled)
+
+
+def _split_and_publish(records: DataFrame, key: str, out_dir: str) -> DataFrame:
+    fields = records.select(key, *PUBLISHED_FIELDS)
+    cells = as_cells(spread(random_split(fields, key)), keep=[key, "split"])
+
+    def write_set(name: str) -> None:
+        write_csv(cells.where(F.col("split") == name).drop("split"), out_dir, name)
+
+    run_together(records.sparkSession, [partial(write_set, name) for name in (TRAIN, TEST)])
+    return publish_sets(records.sparkSession, out_dir, out_dir, key)

@@ -55,14 +55,17 @@ def read_csv_text(
     columns: Sequence[str] | None = None,
     separator: str = ",",
     missing_words: Sequence[str] = MISSING_WORDS,
+    splittable: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder as text; empty cells and ``missing_words`` become null.
 
     The header must match ``columns``, if given. Otherwise it names them, and also shows whether the
-    lines end in a carriage return.
+    lines end in a carriage return. Each file is read by one task unless ``splittable`` says that
+    no cell holds a line break; :func:`is_splittable` finds that out.
     """
     storage.require_path(spark, path)
-    reader = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
+    reader = reader.option("multiLine", not splittable)
     if columns:
         reader = reader.schema(StructType([StructField(name, StringType()) for name in columns]))
     # Left to detect the line ending itself, the parser would rewrite line breaks inside cells.
@@ -71,3 +74,10 @@ def read_csv_text(
         raw = reader.csv(path, sep=separator, lineSep="\r\n")
     missing = [F.lit(word) for word in ("", *missing_words)]
     return raw.withColumns({n: F.when(~column(n).isin(missing), column(n)) for n in raw.columns})
+
+
+def is_splittable(spark: SparkSession, path: str) -> bool:
+    """Whether every line closes the quotes that it opens. The lines are checked in parallel."""
+    lines = spark.read.text(storage.require_path(spark, path), lineSep="\n")
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(n_quotes % 2 == 1).isEmpty()

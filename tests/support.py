@@ -1,5 +1,6 @@
 """Comparing results, and running the jobs' SQL statements."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -12,12 +13,21 @@ def run_sql(statement, data_dir):
     """Column names and rows of a statement over the tables in a folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
+            files = path / "**/*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(path.stem)
         cursor = connection.execute(statement)
         return [field[0] for field in cursor.description], cursor.fetchall()
 
 
+def csv_rows(folder):
+    """The rows of a CSV folder as another CSV reader sees them."""
+    rows = []
+    for path in Path(folder).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def rows_of(df):
     return sorted(map(tuple, df.collect()), key=_sort_key)
 

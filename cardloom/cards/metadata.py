@@ -7,9 +7,11 @@ from cardloom.cards.catalog import TYPE_LISTS, TypeCatalog
 from cardloom.cards.image_paths import expected_paths
 from cardloom.cards.records import LANGUAGE, eligibility_rules, flat_fields, release_year
 from cardloom.functions.lists import join_list
+from cardloom.functions.values import non_empty
 from cardloom.operators.cleaning import first_broken_rule, keep_valid
 from cardloom.operators.joins import keep_listed_elements
 from cardloom.schemas import METADATA_COLUMNS
+from cardloom.workspace import checkpoint, stage
 
 PATH_SEPARATOR = ";"
 
@@ -30,14 +32,15 @@ def flatten_records(records: DataFrame) -> DataFrame:
 
 
 def screen_records(flat: DataFrame, catalog: TypeCatalog, listing: DataFrame) -> DataFrame:
-    """Each flattened record as a metadata row, with its ``name`` and any ``reason`` to drop it."""
-    reason = F.coalesce("reason", first_broken_rule(_final_rules(F.col("year"))))
-    return (
-        catalog.parse(flat)
-        .withColumns({name: join_list(F.col(name)) for name in TYPE_LISTS})
-        .join(_stored_images(flat, listing), "card_id", "left")
-        .select("card_id", *METADATA_COLUMNS, "name", reason.alias("reason"))
-    )
+    """Each flattened record as a metadata row, with its ``name`` and any ``reason`` to drop it.
+
+    ``flat`` is computed once, and the later steps read that narrow copy.
+    """
+    reason = F.coalesce("reason", first_broken_rule(_final_rules()))
+    parsed = catalog.parse(checkpoint(flat)).drop("type_line")
+    parsed = parsed.withColumns({name: join_list(F.col(name)) for name in TYPE_LISTS})
+    screened = _with_stored_images(parsed, listing)
+    return screened.select("card_id", *METADATA_COLUMNS, "name", reason.alias("reason"))
 
 
 def kept_rows(screened: DataFrame) -> DataFrame:
@@ -51,14 +54,18 @@ def dropped_rows(screened: DataFrame) -> DataFrame:
 
 
 def rejected_records(records: DataFrame, listing: DataFrame) -> DataFrame:
-    """Every record, of any language, that yields no metadata row: whole, with its ``reason``."""
-    reason = first_broken_rule(_record_rules() | _final_rules(release_year()))
-    wanted = keep_valid(records, _record_rules()).withColumn("paths", expected_paths())
-    return (
-        records.join(_stored_images(wanted, listing), "card_id", "left")
-        .select(*records.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    """Every record, of any language, that yields no metadata row: whole, with its ``reason``.
+
+    Records that fail on their own are set aside at the scan. Of the others, only id, year and paths
+    meet the listing.
+    """
+    is_rejected = F.col("reason").isNotNull()
+    early = records.withColumn("reason", first_broken_rule(_record_rules())).where(is_rejected)
+    wanted = keep_valid(records, _record_rules())
+    facts = wanted.select("card_id", release_year().alias("year"), expected_paths().alias("paths"))
+    judged = _with_stored_images(checkpoint(facts), listing)
+    late = judged.select("card_id", first_broken_rule(_final_rules()).alias("reason"))
+    return early.unionByName(wanted.join(stage(late.where(is_rejected)).for_join(), "card_id"))
 
 
 def _record_rules() -> dict[str, Column]:
@@ -69,10 +76,10 @@ def _record_rules() -> dict[str, Column]:
     }
 
 
-def _final_rules(year: Column) -> dict[str, Column]:
-    return {"no_stored_image": F.col("image_paths").isNotNull(), "bad_date": year.isNotNull()}
+def _final_rules() -> dict[str, Column]:
+    return {"no_stored_image": F.isnotnull("image_paths"), "bad_date": F.isnotnull("year")}
 
 
-def _stored_images(cards: DataFrame, listing: DataFrame) -> DataFrame:
+def _with_stored_images(cards: DataFrame, listing: DataFrame) -> DataFrame:
     stored = keep_listed_elements(cards, listing, "card_id", "paths")
-    return stored.select("card_id", join_list(F.col("paths"), PATH_SEPARATOR).alias("image_paths"))
+    return stored.withColumn("image_paths", non_empty(join_list(F.col("paths"), PATH_SEPARATOR)))

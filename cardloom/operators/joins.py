@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.values import column
-from cardloom.workspace import Staged, stage
+from cardloom.session import session_settings
+from cardloom.workspace import Staged, checkpoint, stage
 
 
 def keep_listed(df: DataFrame, listing: DataFrame, path: str = "path") -> DataFrame:
@@ -31,12 +32,34 @@ def flag_listed(df: DataFrame, listing: DataFrame, path: str = "path") -> DataFr
 
 
 def keep_listed_elements(df: DataFrame, listing: DataFrame, key: str, paths: str) -> DataFrame:
-    """For each ``key`` that has any, the elements of ``paths`` in the listing, in their order."""
-    elements = df.select(key, F.posexplode_outer(paths).alias("position", "path"))
-    in_order = F.sort_array(F.collect_set(F.struct("position", "path")))["path"]
-    # Unlike a semi join, an inner join lets a small batch be broadcast to a large listing.
-    found = elements.join(listing.select("path"), "path")
-    return found.groupBy(key).agg(in_order.alias(paths))
+    """Narrow each row's list ``paths`` to the elements in the listing, in their order.
+
+    A row with one path needs just one join. Only rows with several are taken apart and put together
+    again, by their unique ``key``, and rows without any go round the joins.
+    """
+    n_paths, is_stored = F.zeroifnull(F.array_size(paths)), F.col("is_stored")
+    single = df.where(n_paths == 1).withColumn("_path", F.col(paths)[0])
+    single = flag_listed(single, listing, "_path").withColumn(
+        paths, F.when(is_stored, F.col(paths)).otherwise(F.array())
+    )
+
+    elements = df.where(n_paths > 1).select(
+        key, F.struct("*").alias("row"), F.posexplode(paths).alias("position", "path")
+    )
+    found = F.sort_array(F.collect_list(F.when(is_stored, F.struct("position", "path"))))["path"]
+    whole = F.first("row").withField(paths, found).alias("row")
+    several = flag_listed(elements, listing).groupBy(key).agg(whole).select("row.*")
+    return single.select(df.columns).union(several).union(df.where(n_paths == 0))
+
+
+def laid_out(listing: DataFrame) -> DataFrame:
+    """The listing's paths, partitioned and sorted once, so that no later join moves them again."""
+    spark = listing.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    paths = listing.select("path").repartition(n_partitions, "path").sortWithinPartitions("path")
+    # A checkpoint remembers its layout only if adaptive execution could not have changed it.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(paths)
 
 
 def attach(

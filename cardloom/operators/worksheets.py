@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardloom.errors import MissingInputError
 from cardloom.functions.values import non_empty
-from cardloom.operators.cleaning import CELL_TYPES, cell_type_number, infer_types
+from cardloom.operators.cleaning import CELL_TYPES, cell_type_number
 from cardloom.operators.joins import attach
 from cardloom.operators.ranking import running_totals
 from cardloom.operators.scaling import to_unit_range
@@ -163,15 +163,6 @@ def as_cell_rows(scaled: DataFrame) -> DataFrame:
     )
 
 
-def sheet_as_table(rows: DataFrame, sheet_id: int) -> DataFrame:
-    """One worksheet as an ordinary table: ``row_id``, then its own columns with inferred types."""
-    squared = square_off(select_sheets(rows, [sheet_id]))
-    names = squared.where("is_header").first().column_names
-    cells = (F.col("cell_values")[i].alias(f"cell_{i}") for i in range(len(names)))
-    typed = infer_types(squared.where(~F.col("is_header")).select("row_id", *cells))
-    return typed.toDF("row_id", *(name or f"column_{i + 1}" for i, name in enumerate(names)))
-
-
 def _is_complete() -> Column:
     return F.forall("cell_values", lambda cell: cell.isNotNull())
 

@@ -36,7 +36,11 @@ def card_metadata_build(
     screened = checkpoint(metadata.screen_records(flat, read_catalog(spark, data_dir), listing))
     kept = metadata.kept_rows(screened)
     if kept.isEmpty():
-        problem = f"The metadata of {data_dir} is empty; nothing was written."
+        reasons = dict(sorted(screened.groupBy("reason").count().collect()))
+        problem = (
+            f"The metadata of {data_dir} is empty; nothing was written. "
+            f"English records dropped, by reason: {reasons}"
+        )
         log.error(problem)
         if fail_if_empty:
             raise EmptyDatasetError(problem)

@@ -40,7 +40,7 @@ def sheet_clean_scale(
         rows = worksheets.select_sheets(rows, sheet_ids)
     scaled = checkpoint(worksheets.clean_and_scale_sheets(rows))
     write_table(
-        worksheets.as_sheet_rows(scaled),
+        worksheets.as_sheet_rows(scaled).repartitionByRange("sheet_id", "row_id"),
         output_folder(spark, out_dir),
         "processed_sheets",
         partition_by=["sheet_id"],

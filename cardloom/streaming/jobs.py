@@ -15,6 +15,7 @@ from cardloom.cards.features import NEW_FROM_YEAR, RAW_MEASURES
 from cardloom.cards.predictions import daily_accuracy
 from cardloom.learning.model import Model
 from cardloom.learning.recipes import RARITY_FOREST
+from cardloom.operators.joins import laid_out
 from cardloom.operators.profiling import moment_profile
 from cardloom.plans import training
 from cardloom.plans.ingest import read_catalog
@@ -22,7 +23,7 @@ from cardloom.registry import job
 from cardloom.sources.tables import read_table, stream_table, table_path
 from cardloom.sources.versioned import VersionedTable
 from cardloom.streaming.runner import FILES_PER_BATCH, catch_up, keep_totals, stream_into
-from cardloom.workspace import checkpoint, output_folder, spread
+from cardloom.workspace import output_folder
 
 
 @job
@@ -34,22 +35,16 @@ def stream_feed_upsert(
 ) -> DataFrame:
     """Keep each delivered card's newest version in the versioned table ``delivered_cards``.
 
-    Unusable deliveries are kept in the versioned table ``quarantine``.
+    Unusable deliveries are kept in the versioned table ``quarantine``. Each card's newest version
+    is stream state, so a batch touches only its own cards and never reads the stored table.
     """
     out_dir = output_folder(spark, out_dir)
-    cards = feed.card_table(spark, f"{out_dir}/delivered_cards")
-    quarantine = VersionedTable(spark, f"{out_dir}/quarantine", feed.QUARANTINE, key=["feed_id"])
-
-    def merge(batch: DataFrame, version: int) -> None:
-        parsed = checkpoint(feed.parse_deliveries(spread(batch)))
-        if quarantine.version() < version:
-            quarantine.add(feed.unusable(parsed), version)
-        cards.add(feed.pending_changes(cards.read(), parsed), version)
-
-    deliveries = stream_table(spark, data_dir, "card_feed", files_per_batch)
-    return stream_into(deliveries, cards, merge).select(
-        "card_id", "feed_id", "name", "set_code", "type_line", "rarity", "cmc"
-    )
+    with feed.repeated_keys_allowed(spark):
+        screened = feed.screen_deliveries(stream_table(spark, data_dir, "card_feed", files_per_batch))
+        keep_totals(feed.unusable(screened), f"{out_dir}/quarantine", ["feed_id"])
+        newest = feed.newest_in_stream(screened)
+        cards = keep_totals(newest, f"{out_dir}/delivered_cards", ["card_id"])
+    return cards.select("card_id", "feed_id", "name", "set_code", "type_line", "rarity", "cmc")
 
 
 @job
@@ -62,15 +57,16 @@ def stream_card_metadata(
     """Turn card records into metadata rows as they arrive.
 
     The versioned table ``screened_records`` holds them, and the dropped records with their reason.
+    The listing is laid out by path once for the run, so each batch moves only its own rows.
     """
     catalog = read_catalog(spark, data_dir)
-    listing = read_table(spark, data_dir, "image_files")
+    listing = laid_out(read_table(spark, data_dir, "image_files"))
     path = f"{output_folder(spark, out_dir)}/screened_records"
     schema = f"card_id BIGINT, {schemas.METADATA_FIELDS}, name STRING, reason STRING"
     screened = VersionedTable(spark, path, schema)
 
     def append(batch: DataFrame, version: int) -> None:
-        screened.add(metadata.screen_records(checkpoint(batch), catalog, listing), version)
+        screened.add(metadata.screen_records(batch, catalog, listing), version)
 
     records = stream_table(spark, data_dir, "card_records", files_per_batch)
     return metadata.kept_rows(stream_into(metadata.flatten_records(records), screened, append))

@@ -58,7 +58,7 @@ def stream_into(
 
 
 def keep_totals(totals: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Keep a streaming aggregate in a versioned table, writing only the groups a batch changes."""
+    """Keep a stateful stream's result in a versioned table, writing only what a batch changes."""
     spark = totals.sparkSession
     table = VersionedTable(spark, path, totals.schema, key)
     unset = {name: value for name, value in LARGE_STATE.items() if not spark.conf.get(name, None)}

@@ -1,6 +1,5 @@
 """The jobs that take data in and pass it on: what they write, replace and refuse."""
 
-import csv
 import json
 import math
 from datetime import timedelta
@@ -11,8 +10,7 @@ import pytest
 
 from cardloom.cards import feed
 from cardloom.cards.manifests import download_address
-from cardloom.errors import EmptyDatasetError, MissingInputError
-from cardloom.operators.worksheets import sheet_as_table
+from cardloom.errors import EmptyDatasetError, MalformedInputError, MissingInputError
 from cardloom.plans import feed as feed_jobs
 from cardloom.plans import ingest, metadata, publishing, sheets
 from cardloom.schemas import TABLES
@@ -20,16 +18,7 @@ from cardloom.session import session_settings
 from cardloom.sources.tables import literal_table, read_table
 from cardloom.sources.versioned import read_versioned
 from tests.odd_tables import START, write_rows
-from tests.support import assert_matches_sql, by_key, rows_of
-
-
-def csv_rows(folder):
-    """The rows of a CSV folder as another CSV reader sees them."""
-    rows = []
-    for path in Path(folder).glob("*.csv"):
-        with path.open(newline="", encoding="utf-8") as file:
-            rows += csv.DictReader(file)
-    return rows
+from tests.support import assert_matches_sql, by_key, csv_rows, rows_of
 
 
 def test_a_manifest_without_an_address_says_why(spark):
@@ -45,7 +34,8 @@ def test_a_manifest_without_an_address_says_why(spark):
 def test_the_catalogue_is_one_document_and_replaces_the_last(spark, small_dir, odd_dir, out_dir):
     ingest.type_catalog_build(spark, small_dir, out_dir)
     ingest.type_catalog_build(spark, odd_dir, out_dir)
-    document = json.loads(Path(out_dir, "type_catalog.json").read_text(encoding="utf-8"))
+    (path,) = Path(out_dir, "type_catalog.json").glob("*.json")
+    document = json.loads(path.read_text(encoding="utf-8"))
     assert document["supertypes"] == ["Fabled", "Proxy"]
     assert document["subtypes"]["Instant"] == document["subtypes"]["Sorcery"] == ["Elf", "Trap"]
     failed = rows_of(read_table(spark, out_dir, "failed_endpoints"))
@@ -58,13 +48,69 @@ def test_a_saved_catalogue_can_stand_in_for_the_responses(spark, odd_dir, out_di
     assert_matches_sql(metadata.type_line_parse(spark, out_dir), "type_line_parse", odd_dir)
 
 
-def test_one_large_dump_without_ids_is_split_and_numbered(spark, tmp_path):
-    lines = ",\n".join(json.dumps({"name": str(i)}) for i in range(500))
-    (tmp_path / "card_dump.json").write_text(f"[\n{lines}\n]")
+def test_one_large_dump_without_ids_is_split_and_numbered(spark, tmp_path, out_dir):
+    (tmp_path / "card_dump.json").write_text(json.dumps([{"name": str(i)} for i in range(500)]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        landed = ingest.bulk_array_ingest(spark, str(tmp_path), one_per_line=True, assign_ids=True)
-    assert len(landed.inputFiles()) > 1
-    assert sorted(int(row.name) for row in by_key(landed).values()) == list(range(500))
+        landed = ingest.bulk_array_ingest(spark, str(tmp_path), out_dir)
+    assert len(landed.inputFiles()) > 3
+    assert rows_of(landed.select("card_id", "name")) == sorted(
+        ((i + 1, str(i)) for i in range(500)), key=str
+    )
+    assert publishing.raw_split_publish(spark, out_dir).where("split = 'test'").count() == 150
+
+
+def test_a_dump_in_which_only_some_records_have_ids_is_refused(spark, tmp_path):
+    (tmp_path / "card_dump.json").write_text('[{"card_id": 1}, {"name": "x"}, {"card_id": 3}]')
+    with pytest.raises(Exception, match="Only some records"):
+        ingest.bulk_array_ingest(spark, str(tmp_path))
+
+
+def test_the_daily_chain_does_not_depend_on_how_the_dump_is_cut(spark, tmp_path, out_dir):
+    records = [{"name": "same" if i % 2 else str(i), "cmc": i} for i in range(41)]
+    for name in ("one", "several/card_dump.json"):
+        (tmp_path / name).mkdir(parents=True)
+    for name, part in [("a", records[:7]), ("b", []), ("c", records[7:])]:
+        (tmp_path / f"several/card_dump.json/{name}.json").write_text(json.dumps(part, indent=1))
+
+    # Made up, and at first cut off on purpose.
+    (tmp_path / "one/card_dump.json").write_text(json.dumps(records)[:-1])
+    with pytest.raises(MalformedInputError, match="cut off"):
+        publishing.dump_to_publish_run(spark, str(tmp_path / "one"), out_dir)
+    assert not Path(out_dir).exists()
+
+    (tmp_path / "one/card_dump.json").write_text(json.dumps(records))
+    one, several = (
+        sorted(publishing.dump_to_publish_run(spark, str(tmp_path / name), out_dir).collect())
+        for name in ("one", "several")
+    )
+    assert one == several and [row.split for row in one].count("test") == 13
+    assert [(row.record_no, row.cmc, row.rarity) for row in one] == [
+        (i + 1, f"{i}.0", "") for i in range(41)
+    ]
+
+
+def test_each_daily_dump_replaces_the_stored_cards(spark, tmp_path, out_dir):
+    def take_in(text):
+        (tmp_path / "card_dump.json").write_text(text)
+        changes = feed_jobs.daily_dump_refresh(spark, str(tmp_path), out_dir)
+        return rows_of(changes.select("card_id", "action", "name"))
+
+    first = take_in('[{"card_id": 1, "name": "a"}, {"card_id": 2, "name": "b"}]')
+    assert first == [(1, "added", "a"), (2, "added", "b")]
+    second = take_in('[{"card_id": 3, "name": "c"}, {"card_id": 2}]')
+    assert second == [(1, "removed", None), (2, "replaced", None), (3, "added", "c")]
+    # Made-up dumps that are unusable on purpose.
+    for unusable in ('[{"card_id": 4}, {"card', "", '[{"name": "no id"}]'):
+        with pytest.raises(MalformedInputError):
+            take_in(unusable)
+    stored = read_versioned(spark, f"{out_dir}/cards")
+    assert rows_of(stored.select("card_id", "name")) == [(2, None), (3, "c")]
+
+
+def test_the_upsert_takes_in_a_new_table_of_records(spark, odd_dir, small_dir, out_dir):
+    feed_jobs.card_snapshot_upsert(spark, odd_dir, out_dir)
+    merged = feed_jobs.card_snapshot_upsert(spark, small_dir, out_dir)
+    assert_matches_sql(merged, "card_snapshot_upsert", small_dir)
 
 
 def test_the_dump_lands_once_however_it_is_laid_out(spark, tmp_path, out_dir):
@@ -90,6 +136,17 @@ def test_an_export_without_ids_is_imported(spark, tmp_path, out_dir):
     assert rows_of(table) == [(0, 2.0, "007", 1, "a;b"), (1, None, "12", 0, "x")]
 
 
+@pytest.mark.parametrize("note", ['"a ""b"", c"', '"two\nlines"'])
+def test_one_csv_file_is_numbered_in_order_and_written_by_several_tasks(spark, tmp_path, note):
+    lines = ["cmc,note", *(f"{i},{note}" for i in range(600))]
+    (tmp_path / "card_features.csv").write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        table = ingest.csv_import(spark, str(tmp_path), str(tmp_path), "card_features")
+    text = note[1:-1].replace('""', '"')
+    assert sorted(table.collect()) == [(i, i, text) for i in range(600)]
+    assert len(table.inputFiles()) > (10 if "\n" not in note else 1)
+
+
 def test_published_cells_are_the_records_as_text(spark, odd_dir, out_dir):
     first = rows_of(publishing.raw_split_publish(spark, odd_dir, out_dir))
     published = publishing.raw_split_publish(spark, odd_dir, out_dir)
@@ -136,6 +193,14 @@ def test_no_metadata_means_an_error_and_no_output(spark, empty_dir, out_dir, cap
     assert not Path(out_dir).exists()
 
 
+def test_the_error_says_why_every_record_was_dropped(spark, odd_dir, empty_dir, tmp_path):
+    for folder, name in [(odd_dir, "card_records"), (odd_dir, "catalog_responses")]:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{folder}/{name}.parquet")
+    (tmp_path / "image_files.parquet").symlink_to(f"{empty_dir}/image_files.parquet")
+    with pytest.raises(EmptyDatasetError, match=r"'no_name': \d+, 'no_stored_image': \d+"):
+        metadata.card_metadata_build(spark, str(tmp_path), fail_if_empty=True)
+
+
 def test_unreadable_deliveries_keep_their_payload(spark, odd_dir, out_dir):
     statuses = by_key(feed_jobs.feed_parse_quarantine(spark, odd_dir, out_dir))
     parsed = by_key(read_table(spark, out_dir, "parsed_deliveries"))
@@ -147,8 +212,11 @@ def test_unreadable_deliveries_keep_their_payload(spark, odd_dir, out_dir):
 
 def test_of_a_repeated_key_the_last_value_counts(spark):
     delivery = (1, 1, START, '{"name": "first", "name": "last"}')
-    parsed = feed.parse_deliveries(literal_table(spark, [delivery], TABLES["card_feed"]))
-    assert rows_of(parsed.select("name", "reason")) == [("last", None)]
+    settings = spark.conf.getAll
+    with feed.repeated_keys_allowed(spark):
+        parsed = feed.screen_deliveries(literal_table(spark, [delivery], TABLES["card_feed"]), ["name"])
+        assert rows_of(parsed.select("name", "reason")) == [("last", None)]
+    assert spark.conf.getAll == settings
 
 
 def test_randomly_damaged_payloads_are_judged_like_a_strict_parser(spark):
@@ -173,7 +241,8 @@ def test_randomly_damaged_payloads_are_judged_like_a_strict_parser(spark):
 
     payloads = [damage(damage(whole)) if i % 2 else damage(whole) for i in range(6_000)]
     deliveries = [(number, 1, START, payload) for number, payload in enumerate(payloads)]
-    parsed = feed.parse_deliveries(literal_table(spark, deliveries, TABLES["card_feed"]))
+    table = literal_table(spark, deliveries, TABLES["card_feed"])
+    parsed = feed.screen_deliveries(table, ["name", "cmc"])
     for payload, *found in parsed.select("payload", "reason", "name", "cmc").collect():
         assert tuple(found) == strictly(payload), payload
 
@@ -210,11 +279,3 @@ def test_processed_sheets_replace_their_earlier_content(spark, small_dir, odd_di
 def test_a_requested_worksheet_must_exist(spark, odd_dir):
     with pytest.raises(MissingInputError, match="Worksheet not found: 77"):
         sheets.sheet_clean_scale(spark, odd_dir, sheet_ids=[1, 77])
-
-
-def test_a_worksheet_as_a_typed_table(spark, odd_dir):
-    table = sheet_as_table(read_table(spark, odd_dir, "sheet_rows"), 1)
-    assert table.schema.simpleString() == (
-        "struct<row_id:bigint,name:string,n:double,x:double,fixed:bigint,near:string>"
-    )
-    assert table.where("x = 25").first()[1:] == ("b", 4.0, 25.0, 7, "12d")

@@ -32,10 +32,10 @@ def run_in_pieces(spark, job, table, source_dir, tmp_path):
     deliver(0)
     deliver(1)
     job(spark, str(data_dir), str(out_dir), files_per_batch=1)
-    (commits,) = out_dir.glob("*.progress/commits")
-    (commits / "1").unlink()
-    for checksum in [*commits.glob("1.*"), *commits.glob(".1.*")]:
-        checksum.unlink()
+    assert list(out_dir.glob("*.progress/commits/1"))
+    for pattern in ("1", "1.*", ".1.*"):
+        for mark in out_dir.glob(f"*.progress/commits/{pattern}"):
+            mark.unlink()
     deliver(2)
     return job(spark, str(data_dir), str(out_dir), files_per_batch=1)
 

@@ -1,7 +1,7 @@
 """From flat metadata to the wide table of measures, 0/1 indicators and the rarity label."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from cardloom.cards.metadata import PATH_SEPARATOR
 from cardloom.functions.lists import first_piece, split_list
 from cardloom.functions.values import map_values
 from cardloom.operators.cleaning import columns_with_prefix, keep_valid, rule_funnel
-from cardloom.operators.encoding import MultiHotEncoder, feature_names
+from cardloom.operators.encoding import Feature, MultiHotEncoder, feature_names
 from cardloom.operators.joins import flag_listed, keep_listed
 
 KEY = "row_id"
@@ -83,8 +83,7 @@ def cleaning_funnel(metadata: DataFrame, listing: DataFrame) -> DataFrame:
 
 def feature_table(cleaned: DataFrame, encoder: MultiHotEncoder) -> DataFrame:
     """The wide table: leading columns, one column for each indicator, and the label."""
-    indicators = (value.alias(name) for name, value in encoder.columns().items())
-    return cleaned.select(*LEADING_COLUMNS, *indicators, LABEL)
+    return cleaned.select(*LEADING_COLUMNS, *encoder.columns().values(), LABEL)
 
 
 def active_indicators() -> Column:
@@ -92,21 +91,30 @@ def active_indicators() -> Column:
     return feature_names({prefix: F.col(source) for source, prefix in LIST_PREFIXES.items()})
 
 
-def encode_for_model(metadata: DataFrame, features: Sequence[str]) -> DataFrame:
+def encode_for_model(
+    metadata: DataFrame, features: Sequence[str], origins: Mapping[str, Feature]
+) -> DataFrame:
     """Bring new metadata rows to the feature layout of a trained model.
 
-    List values match an indicator's name in any case; values without an indicator are ignored.
+    ``origins`` says what an indicator stood for in training; one it lacks is read off its name. A
+    list value sets the indicator of exactly that value, as in training. If there is none, it sets
+    those that equal it ignoring case, and otherwise nothing.
     """
     source_of = {prefix: source for source, prefix in LIST_PREFIXES.items()}
     indicators = {
-        name: F.array_contains(source_of[prefix], F.lower(F.lit(name.removeprefix(prefix))))
+        name: origins.get(name, Feature(source_of[prefix], name.removeprefix(prefix)))
         for name, prefix in columns_with_prefix(features, source_of).items()
     }
+
+    def flag(source: str, value: str) -> Column:
+        twins = [v for s, v in indicators.values() if s == source and v.lower() == value.lower()]
+        others = F.lit([twin for twin in twins if twin != value]).cast("array<string>")
+        own = F.transform(F.array_except(source, others), lambda element: F.lower(element))
+        return F.array_contains(own, F.lower(F.lit(value))).cast("int")
+
     scorable = metadata.where(_has_usable_cost()).dropna(subset=["year", "text_length"])
-    rows = _with_derived_fields(scorable.withColumns({n: F.lower(n) for n in LIST_PREFIXES}))
-    return rows.select(
-        KEY, *MEASURES, *(flag.cast("int").alias(name) for name, flag in indicators.items()), LABEL
-    )
+    flags = (flag(*feature).alias(name) for name, feature in indicators.items())
+    return _with_derived_fields(scorable).select(KEY, *MEASURES, *flags, LABEL)
 
 
 def _has_usable_cost() -> Column:

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.errors import TooManyValuesError
 from cardloom.functions.values import whole_part
 from cardloom.operators.joins import attach
 from cardloom.operators.ranking import running_totals
@@ -20,8 +21,6 @@ from cardloom.workspace import stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_DISTANCE = 1.5
-# Up to this many bins a histogram lists its empty bins too.
-MAX_DRAWN_BINS = 1_000_000
 
 
 class Distribution:
@@ -107,7 +106,12 @@ def outliers(df: DataFrame, key: str, columns: Sequence[str], by: Sequence[str]
 
 
 def histogram(counts: DataFrame, first_edge: float, n_bins: int, width: float = 1.0) -> DataFrame:
-    """Add up value counts, none below ``first_edge``, in bins that include their lower edge."""
+    """Add up value counts, none below ``first_edge``, in bins that include their lower edge.
+
+    Every bin gets a row, the empty ones too.
+    """
+    if n_bins >= 2**31:
+        raise TooManyValuesError(f"{n_bins} bins from {first_edge} on cannot be numbered as ints.")
 
     def edge(bin_no: Column) -> Column:
         return first_edge + bin_no * width
@@ -117,15 +121,13 @@ def histogram(counts: DataFrame, first_edge: float, n_bins: int, width: float =
     guess = whole_part((value - first_edge) / width)
     shift = F.when(value < edge(guess), -1).when(value >= edge(guess + 1), 1).otherwise(0)
     bins = counts.select((guess + shift).alias("bin_no"), "n_rows")
-    if n_bins <= MAX_DRAWN_BINS:
-        every_bin = counts.sparkSession.range(0, n_bins, numPartitions=1)
-        bins = bins.union(every_bin.select(F.col("id").cast("double"), F.lit(0)))
+    bins = bins.union(counts.sparkSession.range(n_bins).select(F.col("id").cast("double"), F.lit(0)))
     bin_no = F.col("bin_no")
     return (
         bins.groupBy(bin_no)
         .agg(F.sum("n_rows").alias("n_rows"))
         .select(
-            bin_no.try_cast("int").alias("bin_no"),
+            bin_no.cast("int").alias("bin_no"),
             edge(bin_no).alias("lower_edge"),
             edge(bin_no + 1).alias("upper_edge"),
             "n_rows",

@@ -2,17 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.errors import TooManyValuesError
+from cardloom import limits
+from cardloom.functions.values import map_values
 from cardloom.operators.ranking import row_numbers
 from cardloom.operators.reshape import column_name
 from cardloom.workspace import stage
 
-MAX_DENSE_WIDTH = 5_000
+# Up to this many entries, a vocabulary is written into the query plan; a larger one is joined.
+MAX_INLINE_VALUES = 500
 
 # List columns, in feature order, each with the prefix of its 0/1 features.
 Prefixes = Mapping[str, str]
@@ -55,6 +58,15 @@ class Feature(NamedTuple):
     value: str
 
 
+def recorded_features(df: DataFrame) -> dict[str, Feature]:
+    """What the 0/1 columns of a table stand for, as far as an encoder has recorded it."""
+    return {
+        field.name: Feature(field.metadata["source"], field.metadata["value"])
+        for field in df.schema
+        if field.metadata.keys() >= set(Feature._fields)
+    }
+
+
 @dataclass(frozen=True)
 class MultiHotEncoder:
     """A fixed layout of 0/1 features. Applying it is a plain projection."""
@@ -66,15 +78,11 @@ class MultiHotEncoder:
     def from_vocabulary(cls, vocabulary: DataFrame, prefixes: Prefixes) -> "MultiHotEncoder":
         """Take the layout from the result of :func:`list_vocabulary`, fresh or saved."""
         entries = vocabulary.select("source_column", "value_index", "list_value")
-        rows = sorted(entries.limit(MAX_DENSE_WIDTH + 1).collect())
-        if len(rows) > MAX_DENSE_WIDTH:
-            raise TooManyValuesError(
-                f"Over {MAX_DENSE_WIDTH} values cannot be one column each; use sparse_encode."
-            )
+        rows = sorted(limits.INDICATOR_COLUMNS.collect(entries, "values to make 0/1 columns of"))
         return cls(prefixes, [Feature(s, v) for name in prefixes for s, _, v in rows if s == name])
 
     def columns(self) -> dict[str, Column]:
-        """The features as named columns.
+        """The features as named columns, each with its source and value as column metadata.
 
         Spark does not tell names apart by case, so a name that is taken gets ``__2``, ``__3``, ...
         """
@@ -86,7 +94,8 @@ class MultiHotEncoder:
                 attempt += 1
                 name = f"{plain}__{attempt}"
             taken.add(name.lower())
-            named[name] = F.array_contains(feature.source, feature.value).cast("int")
+            flag = F.array_contains(feature.source, feature.value).cast("int")
+            named[name] = flag.alias(name, metadata=feature._asdict())
         return named
 
     def flags(self) -> Column:
@@ -103,6 +112,35 @@ class MultiHotEncoder:
         return feature_names({prefix: outside(source) for source, prefix in self.prefixes.items()})
 
 
+def encode_flags(df: DataFrame, key: str, vocabulary: DataFrame, prefixes: Prefixes) -> DataFrame:
+    """Each row's ``flags``, one for every entry of a vocabulary of any size, and ``unseen`` values."""
+    sizes = dict(vocabulary.groupBy("source_column").count().collect())
+    *firsts, width = accumulate((sizes.get(source, 0) for source in prefixes), initial=0)
+    if width <= min(MAX_INLINE_VALUES, limits.INDICATOR_COLUMNS.of(df.sparkSession)):
+        encoder = MultiHotEncoder.from_vocabulary(vocabulary, prefixes)
+        return df.select(key, encoder.flags().alias("flags"), encoder.unseen().alias("unseen"))
+
+    source, index = F.col("source_column"), F.col("value_index")
+    values = df.select(key, F.posexplode(F.array(*prefixes)).alias("column_no", "values")).select(
+        key,
+        column_name(list(prefixes)).alias("source_column"),
+        F.explode_outer("values").alias("list_value"),
+    )
+    numbers = stage(vocabulary.select(source, "list_value", index))
+    name = F.concat(map_values(source, prefixes), "list_value")
+    rows = (
+        values.join(numbers.for_join(), ["source_column", "list_value"], "left")
+        .groupBy(key)
+        .agg(
+            F.collect_set(map_values(source, dict(zip(prefixes, firsts))) + index).alias("ones"),
+            F.sort_array(F.collect_set(F.when(index.isNull(), name))).alias("unseen"),
+        )
+    )
+    places = F.array_repeat(F.lit(0), width)
+    flags = F.transform(places, lambda _, place: F.array_contains("ones", place).cast("int"))
+    return rows.select(key, flags.alias("flags"), "unseen")
+
+
 def sparse_encode(df: DataFrame, key: str, source: str, vocabulary: DataFrame) -> DataFrame:
     """Each row's values as sorted ``indices`` into a vocabulary of any size."""
     own = vocabulary.where(F.col("source_column") == source)

@@ -17,13 +17,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.errors import TooManyValuesError
+from cardloom import limits
 from cardloom.functions.values import column
 from cardloom.operators.ranking import running_totals, top_rows
 
 SEED = 42
 TRAIN, TEST = "train", "test"
-MAX_CLASSES = 1_000
 
 LOWEST_LOT, HIGHEST_LOT = -(2**63), 2**63 - 1
 # Half the width of a band, in rows per sqrt(n): at least six standard deviations.
@@ -65,6 +64,20 @@ def stratified_folds(
     return df.withColumn("fold", _part_number(df, _lot("fold", key, seed), column(label), sizes))
 
 
+def stratified_sample(
+    df: DataFrame, key: str, label: str, max_rows: int, seed: int = SEED
+) -> tuple[DataFrame, ClassCounts]:
+    """At most ``max_rows`` rows of a labelled table, each class in proportion, and their counts."""
+    counts = class_counts(df, label)
+    total = sum(counts.values())
+    if total <= max_rows:
+        return df, counts
+    quotas = proportional_quotas(counts, Fraction(max_rows, total))
+    sizes = {c: [quotas[c], n - quotas[c]] for c, n in counts.items()}
+    is_drawn = _part_number(df, _lot("fit", key, seed), column(label), sizes) == 0
+    return df.where(is_drawn), {c: n for c, n in quotas.items() if n}
+
+
 def sample_rows(df: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
     """A repeatable uniform sample of ``n`` rows, numbered from 1 in ``sample_no``."""
     return top_rows(df, [_lot("sample", key, seed), column(key)], n, "sample_no")
@@ -83,13 +96,11 @@ def split_sizes(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def class_counts(df: DataFrame, label: str) -> dict[Hashable, int]:
     """The number of rows of each class, in class order. Null is no class."""
     counts = df.where(column(label).isNotNull()).groupBy(column(label)).count()
-    rows = counts.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise TooManyValuesError(f"'{label}' is no class label: it has over {MAX_CLASSES} values.")
+    rows = limits.CLASSES.collect(counts, f"classes in '{label}'")
     return dict(sorted(map(tuple, rows)))
 
 
-def proportional_quotas(counts: ClassCounts, share: float) -> dict[Hashable, int]:
+def proportional_quotas(counts: ClassCounts, share: float | Fraction) -> dict[Hashable, int]:
     """Allot the rounded-up ``share`` of all rows by largest remainder, ties to lower classes."""
     total = sum(counts.values())
     if not total:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardloom.cards import features
 from cardloom.cards.features import KEY, LIST_PREFIXES, MEASURES, NEW_FROM_YEAR
 from cardloom.functions.lists import split_list
-from cardloom.operators.encoding import MultiHotEncoder, list_vocabulary, sparse_encode
+from cardloom.operators.encoding import encode_flags, list_vocabulary, sparse_encode
 from cardloom.operators.scaling import MinMaxScaler, StandardScaler, clean_and_scale
 from cardloom.registry import job
 from cardloom.sources.tables import read_table, write_table
@@ -35,9 +35,7 @@ def multi_hot_saved_vocabulary(
     year = F.col("year")
     learned = list_vocabulary(rows.where(year < new_from), LIST_PREFIXES)
     saved = write_table(learned, output_folder(spark, out_dir), "vocabulary")
-    encoder = MultiHotEncoder.from_vocabulary(saved, LIST_PREFIXES)
-    newer = rows.where(year.isNull() | (year >= new_from))
-    return newer.select(KEY, encoder.flags().alias("flags"), encoder.unseen().alias("unseen"))
+    return encode_flags(rows.where(year.isNull() | (year >= new_from)), KEY, saved, LIST_PREFIXES)
 
 
 @job

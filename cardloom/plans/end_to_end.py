@@ -17,7 +17,7 @@ from cardloom.plans import training
 from cardloom.plans.ingest import catalog_source
 from cardloom.plans.metadata import card_metadata_build
 from cardloom.plans.processing import write_feature_table
-from cardloom.plans.splits import write_split
+from cardloom.plans.splits import read_set, write_split
 from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources import storage
@@ -58,8 +58,8 @@ def records_to_model_run(
         write_split(wide, out_dir)
 
     def build_model() -> None:
-        test = stage_input(TEST)
-        model = training.fit_cards(recipe, stage_input(TRAIN))
+        test = read_set(spark, out_dir, TEST)
+        model = training.fit_cards(recipe, read_set(spark, out_dir, TRAIN))
 
         def evaluate() -> None:
             scored = write_table(training.predict_cards(model, test), out_dir, "predictions")
@@ -76,12 +76,12 @@ def records_to_model_run(
         out_dir,
         [
             Stage("metadata", build_metadata, ["card_metadata"], inputs),
-            Stage("features", build_features, ["card_features", TRAIN, TEST]),
+            Stage("features", build_features, ["card_features", "sets", "split_sizes"]),
             Stage("model", build_model, ["predictions", "metrics"], recipe.describe()),
         ],
     )
     return _label_summary(
-        read_table(spark, out_dir, TRAIN), read_table(spark, out_dir, "predictions")
+        read_set(spark, out_dir, TRAIN), read_table(spark, out_dir, "predictions")
     )
 
 

@@ -1,22 +1,32 @@
-"""The two jobs that turn metadata into the feature table with its splits, charts and profiles."""
+"""The jobs that turn metadata into the feature table with its splits, charts and profiles."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from cardloom.cards import charts, features
 from cardloom.cards.features import KEY, LABEL, LIST_PREFIXES, MEASURES
-from cardloom.functions.values import whole_part
+from cardloom.functions.values import column, whole_part
 from cardloom.operators import profiling
-from cardloom.operators.cleaning import numeric_columns
+from cardloom.operators.cleaning import missing_to_null, numeric_columns
 from cardloom.operators.distribution import Distribution
 from cardloom.operators.encoding import MultiHotEncoder, list_vocabulary
+from cardloom.operators.splitting import TEST, TRAIN, stratified_split
 from cardloom.plans import profiles
 from cardloom.plans.splits import write_split
 from cardloom.registry import job
 from cardloom.session import run_together
-from cardloom.sources.tables import read_table, write_table, write_tables
+from cardloom.sources.csv_files import read_csv, write_csv
+from cardloom.sources.tables import literal_table, read_table, write_table, write_tables
 from cardloom.workspace import checkpoint, output_folder
 
+EXPORT_TOTALS = (
+    "column_no INT, column_name STRING, n_rows BIGINT, n_missing BIGINT, total DOUBLE, "
+    "n_train BIGINT, n_test BIGINT, train_total DOUBLE, test_total DOUBLE"
+)
+
 
 @job
 def feature_table_build(
@@ -24,12 +34,11 @@ def feature_table_build(
 ) -> DataFrame:
     """Clean and encode the metadata, split it 70/30 by rarity, and save the chart data.
 
-    Writes ``card_features``, ``train``, ``test``, ``unlabelled``, ``split_sizes`` and the folder
-    ``charts``. In the returned rows the 0/1 columns are folded into one list, so that their layout
-    does not depend on the data.
+    Writes ``card_features``, its ``sets``, ``split_sizes`` and the folder ``charts``. In the returned
+    rows the 0/1 columns are folded into one list, so that their layout does not depend on the data.
     """
     out_dir = output_folder(spark, out_dir)
-    cleaned = features.clean_metadata(read_table(spark, data_dir, "card_metadata"))
+    cleaned = checkpoint(features.clean_metadata(read_table(spark, data_dir, "card_metadata")))
     wide = write_feature_table(cleaned, out_dir)
 
     def write_charts() -> None:
@@ -93,6 +102,42 @@ def exploration_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+@job
+def processed_csv_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the feature table and its two sets as CSV, and add up each column of the written files.
+
+    Writes ``processed.csv``, ``train.csv`` and ``test.csv`` without row ids, in the column order
+    that training expects. A text column's total is that of its lengths.
+    """
+    out_dir = output_folder(spark, out_dir)
+    cleaned = features.clean_metadata(read_table(spark, data_dir, "card_metadata"))
+    rows = missing_to_null(stratified_split(write_feature_table(cleaned, out_dir), KEY, LABEL))
+    schema = rows.drop(KEY, "split").schema
+
+    def export(name: str, wanted: Column) -> Row:
+        path = write_csv(rows.where(wanted).drop(KEY, "split"), out_dir, name)
+        return (
+            read_csv(spark, path, schema, missing_words=())
+            .select(
+                F.count("*").alias("n"),
+                F.array(*(F.count_if(column(f.name).isNull()) for f in schema)).alias("missing"),
+                F.array(*map(_total, schema)).alias("totals"),
+            )
+            .first()
+        )
+
+    exports = {"processed": F.lit(True)} | {name: F.col("split") == name for name in (TRAIN, TEST)}
+    whole, train, test = run_together(spark, [partial(export, *item) for item in exports.items()])
+    lines = [
+        (at + 1, name, whole.n, whole.missing[at], whole.totals[at])
+        + (train.n, test.n, train.totals[at], test.totals[at])
+        for at, name in enumerate(schema.names)
+    ]
+    return literal_table(spark, lines, EXPORT_TOTALS)
+
+
 @job
 def metadata_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the metadata rows that each cleaning rule of the analysis removes."""
@@ -106,3 +151,9 @@ def write_feature_table(cleaned: DataFrame, out_dir: str) -> DataFrame:
     vocabulary = list_vocabulary(cleaned, LIST_PREFIXES)
     encoder = MultiHotEncoder.from_vocabulary(vocabulary, LIST_PREFIXES)
     return write_table(features.feature_table(cleaned, encoder), out_dir, "card_features")
+
+
+def _total(field: StructField) -> Column:
+    value = column(field.name)
+    amount = F.length(value) if isinstance(field.dataType, StringType) else value
+    return F.zeroifnull(F.sum(amount.cast("double")))

@@ -1,15 +1,19 @@
 """Dividing the feature table for training, testing and cross-validation."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.cards.features import KEY, LABEL
+from cardloom.errors import EmptyDatasetError
 from cardloom.operators import splitting
 from cardloom.operators.splitting import TEST, TRAIN
 from cardloom.registry import job
-from cardloom.sources.tables import read_table, write_tables
+from cardloom.sources.tables import literal_table, read_table, write_table
 from cardloom.workspace import output_folder
 
+UNLABELLED = "unlabelled"
+SETS = (TRAIN, TEST, UNLABELLED)
+
 
 @job
 def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,13 +38,23 @@ def split_sizes_by_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_split(table: DataFrame, out_dir: str) -> Column:
-    """Write ``train``, ``test``, ``unlabelled`` and ``split_sizes``; return the rule that split."""
-    split = splitting.stratified_rule(table, KEY, LABEL)
-    tables = {
-        TRAIN: table.where(split == TRAIN),
-        TEST: table.where(split == TEST),
-        "unlabelled": table.where(F.col(LABEL).isNull()),
-        "split_sizes": splitting.split_sizes(table.select(split.alias("split"))),
-    }
-    write_tables(tables, out_dir)
+    """Write the table ``sets`` and ``split_sizes`` in one pass; return the rule that split.
+
+    ``sets`` has the folders ``split=train``, ``split=test`` and ``split=unlabelled``, each a table
+    with all columns; :func:`read_set` reads one.
+    """
+    split, sizes = splitting.stratified_rule(table, KEY, LABEL), Observation()
+    counts = (F.count_if(F.col("split") == name).alias(name) for name in SETS)
+    rows = table.withColumn("split", F.coalesce(split, F.lit(UNLABELLED))).observe(sizes, *counts)
+    write_table(rows, out_dir, "sets", partition_by=["split"])
+    ddl = ", ".join(f"n_{name} BIGINT" for name in SETS)
+    report = literal_table(table.sparkSession, [[sizes.get[name] for name in SETS]], ddl)
+    write_table(report, out_dir, "split_sizes")
     return split
+
+
+def read_set(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The training, test or unlabelled rows that :func:`write_split` wrote, which must be some."""
+    if not read_table(spark, folder, "split_sizes").first()[f"n_{name}"]:
+        raise EmptyDatasetError(f"The set '{name}' is empty.")
+    return read_table(spark, folder, "sets").where(F.col("split") == name).drop("split")

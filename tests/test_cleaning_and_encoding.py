@@ -3,6 +3,7 @@ from math import nan
 import pytest
 from pyspark.sql import functions as F
 
+from cardloom import limits
 from cardloom.cards.features import encode_for_model
 from cardloom.errors import TooManyValuesError
 from cardloom.operators import cleaning, encoding
@@ -62,20 +63,33 @@ def test_values_that_differ_only_in_case_get_their_own_columns(spark):
 
 
 def test_a_vocabulary_too_large_for_columns_is_encoded_sparsely(spark, as_if_large):
-    n = encoding.MAX_DENSE_WIDTH
+    n = limits.INDICATOR_COLUMNS.default
     own_value = F.lpad(F.col("id").cast("string"), 6, "0")
     rows = spark.range(n).withColumn("tags", F.array(F.lit("hot"), own_value))
     vocabulary = encoding.list_vocabulary(rows, {"tags": "tag_"})
-    with pytest.raises(TooManyValuesError):
+    with pytest.raises(TooManyValuesError, match=limits.INDICATOR_COLUMNS.setting):
         encoding.MultiHotEncoder.from_vocabulary(vocabulary, {"tags": "tag_"})
     encoded = encoding.sparse_encode(rows, "id", "tags", vocabulary)
     assert sorted(encoded.collect()) == [(i, [i, n], n + 1) for i in range(n)]
 
 
+@pytest.mark.parametrize("n", [4, 5_001])
+def test_flags_have_a_place_for_every_entry_of_any_vocabulary(spark, n):
+    prefixes = {"tags": "tag_", "kinds": "kind_"}
+    known = spark.range(n).selectExpr("array(lpad(id, 6, '0')) AS tags", "array('k') AS kinds")
+    rows = [(1, ["000002", "new", "000002", "k"], ["k"]), (2, [], [])]
+    table = literal_table(spark, rows, "id INT, tags ARRAY<STRING>, kinds ARRAY<STRING>")
+    encoded = encoding.encode_flags(table, "id", encoding.list_vocabulary(known, prefixes), prefixes)
+    assert rows_of(encoded) == [
+        (1, [int(place in (2, n)) for place in range(n + 1)], ["tag_k", "tag_new"]),
+        (2, [0] * (n + 1), []),
+    ]
+
+
 def test_new_rows_take_the_layout_of_a_model(spark):
     row = (1, None, 2.0, None, 9, "B,b,X", 2024, 9, 5, "", "rare", None, "UNIT,Rift", None)
     metadata = literal_table(spark, [row, (2, None, 21.0, *row[3:])], TABLES["card_metadata"])
     layout = ["cmc", "type_Unit", "color_identity_b", "color_b"]
-    (encoded,) = encode_for_model(metadata, layout).collect()
+    (encoded,) = encode_for_model(metadata, layout, {}).collect()
     assert [encoded[name] for name in layout] == [2.0, 1, 0, 1]
     assert (encoded.num_colors, encoded.num_types, encoded.rarity_numeric) == (3, 2, 2)

@@ -17,9 +17,13 @@ WITH_SQL = sorted(JOBS.keys() & SQL_FILES.keys())
 SIZE_DEPENDENT = [
     "boxplot_outliers_by_rarity",
     "boxplot_stats",
+    "card_metadata_build",
+    "card_snapshot_upsert",
+    "image_download_run",
     "metadata_describe",
     "pending_image_downloads",
     "rank_correlation_matrix",
+    "record_rejections",
     "sheet_clean_scale",
     "sheet_header_promotion",
     "subtype_sparse_encoding",
@@ -38,7 +42,9 @@ LINES_WHEN_EMPTY = {
     "forest_feature_importance": (40, {"importance": 0, "is_constant": True}),
     "approx_frequent_values": (0, {}),
     "feature_table_build": (0, {}),
+    "image_download_live": (0, {}),
     "image_thumbnail_resize": (0, {}),
+    "processed_csv_export": (10, {"n_rows": 0, "total": 0, "n_test": 0}),
     "metadata_sample": (0, {}),
     "raw_split_publish": (0, {}),
     "stratified_folds": (0, {}),

@@ -1,10 +1,13 @@
 from pathlib import Path
 
+from pytest import approx
+
 from cardloom.cards.features import indicator_columns
 from cardloom.plans import processing
+from cardloom.plans.splits import read_set
 from cardloom.sources.tables import read_table
 from cardloom.sql_text import load_sql
-from tests.support import assert_matches_sql, assert_matches_statement, by_key
+from tests.support import assert_matches_sql, assert_matches_statement, by_key, csv_rows
 
 CHART_SQL = {
     "cost_histogram": "cmc_histogram",
@@ -26,7 +29,7 @@ def test_feature_table_with_its_splits_and_charts(spark, odd_dir, out_dir):
         assert sorted(ones) == rows[row_id].indicators
     for table, split in [("train", "train"), ("test", "test"), ("unlabelled", None)]:
         expected = {key for key, row in rows.items() if row.split == split}
-        assert by_key(read_table(spark, out_dir, table)).keys() == expected
+        assert by_key(read_set(spark, out_dir, table)).keys() == expected
 
     quotas = f"SELECT rarity_numeric, n_test AS count FROM ({load_sql('split_sizes_by_rarity')})"
     held_out = result.where("split = 'test'").groupBy("rarity_numeric").count()
@@ -50,3 +53,23 @@ def test_a_second_exploration_replaces_every_output(spark, small_dir, odd_dir, o
         assert_matches_sql(read_table(spark, f"{out_dir}/profile", table), statement, source)
     for table, statement in CHART_SQL.items():
         assert_matches_sql(read_table(spark, f"{out_dir}/charts", table), statement, out_dir)
+
+
+def test_the_csv_export_is_reconciled_from_its_files(spark, small_dir, odd_dir, out_dir):
+    processing.processed_csv_export(spark, small_dir, out_dir)
+    report = processing.processed_csv_export(spark, odd_dir, out_dir).collect()
+    wide = read_table(spark, out_dir, "card_features")
+    whole, train, test = (csv_rows(f"{out_dir}/{n}.csv") for n in ("processed", "train", "test"))
+    assert [line.column_name for line in report] == list(whole[0]) == wide.columns[1:]
+    assert sorted(row["subtypes"] for row in whole) == sorted(r.subtypes or "" for r in wide.collect())
+    labelled = [tuple(row.values()) for row in whole if row["rarity_numeric"]]
+    assert sorted(tuple(row.values()) for row in train + test) == sorted(labelled)
+    assert len(test) == (3 * len(labelled) + 9) // 10
+
+    for number, line in enumerate(report, start=1):
+        name = line.column_name
+        amount = len if name in ("collector_number", "subtypes", "image_path") else float
+        totals = [sum(amount(row[name]) for row in rows if row[name]) for rows in (whole, train, test)]
+        assert (line.total, line.train_total, line.test_total) == approx(totals)
+        assert (line.n_rows, line.n_train, line.n_test) == (len(whole), len(train), len(test))
+        assert (line.column_no, line.n_missing) == (number, sum(not row[name] for row in whole))

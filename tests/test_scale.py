@@ -8,13 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardloom import workspace
+from cardloom.cards import feed
+from cardloom.cards.metadata import flatten_records, screen_records
 from cardloom.errors import ConfigurationError
 from cardloom.operators import cleaning, joins, ranking, worksheets
-from cardloom.plans import images, metadata, monitoring, profiles
+from cardloom.plans import images, ingest, metadata, monitoring, profiles, splits
 from cardloom.session import run_together, session_settings
 from cardloom.sources import storage
-from cardloom.sources.tables import stream_table, write_table
+from cardloom.sources.tables import read_table, stream_table, write_table
+from cardloom.sources.versioned import VersionedTable
+from cardloom.streaming import jobs as streams
 from tests.support import final_plan
+from tests.test_streaming import run_in_pieces
 
 # With these, a few kilobytes in one partition count as skew.
 TOUCHY_SKEW_DETECTION = {
@@ -112,6 +117,56 @@ def test_scans_read_only_what_is_needed(spark, small_dir, job, columns, n_shuffl
     assert plan.count("Exchange") == n_shuffles
 
 
+def counting_reads(df, name):
+    """The table with a column that counts how many of its values are read, and that counter."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+    count = F.udf(lambda value: reads.add(1) or value, df.schema[name].dataType)
+    return df.withColumn(name, count(name)), reads
+
+
+def test_records_are_read_once_and_only_those_with_several_paths_regrouped(
+    spark, small_dir, as_if_large
+):
+    records = read_table(spark, small_dir, "card_records").where("lang = 'en'")
+    counted, reads = counting_reads(records, "card_id")
+    catalog, listing = ingest.read_catalog(spark, small_dir), read_table(spark, small_dir, "image_files")
+    plan = final_plan(screen_records(flatten_records(counted), catalog, listing))
+    assert reads.value == records.count()
+    assert plan.count("Exchange hashpartitioning(card_id") == 1 and "Join [card_id" not in plan
+    assert plan.count("FileScan") == plan.count("ReusedExchange") == 1
+
+
+def test_the_sets_and_their_sizes_take_one_pass_over_the_wide_rows(spark, small_dir, out_dir):
+    table = read_table(spark, small_dir, "card_features")
+    counted, reads = counting_reads(table, "image_path")
+    splits.write_split(counted, out_dir)
+    assert reads.value == table.count() == sum(read_table(spark, out_dir, "split_sizes").first())
+
+
+def test_the_feed_is_parsed_once_to_find_changes(spark, small_dir):
+    tables = (read_table(spark, small_dir, name) for name in ("card_records", "card_feed"))
+    assert final_plan(feed.changed_fields(*tables)).count("parseJson") == 1
+
+
+@pytest.mark.parametrize(
+    "job, table, n_shuffles",
+    [(streams.stream_card_metadata, "card_records", 3), (streams.stream_feed_upsert, "card_feed", 0)],
+)
+def test_a_later_batch_moves_only_its_own_rows(
+    spark, odd_dir, tmp_path, as_if_large, monkeypatch, job, table, n_shuffles
+):
+    plans, add = [], VersionedTable.add
+
+    def add_and_note_plan(self, rows, version):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        add(self, rows, version)
+
+    monkeypatch.setattr(VersionedTable, "add", add_and_note_plan)
+    run_in_pieces(spark, job, table, odd_dir, tmp_path)
+    assert "FileScan" not in plans[-1] and "hashpartitioning(_listed" not in plans[-1]
+    assert plans[-1].count("Exchange") == n_shuffles
+
+
 def test_eligibility_reaches_the_scan(spark, small_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(images.image_download_plan(spark, small_dir))

@@ -6,9 +6,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cardloom import limits
 from cardloom.errors import TooManyValuesError
 from cardloom.operators import splitting
 from cardloom.plans import profiles, splits
+from cardloom.session import session_settings
 from cardloom.sources.tables import literal_table, read_table
 from tests.support import by_key, final_plan, rows_of
 
@@ -84,8 +86,10 @@ def test_extreme_shares_and_text_keys(spark, share, n_test):
 
 
 def test_a_column_of_many_values_is_no_label(cards):
-    with pytest.raises(TooManyValuesError):
+    with pytest.raises(TooManyValuesError, match=limits.CLASSES.setting):
         splitting.stratified_split(cards, "id", "id")
+    with session_settings(cards.sparkSession, {limits.CLASSES.setting: "1500"}):
+        assert len(splitting.class_counts(cards.where("id < 1200"), "id")) == 1200
 
 
 def test_fold_job_balances_every_class(spark, odd_dir):
@@ -101,7 +105,7 @@ def test_split_job_writes_whole_rows_and_replaces_them(spark, odd_dir, small_dir
     source = by_key(read_table(spark, odd_dir, "card_features"))
     for name in ("train", "test"):
         expected = {key: source[key] for key, row in assigned.items() if row.split == name}
-        assert by_key(read_table(spark, out_dir, name)) == expected
+        assert by_key(splits.read_set(spark, out_dir, name)) == expected
     n_test = (3 * len(assigned) + 9) // 10
     assert rows_of(read_table(spark, out_dir, "split_sizes")) == [
         (len(assigned) - n_test, n_test, len(source) - len(assigned))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from cardloom.errors import TooManyValuesError
 from cardloom.operators import correlation, ranking, scaling, sketches
 from cardloom.operators.distribution import Distribution, histogram
 from cardloom.plans import profiles
@@ -105,6 +106,14 @@ def test_a_value_on_an_edge_goes_to_the_bin_above(spark):
     assert [row[-1] for row in rows_of(histogram(counts, 0.1, 5))] == [1, 0, 0, 0, 2]
 
 
+def test_a_histogram_of_over_a_million_bins_keeps_the_empty_ones(spark):
+    counts = literal_table(spark, [(-1_000_001.0, 1), (3.0, 2)], "column_value DOUBLE, n_rows BIGINT")
+    bins = histogram(counts, -1_000_001.0, 1_000_005)
+    assert bins.selectExpr("count(DISTINCT bin_no)", "sum(n_rows)").first() == (1_000_005, 3)
+    with pytest.raises(TooManyValuesError):
+        histogram(counts, -1e12, 10**12)
+
+
 def test_standard_scaler_uses_the_population_deviation(table, finite):
     found = scaling.StandardScaler.fit(table, table.columns).apply(table).toPandas().astype(float)
     centred = finite - finite.median()

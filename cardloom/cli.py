@@ -79,7 +79,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if default is parameter.empty:
         command.add_argument(parameter.name, **OPTION_TYPES[parameter.annotation])
     elif parameter.annotation is Recipe:
-        hint = 'settings to change, as in {"maxDepth": 30}'
+        hint = 'settings to change, as in {"numTrees": 200}'
         command.add_argument(flag, default=default, type=changed_recipe, help=hint)
     elif parameter.annotation in OPTION_TYPES:
         command.add_argument(flag, default=default, **OPTION_TYPES[parameter.annotation])

@@ -1,23 +1,23 @@
 """Training examples: feature vectors and class numbers in a repeatable layout."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardloom import limits
 from cardloom.errors import EmptyDatasetError
 from cardloom.functions.values import column, map_values, quoted
 from cardloom.learning.recipes import CLASS_NO, VECTOR
-from cardloom.operators.splitting import class_counts
+from cardloom.operators.encoding import Feature, recorded_features
+from cardloom.operators.splitting import stratified_sample
 from cardloom.workspace import checkpoint
 
-# Every partition sends its own statistics for every tree node, so more partitions than cores only
-# add traffic. More are used only when a partition would otherwise outgrow a task's memory.
-MIN_PARTITION_ROWS = 1_000
-MAX_PARTITION_ROWS = 2_000_000
+# Every partition sends its own statistics for every tree node, so finer ones only add traffic.
+PARTITION_ROWS = 6_000
 
 
 def feature_array(features: Sequence[str]) -> Column:
@@ -33,20 +33,27 @@ class Examples:
     key: str
     features: Sequence[str]
     classes: Sequence[int]
+    origins: Mapping[str, Feature]
     n_rows: int
+    n_bins: int
 
     @classmethod
     def of(
-        cls, df: DataFrame, key: str, features: Sequence[str], label: str, parallel_fits: int = 1
+        cls,
+        df: DataFrame,
+        key: str,
+        features: Sequence[str],
+        label: str,
+        bound: limits.Limit = limits.FIT_ROWS,
     ) -> "Examples":
         """Prepare rows that all have a label and finite features.
 
-        Bootstrap samples are drawn by position, so the rows are partitioned and sorted by ``key``
-        and checkpointed: neither the input order nor a lost executor changes the fitted model.
-        ``parallel_fits`` says how many fits will share the cores; a small table is cut less finely
-        for many.
+        Beyond ``bound`` rows, that many are drawn by a seeded hash of ``key``, each class in
+        proportion. Bootstrap samples are drawn by position, so the rows are partitioned by their
+        number, sorted and checkpointed: neither the input order, the cluster's size nor a lost
+        executor changes the fitted model. ``n_bins`` lets a tree split between any two values.
         """
-        counts = class_counts(df, label)
+        drawn, counts = stratified_sample(df, key, label, bound.of(df.sparkSession))
         if not counts:
             raise EmptyDatasetError("There are no usable rows to train on.")
         n_rows = sum(counts.values())
@@ -56,13 +63,8 @@ class Examples:
         # Stating the number of classes spares each fit a pass; Spark insists on at least two.
         metadata = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
 
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(
-            min(cores, math.ceil(n_rows / (MIN_PARTITION_ROWS * parallel_fits))),
-            math.ceil(n_rows / MAX_PARTITION_ROWS),
-        )
-        rows = (
-            df.repartition(n_partitions, key)
+        rows = checkpoint(
+            drawn.repartition(math.ceil(n_rows / PARTITION_ROWS), key)
             .sortWithinPartitions(key)
             .select(
                 key,
@@ -70,4 +72,8 @@ class Examples:
                 class_no.alias(CLASS_NO, metadata=metadata),
             )
         )
-        return cls(checkpoint(rows), key, list(features), classes, n_rows)
+        values = rows.select(F.posexplode(vector_to_array(VECTOR))).distinct()
+        most_values = values.groupBy("pos").count().agg(F.max("count")).first()[0]
+        # With fewer bins than the root of the rows, Spark would look for values in a sample only.
+        n_bins = max(most_values, math.isqrt(n_rows) + 1)
+        return cls(rows, key, list(features), classes, recorded_features(df), n_rows, n_bins)

@@ -1,7 +1,7 @@
 """A fitted classifier that knows its feature order, and saving and loading it."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -16,6 +16,7 @@ from cardloom.functions.values import quoted
 from cardloom.learning.examples import Examples, feature_array
 from cardloom.learning.recipes import PREDICTED_NO, VECTOR, Recipe
 from cardloom.operators.cleaning import all_finite
+from cardloom.operators.encoding import Feature
 from cardloom.operators.quality import require_columns
 from cardloom.sources import storage
 
@@ -25,18 +26,19 @@ DESCRIPTION_FILE = "model.json"
 
 @dataclass(frozen=True)
 class Model:
-    """Preprocessing and classifier as one fitted unit."""
+    """Preprocessing and classifier as one fitted unit; ``origins`` says what indicators mean."""
 
     pipeline: PipelineModel
     recipe: Recipe
     features: Sequence[str]
     classes: Sequence[int]
+    origins: Mapping[str, Feature]
 
     @classmethod
     def fit(cls, recipe: Recipe, examples: Examples) -> "Model":
         """Fit a recipe on all the examples."""
-        pipeline = recipe.pipeline().fit(examples.rows)
-        return cls(pipeline, recipe, examples.features, examples.classes)
+        pipeline = recipe.pipeline(examples.n_bins).fit(examples.rows)
+        return cls(pipeline, recipe, examples.features, examples.classes, examples.origins)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted``, null where a feature is missing. Works on a stream too.
@@ -65,6 +67,7 @@ class Model:
             "recipe": self.recipe.as_dict(),
             "features": self.features,
             "classes": self.classes,
+            "origins": self.origins,
         }
         pipeline_path = storage.claim(spark, path, PIPELINE_FOLDER)
         storage.write_text(spark, f"{path}/{DESCRIPTION_FILE}", "")
@@ -84,7 +87,8 @@ class Model:
             description = json.loads(storage.read_text(spark, f"{path}/{DESCRIPTION_FILE}"))
             pipeline = PipelineModel.load(f"{path}/{PIPELINE_FOLDER}")
             recipe = Recipe.of(**description["recipe"])
-            return cls(pipeline, recipe, description["features"], description["classes"])
+            origins = {n: Feature(*origin) for n, origin in description.get("origins", {}).items()}
+            return cls(pipeline, recipe, description["features"], description["classes"], origins)
         except MissingInputError as error:
             raise ModelLoadError(f"There is no saved model at {path}.") from error
         except (KeyError, TypeError, ValueError, PySparkException, Py4JJavaError) as error:

@@ -25,6 +25,8 @@ from cardloom.operators.splitting import SEED
 
 # The columns that a recipe's pipeline reads and writes.
 VECTOR, CLASS_NO, PREDICTED_NO = "_vector", "_class_no", "_predicted_no"
+# More than Spark's default, so that a level of a deep forest takes fewer passes over the rows.
+SPLIT_STATISTICS_MB = 384
 
 
 class UnitRangeScaler(Estimator):
@@ -56,7 +58,8 @@ PREPROCESSORS = {
 }
 
 CLASSIFIERS = {
-    "random_forest": partial(RandomForestClassifier, seed=SEED),
+    # With cached node ids a task carries only the nodes being split, not all trees grown so far.
+    "random_forest": partial(RandomForestClassifier, seed=SEED, cacheNodeIds=True),
     "decision_tree": partial(DecisionTreeClassifier, seed=SEED),
     "logistic_regression": LogisticRegression,
     "naive_bayes": partial(NaiveBayes, modelType="gaussian"),
@@ -91,8 +94,12 @@ class Recipe:
         before = "" if self.preprocessor == "none" else f"{self.preprocessor} > "
         return f"{before}{self.classifier}({settings})"
 
-    def pipeline(self) -> Pipeline:
-        """An unfitted pipeline from ``VECTOR`` and ``CLASS_NO`` to ``PREDICTED_NO``."""
+    def pipeline(self, n_bins: int, concurrent_fits: int = 1) -> Pipeline:
+        """An unfitted pipeline from ``VECTOR`` and ``CLASS_NO`` to ``PREDICTED_NO``.
+
+        Trees cut each feature into up to ``n_bins`` bins, unless the recipe names another number.
+        Fits that run side by side share the memory for split statistics.
+        """
         prepare = PREPROCESSORS[self.preprocessor]
         prepared = "_prepared" if prepare else VECTOR
         classifier = CLASSIFIERS[self.classifier](
@@ -103,12 +110,17 @@ class Recipe:
             probabilityCol="",
             **dict(self.settings),
         )
+        if classifier.hasParam("maxBins") and not classifier.isSet("maxBins"):
+            classifier.setMaxBins(n_bins)
+        if classifier.hasParam("maxMemoryInMB") and not classifier.isSet("maxMemoryInMB"):
+            classifier.setMaxMemoryInMB(SPLIT_STATISTICS_MB // concurrent_fits)
         before = [prepare(inputCol=VECTOR, outputCol=prepared)] if prepare else []
         return Pipeline(stages=[*before, classifier])
 
 
-# The rarity forest. Held-out accuracy gains little beyond twelve levels, while fitting time and
-# model size keep growing; use ``RARITY_FOREST.but(maxDepth=30)`` for the deepest trees Spark grows.
+# The deepest trees that Spark can grow.
+FULL_DEPTH = 30
+
 RARITY_FOREST = Recipe.of(
     "random_forest",
     numTrees=100,
@@ -116,9 +128,7 @@ RARITY_FOREST = Recipe.of(
     impurity="gini",
     featureSubsetStrategy="0.5",
     minInstancesPerNode=1,
-    maxDepth=12,
-    # A task then carries only the nodes being split, not all trees grown so far.
-    cacheNodeIds=True,
+    maxDepth=FULL_DEPTH,
 )
 
 # The pipeline that the model search once exported.

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from cardloom.errors import EmptyDatasetError
 from cardloom.learning.examples import Examples
-from cardloom.learning.recipes import CLASS_NO, PREDICTED_NO, Recipe
+from cardloom.learning.recipes import CLASS_NO, PREDICTED_NO, RARITY_FOREST, SCALED_FOREST, Recipe
 from cardloom.operators.splitting import stratified_folds
-from cardloom.session import run_together
+from cardloom.session import CONCURRENT_ACTIONS, run_together
 
 STANDARD_CANDIDATES = (
-    Recipe.of("random_forest", numTrees=20, maxDepth=10, featureSubsetStrategy="0.5"),
-    Recipe.of("random_forest", "min_max", numTrees=20, maxDepth=10, featureSubsetStrategy="0.2"),
-    Recipe.of("logistic_regression", "standard", regParam=0.001, maxIter=20),
+    RARITY_FOREST,
+    SCALED_FOREST,
+    Recipe.of("logistic_regression", "standard", regParam=0.001),
     Recipe.of("decision_tree", maxDepth=8, minInstancesPerNode=10),
 )
 
@@ -51,7 +51,7 @@ class CrossValidation:
         if examples.n_rows < n_folds:
             raise EmptyDatasetError(f"{examples.n_rows} rows cannot fill {n_folds} folds.")
         self._rows = stratified_folds(examples.rows, examples.key, CLASS_NO, n_folds)
-        self._folds = range(n_folds)
+        self._folds, self._n_bins = range(n_folds), examples.n_bins
 
     def score(self, recipes: Sequence[Recipe]) -> list[Trial]:
         """Fit every recipe once for each fold, and test it on the fold that it has not seen."""
@@ -61,6 +61,7 @@ class CrossValidation:
 
     def _accuracy(self, recipe: Recipe, fold: int) -> float:
         is_held_out = F.col("fold") == fold
-        fitted = recipe.pipeline().fit(self._rows.where(~is_held_out))
+        pipeline = recipe.pipeline(self._n_bins, CONCURRENT_ACTIONS)
+        fitted = pipeline.fit(self._rows.where(~is_held_out))
         is_right = (F.col(PREDICTED_NO) == F.col(CLASS_NO)).cast("int")
         return fitted.transform(self._rows.where(is_held_out)).agg(F.avg(is_right)).first()[0]

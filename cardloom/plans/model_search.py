@@ -1,20 +1,23 @@
-"""Jobs that choose a model by cross-validation. The held-out 30% never influence the choice."""
+"""Jobs that choose a model by cross-validation. The held-out 30% never influence the choice.
+
+Candidates are compared on up to ``spark.cardloom.maxSearchRows`` of the training rows. The winner is
+then fitted like any other model, and tested on every held-out row.
+"""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom import limits
 from cardloom.cards.features import LABEL
 from cardloom.learning.evolution import Search
-from cardloom.learning.model import Model
 from cardloom.learning.recipes import Recipe
 from cardloom.learning.selection import STANDARD_CANDIDATES, CrossValidation, Trial, best_first
 from cardloom.operators.metrics import evaluate
 from cardloom.operators.splitting import TEST, TRAIN
 from cardloom.plans import training
 from cardloom.registry import job
-from cardloom.session import CONCURRENT_ACTIONS
 from cardloom.sources.tables import literal_table, write_table
 from cardloom.workspace import output_folder
 
@@ -48,12 +51,12 @@ def evolutionary_model_search(
     out_dir: str | None = None,
     population: int = Search.population,
     generations: int = Search.generations,
-    n_folds: int = 3,
+    n_folds: int = 5,
 ) -> DataFrame:
     """Evolve preprocessor and classifier combinations, list the best three and save the winner.
 
     Writes every candidate's score, with the generation that bred it, to ``candidate_scores``. The
-    search tries fifty candidates by default, so it uses fewer folds than the fixed comparison.
+    default settings try eighty candidates.
     """
     search = Search(population, generations)
     return _choose(spark, data_dir, out_dir, n_folds, lambda folds: search.run(folds.score))
@@ -68,10 +71,11 @@ def _choose(
 ) -> DataFrame:
     out_dir = output_folder(spark, out_dir)
     rows = training.hold_out(training.read_training_table(spark, data_dir))
-    examples = training.card_examples(rows.where(F.col("split") == TRAIN), CONCURRENT_ACTIONS)
+    train = rows.where(F.col("split") == TRAIN)
+    examples = training.card_examples(train, limits.SEARCH_ROWS)
     trials = best_first(compete(CrossValidation(examples, n_folds)))
 
-    winner = Model.fit(trials[0].recipe, examples)
+    winner, n_train = training.fit_cards(trials[0].recipe, train), train.count()
     winner.save(spark, f"{out_dir}/{training.MODEL_NAME}")
     held_out = evaluate(winner.predict(rows.where(F.col("split") == TEST)), LABEL, "predicted")
 
@@ -83,7 +87,7 @@ def _choose(
             trial.fold_accuracies,
             trial.accuracy,
             held_out.accuracy if rank == 1 else None,
-            examples.n_rows,
+            n_train,
             held_out.n_scored,
         )
         for rank, trial in enumerate(trials, start=1)

@@ -1,14 +1,16 @@
 """The monitoring job, and quality reports on the log of past predictions."""
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom import schemas
 from cardloom.cards import predictions
 from cardloom.cards.features import LABEL
 from cardloom.learning.model import Model
-from cardloom.learning.recipes import RARITY_FOREST
+from cardloom.learning.self_checks import CHECK_RESULT, check_model
 from cardloom.operators import metrics
 from cardloom.operators.quality import (
     ACCURACY_THRESHOLD,
@@ -16,7 +18,7 @@ from cardloom.operators.quality import (
     require_rows,
     validate_dataset,
 )
-from cardloom.operators.splitting import TEST, TRAIN
+from cardloom.operators.splitting import TEST
 from cardloom.plans import training
 from cardloom.registry import job
 from cardloom.sources.tables import literal_table, read_table, write_table
@@ -37,16 +39,16 @@ def model_monitoring_run(
     """Score the saved model on its test set, and alert on low accuracy or failed self-checks.
 
     ``training_dir`` is the output folder of the training job; without it, a model is trained first.
-    The self-checks are those of the latest monitoring run. Only an alert is written, to the
+    The self-checks are those of the latest run in ``monitor_runs`` or, if there is one, of the latest
+    that :func:`model_self_checks` recorded in ``out_dir``. Only an alert is written, to the
     versioned table ``model_alerts``.
     """
     out_dir = output_folder(spark, out_dir)
-    runs = read_table(spark, data_dir, "monitor_runs")
+    recorded = _check_runs(spark, out_dir)
+    runs = recorded.read() if recorded.version() >= 0 else read_table(spark, data_dir, "monitor_runs")
     if training_dir is None:
         training_dir = out_dir
-        rows = training.hold_out(training.read_training_table(spark, data_dir))
-        fitted = training.fit_cards(RARITY_FOREST, rows.where(F.col("split") == TRAIN))
-        training.save_with_test_set(fitted, rows, training_dir)
+        training.train_for_monitoring(spark, data_dir, training_dir)
 
     model = Model.load(spark, f"{training_dir}/{training.MODEL_NAME}")
     test_set = validate_dataset(read_table(spark, training_dir, TEST), LABEL)
@@ -70,6 +72,25 @@ def model_monitoring_run(
     return verdict.select("n_test", "n_correct", "accuracy", "threshold", "test_status", "alert")
 
 
+@job
+def model_self_checks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Check that a saved model loads and predicts its test set, and record the outcome.
+
+    ``data_dir`` holds the table ``test`` and, unless ``model_path`` names another, the ``model``. A
+    failing check does not fail the job. Status and log are added to the versioned table
+    ``check_runs``, where :func:`model_monitoring_run` finds them.
+    """
+    model_path = model_path or f"{data_dir}/{training.MODEL_NAME}"
+    started_at = datetime.now(timezone.utc)
+    result = check_model(spark, model_path, lambda: read_table(spark, data_dir, TEST), LABEL)
+    runs = _check_runs(spark, output_folder(spark, out_dir))
+    run = (runs.version() + 1, model_path, started_at, result.test_status, result.test_log)
+    runs.add(literal_table(spark, [run], schemas.TABLES["monitor_runs"]))
+    return literal_table(spark, [result], CHECK_RESULT)
+
+
 @job
 def quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decide for every past monitoring run whether it calls for an alert.
@@ -139,3 +160,7 @@ def error_analysis_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prediction_log")
+
+
+def _check_runs(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/check_runs", schemas.TABLES["monitor_runs"])

@@ -1,10 +1,15 @@
-"""Jobs that fit the rarity forest, evaluate it and score cards with it."""
+"""Jobs that fit the rarity forest, evaluate it and score cards with it.
+
+Trees grow to Spark's greatest depth. The one bound on a fit is ``spark.cardloom.maxFitRows``, the
+number of labelled rows that it learns from; every row is scored.
+"""
 
 import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom import limits
 from cardloom.cards.features import KEY, LABEL, encode_for_model, feature_columns
 from cardloom.learning.examples import Examples, feature_array
 from cardloom.learning.model import Model
@@ -88,7 +93,7 @@ def saved_model_scoring(
         model_path = f"{out_dir}/{MODEL_NAME}"
         fit_cards(RARITY_FOREST, read_training_table(spark, data_dir)).save(spark, model_path)
     model = Model.load(spark, model_path)
-    predictions = predict_cards(model, encode_for_model(metadata, model.features))
+    predictions = predict_cards(model, encode_for_model(metadata, model.features, model.origins))
     return write_table(predictions, out_dir, "predictions")
 
 
@@ -128,10 +133,10 @@ def set_aside_unusable(table: DataFrame, out_dir: str) -> None:
     write_tables({"unusable_rows": table.where(~usable), "row_counts": counts}, out_dir)
 
 
-def card_examples(table: DataFrame, parallel_fits: int = 1) -> Examples:
+def card_examples(table: DataFrame, bound: limits.Limit = limits.FIT_ROWS) -> Examples:
     """The usable rows of a feature table as training examples."""
     usable = table.where(is_usable(table))
-    return Examples.of(usable, KEY, feature_columns(table), LABEL, parallel_fits)
+    return Examples.of(usable, KEY, feature_columns(table), LABEL, bound)
 
 
 def fit_cards(recipe: Recipe, table: DataFrame) -> Model:
@@ -155,6 +160,12 @@ def save_with_test_set(model: Model, rows: DataFrame, out_dir: str) -> None:
     model.save(rows.sparkSession, f"{out_dir}/{MODEL_NAME}")
 
 
+def train_for_monitoring(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Fit the rarity forest as the training job does, and write only the model and its test set."""
+    rows = hold_out(read_training_table(spark, data_dir))
+    save_with_test_set(fit_cards(RARITY_FOREST, rows.where(F.col("split") == TRAIN)), rows, out_dir)
+
+
 def write_evaluation(predictions: DataFrame, out_dir: str) -> None:
     """Write accuracy and mean absolute error to ``metrics``, and the ``class_report``."""
     pairs = metrics.pair_counts(predictions, "label", "predicted")

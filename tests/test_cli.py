@@ -16,8 +16,8 @@ def test_options_come_from_the_job(spark, odd_dir, out_dir):
 
 
 def test_a_recipe_can_be_changed():
-    arguments = ["forest_train_evaluate", "data", "--recipe", '{"maxDepth": 30}']
-    assert cli.build_parser().parse_args(arguments).recipe == RARITY_FOREST.but(maxDepth=30)
+    arguments = ["forest_train_evaluate", "data", "--recipe", '{"maxDepth": 12}']
+    assert cli.build_parser().parse_args(arguments).recipe == RARITY_FOREST.but(maxDepth=12)
 
 
 def test_a_result_is_printed_by_default(odd_dir, capsys):

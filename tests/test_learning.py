@@ -1,4 +1,6 @@
 import shutil
+import subprocess
+import sys
 from pathlib import Path
 from statistics import fmean
 
@@ -6,18 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from cardloom import limits
+from cardloom.cards.features import clean_metadata, encode_for_model
 from cardloom.errors import (
     EmptyDatasetError,
     MissingColumnError,
     MissingInputError,
     ModelLoadError,
 )
-from cardloom.learning.evolution import Search
+from cardloom.learning.evolution import SEARCH_SPACE, Search
 from cardloom.learning.examples import Examples
 from cardloom.learning.model import Model
 from cardloom.learning.recipes import PREPROCESSORS, RARITY_FOREST, SCALED_FOREST, Recipe
-from cardloom.learning.selection import CrossValidation, Trial
-from cardloom.plans import end_to_end, model_search, monitoring, training
+from cardloom.learning.selection import STANDARD_CANDIDATES, CrossValidation, Trial
+from cardloom.plans import end_to_end, model_search, monitoring, processing, training
+from cardloom.schemas import TABLES
+from cardloom.session import session_settings
 from cardloom.sources.tables import literal_table, read_table, write_table
 from cardloom.sources.versioned import read_versioned
 from tests.support import by_key, rows_of
@@ -59,6 +65,14 @@ class TestRarityForest:
         assert read_table(spark, training_dir, "unusable_rows").count() == n_unusable
         assert rows_of(read_table(spark, training_dir, "row_counts")) == [(len(rows), n_unusable)]
 
+    def test_trees_are_fully_grown_and_can_split_at_every_value(self, spark, medium_dir, training_dir):
+        forest = Model.load(spark, f"{training_dir}/model").pipeline.stages[-1]
+        lengths = read_table(spark, medium_dir, "card_features").select("row_id", "text_length")
+        fitted = read_table(spark, training_dir, "predictions").where("split = 'train'")
+        assert (forest.getNumTrees, forest.getMaxDepth()) == (100, 30)
+        assert min(tree.depth for tree in forest.trees) > 12
+        assert forest.getMaxBins() >= len({r.text_length for r in lengths.join(fitted, "row_id").collect()})
+
     def test_the_saved_model_scores_new_metadata(self, spark, medium_dir, training_dir):
         scored = training.saved_model_scoring(spark, medium_dir, model_path=f"{training_dir}/model")
         assert scored.where("predicted IS NULL").isEmpty()
@@ -95,6 +109,60 @@ class TestModel:
         first, second = (training.fit_cards(SMALL_FOREST, rows) for rows in (cards, shuffled))
         assert first.importances() == second.importances()
 
+    def test_the_fit_does_not_depend_on_the_number_of_cores(self, spark, medium_dir):
+        script = (
+            "from cardloom.learning import examples, recipes; from cardloom.plans import training\n"
+            "from cardloom.session import build_session; examples.PARTITION_ROWS = 1000\n"
+            f"table = training.read_training_table(build_session('local[1]'), {medium_dir!r})\n"
+            f"print(training.fit_cards(recipes.{SMALL_FOREST!r}, table).importances())"
+        )
+        one_core = subprocess.check_output(
+            [sys.executable, "-c", script], cwd=Path(__file__).parent.parent, text=True, timeout=600
+        )
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr("cardloom.learning.examples.PARTITION_ROWS", 1000)
+            here = training.fit_cards(SMALL_FOREST, training.read_training_table(spark, medium_dir))
+        assert one_core.splitlines()[-1] == str(here.importances())
+
+    def test_the_row_bound_keeps_proportions_and_every_row_is_scored(self, spark):
+        rows = spark.range(1000).selectExpr("id", "id % 4 AS x", "int(id % 4 = 0) AS label")
+        with session_settings(spark, {limits.FIT_ROWS.setting: "101"}):
+            examples = Examples.of(rows, "id", ["x"], "label")
+        assert sorted(row.id % 4 == 0 for row in examples.rows.collect()) == [0] * 76 + [1] * 25
+        assert Model.fit(TREE, examples).predict(rows).where("predicted = label").count() == 1000
+
+    def test_case_variants_are_encoded_alike_in_training_and_scoring(self, spark, out_dir):
+        rows = [
+            (n, "p", 1.0, None, 0, None, 2020, 0, 5, None, "rare", None, types, None)
+            for n, types in enumerate(["Unit", "unit", "unit,Unit", "Relic", "UNIT", "RELIC"])
+        ]
+        metadata = literal_table(spark, rows, TABLES["card_metadata"])
+        processing.write_feature_table(clean_metadata(metadata.where("row_id < 4")), out_dir)
+        wide = read_table(spark, out_dir, "card_features")
+        training.fit_cards(TREE, wide).save(spark, f"{out_dir}/model")
+        model = Model.load(spark, f"{out_dir}/model")
+        columns = ["row_id", "type_Relic", "type_Unit", "type_unit__2"]
+        scoring = rows_of(encode_for_model(metadata, model.features, model.origins).select(columns))
+        assert scoring[:4] == rows_of(wide.select(columns))
+        assert scoring[1] == (1, 0, 0, 1) and scoring[4:] == [(4, 0, 1, 1), (5, 1, 0, 0)]
+
+    def test_self_checks_record_the_first_failure_for_monitoring(self, spark, cards, out_dir):
+        def check(test_set):
+            write_table(test_set, out_dir, "test")
+            result = monitoring.model_self_checks(spark, out_dir, out_dir).first()
+            assert len(result.test_log.splitlines()) == min(result.n_passed + 1, 4)
+            return result[:4]
+
+        usable = cards.where(training.is_usable(cards))
+        assert check(usable) == ("FAILED", "load", 0, None)
+        training.fit_cards(TREE, cards).save(spark, f"{out_dir}/model")
+        assert check(usable.limit(0)) == ("FAILED", "dataset", 1, None)
+        assert check(usable.drop("year")) == ("FAILED", "predict", 2, None)
+        assert check(usable) == ("PASSED", None, 4, usable.count())
+        assert check(cards) == ("FAILED", "predict", 2, None)
+        assert monitoring.model_monitoring_run(spark, out_dir, out_dir, out_dir, 0).first().alert
+        assert "predict: " in read_versioned(spark, f"{out_dir}/model_alerts").first().test_log
+
     def test_only_seen_labels_are_predicted_and_gaps_give_null(self, spark):
         schema = "id INT, `a.b` DOUBLE, label INT"
         one_row = literal_table(spark, [(1, 1.0, 4)], schema)
@@ -177,11 +245,12 @@ class TestModelSearch:
         def score(recipes):
             settings = [recipe.as_dict() for recipe in recipes]
             sizes = [s.get("numTrees", 0) * s.get("maxDepth", 0) for s in settings]
-            return [Trial(recipe, (size / 200,)) for recipe, size in zip(recipes, sizes)]
+            return [Trial(recipe, (size / 3000,)) for recipe, size in zip(recipes, sizes)]
 
         trials = Search().run(score)
         assert trials == Search().run(score) != Search(seed=1).run(score)
-        assert len({trial.recipe for trial in trials}) == len(trials) == 50
+        assert len({trial.recipe for trial in trials}) == len(trials)
+        assert sorted(trial.generation for trial in trials) == sorted([0, 1, 2, 3] * 20)
         first, last = ([t.accuracy for t in trials if t.generation == g] for g in (0, 3))
         assert fmean(last) > 2 * fmean(first)
 
@@ -189,9 +258,29 @@ class TestModelSearch:
         space = {"naive_bayes": {"preprocessor": ("none", "standard")}}
         assert len(Search().run(lambda recipes: [Trial(r, (0.5,)) for r in recipes], space)) == 2
 
-    def test_the_search_job_lists_its_best_three(self, spark, odd_dir):
-        best = model_search.evolutionary_model_search(spark, odd_dir, population=4, generations=1)
-        assert sorted(by_key(best)) == [1, 2, 3]
+    def test_both_searches_can_choose_the_shipped_forests(self):
+        for forest in (RARITY_FOREST, SCALED_FOREST):
+            genes = forest.as_dict()
+            space = SEARCH_SPACE[genes.pop("classifier")]
+            assert genes.keys() == space.keys() and all(genes[name] in space[name] for name in genes)
+            assert forest in STANDARD_CANDIDATES
+
+    def test_the_search_ranks_saves_and_never_sees_held_out_rows(self, spark, cards, tmp_path):
+        def search(table, folder):
+            write_table(table, folder, "card_features")
+            best = model_search.evolutionary_model_search(spark, folder, folder, 3, 1, 2).collect()
+            scores = read_table(spark, folder, "candidate_scores").orderBy("model_rank").collect()
+            assert best == scores[:3] and sorted(s.generation for s in scores) == [0] * 3 + [1] * 3
+            assert scores == sorted(scores, key=lambda row: (-row.cv_accuracy, row.candidate))
+            assert Model.load(spark, f"{folder}/model").recipe.describe() == best[0].candidate
+            return scores
+
+        held_out = list(by_key(training.hold_out(cards).where("split = 'test'")))
+        length = F.when(F.col("row_id").isin(held_out), 0).otherwise(F.col("text_length"))
+        before = search(cards, str(tmp_path / "before"))
+        after = search(cards.withColumn("text_length", length), str(tmp_path / "after"))
+        assert [row[:5] for row in after] == [row[:5] for row in before]
+        assert after[0].test_accuracy < before[0].test_accuracy
 
 
 def test_the_chain_resumes_at_the_first_unfinished_stage(spark, small_dir, tmp_path, out_dir):
@@ -204,8 +293,8 @@ def test_the_chain_resumes_at_the_first_unfinished_stage(spark, small_dir, tmp_p
         return end_to_end.records_to_model_run(spark, str(data_dir), out_dir, recipe).collect()
 
     def files():
-        tables = ("card_metadata", "train", "predictions")
-        return [set(Path(out_dir).glob(f"{name}.parquet/part-*")) for name in tables]
+        tables = ("card_metadata", "sets", "predictions")
+        return [set(Path(out_dir).glob(f"{name}.parquet/**/part-*")) for name in tables]
 
     with pytest.raises(Exception, match="maxDepth"):
         run(TREE.but(maxDepth=-1))

@@ -108,7 +108,8 @@ def format_conversations(
         ).alias(name)
 
     turn = F.struct("start", "text", shifted("spans"), shifted("attachments"))
-    whole = placed.groupBy("conv_id", "chunk").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    in_order = F.sort_array(F.collect_list(turn))
+    whole = placed.groupBy("conv_id", "chunk").agg(in_order.alias("turns"))
     attachments = F.flatten("turns.attachments")
     return whole.select(
         "conv_id",

@@ -46,7 +46,9 @@ def build_index(
     return checkpoint(groups.applyInArrow(lambda rows: _index_shard(rows, settings), SHARD))
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = SEARCH_BEAM) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int, beam: int = SEARCH_BEAM
+) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Queries are rows like those of :func:`build_index`, under the same rules. A query never finds
@@ -133,7 +135,9 @@ def _search_shard(
     return [np.repeat(query_ids, n_copies), ids, np.repeat(scores, n_copies)]
 
 
-def _exact_scores(vectors: np.ndarray, asked: np.ndarray, found: np.ndarray) -> Iterator[np.ndarray]:
+def _exact_scores(
+    vectors: np.ndarray, asked: np.ndarray, found: np.ndarray
+) -> Iterator[np.ndarray]:
     """Products summed from left to right, so equal vectors tie exactly in every shard."""
     for query, points in zip(asked, found):
         yield np.cumsum(vectors[points[points < len(vectors)]] * query, axis=1)[:, -1].copy()

@@ -144,6 +144,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "title_children": forest.children(is_title),
         "sibling_share": share(prose, largest_sibling[parents]),
     }
+    titles_before = forest.before(is_title)
     return {
         **flag,
         **of_subtree,
@@ -157,8 +158,8 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "in_densest": forest.above(is_densest),
         "in_titled": forest.above(of_subtree["title_children"] > 0),
         "page_main_marks": of_subtree["main_marks"][roots],
-        "titles_before": forest.before(is_title),
-        "titles_after": of_subtree["titles"][roots] - forest.before(is_title) - of_subtree["titles"],
+        "titles_before": titles_before,
+        "titles_after": of_subtree["titles"][roots] - titles_before - of_subtree["titles"],
         "densest_before": forest.before(is_densest),
         "place": share(forest.before(own_chars), chars[roots]),
         "chars_after": chars[roots] - forest.before(own_chars) - chars,

@@ -42,7 +42,7 @@ class Layout:
         columns = [self._wrapped(middle), self._maybe(0.5, self._sidebar)]
         self._random.shuffle(columns)
         if self._naming != "tags" and self._chance(0.15):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         body = self._wrapped(before + self._wrapped("".join(columns)) + after)
         return f"<form>{body}</form>" if self._chance(0.03) else body
 
@@ -99,7 +99,8 @@ class Layout:
 
     def _links(self, most_words: int) -> str:
         if self._chance(0.6):
-            return "<ul>" + self._repeat('<li><a href="/">{}</a></li>', 2, 6, 1, most_words) + "</ul>"
+            items = self._repeat('<li><a href="/">{}</a></li>', 2, 6, 1, most_words)
+            return f"<ul>{items}</ul>"
         return self._repeat('<a href="/">{}</a> | ', 2, 8, 1, most_words)
 
     def _note(self, most_words: int) -> str:

@@ -32,7 +32,7 @@ MEASURES = (
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRUSTED) -> DataFrame:
-    """The documents labelled with ``quality`` 1: at most ``max_docs``, drawn by a hash of the id."""
+    """The documents labelled with ``quality`` 1: at most ``max_docs``, drawn by hashed id."""
     ids = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
     return docs.join(F.broadcast(ids.limit(max_docs)), "doc_id", "semi")
 
@@ -91,7 +91,8 @@ def ngram_buckets(words: Words, n_buckets: int) -> tuple[np.ndarray, np.ndarray]
     pairs, is_pair = words.windows(2)
     kinds = _byte_kinds()
     shapes = kinds[words.data[words.starts]] << np.uint64(8) | kinds[words.data[words.ends - 1]]
-    shapes = shapes << np.uint64(2) | np.minimum((words.ends - words.starts) // 4, 3).view(np.uint64)
+    sizes = np.minimum((words.ends - words.starts) // 4, 3).view(np.uint64)
+    shapes = shapes << np.uint64(2) | sizes
     shape_pairs = mix(shapes * GOLDEN + np.roll(shapes, -1))
     hashes = np.concatenate([words.hashes, pairs[is_pair], shape_pairs[is_pair]])
     owners = np.concatenate([words.owners, words.owners[is_pair], words.owners[is_pair]])

@@ -3,9 +3,9 @@
 Every task enters its lines in a once-seen filter, or in a twice-seen filter if they are there
 already. The filters grow with the corpus and are never whole in one place: tasks hand on only the
 words they touched, and each segment is merged by a task of its own. Lines that the merged
-twice-seen filter knows are suspects. Only they are shuffled by their text, to be counted exactly, so
-a false alarm costs a little time and changes no result. The documents move once at most, whole, to
-meet the places of their suspects and then of their dropped lines.
+twice-seen filter knows are suspects. Only they are shuffled by their text, to be counted exactly,
+so a false alarm costs a little time and changes no result. The documents move once at most, whole,
+to meet the places of their suspects and then of their dropped lines.
 """
 
 from collections.abc import Iterator
@@ -68,7 +68,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
 
 
 def twice_seen_filter(hashed: DataFrame, n_words: int) -> DataFrame:
-    """The non-zero ``bits`` of each ``word`` of the filter, from each document's line ``hashes``."""
+    """The non-zero ``bits`` of each ``word`` of the filter, from documents' line ``hashes``."""
     fragments = hashed.select(F.array_distinct(F.array_compact("hashes")).alias("hashes"))
     fragments = fragments.mapInArrow(
         partial(_fragment_batches, n_words),

@@ -95,7 +95,7 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame | None = Non
 
 
 def archive_inventory(records: DataFrame) -> DataFrame:
-    """For each record, its full payload's size and digest, and the page that a revisit refers to."""
+    """Each record's full payload size and digest, and the page that a revisit refers to."""
     size = F.length("payload").cast("bigint")
     facts = checkpoint(records.withColumn("own_bytes", size).drop("payload", "url"))
     responses = facts.where("record_type = 'response'")
@@ -190,7 +190,9 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _frames(date: str, frame_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+def _frames(
+    date: str, frame_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[list[tuple]]:
     """Runs of whole records that fill a frame, each with its record id and page id."""
     frame, size = [], 0
     for batch in text_slices(batches, "html"):

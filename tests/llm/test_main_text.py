@@ -31,7 +31,7 @@ HAND_MADE = {
     f"""<div class=topMenu>{LINKS}</div><div id=wrapper><div class="left sidebar">{LINKS}</div>
     <div class=post-body><h1>A title</h1><p>{A}</p><p>{C}</p></div>
     <div class=user-comments><div><p>{B}</p></div><div><p>{A}</p></div></div></div>
-    <form><p>Sign up today</p><input></form><div id=footer>Contact us</div>""": f"A title\n{A}\n{C}",
+    <form><p>Sign up now</p><input></form><div id=footer>Contact us</div>""": f"A title\n{A}\n{C}",
     f"""<div class=x1>{LINKS}</div><div class=x2><h1>Bare layout</h1><p>{A}</p><p>{B}</p>
     <p>{C}</p></div><div class=x3><a href=/>Imprint</a> <a href=/>Privacy</a></div>""": (
         f"Bare layout\n{A}\n{B}\n{C}"

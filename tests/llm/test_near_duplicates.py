@@ -124,7 +124,8 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large):
 
 def test_dropping_keeps_all_columns(spark):
     docs = documents(spark, [(2, "a b"), (1, "A B"), (None, "a b"), (3, None)])
-    kept = drop_near_duplicates(with_clashing_columns(docs, "kept").select("kept", "doc_id", "text"))
+    docs = with_clashing_columns(docs, "kept").select("kept", "doc_id", "text")
+    kept = drop_near_duplicates(docs)
     assert_rows(kept, [("extra", 1, "A B"), ("extra", None, "a b"), ("extra", 3, None)])
 
 

@@ -42,7 +42,8 @@ def test_each_stage_takes_effect(spark, out_dir):
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.dedup_lines, corpus_pipeline.dedup_documents])
 def test_texts_without_words_pass_the_middle_stages(spark, stage):
-    docs = literal_table(spark, [(n, [None, "", " "][n % 3], None, None) for n in range(36)], DOCUMENTS)
+    rows = [(n, text, None, None) for n, text in enumerate([None, "", " "] * 12)]
+    docs = literal_table(spark, rows, DOCUMENTS)
     assert sorted(stage(spark, docs, "").collect()) == docs.collect()
 
 

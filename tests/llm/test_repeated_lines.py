@@ -1,7 +1,6 @@
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardloom.llm import jobs
 from cardloom.llm.repeated_lines import LINES_PER_WORD, drop_repeated_lines, twice_seen_filter
@@ -60,14 +59,14 @@ def test_the_first_occurrence_stays(spark):
 
 @pytest.mark.parametrize(("min_docs", "keep_first"), [(1, True), (2, False), (10, True)])
 def test_many_partitions_and_a_very_long_text(spark, as_if_large, min_docs, keep_first):
-    rows = ROWS + [(100 + n, f"hot line\nline {n % 40}\nown {n}\npair {n // 2}") for n in range(390)]
+    rows = ROWS + [(100 + n, f"hot\nline {n % 40}\nown {n}\npair {n // 2}") for n in range(390)]
     rows.append((1000, "\n".join(f"line {n}" for n in range(120_000))))
     cleaned = drop_repeated_lines(documents(spark, rows).repartition(7), min_docs, keep_first)
     assert_rows(cleaned, brute_force(rows, min_docs, keep_first))
 
 
 def test_few_unique_lines_reach_the_twice_seen_filter(spark):
-    hashed = spark.range(0, 200_000, numPartitions=6).select(F.array(F.xxhash64("id")).alias("hashes"))
+    hashed = spark.range(0, 200_000, numPartitions=6).selectExpr("array(xxhash64(id)) AS hashes")
     assert twice_seen_filter(hashed, 200_000 // LINES_PER_WORD).count() < 2_000
 
 

@@ -85,10 +85,11 @@ def test_random_histories_against_a_replay(spark, as_if_large):
     choices = ("AB", hosts, paths, ACTIONS, range(1, 29))
     log = [tuple(map(draw.choice, choices)) for _ in range(120)]
     captures = [tuple(map(draw.choice, (hosts, paths, range(1, 29)))) for _ in range(400)]
+    log.sort(key=lambda entry: (entry[4], ACTIONS.index(entry[3])))
     expected = []
     for number, (host, path, fetched) in enumerate(captures):
         state = {}
-        for name, domain, prefix, action, on in sorted(log, key=lambda e: (e[4], ACTIONS.index(e[3]))):
+        for name, domain, prefix, action, on in log:
             if on <= fetched and f".{host}".endswith(f".{domain}") and path.startswith(prefix):
                 state[len(domain), len(prefix), name] = action
         held = [(*key[:2], action) for key, action in state.items() if action != "remove"]

@@ -71,8 +71,9 @@ def test_bundles_are_plain_zstandard_and_records_can_be_picked(spark, out_dir, a
     index = write_archive(pages(spark, rows), out_dir, frame_bytes=3000, frames_per_bundle=4)
     places = index.collect()
     assert max(place.frame for place in places) == 3 and max(p.offset for p in places) > 0
+    plain_reader = zstandard.ZstdDecompressor()
     contents = [
-        zstandard.ZstdDecompressor().stream_reader(path.read_bytes(), read_across_frames=True).read()
+        plain_reader.stream_reader(path.read_bytes(), read_across_frames=True).read()
         for path in Path(out_dir, "bundles").iterdir()
     ]
     assert sum(content.count(b"WARC/1.1\r\n") for content in contents) == 300

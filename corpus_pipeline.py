@@ -19,7 +19,7 @@ from cardloom.workspace import output_folder
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and resemble those labelled as good.
 
-    Null, empty and very short texts go. Repeated rows and rows without an id are judged like others.
+    Null, empty and very short texts go. Repeated rows and rows without an id are judged as usual.
     """
     trusted = quality.trusted_documents(docs, read_table(spark, sf_dir, "labels"))
     return quality.keep_quality(docs, quality.fit_log_ratios(docs, trusted))

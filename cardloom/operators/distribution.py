@@ -121,7 +121,8 @@ def histogram(counts: DataFrame, first_edge: float, n_bins: int, width: float =
     guess = whole_part((value - first_edge) / width)
     shift = F.when(value < edge(guess), -1).when(value >= edge(guess + 1), 1).otherwise(0)
     bins = counts.select((guess + shift).alias("bin_no"), "n_rows")
-    bins = bins.union(counts.sparkSession.range(n_bins).select(F.col("id").cast("double"), F.lit(0)))
+    every_bin = counts.sparkSession.range(n_bins)
+    bins = bins.union(every_bin.select(F.col("id").cast("double"), F.lit(0)))
     bin_no = F.col("bin_no")
     return (
         bins.groupBy(bin_no)

@@ -113,7 +113,7 @@ class MultiHotEncoder:
 
 
 def encode_flags(df: DataFrame, key: str, vocabulary: DataFrame, prefixes: Prefixes) -> DataFrame:
-    """Each row's ``flags``, one for every entry of a vocabulary of any size, and ``unseen`` values."""
+    """Each row's ``flags``, one per entry of a vocabulary of any size, and ``unseen`` values."""
     sizes = dict(vocabulary.groupBy("source_column").count().collect())
     *firsts, width = accumulate((sizes.get(source, 0) for source in prefixes), initial=0)
     if width <= min(MAX_INLINE_VALUES, limits.INDICATOR_COLUMNS.of(df.sparkSession)):

@@ -29,7 +29,7 @@ def format_of_name(name: Column) -> Column:
 def resized(
     spark: SparkSession, content: Column, width: int, height: int, to_format: Column
 ) -> Column:
-    """Stretch a picture: a struct of its old size, the new ``picture`` and that one's channel means.
+    """Stretch a picture: a struct of its old size, the new ``picture`` and its channel means.
 
     Each new pixel is the mean of the area that it covers, which keeps the overall colour;
     transparency is ignored. A picture of any size is read in strips of bounded memory. The struct

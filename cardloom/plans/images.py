@@ -80,8 +80,8 @@ def image_download_live(
 
     Answers come from the recording ``image_responses``, or with ``online`` from the server itself.
     Pictures that an ``image_files`` table in ``data_dir`` lists are not wanted again. The others go
-    to the tree ``images`` under ``out_dir`` and are returned as read back from it. A restart fetches
-    only what that tree still lacks. Writes ``fetch_log`` with the reason for each failure,
+    to the tree ``images`` under ``out_dir`` and are returned as read back from it. A restart
+    fetches only what that tree still lacks. Writes ``fetch_log`` with the reason for each failure,
     ``download_log``, ``download_report`` and the grown ``image_files``.
     """
     out_dir = output_folder(spark, out_dir)
@@ -139,7 +139,7 @@ def image_store_listing(
 
 @job
 def image_store_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Open every file in the tree ``images`` and find the empty, broken, misnamed and unscaled ones.
+    """Open every file under ``images`` and find the empty, broken, misnamed and unscaled ones.
 
     The download skips any path that exists, so it would keep those for ever. Their paths and
     verdicts are written to ``faulty_images``; no file is changed.

@@ -1,7 +1,7 @@
 """Jobs that choose a model by cross-validation. The held-out 30% never influence the choice.
 
-Candidates are compared on up to ``spark.cardloom.maxSearchRows`` of the training rows. The winner is
-then fitted like any other model, and tested on every held-out row.
+Candidates are compared on up to ``spark.cardloom.maxSearchRows`` of the training rows. The winner
+is then fitted like any other model, and tested on every held-out row.
 """
 
 from collections.abc import Callable, Sequence

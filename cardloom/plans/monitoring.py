@@ -39,13 +39,13 @@ def model_monitoring_run(
     """Score the saved model on its test set, and alert on low accuracy or failed self-checks.
 
     ``training_dir`` is the output folder of the training job; without it, a model is trained first.
-    The self-checks are those of the latest run in ``monitor_runs`` or, if there is one, of the latest
-    that :func:`model_self_checks` recorded in ``out_dir``. Only an alert is written, to the
+    The self-checks are those of the latest run that :func:`model_self_checks` recorded in
+    ``out_dir``, or else of the latest in ``monitor_runs``. Only an alert is written, to the
     versioned table ``model_alerts``.
     """
     out_dir = output_folder(spark, out_dir)
-    recorded = _check_runs(spark, out_dir)
-    runs = recorded.read() if recorded.version() >= 0 else read_table(spark, data_dir, "monitor_runs")
+    checks = _check_runs(spark, out_dir)
+    runs = checks.read() if checks.version() >= 0 else read_table(spark, data_dir, "monitor_runs")
     if training_dir is None:
         training_dir = out_dir
         training.train_for_monitoring(spark, data_dir, training_dir)

@@ -34,7 +34,7 @@ def feature_table_build(
 ) -> DataFrame:
     """Clean and encode the metadata, split it 70/30 by rarity, and save the chart data.
 
-    Writes ``card_features``, its ``sets``, ``split_sizes`` and the folder ``charts``. In the returned
+    Writes ``card_features``, its ``sets``, ``split_sizes`` and ``charts``. In the returned
     rows the 0/1 columns are folded into one list, so that their layout does not depend on the data.
     """
     out_dir = output_folder(spark, out_dir)
@@ -106,7 +106,7 @@ def exploration_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def processed_csv_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the feature table and its two sets as CSV, and add up each column of the written files.
+    """Export the feature table and its two sets as CSV, and add up each column as written.
 
     Writes ``processed.csv``, ``train.csv`` and ``test.csv`` without row ids, in the column order
     that training expects. A text column's total is that of its lengths.

@@ -39,8 +39,9 @@ def stream_feed_upsert(
     is stream state, so a batch touches only its own cards and never reads the stored table.
     """
     out_dir = output_folder(spark, out_dir)
+    deliveries = stream_table(spark, data_dir, "card_feed", files_per_batch)
     with feed.repeated_keys_allowed(spark):
-        screened = feed.screen_deliveries(stream_table(spark, data_dir, "card_feed", files_per_batch))
+        screened = feed.screen_deliveries(deliveries)
         keep_totals(feed.unusable(screened), f"{out_dir}/quarantine", ["feed_id"])
         newest = feed.newest_in_stream(screened)
         cards = keep_totals(newest, f"{out_dir}/delivered_cards", ["card_id"])

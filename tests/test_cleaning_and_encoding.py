@@ -79,7 +79,8 @@ def test_flags_have_a_place_for_every_entry_of_any_vocabulary(spark, n):
     known = spark.range(n).selectExpr("array(lpad(id, 6, '0')) AS tags", "array('k') AS kinds")
     rows = [(1, ["000002", "new", "000002", "k"], ["k"]), (2, [], [])]
     table = literal_table(spark, rows, "id INT, tags ARRAY<STRING>, kinds ARRAY<STRING>")
-    encoded = encoding.encode_flags(table, "id", encoding.list_vocabulary(known, prefixes), prefixes)
+    vocabulary = encoding.list_vocabulary(known, prefixes)
+    encoded = encoding.encode_flags(table, "id", vocabulary, prefixes)
     assert rows_of(encoded) == [
         (1, [int(place in (2, n)) for place in range(n + 1)], ["tag_k", "tag_new"]),
         (2, [0] * (n + 1), []),

@@ -78,13 +78,15 @@ def test_the_download_against_a_recording(spark, odd_dir, tmp_path, out_dir):
         ("small", "h/9.jpg", 200, b"listed already", None, None, None),
     ]
     card = {"name": "Ox", "lang": "en", "set_code": "s"}
+    answers = [(-1, "h/6.jpg", 200, b"old"), *((n, *case[1:4]) for n, case in enumerate(cases))]
     tables = {
         "card_records": [
             card | {"card_id": n, "collector_number": str(n), "image_uris": [case[:2]]}
             for n, case in enumerate(cases)
         ],
-        "image_responses": [{"response_id": -1, "url": "h/6.jpg", "status": 200, "content": b"old"}]
-        + [dict(zip(("response_id", "url", "status", "content"), (n, *c[1:4]))) for n, c in enumerate(cases)],
+        "image_responses": [
+            dict(zip(("response_id", "url", "status", "content"), answer)) for answer in answers
+        ],
         "image_files": [{"path": "cards/Ox/s_9.jpg", "size_bytes": 1, "modified_at": START}],
     }
     for name, rows in tables.items():
@@ -92,7 +94,8 @@ def test_the_download_against_a_recording(spark, odd_dir, tmp_path, out_dir):
 
     found = sorted(images.image_download_live(spark, str(tmp_path), out_dir).collect())
     reasons = {row.url: row.reason for row in read_table(spark, out_dir, "fetch_log").collect()}
-    assert [(r.outcome, r.file_format, reasons[r.url]) for r in found] == [c[4:] for c in cases[:-1]]
+    results = [(row.outcome, row.file_format, reasons[row.url]) for row in found]
+    assert results == [case[4:] for case in cases[:-1]]
     files = sorted(Path(out_dir, "images/cards/Ox").iterdir())
     assert [path.read_bytes() for path in files] == [row.file_bytes for row in found[:4]]
 
@@ -101,7 +104,8 @@ def test_the_download_against_a_recording(spark, odd_dir, tmp_path, out_dir):
 
 
 def test_the_audit_gives_each_file_its_first_fault(spark, tmp_path, out_dir):
-    right, turned = (png.encode(np.zeros((*size, 3), np.uint8)) for size in [(204, 146), (146, 204)])
+    black = np.zeros((204, 146, 3), np.uint8)
+    right, turned = png.encode(black), png.encode(black.swapaxes(0, 1))
     jpeg = as_jpeg(spark, right, 146, 204)
     # Made-up files, some broken on purpose.
     files = {

@@ -212,9 +212,9 @@ def test_unreadable_deliveries_keep_their_payload(spark, odd_dir, out_dir):
 
 def test_of_a_repeated_key_the_last_value_counts(spark):
     delivery = (1, 1, START, '{"name": "first", "name": "last"}')
-    settings = spark.conf.getAll
+    table, settings = literal_table(spark, [delivery], TABLES["card_feed"]), spark.conf.getAll
     with feed.repeated_keys_allowed(spark):
-        parsed = feed.screen_deliveries(literal_table(spark, [delivery], TABLES["card_feed"]), ["name"])
+        parsed = feed.screen_deliveries(table, ["name"])
         assert rows_of(parsed.select("name", "reason")) == [("last", None)]
     assert spark.conf.getAll == settings
 

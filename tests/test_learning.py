@@ -65,13 +65,14 @@ class TestRarityForest:
         assert read_table(spark, training_dir, "unusable_rows").count() == n_unusable
         assert rows_of(read_table(spark, training_dir, "row_counts")) == [(len(rows), n_unusable)]
 
-    def test_trees_are_fully_grown_and_can_split_at_every_value(self, spark, medium_dir, training_dir):
+    def test_trees_are_fully_grown_and_can_split_anywhere(self, spark, medium_dir, training_dir):
         forest = Model.load(spark, f"{training_dir}/model").pipeline.stages[-1]
         lengths = read_table(spark, medium_dir, "card_features").select("row_id", "text_length")
         fitted = read_table(spark, training_dir, "predictions").where("split = 'train'")
         assert (forest.getNumTrees, forest.getMaxDepth()) == (100, 30)
         assert min(tree.depth for tree in forest.trees) > 12
-        assert forest.getMaxBins() >= len({r.text_length for r in lengths.join(fitted, "row_id").collect()})
+        values = {row.text_length for row in lengths.join(fitted, "row_id").collect()}
+        assert forest.getMaxBins() >= len(values) > 32
 
     def test_the_saved_model_scores_new_metadata(self, spark, medium_dir, training_dir):
         scored = training.saved_model_scoring(spark, medium_dir, model_path=f"{training_dir}/model")
@@ -262,7 +263,8 @@ class TestModelSearch:
         for forest in (RARITY_FOREST, SCALED_FOREST):
             genes = forest.as_dict()
             space = SEARCH_SPACE[genes.pop("classifier")]
-            assert genes.keys() == space.keys() and all(genes[name] in space[name] for name in genes)
+            assert genes.keys() == space.keys()
+            assert all(genes[name] in space[name] for name in genes)
             assert forest in STANDARD_CANDIDATES
 
     def test_the_search_ranks_saves_and_never_sees_held_out_rows(self, spark, cards, tmp_path):

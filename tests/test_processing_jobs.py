@@ -61,7 +61,8 @@ def test_the_csv_export_is_reconciled_from_its_files(spark, small_dir, odd_dir,
     wide = read_table(spark, out_dir, "card_features")
     whole, train, test = (csv_rows(f"{out_dir}/{n}.csv") for n in ("processed", "train", "test"))
     assert [line.column_name for line in report] == list(whole[0]) == wide.columns[1:]
-    assert sorted(row["subtypes"] for row in whole) == sorted(r.subtypes or "" for r in wide.collect())
+    subtypes = sorted(row.subtypes or "" for row in wide.collect())
+    assert sorted(row["subtypes"] for row in whole) == subtypes
     labelled = [tuple(row.values()) for row in whole if row["rarity_numeric"]]
     assert sorted(tuple(row.values()) for row in train + test) == sorted(labelled)
     assert len(test) == (3 * len(labelled) + 9) // 10
@@ -69,7 +70,7 @@ def test_the_csv_export_is_reconciled_from_its_files(spark, small_dir, odd_dir,
     for number, line in enumerate(report, start=1):
         name = line.column_name
         amount = len if name in ("collector_number", "subtypes", "image_path") else float
-        totals = [sum(amount(row[name]) for row in rows if row[name]) for rows in (whole, train, test)]
+        totals = [sum(amount(r[name]) for r in rows if r[name]) for rows in (whole, train, test)]
         assert (line.total, line.train_total, line.test_total) == approx(totals)
         assert (line.n_rows, line.n_train, line.n_test) == (len(whole), len(train), len(test))
         assert (line.column_no, line.n_missing) == (number, sum(not row[name] for row in whole))

@@ -129,7 +129,8 @@ def test_records_are_read_once_and_only_those_with_several_paths_regrouped(
 ):
     records = read_table(spark, small_dir, "card_records").where("lang = 'en'")
     counted, reads = counting_reads(records, "card_id")
-    catalog, listing = ingest.read_catalog(spark, small_dir), read_table(spark, small_dir, "image_files")
+    catalog = ingest.read_catalog(spark, small_dir)
+    listing = read_table(spark, small_dir, "image_files")
     plan = final_plan(screen_records(flatten_records(counted), catalog, listing))
     assert reads.value == records.count()
     assert plan.count("Exchange hashpartitioning(card_id") == 1 and "Join [card_id" not in plan
@@ -150,7 +151,10 @@ def test_the_feed_is_parsed_once_to_find_changes(spark, small_dir):
 
 @pytest.mark.parametrize(
     "job, table, n_shuffles",
-    [(streams.stream_card_metadata, "card_records", 3), (streams.stream_feed_upsert, "card_feed", 0)],
+    [
+        (streams.stream_card_metadata, "card_records", 3),
+        (streams.stream_feed_upsert, "card_feed", 0),
+    ],
 )
 def test_a_later_batch_moves_only_its_own_rows(
     spark, odd_dir, tmp_path, as_if_large, monkeypatch, job, table, n_shuffles

@@ -107,7 +107,8 @@ def test_a_value_on_an_edge_goes_to_the_bin_above(spark):
 
 
 def test_a_histogram_of_over_a_million_bins_keeps_the_empty_ones(spark):
-    counts = literal_table(spark, [(-1_000_001.0, 1), (3.0, 2)], "column_value DOUBLE, n_rows BIGINT")
+    values = [(-1_000_001.0, 1), (3.0, 2)]
+    counts = literal_table(spark, values, "column_value DOUBLE, n_rows BIGINT")
     bins = histogram(counts, -1_000_001.0, 1_000_005)
     assert bins.selectExpr("count(DISTINCT bin_no)", "sum(n_rows)").first() == (1_000_005, 3)
     with pytest.raises(TooManyValuesError):

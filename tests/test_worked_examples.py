@@ -36,10 +36,11 @@ def features(spark, tables, small_dir):
     plain = dict.fromkeys(indicator_columns(read_table(spark, small_dir, "card_features")), 0)
     plain |= dict.fromkeys(["cmc", "num_colors", "num_types", "num_supertypes", "text_length"], 1)
     plain |= dict.fromkeys(["collector_number", "subtypes", "image_path"], "x")
+    plain |= {"year": 2020, "rarity_numeric": 1}
 
     def write(**columns):
         rows = [
-            plain | {"row_id": number, "year": 2020, "rarity_numeric": 1} | dict(zip(columns, values))
+            plain | {"row_id": number} | dict(zip(columns, values))
             for number, values in enumerate(zip(*columns.values(), strict=True))
         ]
         return tables(card_features=rows)
@@ -55,8 +56,8 @@ def card(card_id, number="1", **fields):
 
 def test_confusion_matrix(spark, tables):
     runs = [(1, "m", START), (2, "m", START), (3, None, START), (4, "M", START)]
-    pairs = [(1, 1, 0, 0), (1, 1, 0, 0), (2, 2, 0, 0), (3, 1, 0, 2), (4, 1, None, 5), (5, 1, 4, None)]
-    pairs += [(6, 3, 1, 1), (7, 9, 1, 1), (8, 4, 3, 3)]
+    pairs = [(1, 1, 0, 0), (1, 1, 0, 0), (2, 2, 0, 0), (3, 1, 0, 2), (4, 1, None, 5)]
+    pairs += [(5, 1, 4, None), (6, 3, 1, 1), (7, 9, 1, 1), (8, 4, 3, 3)]
     log = [(number, run, None, None, *codes) for number, run, *codes in pairs]
     assert_rows(
         monitoring.confusion_matrix(spark, tables(monitor_runs=runs, prediction_log=log)),
@@ -214,7 +215,7 @@ def test_orphan_image_files(spark, tables):
 
 
 def test_image_path_mismatches(spark, tables):
-    faces = [{"name": "A", "image_uris": [("small", "h/a.jpg")]}, {"image_uris": [("small", "h/b")]}]
+    faces = [{"image_uris": [("small", url)]} for url in ("h/a.jpg", "h/b")]
     records = [
         card(1, small="h/x.jpg", normal="h/y.jpg"),
         card(2, small="h/x.png", normal="h/y.jpg"),

@@ -7,6 +7,7 @@ Spark merges those per pair (Chan, Golub and LeVeque, 1979).
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,8 +21,9 @@ from cardloom.operators.cleaning import all_finite
 from cardloom.operators.ranking import running_totals
 from cardloom.operators.reshape import count_per_column, stack_numbers
 from cardloom.sources.tables import literal_table
-from cardloom.workspace import stage
+from cardloom.workspace import Staged, stage
 
+MAX_COMMON_VALUES = 1_000
 PAIR_MOMENTS = (
     "a BIGINT, b BIGINT, n BIGINT, mean_a DOUBLE, mean_b DOUBLE, "
     "squares_a DOUBLE, squares_b DOUBLE, products DOUBLE"
@@ -84,17 +86,18 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = df.where(all_finite(df, columns)).select(*map(quoted, columns))
     frequencies = stack_numbers(rows, columns).groupBy("column_no", "column_value").count()
     mean_rank = F.col("n_so_far") - (F.col("count") - 1) / 2
+    is_common = (F.col("count") * MAX_COMMON_VALUES >= F.col("n_total")).alias("is_common")
     ranks = stage(
         running_totals(frequencies, ["column_no"], ["column_value"], n=F.col("count")).select(
-            "column_no", "column_value", mean_rank.alias("rank")
+            "column_no", "column_value", mean_rank.alias("rank"), is_common
         )
     )
     ranked = rows.toDF(*(f"value_{number}" for number in range(len(columns))))
     for number in range(len(columns)):
         own = ranks.rows.where(F.col("column_no") == number).drop("column_no")
-        # One column of many values must not cost the others, with their hot keys, a shuffle.
-        own = F.broadcast(own) if ranks.is_small else stage(own).for_join()
-        ranked = ranked.join(own.toDF(f"value_{number}", f"rank_{number}"), f"value_{number}")
+        # One column of many values must not cost the others a shuffle.
+        own = replace(ranks, rows=own) if ranks.is_small else stage(own)
+        ranked = _with_rank(ranked, f"value_{number}", own, f"rank_{number}")
     in_order = ranked.select(*(f"rank_{number}" for number in range(len(columns))))
     return pearson_matrix(in_order.toDF(*columns), columns).withColumnRenamed("n_pairs", "n_rows")
 
@@ -214,3 +217,19 @@ def _merge(left: _Moments, right: _Moments) -> _Moments:
         left.squares + right.squares + left.n * weight * gap * gap,
         left.products + right.products + left.n * weight * gap * gap.T,
     )
+
+
+def _with_rank(rows: DataFrame, value: str, ranks: Staged, name: str) -> DataFrame:
+    """Of many ranks, the few common values' are broadcast, and their rows are salted in the join."""
+    if ranks.is_small:
+        return rows.join(ranks.for_join().drop("is_common").toDF(value, name), value)
+    common = ranks.rows.where("is_common").drop("is_common").toDF(value, "_common")
+    rare = ranks.rows.where("NOT is_common").selectExpr("column_value", "rank", "0L")
+    salt = F.when(F.isnull("_common"), 0).otherwise(F.xxhash64(*rows.columns))
+    return (
+        rows.join(F.broadcast(common), value, "left")
+        .withColumn("_salt", salt)
+        .join(rare.toDF(value, name, "_salt"), [value, "_salt"], "left")
+        .withColumn(name, F.coalesce("_common", name))
+        .drop("_common", "_salt")
+    )

@@ -82,7 +82,10 @@ def test_pearson_is_pairwise_complete_and_stable(spark, table, finite):
     assert np.isnan(found.loc["wild_in_gaps", "gappy"])
 
 
-def test_spearman_shares_ranks_among_ties(table, finite):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_spearman_shares_ranks_among_ties(table, finite, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     columns = ["far.off", "hot", "gappy", "constant"]
     found = as_square(correlation.spearman_matrix(table, columns), columns)
     np.testing.assert_allclose(found, finite[columns].dropna().corr("spearman"), atol=1e-9)

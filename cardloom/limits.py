@@ -1,4 +1,4 @@
-"""The bounds on what the driver has to hold. Each is a session setting that can be raised."""
+"""The bounds on what the Spark driver has to hold. Each is a session setting that can be raised."""
 
 from typing import NamedTuple
 
@@ -30,7 +30,7 @@ class Limit(NamedTuple):
 CLASSES = Limit("spark.cardloom.maxClasses", 1_000)
 INDICATOR_COLUMNS = Limit("spark.cardloom.maxIndicatorColumns", 5_000)
 
-# Fully grown trees are as large as their data and lie on the driver. Beyond these numbers of
+# Fully grown trees are as large as their data and lie in one process. Beyond these numbers of
 # labelled rows, a model is fitted, or a search's candidates are compared, on a stratified sample.
 FIT_ROWS = Limit("spark.cardloom.maxFitRows", 100_000)
 SEARCH_ROWS = Limit("spark.cardloom.maxSearchRows", 2_500)

@@ -220,7 +220,7 @@ def _merge(left: _Moments, right: _Moments) -> _Moments:
 
 
 def _with_rank(rows: DataFrame, value: str, ranks: Staged, name: str) -> DataFrame:
-    """Of many ranks, the few common values' are broadcast, and their rows are salted in the join."""
+    """Of many ranks, those of common values are broadcast, and their rows salted in the join."""
     if ranks.is_small:
         return rows.join(ranks.for_join().drop("is_common").toDF(value, name), value)
     common = ranks.rows.where("is_common").drop("is_common").toDF(value, "_common")

@@ -42,6 +42,7 @@ NO_URL = "about:invalid"
 FRAME_BYTES = 256 << 10
 FRAMES_PER_BUNDLE = 1024
 FRAMES_PER_READ = 16
+TASK_BYTES = 128 << 20
 
 
 def write_archive(
@@ -91,7 +92,11 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame | None = Non
     read = partial(_read_run, storage.qualified(spark, f"{folder}/bundles"), _arrow_schema(RECORD))
     places = index.select("bundle", "frame", "offset", "length")
     runs = places.withColumn("run", F.floor(F.col("frame") / FRAMES_PER_READ))
-    return runs.groupBy("bundle", "run").applyInArrow(lambda rows: read(rows), RECORD)
+    # The index is tiny beside what it points at, so tasks are counted by the records' bytes.
+    n_bytes = places.select(F.sum("length")).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // TASK_BYTES)
+    groups = runs.repartition(n_tasks, "bundle", "run").groupBy("bundle", "run")
+    return groups.applyInArrow(lambda rows: read(rows), RECORD)
 
 
 def archive_inventory(records: DataFrame) -> DataFrame:

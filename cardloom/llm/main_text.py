@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cardloom.llm.dom import parse_page
 from cardloom.llm.node_features import Forest, node_features
 from cardloom.llm.page_layouts import Layout
+from cardloom.llm.sampling import hash_sample
 from cardloom.llm.text_arrays import text_bytes, text_slices
 from cardloom.sources.tables import literal_table
 from cardloom.workspace import checkpoint, spread
@@ -75,13 +76,13 @@ class NodeScorer:
 
 def compose_labelled_pages(pages: DataFrame, n_pages: int = MAX_FIT_PAGES) -> DataFrame:
     """About ``n_pages`` labelled layouts round the texts of as many pages, drawn by a hash."""
-    drawn = pages.select(text_bytes("html")).withColumn("seed", F.xxhash64("html"))
-    drawn = checkpoint(drawn.orderBy("seed").limit(n_pages).distinct())
+    drawn = hash_sample(pages.select(text_bytes("html")), "html", n_pages).distinct()
+    drawn = checkpoint(drawn.withColumn("seed", F.xxhash64("html")))
     n_drawn = drawn.count()
     if not n_drawn:
         drawn = literal_table(pages.sparkSession, [(b"", 0)], "html BINARY, seed BIGINT")
     compose = partial(_compose_batches, ceil(n_pages / max(n_drawn, 1)))
-    return drawn.coalesce(FIT_PARTITIONS).mapInArrow(compose, "html STRING")
+    return checkpoint(drawn.mapInArrow(compose, "html STRING"))
 
 
 def fit_node_model(
@@ -92,7 +93,7 @@ def fit_node_model(
     In a labelled page, the nearest enclosing element with ``data-main="1"`` or ``data-main="0"``
     says whether a text is main text. Without one it is not.
     """
-    drawn = labelled.select(text_bytes("html")).orderBy(F.xxhash64("html")).limit(max_pages)
+    drawn = hash_sample(labelled.select(text_bytes("html")), "html", max_pages)
     nodes = drawn.repartition(FIT_PARTITIONS).mapInArrow(
         _example_batches, "label DOUBLE, features ARRAY<FLOAT>"
     )

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.llm.sampling import hash_sample
 from cardloom.llm.text_arrays import GOLDEN, Words, count_between, mix, text_bytes, text_slices
 from cardloom.workspace import spread
 
@@ -33,8 +34,8 @@ MEASURES = (
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRUSTED) -> DataFrame:
     """The documents labelled with ``quality`` 1: at most ``max_docs``, drawn by hashed id."""
-    ids = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return docs.join(F.broadcast(ids.limit(max_docs)), "doc_id", "semi")
+    ids = hash_sample(labels.where("quality = 1").select("doc_id"), "doc_id", max_docs)
+    return docs.join(F.broadcast(ids), "doc_id", "semi")
 
 
 def fit_log_ratios(raw: DataFrame, trusted: DataFrame, n_buckets: int = N_BUCKETS) -> np.ndarray:

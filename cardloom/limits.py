@@ -30,7 +30,7 @@ class Limit(NamedTuple):
 CLASSES = Limit("spark.cardloom.maxClasses", 1_000)
 INDICATOR_COLUMNS = Limit("spark.cardloom.maxIndicatorColumns", 5_000)
 
-# Fully grown trees are as large as their data and lie in one process. Beyond these numbers of
-# labelled rows, a model is fitted, or a search's candidates are compared, on a stratified sample.
+# Beyond these numbers of labelled rows, fits learn from a stratified sample. Fully grown trees are
+# as large as their data and lie in one process, and an evolutionary search makes 400 fits.
 FIT_ROWS = Limit("spark.cardloom.maxFitRows", 100_000)
-SEARCH_ROWS = Limit("spark.cardloom.maxSearchRows", 2_500)
+SEARCH_ROWS = Limit("spark.cardloom.maxSearchRows", 1_000)

@@ -1,8 +1,4 @@
-"""Jobs that choose a model by cross-validation. The held-out 30% never influence the choice.
-
-Candidates are compared on up to ``spark.cardloom.maxSearchRows`` of the training rows. The winner
-is then fitted like any other model, and tested on every held-out row.
-"""
+"""Jobs that choose a model by cross-validation. The held-out 30% never influence the choice."""
 
 from collections.abc import Callable, Sequence
 
@@ -40,7 +36,9 @@ def cross_validated_model_ranking(
 
     Writes every candidate's score to ``candidate_scores``.
     """
-    ranking = _choose(spark, data_dir, out_dir, n_folds, lambda folds: folds.score(candidates))
+    ranking = _choose(
+        spark, data_dir, out_dir, n_folds, limits.FIT_ROWS, lambda folds: folds.score(candidates)
+    )
     return ranking.drop("generation")
 
 
@@ -56,10 +54,13 @@ def evolutionary_model_search(
     """Evolve preprocessor and classifier combinations, list the best three and save the winner.
 
     Writes every candidate's score, with the generation that bred it, to ``candidate_scores``. The
-    default settings try eighty candidates.
+    default settings try eighty candidates, each on up to ``spark.cardloom.maxSearchRows`` training
+    rows. The winner is then fitted like any other model, and tested on every held-out row.
     """
     search = Search(population, generations)
-    return _choose(spark, data_dir, out_dir, n_folds, lambda folds: search.run(folds.score))
+    return _choose(
+        spark, data_dir, out_dir, n_folds, limits.SEARCH_ROWS, lambda folds: search.run(folds.score)
+    )
 
 
 def _choose(
@@ -67,12 +68,13 @@ def _choose(
     data_dir: str,
     out_dir: str | None,
     n_folds: int,
+    bound: limits.Limit,
     compete: Callable[[CrossValidation], list[Trial]],
 ) -> DataFrame:
     out_dir = output_folder(spark, out_dir)
     rows = training.hold_out(training.read_training_table(spark, data_dir))
     train = rows.where(F.col("split") == TRAIN)
-    examples = training.card_examples(train, limits.SEARCH_ROWS)
+    examples = training.card_examples(train, bound)
     trials = best_first(compete(CrossValidation(examples, n_folds)))
 
     winner, n_train = training.fit_cards(trials[0].recipe, train), train.count()

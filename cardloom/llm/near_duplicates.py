@@ -11,18 +11,19 @@ Screening uses parity bitmaps, which never rule out a true link. Texts are shuff
 pairs that pass it.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, product
+from itertools import product
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.components import component_roots
 from cardloom.llm.sketching import SKETCH, Similarity, shingle_batches, sketch_batches
-from cardloom.llm.text_arrays import text_bytes
+from cardloom.llm.text_arrays import flat_bytes, text_bytes
 from cardloom.operators.joins import attach
 from cardloom.sources.tables import write_table
 from cardloom.workspace import Staged, checkpoint, output_folder, spread, stage
@@ -178,35 +179,43 @@ def _gathered(group: Column) -> Column:
     return F.collect_list(member).alias("members")
 
 
-class _Member(NamedTuple):
-    doc_id: int
-    group: int
-    size: int
-    width: int
-    bitmap: int
+class _Members(NamedTuple):
+    """The members of a block whose bitmaps have one width."""
 
+    ids: np.ndarray
+    groups: np.ndarray
+    sizes: np.ndarray
+    bitmaps: np.ndarray
 
-def _members(block: pa.ListScalar) -> list[_Member]:
-    return [
-        _Member(doc_id, group, size, 8 * len(bitmap), int.from_bytes(bitmap, "little"))
-        for doc_id, group, size, bitmap in map(dict.values, block.as_py())
-    ]
+    def folded(self, width: int) -> np.ndarray:
+        """The bitmaps as they would be with only ``width`` words."""
+        return np.bitwise_xor.reduce(self.bitmaps.reshape(len(self.ids), -1, width), axis=1)
 
 
-def _screen(pairs: Iterable[tuple[_Member, _Member]], percent: int) -> Iterator[tuple]:
+def _by_width(block: pa.ListScalar) -> list[_Members]:
+    *facts, bitmaps = block.values.flatten()
+    data, offsets = flat_bytes(bitmaps)
+    widths, classes = np.diff(offsets), []
+    for width in set(widths.tolist()):
+        own = widths == width
+        words = data[np.repeat(own, widths)].view(np.uint64).reshape(-1, width // 8)
+        classes.append(_Members(*(fact.to_numpy()[own] for fact in facts), words))
+    return classes
+
+
+def _screen(left: list[_Members], right: list[_Members], percent: int) -> set[tuple[int, int, int]]:
     """The least possible difference and the two ids of each pair that cannot be ruled out."""
-    for a, b in pairs:
-        if a.group == b.group:
-            continue
-        differing = a.bitmap ^ b.bitmap
-        if a.width != b.width:
-            narrow, width = sorted((a.width, b.width))
-            while width > narrow:
-                width //= 2
-                differing = (differing >> width) ^ (differing & ((1 << width) - 1))
-        difference = max(differing.bit_count(), abs(a.size - b.size))
-        if difference * (100 + percent) <= (a.size + b.size) * (100 - percent):
-            yield difference, min(a.doc_id, b.doc_id), max(a.doc_id, b.doc_id)
+    passed = set()
+    for a, b in product(left, right):
+        width = min(a.bitmaps.shape[1], b.bitmaps.shape[1])
+        others = b.folded(width)
+        flipped = [np.bitwise_count(own ^ others).sum(1, np.int64) for own in a.folded(width)]
+        difference = np.maximum(flipped, np.abs(a.sizes[:, None] - b.sizes))
+        may_link = difference * (100 + percent) <= (a.sizes[:, None] + b.sizes) * (100 - percent)
+        rows, columns = np.nonzero(may_link & (a.groups[:, None] != b.groups))
+        ids = np.sort([a.ids[rows], b.ids[columns]], axis=0)
+        passed.update(zip(difference[rows, columns].tolist(), *ids.tolist()))
+    return passed
 
 
 def _forest_batches(
@@ -214,9 +223,9 @@ def _forest_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         forest = []
-        for members in map(_members, batch["members"]):
-            trees = {member.doc_id: {member.doc_id} for member in members}
-            for _, low, high in sorted(_screen(combinations(members, 2), rule.percent)):
+        for members in map(_by_width, batch["members"]):
+            trees = {doc_id: {doc_id} for some in members for doc_id in some.ids.tolist()}
+            for _, low, high in sorted(_screen(members, members, rule.percent)):
                 if trees[low] is not trees[high]:
                     forest.append((low, high))
                     smaller, larger = sorted((trees[low], trees[high]), key=len)
@@ -228,9 +237,8 @@ def _forest_batches(
 def _tile_batches(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for visitors, members in zip(batch["visitors"], batch["members"]):
-            passed = _screen(product(_members(visitors), _members(members)), rule.percent)
-            if pairs := {(low, high) for _, low, high in passed}:
-                yield _pair_batch(list(pairs))
+            if passed := _screen(_by_width(visitors), _by_width(members), rule.percent):
+                yield _pair_batch([(low, high) for _, low, high in passed])
 
 
 def _confirm_batches(

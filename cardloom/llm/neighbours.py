@@ -19,14 +19,15 @@ from cardloom.llm.vector_graph import GraphSettings, build_graph, search_graph
 from cardloom.workspace import checkpoint
 
 SHARD = (
-    "shard BIGINT, dimension INT, vectors ARRAY<DOUBLE>, edges ARRAY<INT>, "
+    "shard INT, dimension INT, vectors ARRAY<DOUBLE>, edges ARRAY<INT>, "
     "vec_ids ARRAY<ARRAY<BIGINT>>"
 )
 HIT = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 SHARD_ROWS = 8192
 SEARCH_BEAM = 160
-QUERIES_PER_BLOCK = 512
-SHARDS_PER_TASK = 4
+QUERIES_PER_BLOCK = 16_384
+QUERIES_AT_ONCE = 256
+SHARDS_PER_TASK = 2
 
 
 def build_index(
@@ -41,8 +42,8 @@ def build_index(
     """
     usable = checkpoint(_usable(embeddings))
     n_shards = max(1, ceil(usable.count() / shard_rows))
-    shards = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
-    groups = shards.groupBy("shard", "dimension")
+    shards = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
+    groups = shards.repartitionById(n_shards, "shard").groupBy("shard", "dimension")
     return checkpoint(groups.applyInArrow(lambda rows: _index_shard(rows, settings), SHARD))
 
 
@@ -57,15 +58,16 @@ def search_index(
     """
     queries = checkpoint(_usable(queries))
     n_blocks = max(1, ceil(queries.count() / QUERIES_PER_BLOCK))
-    last_team = (index.select(F.max("shard")).first()[0] or 0) // SHARDS_PER_TASK
+    n_teams = (index.select(F.max("shard")).first()[0] or 0) // SHARDS_PER_TASK + 1
 
     blocks = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-    blocks = blocks.withColumn("team", F.explode(F.expr(f"sequence(0L, {last_team}L)")))
-    teams = index.withColumn("team", F.col("shard") % (last_team + 1))
-    teams = teams.withColumn("block", F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")))
-    # Little data means much work here, so adaptive execution must not merge these tasks.
+    blocks = blocks.withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(n_teams - 1))))
+    teams = index.withColumn("team", F.col("shard") % n_teams)
+    teams = teams.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    # Little data means much work here, so each pairing gets a task whatever its size.
+    task = (F.col("block") * n_teams + F.col("team")).cast("int")
     blocks, teams = (
-        side.repartition(n_blocks * (last_team + 1), "block", "team").groupBy("block", "team")
+        side.withColumn("task", task).repartitionById(n_blocks * n_teams, "task").groupBy("task")
         for side in (blocks, teams)
     )
     search = partial(_search_team, k, max(beam, k + 1))
@@ -107,13 +109,16 @@ def _index_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
 
 
 def _search_team(k: int, beam: int, block: pa.Table, team: pa.Table) -> pa.Table:
-    best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-    for shard in zip(team["dimension"], team["vectors"], team["edges"], team["vec_ids"]):
-        queries = block.filter(block["dimension"].to_numpy() == shard[0].as_py())
-        if len(queries):
-            hits = _search_shard(queries, *(part.values for part in shard[1:]), k, beam)
-            best = _best_hits(*map(np.concatenate, zip(best, hits)), k)
-    return pa.table(best, names=["query_id", "vec_id", "score"])
+    no_hits = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+    found = [no_hits]
+    for first in range(0, len(block), QUERIES_AT_ONCE):
+        some, hits = block.slice(first, QUERIES_AT_ONCE), [no_hits]
+        for shard in zip(team["dimension"], team["vectors"], team["edges"], team["vec_ids"]):
+            queries = some.filter(some["dimension"].to_numpy() == shard[0].as_py())
+            if len(queries):
+                hits.append(_search_shard(queries, *(part.values for part in shard[1:]), k, beam))
+        found.append(_best_hits(*map(np.concatenate, zip(*hits)), k))
+    return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
 
 
 def _search_shard(

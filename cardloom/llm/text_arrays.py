@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+# Working arrays take some forty times the bytes of their text.
+SLICE_BYTES = 1 << 20
 LONG_WORD_BYTES = 32
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -127,7 +128,7 @@ class SegmentMemo:
 
     ENTRY_BYTES = 130
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], max_bytes: int = 64 << 20):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], max_bytes: int = 48 << 20):
         self._encode, self._max_bytes = encode, max_bytes
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0

@@ -2,9 +2,10 @@
 
 import json
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardloom.errors import ConfigurationError
-from cardloom.llm.text_arrays import SegmentMemo, flat_bytes, offsets_of, text_slices
+from cardloom.llm.text_arrays import SegmentMemo, flat_bytes, text_slices
 from cardloom.sources import storage
 from cardloom.workspace import spread
 
-MEMO_SLICE_BYTES = 4 << 20
-SEGMENTS_PER_CALL = 256
+# An optional space and Latin letters: the byte-level pattern leaves such a word in one piece.
+PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7]|[\xc4-\xc8].)+")
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -59,15 +60,12 @@ def _encode_batches(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _splits_like_plain_bytes(tokenizer):
-        vocabulary = tokenizer.get_vocab()
-        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        memo = SegmentMemo(partial(_encode_segments, tokenizer, id_type, token_bytes))
+        memo = SegmentMemo(partial(_encode_segments, tokenizer, id_type))
         can_cut = _byte_level_cuts()
     else:
         memo = SegmentMemo(partial(_encode_texts, tokenizer, id_type))
         can_cut = np.zeros((256, 256), bool)
-    for batch in text_slices(batches, max_bytes=MEMO_SLICE_BYTES):
+    for batch in text_slices(batches):
         ids = memo.encode(*flat_bytes(batch["text"]), can_cut)
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
@@ -96,20 +94,20 @@ def _byte_level_cuts() -> np.ndarray:
     return np.outer(letter, (codes < 0x80) & ~letter) | np.outer(not_space, space)
 
 
-def _encode_segments(
-    tokenizer: Tokenizer, id_type: np.dtype, token_bytes: np.ndarray, segments: list[bytes]
-) -> list[bytes]:
-    """Encode many segments with one call, and part their ids by the bytes that each id covers."""
-    words = list(map(bytes.decode, segments))
-    runs = [words[at : at + SEGMENTS_PER_CALL] for at in range(0, len(words), SEGMENTS_PER_CALL)]
-    encoded = (
-        tokenizer.encode_batch_fast([run], is_pretokenized=True, add_special_tokens=False)[0].ids
-        for run in runs
+def _encode_segments(tokenizer: Tokenizer, id_type: np.dtype, segments: list[bytes]) -> list[bytes]:
+    """Plain words go straight to the model, which spells unprintable bytes from U+0100 on."""
+    unprintable = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+    spelling = "".join(
+        chr(0x100 + unprintable.index(code) if code in unprintable else code) for code in range(256)
     )
-    ids = np.fromiter(chain.from_iterable(encoded), id_type)
-    bounds = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(list(map(len, segments))))
-    packed = ids.tobytes()
-    return [packed[first:last] for first, last in pairwise((bounds * id_type.itemsize).tolist())]
+    merge, packed = tokenizer.model.tokenize, []
+    for segment in segments:
+        if PLAIN_WORD.fullmatch(segment):
+            ids = [token.id for token in merge(segment.decode("latin-1").translate(spelling))]
+        else:
+            ids = tokenizer.encode(segment.decode(), add_special_tokens=False).ids
+        packed.append(struct.pack(f"<{len(ids)}{id_type.char}", *ids))
+    return packed
 
 
 def _encode_texts(tokenizer: Tokenizer, id_type: np.dtype, texts: list[bytes]) -> list[bytes]:

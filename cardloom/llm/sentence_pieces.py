@@ -4,17 +4,16 @@ The search reads one character at a time and keeps only the partial matches that
 a piece, so its window is never wider than the longest piece. Each of them points back along the
 best path to its start. Where all those paths meet, everything before is final and is committed.
 
-For a unigram model this is SentencePiece's own segmentation. A BPE model stores merge ranks and no
-probabilities; its pieces are then scored by Zipf's law over their ids, which gives valid ids of
-that vocabulary, but not always those that applying the merges would.
+The result is SentencePiece's own segmentation for both kinds of model. With a unigram model, a step
+costs its piece's log probability. A BPE model has an order of merges instead: a step is free if
+that order lets its piece follow the one before, and impossible otherwise.
 """
 
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
-from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from cardloom.llm.merge_order import neighbour_rule
 from cardloom.llm.text_arrays import SegmentMemo, binary_array, flat_bytes, text_slices
 from cardloom.llm.tokenizing import valid_texts
 from cardloom.sources import storage
@@ -35,7 +35,7 @@ UNKNOWN_PENALTY = 10
 SCORE_SCALE = 1 << 24
 ROWS_PER_SLICE = 500
 
-# A path: the boundary it ends at, its score, the ids of its last step, and the path before that.
+# A path: its end, its score, the ids of its last step, the path before that, and that step's text.
 Path = list
 
 
@@ -44,6 +44,7 @@ class PieceModel:
     """A vocabulary prepared for the search. Texts are taken as they are, without normalising."""
 
     prefixes: dict[str, tuple[int, tuple[int]] | tuple[()]]
+    merge_scores: dict[str, float]
     surfaces: list[bytes]
     byte_ids: list[int]
     unknown_id: int
@@ -74,30 +75,35 @@ class PieceModel:
                 texts[number] = piece.replace(SPACE_MARK, " ")
                 surfaces.append(texts[number].encode())
 
-        scores = {number: source.get_score(number) for number in texts}
-        if all(score.is_integer() for score in scores.values()):
-            scores = {number: -log((number + 1) * log(len(surfaces) + 2)) for number in texts}
+        scores = {text: source.get_score(number) for number, text in texts.items()}
+        # A BPE model's scores are ranks, which order the merges and add nothing to a path.
+        is_bpe = all(score.is_integer() for score in scores.values())
+        scale = 0 if is_bpe else SCORE_SCALE
         prefixes = {text[:end]: () for text in texts.values() for end in range(1, len(text))}
         for number, text in texts.items():
-            prefixes[text] = (round(scores[number] * SCORE_SCALE), (number,))
+            prefixes[text] = (round(scores[text] * scale), (number,))
         return cls(
             prefixes,
-            surfaces,
+            merge_scores=scores if is_bpe else {},
+            surfaces=surfaces,
             byte_ids=[number for _, number in sorted(byte_ids.items())],
             unknown_id=source.unk_id(),
-            unknown_score=round((min(scores.values()) - UNKNOWN_PENALTY) * SCORE_SCALE),
+            unknown_score=round((min(scores.values()) - UNKNOWN_PENALTY) * scale),
             window=max(map(len, texts.values())),
             adds_space=source.normalize("a").startswith(SPACE_MARK),
         )
 
-    def stream(self, characters: Iterable[str]) -> Iterator[list[int]]:
+    def stream(
+        self, characters: Iterable[str], can_follow: Callable[[str, str], bool] | None = None
+    ) -> Iterator[list[int]]:
         """The ids of the best segmentation, in runs, each as soon as it is known to be final.
 
         Of equally good paths, that with the longer last piece wins. A character that is no piece
-        falls back to its bytes, or to the unknown id if the model has no byte pieces.
+        falls back to its bytes, or to the unknown id if the model has no byte pieces. Many texts
+        can share one :func:`neighbour_rule`, and so its memory, as ``can_follow``.
         """
-        look_up = self.prefixes.get
-        best: Path = [0, 0, (), None]
+        look_up, can_follow = self.prefixes.get, can_follow or neighbour_rule(self.merge_scores)
+        best: Path = [0, 0, (), None, ""]
         matches: list[tuple[Path, str]] = []
         committed, next_check = 0, self.window
         for end, character in enumerate(characters, 1):
@@ -108,10 +114,12 @@ class PieceModel:
                 piece = look_up(text)
                 if piece is not None:
                     survivors.append((path, text))
-                    if piece and (best is None or path[1] + piece[0] > best[1]):
-                        best = [end, path[1] + piece[0], piece[1], path]
+                    is_better = piece and (best is None or path[1] + piece[0] > best[1])
+                    if is_better and can_follow(path[4], text):
+                        best = [end, path[1] + piece[0], piece[1], path, text]
             if not piece and (best is None or before[1] + self.unknown_score > best[1]):
-                best = [end, before[1] + self.unknown_score, self._fall_back(character), before]
+                ids = self._fall_back(character)
+                best = [end, before[1] + self.unknown_score, ids, before, character]
             matches = survivors
 
             if end == next_check:
@@ -142,7 +150,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     A null or empty text has no ids. Texts of any length are encoded whole; ill-formed bytes count
     as U+FFFD. Each row is encoded on its own, so repeated rows and rows without an id are returned
-    like any other. Other columns are ignored.
+    like any other. Other columns are ignored. A "▁" in a text is encoded as its bytes so that it
+    survives decoding, where SentencePiece would turn it into a space.
     """
     work = partial(_encode_batches, docs.sparkSession.sparkContext.broadcast(vars(model)))
     return valid_texts(docs).mapInArrow(work, "doc_id BIGINT, ids ARRAY<INT>, round_trip BOOLEAN")
@@ -185,9 +194,10 @@ def _encode_batches(
 ) -> Iterator[pa.RecordBatch]:
     model = PieceModel(**fields.value)
     can_cut, surfaces = model.certain_boundaries(), pa.array(model.surfaces, pa.large_binary())
+    can_follow = neighbour_rule(model.merge_scores)
 
     def search(segment: bytes) -> bytes:
-        return array("i", chain.from_iterable(model.stream(segment.decode()))).tobytes()
+        return array("i", chain.from_iterable(model.stream(segment.decode(), can_follow))).tobytes()
 
     memo = SegmentMemo(lambda segments: list(map(search, segments)))
     for batch in text_slices(batches):

@@ -6,7 +6,7 @@ finds BPE's own segmentation, without ever holding the whole text.
 """
 
 from collections.abc import Callable, Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from math import inf
 from typing import NamedTuple
@@ -15,7 +15,7 @@ NO_MERGE = -inf
 ANSWERS_KEPT = 1 << 15
 
 
-class _Stage(NamedTuple):
+class Stage(NamedTuple):
     """A piece in the making: its outer symbols, and the score of the merge that is due next."""
 
     first: str
@@ -23,6 +23,19 @@ class _Stage(NamedTuple):
     due: float
 
 
+def merge_stages(scores: Mapping[str, float], piece: str) -> list[Stage]:
+    """How merging makes a piece of its characters; no stages if it stops short of that."""
+    symbols, passed = list(piece), []
+    while True:
+        merges = [scores.get(a + b, NO_MERGE) for a, b in pairwise(symbols)]
+        due = max(merges, default=NO_MERGE)
+        passed.append(Stage(symbols[0], symbols[-1], due))
+        if due == NO_MERGE:
+            return passed if len(symbols) == 1 else []
+        at = merges.index(due)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+
+
 def neighbour_rule(scores: Mapping[str, float]) -> Callable[[str, str], bool]:
     """A test of whether a piece can follow another, or the empty start of a text.
 
@@ -32,18 +45,7 @@ def neighbour_rule(scores: Mapping[str, float]) -> Callable[[str, str], bool]:
     """
     if not scores:
         return lambda left, right: True
-
-    @lru_cache(ANSWERS_KEPT)
-    def stages(piece: str) -> list[_Stage]:
-        symbols, passed = list(piece), []
-        while True:
-            merges = [scores.get(a + b, NO_MERGE) for a, b in pairwise(symbols)]
-            due = max(merges, default=NO_MERGE)
-            passed.append(_Stage(symbols[0], symbols[-1], due))
-            if due == NO_MERGE:
-                return passed if len(symbols) == 1 else []
-            at = merges.index(due)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    stages = lru_cache(ANSWERS_KEPT)(partial(merge_stages, scores))
 
     @lru_cache(ANSWERS_KEPT)
     def can_follow(left: str, right: str) -> bool:

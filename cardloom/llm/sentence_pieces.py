@@ -3,6 +3,8 @@
 The search reads one character at a time and keeps only the partial matches that can still become
 a piece, so its window is never wider than the longest piece. Each of them points back along the
 best path to its start. Where all those paths meet, everything before is final and is committed.
+Between two bytes that no piece spans they are sure to meet, so a text falls into segments there.
+Each distinct segment is searched once, and the short ones side by side in arrays.
 
 The result is SentencePiece's own segmentation for both kinds of model. With a unigram model, a step
 costs its piece's log probability. A BPE model has an order of merges instead: a step is free if
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from cardloom.llm.lockstep import LONGEST_SEGMENT, LockstepSearch, Trie
 from cardloom.llm.merge_order import neighbour_rule
 from cardloom.llm.text_arrays import SegmentMemo, binary_array, flat_bytes, text_slices
 from cardloom.llm.tokenizing import valid_texts
@@ -34,6 +37,7 @@ UNKNOWN_PENALTY = 10
 # Whole-number scores add up exactly, so a tie is settled alike wherever in a text it occurs.
 SCORE_SCALE = 1 << 24
 ROWS_PER_SLICE = 500
+SEGMENTS_AT_ONCE = 16_384
 
 # A path: its end, its score, the ids of its last step, the path before that, and that step's text.
 Path = list
@@ -118,7 +122,7 @@ class PieceModel:
                     if is_better and can_follow(path[4], text):
                         best = [end, path[1] + piece[0], piece[1], path, text]
             if not piece and (best is None or before[1] + self.unknown_score > best[1]):
-                ids = self._fall_back(character)
+                ids = self.fall_back(character)
                 best = [end, before[1] + self.unknown_score, ids, before, character]
             matches = survivors
 
@@ -131,7 +135,8 @@ class PieceModel:
                 next_check = end + max(self.window, end - committed)
         yield _commit(best)
 
-    def _fall_back(self, character: str) -> tuple[int, ...]:
+    def fall_back(self, character: str) -> tuple[int, ...]:
+        """The ids of a character that is no piece."""
         if not self.byte_ids:
             return (self.unknown_id,)
         return tuple(self.byte_ids[byte] for byte in character.encode())
@@ -153,7 +158,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     like any other. Other columns are ignored. A "▁" in a text is encoded as its bytes so that it
     survives decoding, where SentencePiece would turn it into a space.
     """
-    work = partial(_encode_batches, docs.sparkSession.sparkContext.broadcast(vars(model)))
+    trie = Trie.of(model.prefixes, model.merge_scores, model.unknown_score)
+    fields = docs.sparkSession.sparkContext.broadcast((vars(model), vars(trie)))
+    work = partial(_encode_batches, fields, model.certain_boundaries())
     return valid_texts(docs).mapInArrow(work, "doc_id BIGINT, ids ARRAY<INT>, round_trip BOOLEAN")
 
 
@@ -190,16 +197,23 @@ def _commit(path: Path) -> list[int]:
 
 
 def _encode_batches(
-    fields: Broadcast, batches: Iterator[pa.RecordBatch]
+    fields: Broadcast, can_cut: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    model = PieceModel(**fields.value)
-    can_cut, surfaces = model.certain_boundaries(), pa.array(model.surfaces, pa.large_binary())
-    can_follow = neighbour_rule(model.merge_scores)
-
-    def search(segment: bytes) -> bytes:
-        return array("i", chain.from_iterable(model.stream(segment.decode(), can_follow))).tobytes()
-
-    memo = SegmentMemo(lambda segments: list(map(search, segments)))
+    model, trie = PieceModel(**fields.value[0]), Trie(**fields.value[1])
+    surfaces = pa.array(model.surfaces, pa.large_binary())
+    lockstep, can_follow = LockstepSearch(trie, model.fall_back), neighbour_rule(model.merge_scores)
+
+    def search(segments: list[bytes]) -> Iterator[bytes]:
+        for first in range(0, len(segments), SEGMENTS_AT_ONCE):
+            some = list(map(bytes.decode, segments[first : first + SEGMENTS_AT_ONCE]))
+            short = iter(lockstep.encode([text for text in some if len(text) <= LONGEST_SEGMENT]))
+            for text in some:
+                if len(text) <= LONGEST_SEGMENT:
+                    yield next(short)
+                else:
+                    yield array("i", chain.from_iterable(model.stream(text, can_follow))).tobytes()
+
+    memo = SegmentMemo(lambda segments: list(search(segments)))
     for batch in text_slices(batches):
         texts = batch["text"].cast(pa.binary())
         spaced = pc.binary_replace_slice(texts, 0, 0, " " if model.adds_space else "")

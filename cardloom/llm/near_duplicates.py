@@ -3,7 +3,7 @@
 1. Equal texts are folded into the one with the smallest id, so copies cost one row each.
 2. Texts that agree in a band of their sketches share a bucket. Buckets are cut into blocks, and
    each block proposes only a spanning forest of its likely pairs. The confirmed ones give first
-   groups; a crowd of near copies is joined up here at linear cost.
+   groups; a crowd of near copies is joined up here with about one comparison for each text.
 3. What is left are buckets that still hold several groups. There, the texts outside the largest
    group are screened against all others, block against block, so no bucket is capped or skipped.
 
@@ -25,12 +25,15 @@ from cardloom.llm.components import component_roots
 from cardloom.llm.sketching import SKETCH, Similarity, shingle_batches, sketch_batches
 from cardloom.llm.text_arrays import flat_bytes, text_bytes
 from cardloom.operators.joins import attach
-from cardloom.sources.tables import write_table
+from cardloom.sources.tables import literal_table, write_table
 from cardloom.workspace import Staged, checkpoint, output_folder, spread, stage
 
 PAIR = "low BIGINT, high BIGINT"
 BLOCK_SIZE = 128
 CROWD_BLOCKS = 8
+SPARING_PASSES = 4
+# With this many texts for each pair, comparing all pairs is cheaper than another pass.
+TEXTS_PER_PAIR = 4
 
 
 def near_duplicate_groups(
@@ -51,21 +54,19 @@ def near_duplicate_groups(
     sketched = spread(texts).mapInArrow(partial(sketch_batches, rule), SKETCH)
     sketches = write_table(sketched, output_folder(docs.sparkSession, None), "sketches")
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    originals = checkpoint(
-        sketches.where(can_link).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    )
+    distinct = stage(sketches.where(can_link).groupBy("digest").agg(F.min("doc_id")))
+    originals = distinct.rows.toDF("digest", "doc_id")
     members = _bucket_members(sketches.join(originals, ["digest", "doc_id"], "semi"), block_size)
 
     blocks = members.groupBy("bucket", "block").agg(_gathered(F.col("doc_id")))
     proposed = stage(blocks.mapInArrow(partial(_forest_batches, rule), PAIR).distinct())
-    roots = component_roots(_confirm(proposed, texts, rule))
+    roots = literal_table(docs.sparkSession, [], "node BIGINT, root BIGINT")
+    roots = _join_up(roots, proposed, texts, distinct.n_rows, rule)
 
     grouped = _follow(members.withColumn("group", F.col("doc_id")), roots)
     remaining = _pairs_across_groups(grouped, texts, rule, block_size)
     untried = stage(remaining.join(proposed.rows, ["low", "high"], "anti"))
-    late_links = _confirm(untried, texts, rule)
-    if late_links.n_rows:
-        roots = component_roots(stage(late_links.rows.union(roots.select("root", "node"))))
+    roots = _join_up(roots, untried, texts, distinct.n_rows, rule)
 
     groups = _follow(originals.withColumnRenamed("doc_id", "group"), roots)
     rows = sketches.select("doc_id", "n_shingles", "digest")
@@ -152,6 +153,43 @@ def _without_loners(crowds: DataFrame, texts: DataFrame, rule: Similarity) -> Da
     return counted.where(100 * n_shared >= rule.percent * F.col("n_shingles"))
 
 
+def _join_up(
+    roots: DataFrame, pairs: Staged, texts: DataFrame, n_texts: int, rule: Similarity
+) -> DataFrame:
+    """Merge groups until each of the pairs either lies within one group or has been refuted.
+
+    In a crowd, every band proposes other partners for a text, and each comparison moves two texts.
+    So while pairs are many, a group tries only its pair with the lowest other group, and pairs
+    that have come to lie within a group are spared. All that are left then are compared.
+    """
+    groups = ("low_group", "high_group")
+    lowest = F.min(F.struct(F.least(*groups), "low", "high")).alias("pair")
+    for _ in range(SPARING_PASSES):
+        if TEXTS_PER_PAIR * pairs.n_rows <= n_texts:
+            break
+        choices = _between_groups(pairs.rows, roots).groupBy(F.greatest(*groups)).agg(lowest)
+        chosen = stage(choices.select("pair.low", "pair.high"))
+        if 2 * chosen.n_rows >= pairs.n_rows:
+            break
+        roots = _merged(roots, _confirm(chosen, texts, rule))
+        others = pairs.rows.join(chosen.rows, ["low", "high"], "anti")
+        pairs = stage(_between_groups(others, roots).select("low", "high"))
+    return _merged(roots, _confirm(pairs, texts, rule))
+
+
+def _between_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    for end in ("low", "high"):
+        pairs = _follow(pairs.withColumn("group", F.col(end)), roots)
+        pairs = pairs.withColumnRenamed("group", f"{end}_group")
+    return pairs.where("low_group != high_group")
+
+
+def _merged(roots: DataFrame, links: Staged) -> DataFrame:
+    if not links.n_rows:
+        return roots
+    return component_roots(stage(links.rows.union(roots.select("root", "node"))))
+
+
 def _confirm(pairs: Staged, texts: DataFrame, rule: Similarity) -> Staged:
     """The pairs whose full sets of shingles, compared word for word, are similar enough."""
     if not pairs.n_rows:

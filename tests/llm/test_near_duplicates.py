@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cardloom.llm import near_duplicates
 from cardloom.llm import jobs, sketching
 from cardloom.llm.components import component_roots
 from cardloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -141,3 +142,21 @@ def test_senseless_settings_are_refused():
 def test_the_stored_documents_against_sql(spark, small_dir):
     groups = jobs.near_duplicate_documents(spark, small_dir)
     assert_matches_sql(groups, "near_duplicate_documents", small_dir)
+
+
+def test_crowds_cost_about_one_comparison_for_each_text(spark, monkeypatch):
+    def counted(pairs, *others):
+        compared.append(pairs.n_rows)
+        return confirm(pairs, *others)
+
+    compared, confirm, rows = [], near_duplicates._confirm, []
+    monkeypatch.setattr(near_duplicates, "_confirm", counted)
+    for doc_id in range(400):
+        words = prose(doc_id % 2, 200)
+        words[doc_id // 2] = "changed"
+        rows.append((doc_id, " ".join(words)))
+    groups = near_duplicate_groups(documents(spark, rows), block_size=32).collect()
+    assert sorted((row.doc_id, row.component_id) for row in groups) == [
+        (doc_id, doc_id % 2) for doc_id in range(400)
+    ]
+    assert sum(compared) < 1.3 * len(rows)

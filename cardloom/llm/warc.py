@@ -30,7 +30,7 @@ from cardloom.operators.ranking import latest_per_key
 from cardloom.sources import storage
 from cardloom.sources.file_store import open_store
 from cardloom.sources.tables import read_table, write_table
-from cardloom.workspace import checkpoint, stage
+from cardloom.workspace import checkpoint, spread, stage
 
 INDEX = "record_id STRING, page_id BIGINT, bundle STRING, frame INT, offset BIGINT, length BIGINT"
 RECORD = (
@@ -55,7 +55,9 @@ def write_archive(
     """Write a record for each ``page_id``, ``url`` and ``html``, and return the stored index.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a
-    response and the others are revisits of it. Records are dated with the time of writing.
+    response and the others are revisits of it. Records are dated with the time of writing. Pages
+    are written where they are read, unless rows repeat or the revisits are too many to broadcast;
+    then they are shuffled once, by record id.
 
     Null HTML is an empty payload, and a payload larger than a frame gets a longer frame. White
     space, control characters and non-ASCII in a URL are percent-encoded; a null or empty URL is
@@ -68,8 +70,12 @@ def write_archive(
     # SHA-1, the archive's customary digest, has known collisions and cannot decide equality.
     captures = captures.withColumn("content", F.sha2("html", 256))
     captures = captures.withColumn("record_id", _record_id())
-    revisits = _revisits(captures.where(F.length("html") >= min_revisit_bytes).drop("html"))
-    distinct = latest_per_key(captures.drop("content"), ["record_id"], ["page_id"])
+    facts = checkpoint(captures.withColumn("payload_bytes", F.length("html")).drop("html"))
+    revisits = _revisits(facts.where(F.col("payload_bytes") >= min_revisit_bytes))
+    if facts.groupBy("record_id").count().where("count > 1").isEmpty():
+        distinct = spread(captures.drop("content"))
+    else:
+        distinct = latest_per_key(captures.drop("content"), ["record_id"], ["page_id"])
     records = distinct.join(stage(revisits).for_join(), "record_id", "left")
 
     bundles = storage.claim(spark, folder, "bundles")
@@ -122,7 +128,6 @@ def _record_id() -> Column:
 
 def _revisits(captures: DataFrame) -> DataFrame:
     """Each ``record_id`` whose payload an earlier capture has, with that one's id and URL."""
-    captures = checkpoint(captures)
     capture = F.struct(F.col("page_id").isNull(), "page_id", "record_id", "url")
     payloads = captures.groupBy("content").agg(
         F.min(capture).alias("first"), F.count("*").alias("n")

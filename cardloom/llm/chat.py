@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardloom.llm.columns import let
+from cardloom.operators import joins
+from cardloom.workspace import stage
 
 PART = (
     "type STRING, text STRING, uri STRING, width INT, height INT, duration_ms BIGINT, n_pages INT"
@@ -24,6 +26,8 @@ ATTACHMENTS = "ARRAY<STRUCT<start: BIGINT, type: STRING, uri: STRING, n_tokens:
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 PLACEHOLDER = r"<\|[a-z]+\|>"
 BLOCK_CHARS = 4096
+TURNS_PER_ROW = 4096
+WHOLE = 0
 
 
 @dataclass(frozen=True)
@@ -76,15 +80,15 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, costs: TokenCosts = TokenCosts(), turns_per_row: int | None = None
+    turns: DataFrame, costs: TokenCosts = TokenCosts(), turns_per_row: int = TURNS_PER_ROW
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, one row for each conversation.
 
     The result has ``formatted``, the ``loss_spans`` that cover the assistant's texts,
     ``attachments`` in order, and their sum ``attachment_tokens``; places count code points from 0.
-    Turns are rendered before the one shuffle. A conversation too long for one row is split with
-    ``turns_per_row``: ``chunk`` then numbers runs of that many turn numbers, which are formatted
-    in different tasks and add up to the same text.
+    Turns are rendered before their one shuffle. ``chunk`` is ``WHOLE`` for a conversation of up to
+    ``turns_per_row`` turns. A longer one is split into equal ranges of turn numbers, which are
+    formatted in different tasks; in the order of ``chunk``, from 1, they add up to the same text.
 
     Turns are ordered by number, those without one last, and ties by their rendered text; repeated
     rows are repeated turns. A null role, text or list of parts is empty, and a part without a type
@@ -92,10 +96,8 @@ def format_conversations(
     Rows without an id form one conversation. Texts are never cut. Other columns are ignored.
     """
     role = F.coalesce("role", F.lit(""))
-    chunk = F.floor(F.col("turn") / turns_per_row) if turns_per_row else F.lit(0).cast("bigint")
-    rendered = turns.select(
-        "conv_id", chunk.alias("chunk"), "turn", F.inline(F.array(_render(role, costs)))
-    )
+    chunked = _with_chunks(turns.select("conv_id", "turn", "role", "parts"), turns_per_row)
+    rendered = chunked.select("conv_id", "chunk", "turn", F.inline(F.array(_render(role, costs))))
     order = Window.partitionBy("conv_id", "chunk").orderBy(
         F.asc_nulls_last("turn"), "text", "attachments"
     )
@@ -151,6 +153,22 @@ def text_under(formatted: Column, spans: Column) -> Column:
     return F.array_join(texts, "")
 
 
+def _with_chunks(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add ``chunk``. Turns of one number stay together, and those without one follow the rest."""
+    sizes = turns.groupBy("conv_id").agg(
+        F.ceil(F.count("*") / turns_per_row).alias("n_chunks"),
+        F.min("turn").cast("double").alias("first_turn"),
+        (F.max("turn").cast("double") + 1).alias("end_turn"),
+    )
+    long_ones, chunk = stage(sizes.where("n_chunks > 1")), F.lit(WHOLE).cast("bigint")
+    if not long_ones.n_rows:
+        return turns.withColumn("chunk", chunk)
+    n_chunks = F.col("n_chunks")
+    place = F.coalesce(F.width_bucket("turn", "first_turn", "end_turn", n_chunks), n_chunks + 2)
+    marked = joins.attach(turns, long_ones, ["conv_id"])
+    return marked.withColumn("chunk", F.when(n_chunks.isNotNull(), place).otherwise(chunk))
+
+
 def _render(role: Column, costs: TokenCosts) -> Column:
     """One turn's ``text``, loss ``spans`` and ``attachments``, by a fold over its parts."""
 

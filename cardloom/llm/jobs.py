@@ -86,23 +86,40 @@ def page_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return warc.archive_inventory(warc.read_records(spark, folder, index))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and report digests of the turns and loss text read back from them."""
+def conversation_digests(turns: DataFrame, turns_per_row: int = chat.TURNS_PER_ROW) -> DataFrame:
+    """Format conversations, and report digests of the turns and loss text read back from them.
+
+    A very long conversation is formatted and read back in chunks. Only then do its texts meet,
+    since a SHA-256 cannot be put together from parts.
+    """
     formatted = F.col("formatted")
-    read_back = chat.format_conversations(turns).withColumns(
-        {
-            "turns": chat.parse_turns(formatted),
-            "learned": chat.text_under(formatted, F.col("loss_spans")),
-        }
-    )
+    chunks = chat.format_conversations(turns, turns_per_row=turns_per_row)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
+    texts = {
+        "lines": F.array_join(lines, ""),
+        "learned": chat.text_under(formatted, F.col("loss_spans")),
+    }
+    counts = {
+        "n_turns": F.size("turns").cast("bigint"),
+        "formatted_chars": F.length(formatted).cast("bigint"),
+        "n_attachments": F.size("attachments").cast("bigint"),
+        "attachment_tokens": F.col("attachment_tokens"),
+    }
+    read_back = chunks.withColumn("turns", chat.parse_turns(formatted)).withColumns(texts | counts)
+
+    is_whole = F.col("chunk") == chat.WHOLE
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", *texts)))
+    joined = [F.array_join(in_order[name], "").alias(name) for name in texts]
+    totals = [F.sum(name).alias(name) for name in counts]
+    long_ones = read_back.where(~is_whole).groupBy("conv_id").agg(*joined, *totals)
+    conversations = read_back.where(is_whole).select(long_ones.columns).union(long_ones)
+    return conversations.select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("learned").cast("bigint").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
-        F.length(formatted).cast("bigint").alias("formatted_chars"),
-        F.size("attachments").cast("bigint").alias("n_attachments"),
+        "formatted_chars",
+        "n_attachments",
         "attachment_tokens",
     )

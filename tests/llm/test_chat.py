@@ -93,5 +93,29 @@ def test_a_huge_conversation_can_be_split_over_rows(spark):
     assert "".join(c.formatted for c in chunks) == format_conversations(table).first().formatted
 
 
+def test_a_conversation_with_a_third_of_all_turns_is_split_by_default(spark):
+    table = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, NULL, id div 6) AS conv_id", "1000 * id - 7 AS turn", "'user' AS role"
+    )
+    table = table.withColumn("parts", F.array(content_part("text", text=F.lit("a"))))
+    chunks = format_conversations(table).where("chunk != 0 OR conv_id IS NULL").collect()
+    assert sorted(row.chunk for row in chunks) == [1, 2, 3]
+    assert sorted(row.formatted.count("<|im_end|>") for row in chunks) == [3333, 3333, 3334]
+
+
+def test_splitting_changes_no_digest(spark):
+    numbers = [None, None, -(2**63), 2**63 - 1, 2**62, 5, 5, *range(-9, 9)]
+    parts = [[*said(f"<|{n}"), {"type": "document", "n_pages": n + 1}] for n in range(25)]
+    rows = [
+        (conv_id, turn, "assistant" if n % 2 else "user", parts[n])
+        for conv_id, own in ((None, numbers), (1, numbers[5:]), (2, [None] * 9), (3, [0, None]))
+        for n, turn in enumerate(own)
+    ]
+    whole = jobs.conversation_digests(turns(spark, rows)).collect()
+    split = jobs.conversation_digests(turns(spark, rows), turns_per_row=3)
+    assert not uses_python(split)
+    assert_rows(split, list(map(tuple, whole)))
+
+
 def test_no_turns(spark):
     assert jobs.conversation_digests(turns(spark, [])).count() == 0

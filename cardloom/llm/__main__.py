@@ -12,10 +12,13 @@ if __name__ == "__main__":
         jobs.document_packing,
         jobs.document_pieces,
         jobs.document_quality,
+        jobs.document_runs,
         jobs.near_duplicate_documents,
         jobs.nearest_embeddings,
         jobs.page_archive,
         jobs.page_main_text,
+        jobs.tokenizer_alignment,
+        jobs.whole_document_packing,
     ):
         job(function)
     sys.exit(main())

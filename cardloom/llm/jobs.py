@@ -1,11 +1,14 @@
 """The corpus operators applied to stored tables, each as a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.llm import chat, main_text, neighbours, quality, sentence_pieces, warc
 from cardloom.llm.near_duplicates import near_duplicate_groups
 from cardloom.llm.packing import pack_documents
+from cardloom.llm.pair_index import PairIndex
+from cardloom.llm.pattern_packing import cut_documents, place_pieces
+from cardloom.llm.periodic_runs import collapse_runs, strongest_run
 from cardloom.llm.repeated_lines import drop_repeated_lines
 from cardloom.llm.sketching import Similarity
 from cardloom.llm.text_arrays import text_bytes
@@ -15,6 +18,7 @@ from cardloom.workspace import output_folder
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 
@@ -54,6 +58,57 @@ def document_packing(
     return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
+def whole_document_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Seat all documents in few sequences of 4,096 tokens, cutting only those that are longer."""
+    docs = read_table(spark, data_dir, "documents")
+    vocabulary = vocabulary_path(WORD_VOCABULARY, tokenizer_dir)
+    pieces = cut_documents(docs, vocabulary, END_OF_DOCUMENT, match_special=True)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align each document's two tokenizations, and score its links by their corpus-wide counts."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", groups).otherwise(F.sha2(groups, 256))
+
+    docs = read_table(spark, data_dir, "documents")
+    a, b = (vocabulary_path(name, tokenizer_dir) for name in (PACKING_VOCABULARY, PIECE_VOCABULARY))
+    scored = PairIndex.build(docs, a, b, keep_groups=digest).agreement()
+    return scored.withColumn("groups_sha256", F.col("groups")).drop("groups")
+
+
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the periodic runs of every document, and give its text without their repeats."""
+    return collapse_runs(read_table(spark, data_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's strongest periodic run, and digests of all its runs and of what is kept."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    return (
+        collapse_runs(docs)
+        .withColumn("strongest", strongest_run(F.col("runs")))
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            "strongest.start",
+            "strongest.length",
+            "strongest.period",
+            F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+            F.sha2("text", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the node model on layouts round the crawl's own texts, and extract every page with it."""
     pages = read_table(spark, data_dir, "pages")

@@ -133,11 +133,13 @@ class SegmentMemo:
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, can_cut: np.ndarray) -> pa.Array:
+    def encode(
+        self, data: np.ndarray, offsets: np.ndarray, can_cut: np.ndarray, *more_cuts: np.ndarray
+    ) -> pa.Array:
         """The packed ids of each text; ``can_cut[a, b]`` allows a cut between bytes a and b."""
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = can_cut.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[offsets] = True
+        is_cut[np.concatenate([offsets, *more_cuts])] = True
         cuts = np.flatnonzero(is_cut)
         segments = binary_array(data, cuts).dictionary_encode()
         encoded = pa.array(self._look_up(segments.dictionary), pa.large_binary())

@@ -1,11 +1,13 @@
 """Token ids of documents, by a tokenizer file of the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
 import re
-import struct
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,26 @@ from cardloom.llm.text_arrays import SegmentMemo, flat_bytes, text_slices
 from cardloom.sources import storage
 from cardloom.workspace import spread
 
-# An optional space and Latin letters: the byte-level pattern leaves such a word in one piece.
-PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7]|[\xc4-\xc8].)+")
+# An optional space and Latin letters: both known patterns leave such a word in one piece. The
+# dotted capital I is left out, because its lower case ends in a mark.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ȿ]+")
+# A byte-level vocabulary spells these bytes from U+0100 on, and every other as its own code point.
+UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SPELLING = "".join(
+    chr(0x100 + UNPRINTABLE.index(code) if code in UNPRINTABLE else code) for code in range(256)
+)
+
+# The normaliser and the splitter of a tokenizer that lower-cases and drops white space.
+LOWER_CASING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_SPLITTING = [
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -38,52 +58,102 @@ def valid_texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select(F.col("doc_id").cast("bigint"), text.cast("binary").alias("text")))
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str) -> tuple[DataFrame, np.dtype]:
+def tokenize(
+    docs: DataFrame, tokenizer_path: str, match_special: bool = False
+) -> tuple[DataFrame, np.dtype]:
     """Each row's ``doc_id`` and packed ``ids``, and the narrowest type that holds an id.
 
-    No special token is added, and the string of one inside a text is ordinary text. Executors get
-    the tokenizer by broadcast and need not see its file.
+    No special token is added. The string of one inside a text is ordinary text, or with
+    ``match_special`` that token. The tokenizer is broadcast, so executors need not see its file.
     """
-    definition = storage.read_bytes(docs.sparkSession, tokenizer_path).decode()
-    id_type = np.dtype("<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 2**16 else "<u4")
-    encode = partial(_encode_batches, docs.sparkSession.sparkContext.broadcast(definition), id_type)
-    return valid_texts(docs).mapInArrow(encode, "doc_id BIGINT, ids BINARY"), id_type
+    definition = storage.read_text(docs.sparkSession, tokenizer_path)
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    encode = partial(_encode_batches, shared, match_special)
+    tokens = valid_texts(docs).mapInArrow(encode, "doc_id BIGINT, ids BINARY")
+    return tokens, id_type_for(Tokenizer.from_str(definition).get_vocab_size())
+
+
+def id_type_for(n_ids: int) -> np.dtype:
+    """The narrowest type that holds the ids of a vocabulary."""
+    return np.dtype("<u2" if n_ids <= 2**16 else "<u4")
+
+
+class TextEncoder:
+    """Gives a tokenizer's own ids inside a task.
+
+    Where its way of splitting is known, texts are encoded word by word and words are remembered.
+    """
+
+    def __init__(self, definition: str, match_special: bool):
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = not match_special
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.id_type = id_type_for(tokenizer.get_vocab_size())
+        normalize = _plain_word_normalizer(tokenizer)
+        self._can_cut = _certain_cuts() & (normalize is not None)
+        if normalize is _lower_cased:
+            self._can_cut[ord("\n"), :0x80] = True
+        for token in tokenizer.get_added_tokens_decoder().values():
+            codes = list(token.content.encode())
+            self._can_cut[codes[:-1], codes[1:]] = False
+        self._memo = SegmentMemo(partial(_encode_segments, tokenizer, self.id_type, normalize))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets between which each text's lie."""
+        packed, offsets = flat_bytes(self.encode_packed(texts))
+        return packed.view(self.id_type), offsets // self.id_type.itemsize
+
+    def encode_packed(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as one binary value."""
+        data, offsets = flat_bytes(texts)
+        # A Latin letter of two bytes ends a word wherever one of a single byte would.
+        firsts = np.flatnonzero(data[:-2] - np.uint8(0xC3) < 6)
+        ends = firsts[~np.isin(data[firsts + 1], list("×÷İ".encode()))] + 2
+        word_ends = ends[self._can_cut[ord("a"), data[ends]]]
+        return self._memo.encode(data, offsets, self._can_cut, word_ends)
+
+    def token_bytes(self) -> list[bytes]:
+        """What each id of a byte-level vocabulary stands for."""
+        byte_of = {ord(letter): code for code, letter in enumerate(BYTE_SPELLING)}
+        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return [(entry or "").translate(byte_of).encode("latin-1", "replace") for entry in entries]
 
 
 def _encode_batches(
-    definition: Broadcast, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+    definition: Broadcast, match_special: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    # Spark already runs one task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if _splits_like_plain_bytes(tokenizer):
-        memo = SegmentMemo(partial(_encode_segments, tokenizer, id_type))
-        can_cut = _byte_level_cuts()
-    else:
-        memo = SegmentMemo(partial(_encode_texts, tokenizer, id_type))
-        can_cut = np.zeros((256, 256), bool)
+    encoder = TextEncoder(definition.value, match_special)
     for batch in text_slices(batches):
-        ids = memo.encode(*flat_bytes(batch["text"]), can_cut)
+        ids = encoder.encode_packed(batch["text"])
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
 
-def _splits_like_plain_bytes(tokenizer: Tokenizer) -> bool:
-    """Whether texts reach the model unchanged, split only by the usual byte-level pattern."""
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    return (
-        tokenizer.normalizer is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+def _plain_word_normalizer(tokenizer: Tokenizer) -> Callable[[str], str] | None:
+    """What becomes of plain words before the model, if texts are split in a known way."""
+    normalizer, splitter = (
+        json.loads(step.__getstate__()) if step else {}
+        for step in (tokenizer.normalizer, tokenizer.pre_tokenizer)
     )
+    for token in tokenizer.get_added_tokens_decoder().values():
+        needs_context = token.lstrip or token.rstrip or token.single_word
+        stands_out = token.content.isascii() and not PLAIN_WORD.fullmatch(token.content)
+        if needs_context or (normalizer and token.normalized) or not (token.special and stands_out):
+            return None
+    if not normalizer and splitter.get("use_regex") and not splitter.get("add_prefix_space"):
+        return str
+    steps = normalizer.get("normalizers"), splitter.get("pretokenizers")
+    return _lower_cased if steps == (LOWER_CASING, WORD_SPLITTING) else None
+
+
+def _lower_cased(words: str) -> str:
+    return words.lower().replace(" ", "")
 
 
-def _byte_level_cuts() -> np.ndarray:
-    """Pairs of bytes between which that pattern always splits, whatever stands around them."""
+def _certain_cuts() -> np.ndarray:
+    """Pairs of bytes between which both known patterns split, whatever stands around them."""
     codes = np.arange(256)
     letter = np.array([bytes([code]).isalpha() for code in codes])
     visible = (codes > 0x20) & (codes < 0x7F)
@@ -94,22 +164,22 @@ def _byte_level_cuts() -> np.ndarray:
     return np.outer(letter, (codes < 0x80) & ~letter) | np.outer(not_space, space)
 
 
-def _encode_segments(tokenizer: Tokenizer, id_type: np.dtype, segments: list[bytes]) -> list[bytes]:
-    """Plain words go straight to the model, which spells unprintable bytes from U+0100 on."""
-    unprintable = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-    spelling = "".join(
-        chr(0x100 + unprintable.index(code) if code in unprintable else code) for code in range(256)
-    )
-    merge, packed = tokenizer.model.tokenize, []
-    for segment in segments:
-        if PLAIN_WORD.fullmatch(segment):
-            ids = [token.id for token in merge(segment.decode("latin-1").translate(spelling))]
+def _encode_segments(
+    tokenizer: Tokenizer,
+    id_type: np.dtype,
+    normalize: Callable[[str], str] | None,
+    segments: list[bytes],
+) -> list[bytes]:
+    """Plain words are normalised and spelled all at once, and go straight to the model."""
+    texts = list(map(bytes.decode, segments))
+    is_plain = [bool(normalize and PLAIN_WORD.fullmatch(text)) for text in texts]
+    joined = (normalize or str)("|".join(compress(texts, is_plain)))
+    spelled, _ = codecs.charmap_decode(joined.encode(), "strict", BYTE_SPELLING)
+    merged, packed = map(tokenizer.model.tokenize, spelled.split("|")), []
+    for text, plain in zip(texts, is_plain):
+        if plain:
+            ids = [token.id for token in next(merged)]
         else:
-            ids = tokenizer.encode(segment.decode(), add_special_tokens=False).ids
-        packed.append(struct.pack(f"<{len(ids)}{id_type.char}", *ids))
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        packed.append(array(id_type.char, ids).tobytes())
     return packed
-
-
-def _encode_texts(tokenizer: Tokenizer, id_type: np.dtype, texts: list[bytes]) -> list[bytes]:
-    encoded = (tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts)
-    return [np.array(encoding.ids, id_type).tobytes() for encoding in encoded]

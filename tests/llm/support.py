@@ -2,6 +2,10 @@
 
 import random
 
+from tokenizers import Tokenizer
+
+from cardloom.llm.jobs import PACKING_VOCABULARY
+from cardloom.llm.tokenizing import vocabulary_path
 from cardloom.sources.tables import literal_table
 
 DOCUMENTS = "doc_id BIGINT, text STRING"
@@ -29,6 +33,17 @@ def passage(seed, n_words):
     return " ".join(prose(seed, n_words))
 
 
+def local_path(file_name):
+    return vocabulary_path(file_name).removeprefix("file://")
+
+
+def library_ids(texts, file_name=PACKING_VOCABULARY, match_special=False):
+    """The ids that the tokenizer library gives for each whole text."""
+    tokenizer = Tokenizer.from_file(local_path(file_name))
+    tokenizer.encode_special_tokens = not match_special
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def uses_python(df):
     plan = df._jdf.queryExecution().executedPlan().toString()
     return any(word in plan for word in ("Python", "Pandas", "Arrow"))

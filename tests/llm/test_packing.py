@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from cardloom.llm import jobs
 from cardloom.llm.packing import (
@@ -18,30 +17,28 @@ from cardloom.llm.packing import (
 )
 from cardloom.llm.tokenizing import tokenize, vocabulary_path
 from cardloom.sources.tables import read_table
-from tests.llm.support import documents, passage, with_clashing_columns
+from tests.llm.support import documents, library_ids, passage, with_clashing_columns
 from tests.support import rows_of
 
 SMALL = Tiers((4, 16, 64), step_tokens=256, slack=0)
 
 
-def plain_ids(texts, file_name=jobs.PACKING_VOCABULARY):
-    tokenizer = Tokenizer.from_file(vocabulary_path(file_name).removeprefix("file://"))
-    tokenizer.encode_special_tokens = True
-    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-
-
 def pack(docs, **options):
     return pack_documents(docs, vocabulary_path(jobs.PACKING_VOCABULARY), 1, **options)
 
 
-@pytest.mark.parametrize("file_name", [jobs.PACKING_VOCABULARY, "word_bpe_49k.json"])
-def test_ids_equal_those_of_the_tokenizer(spark, file_name):
+@pytest.mark.parametrize("match_special", [False, True])
+@pytest.mark.parametrize("file_name", [jobs.PACKING_VOCABULARY, jobs.WORD_VOCABULARY])
+def test_ids_equal_those_of_the_tokenizer(spark, file_name, match_special):
     draw = random.Random(0)
     pieces = [*"ab sT'd 19.,\n\t\r\x0b\x00\x1cé\x85\xa0à   　語😀", "'ll", "<|endoftext|>"]
+    pieces += [*"İÉǅΣß\u0301\u0338\u212a<=", "<|startoftext|>", "<|ENDOFTEXT|>", "'S"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(4000)] + [None]
-    tokens, id_type = tokenize(documents(spark, enumerate(texts)), vocabulary_path(file_name))
+    texts += [f"a{chr(code)}b {chr(code)}" for code in range(0x250)]
+    docs = documents(spark, enumerate(texts))
+    tokens, id_type = tokenize(docs, vocabulary_path(file_name), match_special)
     found = [np.frombuffer(ids, id_type).tolist() for _, ids in sorted(tokens.collect())]
-    assert found == plain_ids(texts, file_name)
+    assert found == library_ids(texts, file_name, match_special)
 
 
 @settings(deadline=None)
@@ -74,7 +71,7 @@ def test_steps_cost_about_the_same():
 
 def test_the_stored_documents_are_packed_whole_with_little_padding(spark, small_dir):
     docs = read_table(spark, small_dir, "documents").collect()
-    ids = {d.doc_id: own + [1] for d, own in zip(docs, plain_ids(doc.text for doc in docs))}
+    ids = {d.doc_id: own + [1] for d, own in zip(docs, library_ids(doc.text for doc in docs))}
     pieces = jobs.document_packing(spark, small_dir).collect()
     done, filled = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
@@ -99,7 +96,7 @@ def test_odd_rows_and_assembled_sequences(spark):
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         assert ids[sequence.n_tokens :] == [7] * (sequence.context_size - sum(sequence.lengths))
         packed += ids[: sequence.n_tokens]
-    assert sorted(packed) == sorted(sum(plain_ids(text for _, text in rows), [1] * len(rows)))
+    assert sorted(packed) == sorted(sum(library_ids(text for _, text in rows), [1] * len(rows)))
     assert {doc_id for row in sequences for doc_id in row.doc_ids} == {1, 2, 3, 4, None}
 
 

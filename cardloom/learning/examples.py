@@ -49,9 +49,9 @@ class Examples:
         """Prepare rows that all have a label and finite features.
 
         Beyond ``bound`` rows, that many are drawn by a seeded hash of ``key``, each class in
-        proportion. Bootstrap samples are drawn by position, so the rows are partitioned by their
-        number, sorted and checkpointed: neither the input order, the cluster's size nor a lost
-        executor changes the fitted model. ``n_bins`` lets a tree split between any two values.
+        proportion and none left out. Bootstrap samples are drawn by position, so the rows are
+        partitioned by their number, sorted and checkpointed: neither the input order, the cluster's
+        size nor a lost executor changes the fit. ``n_bins`` lets a tree cut between any two values.
         """
         drawn, counts = stratified_sample(df, key, label, bound.of(df.sparkSession))
         if not counts:
@@ -59,21 +59,27 @@ class Examples:
         n_rows = sum(counts.values())
         # Rare classes come last, so a fold that lacks one leaves no gap in the numbers.
         classes = sorted(counts, key=counts.get, reverse=True)
-        class_no = map_values(column(label), {c: float(i) for i, c in enumerate(classes)})
-        # Stating the number of classes spares each fit a pass; Spark insists on at least two.
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-
         rows = checkpoint(
             drawn.repartition(math.ceil(n_rows / PARTITION_ROWS), key)
             .sortWithinPartitions(key)
-            .select(
-                key,
-                array_to_vector(feature_array(features)).alias(VECTOR),
-                class_no.alias(CLASS_NO, metadata=metadata),
-            )
+            .select(key, *_vector_and_class(features, label, classes))
         )
         values = rows.select(F.posexplode(vector_to_array(VECTOR))).distinct()
         most_values = values.groupBy("pos").count().agg(F.max("count")).first()[0]
         # With fewer bins than the root of the rows, Spark would look for values in a sample only.
         n_bins = max(most_values, math.isqrt(n_rows) + 1)
         return cls(rows, key, list(features), classes, recorded_features(df), n_rows, n_bins)
+
+    def encode(self, df: DataFrame, label: str) -> DataFrame:
+        """Other rows in the layout of these; a class that the examples lack gets the number -1."""
+        return df.select(self.key, *_vector_and_class(self.features, label, self.classes))
+
+
+def _vector_and_class(features: Sequence[str], label: str, classes: Sequence[int]) -> list[Column]:
+    class_no = map_values(column(label), {c: float(i) for i, c in enumerate(classes)})
+    # Stating the number of classes spares each fit a pass; Spark insists on at least two.
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+    return [
+        array_to_vector(feature_array(features)).alias(VECTOR),
+        F.coalesce(class_no, F.lit(-1.0)).alias(CLASS_NO, metadata=metadata),
+    ]

@@ -19,6 +19,7 @@ from cardloom.operators.cleaning import all_finite
 from cardloom.operators.encoding import Feature
 from cardloom.operators.quality import require_columns
 from cardloom.sources import storage
+from cardloom.sources.releases import current_release, new_release
 
 PIPELINE_FOLDER = "pipeline"
 DESCRIPTION_FILE = "model.json"
@@ -59,33 +60,34 @@ class Model:
         return dict(zip(self.features, shares.tolist()))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model at ``path``.
-
-        The description is emptied first and written last, so an interrupted save cannot be loaded.
-        """
+        """Replace the model at ``path``. Until the save is complete, the earlier one is loaded."""
         description = {
             "recipe": self.recipe.as_dict(),
             "features": self.features,
             "classes": self.classes,
             "origins": self.origins,
         }
-        pipeline_path = storage.claim(spark, path, PIPELINE_FOLDER)
-        storage.write_text(spark, f"{path}/{DESCRIPTION_FILE}", "")
-        self.pipeline.write().overwrite().save(pipeline_path)
-        storage.write_text(spark, f"{path}/{DESCRIPTION_FILE}", json.dumps(description, indent=2))
+        with new_release(spark, path) as folder:
+            self.pipeline.save(f"{folder}/{PIPELINE_FOLDER}")
+            text = json.dumps(description, indent=2)
+            storage.write_text(spark, f"{folder}/{DESCRIPTION_FILE}", text)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether a save at ``path`` has finished."""
-        description = f"{path}/{DESCRIPTION_FILE}"
-        return storage.exists(spark, description) and bool(storage.read_text(spark, description))
+        folder = current_release(spark, path, DESCRIPTION_FILE) or path
+        return storage.exists(spark, f"{folder}/{DESCRIPTION_FILE}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Model":
-        """Read a saved model, or fail with a message that names ``path``."""
+        """Read the model last saved at ``path``, or fail with a message that names it.
+
+        The path may also be that of one release, to go back to an earlier model.
+        """
+        folder = current_release(spark, path, DESCRIPTION_FILE) or path
         try:
-            description = json.loads(storage.read_text(spark, f"{path}/{DESCRIPTION_FILE}"))
-            pipeline = PipelineModel.load(f"{path}/{PIPELINE_FOLDER}")
+            description = json.loads(storage.read_text(spark, f"{folder}/{DESCRIPTION_FILE}"))
+            pipeline = PipelineModel.load(f"{folder}/{PIPELINE_FOLDER}")
             recipe = Recipe.of(**description["recipe"])
             origins = {n: Feature(*origin) for n, origin in description.get("origins", {}).items()}
             return cls(pipeline, recipe, description["features"], description["classes"], origins)

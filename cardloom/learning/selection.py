@@ -1,21 +1,46 @@
-"""Comparing recipes by cross-validated accuracy.
+"""Comparing recipes by cross-validated accuracy, with fits and scoring passes shared among them.
 
-Spark's ``CrossValidator`` varies the parameters of one estimator and keeps only mean scores. Here
-whole recipes compete, each fold's score is kept, and all fits run side by side as Spark jobs.
+Spark's ``CrossValidator`` fits every candidate from scratch and keeps only mean scores. Here
+
+- each preprocessor is fitted once for each fold, and its output serves all later candidates;
+- trees and forests that differ only in their size and depth, or in a scaler that keeps the order of
+  values, are cuts of one fit, and all those fits grow together (``tree_growth``);
+- the other classifiers are fitted side by side, and scored in one pass over each prepared fold.
+
+The folds cover all rows. Only what a fit learns from is bounded; every row of a fold is scored.
 """
 
+import math
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from operator import or_
 from statistics import fmean
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardloom import limits
 from cardloom.errors import EmptyDatasetError
 from cardloom.learning.examples import Examples
-from cardloom.learning.recipes import CLASS_NO, PREDICTED_NO, RARITY_FOREST, SCALED_FOREST, Recipe
-from cardloom.operators.splitting import stratified_folds
+from cardloom.learning.recipes import (
+    CLASS_NO,
+    FULL_DEPTH,
+    PREDICTED_NO,
+    PREPROCESSORS,
+    RARITY_FOREST,
+    SCALED_FOREST,
+    VECTOR,
+    Recipe,
+)
+from cardloom.learning.tree_growth import Binned, Cut, count_correct, grow
+from cardloom.learning.tree_nodes import Growth
+from cardloom.operators.splitting import SEED, stratified_folds
 from cardloom.session import CONCURRENT_ACTIONS, run_together
+from cardloom.workspace import checkpoint
 
 STANDARD_CANDIDATES = (
     RARITY_FOREST,
@@ -24,6 +49,22 @@ STANDARD_CANDIDATES = (
     Recipe.of("decision_tree", maxDepth=8, minInstancesPerNode=10),
 )
 
+# The settings that trees grown together can have, with Spark's defaults for a single tree.
+TREE_DEFAULTS = {
+    "numTrees": 1,
+    "maxDepth": 5,
+    "featureSubsetStrategy": "auto",
+    "minInstancesPerNode": 1,
+    "impurity": "gini",
+    "bootstrap": False,
+    "seed": SEED,
+}
+SHARED_SETTINGS = {
+    "decision_tree": TREE_DEFAULTS,
+    "random_forest": TREE_DEFAULTS | {"numTrees": 20, "bootstrap": True},
+}
+ORDER_KEEPING = ("min_max", "standard", "max_abs")
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -44,24 +85,158 @@ def best_first(trials: Iterable[Trial]) -> list[Trial]:
     return sorted(trials, key=lambda trial: (-trial.accuracy, trial.recipe.describe()))
 
 
-class CrossValidation:
-    """Fixed stratified folds of some examples, on which any number of recipes can be scored."""
+@dataclass(frozen=True, eq=False)
+class Fold:
+    """The ``examples`` drawn from the other folds, and all ``held_out`` rows of this one."""
+
+    examples: Examples
+    held_out: DataFrame
+    n_held_out: int
+
+    def prepared(self, preprocessor: str) -> "Fold":
+        """Both sides as they leave a preprocessor that is fitted on the examples alone."""
+        step = PREPROCESSORS[preprocessor](inputCol=VECTOR, outputCol="_prepared")
+        fitted = Pipeline(stages=[step]).fit(self.examples.rows)
+        columns = self.examples.key, F.col("_prepared").alias(VECTOR), CLASS_NO
+        examples, held_out = (
+            fitted.transform(rows).select(*columns) for rows in (self.examples.rows, self.held_out)
+        )
+        return Fold(replace(self.examples, rows=checkpoint(examples)), held_out, self.n_held_out)
+
+    @cached_property
+    def binned(self) -> tuple[Binned, Binned]:
+        """Both sides in the bins of the examples."""
+        fit = Binned.of(self.examples)
+        return fit, Binned.at(fit.edges, self.held_out, self.examples.key, self.n_held_out)
+
+    def fit(self, recipe: Recipe) -> PipelineModel:
+        """Fit the classifier of a recipe whose preprocessor has been applied."""
+        bare = recipe.but(preprocessor="none")
+        return bare.pipeline(self.examples.n_bins, CONCURRENT_ACTIONS).fit(self.examples.rows)
+
+    def count_correct(self, models: Sequence[PipelineModel]) -> Sequence[int]:
+        """How many held-out rows each model gets right, from one pass."""
+        rows, names = self.held_out, [f"_is_right_{number}" for number in range(len(models))]
+        for name, model in zip(names, models):
+            is_right = F.col(PREDICTED_NO) == F.col(CLASS_NO)
+            rows = model.transform(rows).withColumn(name, is_right).drop(PREDICTED_NO)
+        return rows.select(*map(F.count_if, names)).first()
 
-    def __init__(self, examples: Examples, n_folds: int):
-        if examples.n_rows < n_folds:
-            raise EmptyDatasetError(f"{examples.n_rows} rows cannot fill {n_folds} folds.")
-        self._rows = stratified_folds(examples.rows, examples.key, CLASS_NO, n_folds)
-        self._folds, self._n_bins = range(n_folds), examples.n_bins
+
+class CrossValidation:
+    """Fixed stratified folds of all labelled rows, on which any number of recipes can be scored.
+
+    A fit learns from at most ``bound`` rows of the other folds, with every class among them.
+    """
+
+    def __init__(
+        self,
+        df: DataFrame,
+        key: str,
+        features: Sequence[str],
+        label: str,
+        n_folds: int = 5,
+        bound: limits.Limit = limits.FIT_ROWS,
+    ):
+        rows = checkpoint(stratified_folds(df, key, label, n_folds))
+        sizes = dict(rows.groupBy("fold").count().collect())
+        if len(sizes) < n_folds:
+            raise EmptyDatasetError(f"{sum(sizes.values())} rows cannot fill {n_folds} folds.")
+
+        def cut(number: int) -> Fold:
+            is_held_out = F.col("fold") == number
+            examples = Examples.of(rows.where(~is_held_out), key, features, label, bound)
+            held_out = checkpoint(examples.encode(rows.where(is_held_out), label))
+            return Fold(examples, held_out, sizes[number])
+
+        self._run = partial(run_together, df.sparkSession)
+        self.folds: list[Fold] = self._run(partial(cut, number) for number in range(n_folds))
+        self._prepared = {"none": self.folds}
 
     def score(self, recipes: Sequence[Recipe]) -> list[Trial]:
-        """Fit every recipe once for each fold, and test it on the fold that it has not seen."""
-        fits = [partial(self._accuracy, recipe, fold) for recipe in recipes for fold in self._folds]
-        scores = iter(run_together(self._rows.sparkSession, fits))
-        return [Trial(recipe, tuple(next(scores) for _ in self._folds)) for recipe in recipes]
-
-    def _accuracy(self, recipe: Recipe, fold: int) -> float:
-        is_held_out = F.col("fold") == fold
-        pipeline = recipe.pipeline(self._n_bins, CONCURRENT_ACTIONS)
-        fitted = pipeline.fit(self._rows.where(~is_held_out))
-        is_right = (F.col(PREDICTED_NO) == F.col(CLASS_NO)).cast("int")
-        return fitted.transform(self._rows.where(is_held_out)).agg(F.avg(is_right)).first()[0]
+        """Each recipe's accuracy on every fold, when fitted on rows of the other folds."""
+        trees = [recipe for recipe in recipes if _can_grow_together(recipe)]
+        others = [recipe for recipe in recipes if recipe not in trees]
+        self._prepare({*map(_before_trees, trees), *(recipe.preprocessor for recipe in others)})
+        kinds = partial(self._score_trees, trees), partial(self._score_others, others)
+        found = or_(*self._run(kinds))
+        return [Trial(recipe, tuple(found[recipe])) for recipe in recipes]
+
+    def _prepare(self, preprocessors: set[str]) -> None:
+        missing = preprocessors - self._prepared.keys()
+        done = iter(self._run(partial(f.prepared, name) for name in missing for f in self.folds))
+        self._prepared |= {name: [next(done) for _ in self.folds] for name in missing}
+
+    def _score_trees(self, recipes: Sequence[Recipe]) -> dict[Recipe, list[float]]:
+        families: dict[Recipe, dict[Recipe, Cut]] = defaultdict(dict)
+        for recipe in recipes:
+            settings = SHARED_SETTINGS[recipe.classifier] | dict(recipe.settings)
+            cut = Cut(settings.pop("numTrees"), settings.pop("maxDepth"))
+            if settings["featureSubsetStrategy"] == "auto":
+                settings["featureSubsetStrategy"] = "sqrt" if cut.n_trees > 1 else "all"
+            families[Recipe.of("random_forest", _before_trees(recipe), **settings)][recipe] = cut
+        fits = [(f, fold) for f in families for fold in self._prepared[f.preprocessor]]
+        if not fits:
+            return {}
+        self._run(partial(getattr, fold, "binned") for fold in {fold for _, fold in fits})
+
+        cuts = {family: sorted(set(members.values())) for family, members in families.items()}
+        forests = grow([(fold.binned[0], _growth(f, cuts[f], fold)) for f, fold in fits])
+        n_correct = count_correct(forests, [(fold.binned[1], cuts[f]) for f, fold in fits])
+        accuracies = defaultdict(list)
+        for number, (family, fold) in enumerate(fits):
+            for recipe, cut in families[family].items():
+                accuracies[recipe].append(n_correct[number, cut] / fold.n_held_out)
+        return accuracies
+
+    def _score_others(self, recipes: Sequence[Recipe]) -> dict[Recipe, list[float]]:
+        on_fold = defaultdict(list)
+        for recipe in dict.fromkeys(recipes):
+            for fold in self._prepared[recipe.preprocessor]:
+                on_fold[fold].append(recipe)
+        fits = [(fold, recipe) for fold, own in on_fold.items() for recipe in own]
+        models = dict(zip(fits, self._run(partial(fold.fit, recipe) for fold, recipe in fits)))
+        passes = [
+            partial(fold.count_correct, [models[fold, recipe] for recipe in own])
+            for fold, own in on_fold.items()
+        ]
+        accuracies = defaultdict(list)
+        for (fold, own), counts in zip(on_fold.items(), self._run(passes)):
+            for recipe, n_correct in zip(own, counts):
+                accuracies[recipe].append(n_correct / fold.n_held_out)
+        return accuracies
+
+
+def _before_trees(recipe: Recipe) -> str:
+    return "none" if recipe.preprocessor in ORDER_KEEPING else recipe.preprocessor
+
+
+def _can_grow_together(recipe: Recipe) -> bool:
+    """Any other setting or value is left to Spark's own classifier, to honour or to refuse."""
+    known = SHARED_SETTINGS.get(recipe.classifier, {})
+    settings = known | dict(recipe.settings)
+    return (
+        0 < len(known) == len(settings)
+        and 0 <= settings["maxDepth"] <= FULL_DEPTH
+        and min(settings["numTrees"], settings["minInstancesPerNode"]) >= 1
+        and settings["impurity"] in ("gini", "entropy")
+        and bool(re.fullmatch(r"auto|all|sqrt|0\.0*[1-9]\d*", settings["featureSubsetStrategy"]))
+    )
+
+
+def _growth(family: Recipe, cuts: Sequence[Cut], fold: Fold) -> Growth:
+    """The smallest forest of a family that holds all the cuts."""
+    settings, n_features = dict(family.settings), len(fold.binned[0].edges)
+    strategy = settings["featureSubsetStrategy"]
+    named = {"all": n_features, "sqrt": math.sqrt(n_features)}
+    return Growth(
+        *map(max, zip(*cuts)),
+        features_per_node=math.ceil(named.get(strategy) or float(strategy) * n_features),
+        min_leaf=settings["minInstancesPerNode"],
+        impurity=settings["impurity"],
+        bootstrap=settings["bootstrap"],
+        seed=settings["seed"],
+        n_features=n_features,
+        n_bins=fold.examples.n_bins,
+        n_classes=len(fold.examples.classes),
+    )

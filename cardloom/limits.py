@@ -30,7 +30,7 @@ class Limit(NamedTuple):
 CLASSES = Limit("spark.cardloom.maxClasses", 1_000)
 INDICATOR_COLUMNS = Limit("spark.cardloom.maxIndicatorColumns", 5_000)
 
-# Beyond these numbers of labelled rows, fits learn from a stratified sample. Fully grown trees are
-# as large as their data and lie in one process, and an evolutionary search makes 400 fits.
+# Beyond these numbers of labelled rows, a fit learns from a stratified sample; all rows are scored.
+# Fully grown trees are as large as their data, and an evolutionary search grows thousands of them.
 FIT_ROWS = Limit("spark.cardloom.maxFitRows", 100_000)
-SEARCH_ROWS = Limit("spark.cardloom.maxSearchRows", 1_000)
+SEARCH_ROWS = Limit("spark.cardloom.maxSearchRows", 10_000)

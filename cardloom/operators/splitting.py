@@ -67,15 +67,21 @@ def stratified_folds(
 def stratified_sample(
     df: DataFrame, key: str, label: str, max_rows: int, seed: int = SEED
 ) -> tuple[DataFrame, ClassCounts]:
-    """At most ``max_rows`` rows of a labelled table, each class in proportion, and their counts."""
+    """At most ``max_rows`` rows of a labelled table, each class in proportion, and their counts.
+
+    Every class keeps a row. The largest quota pays for it, unless there are more classes than rows.
+    """
     counts = class_counts(df, label)
     total = sum(counts.values())
     if total <= max_rows:
         return df, counts
     quotas = proportional_quotas(counts, Fraction(max_rows, total))
+    for rare in [c for c, n in quotas.items() if not n]:
+        largest = max(quotas, key=quotas.get)
+        quotas |= {largest: max(quotas[largest] - 1, 1), rare: 1}
     sizes = {c: [quotas[c], n - quotas[c]] for c, n in counts.items()}
     is_drawn = _part_number(df, _lot("fit", key, seed), column(label), sizes) == 0
-    return df.where(is_drawn), {c: n for c, n in quotas.items() if n}
+    return df.where(is_drawn), quotas
 
 
 def sample_rows(df: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom import limits
-from cardloom.cards.features import LABEL
+from cardloom.cards.features import KEY, LABEL, feature_columns
 from cardloom.learning.evolution import Search
 from cardloom.learning.recipes import Recipe
 from cardloom.learning.selection import STANDARD_CANDIDATES, CrossValidation, Trial, best_first
@@ -14,8 +14,9 @@ from cardloom.operators.metrics import evaluate
 from cardloom.operators.splitting import TEST, TRAIN
 from cardloom.plans import training
 from cardloom.registry import job
+from cardloom.session import run_together
 from cardloom.sources.tables import literal_table, write_table
-from cardloom.workspace import output_folder
+from cardloom.workspace import checkpoint, output_folder
 
 N_LISTED = 3
 RANKING = (
@@ -34,7 +35,9 @@ def cross_validated_model_ranking(
 ) -> DataFrame:
     """Compare a fixed set of classifiers, list the best three, and refit and save the winner.
 
-    Writes every candidate's score to ``candidate_scores``.
+    Writes every candidate's score to ``candidate_scores``, and the winner's ``model`` with its
+    held-out ``metrics`` and ``class_report``. The folds cover all training rows; each fit learns
+    from up to ``spark.cardloom.maxFitRows`` of them.
     """
     ranking = _choose(
         spark, data_dir, out_dir, n_folds, limits.FIT_ROWS, lambda folds: folds.score(candidates)
@@ -53,9 +56,10 @@ def evolutionary_model_search(
 ) -> DataFrame:
     """Evolve preprocessor and classifier combinations, list the best three and save the winner.
 
-    Writes every candidate's score, with the generation that bred it, to ``candidate_scores``. The
-    default settings try eighty candidates, each on up to ``spark.cardloom.maxSearchRows`` training
-    rows. The winner is then fitted like any other model, and tested on every held-out row.
+    Writes what :func:`cross_validated_model_ranking` does, with the generation that bred each
+    candidate. The default settings try eighty, and score each on all training rows. A fit for one
+    fold learns from up to ``spark.cardloom.maxSearchRows`` rows of the others. The winner is then
+    fitted like any other model, and tested on every held-out row.
     """
     search = Search(population, generations)
     return _choose(
@@ -74,12 +78,20 @@ def _choose(
     out_dir = output_folder(spark, out_dir)
     rows = training.hold_out(training.read_training_table(spark, data_dir))
     train = rows.where(F.col("split") == TRAIN)
-    examples = training.card_examples(train, bound)
-    trials = best_first(compete(CrossValidation(examples, n_folds)))
+    folds = CrossValidation(train, KEY, feature_columns(train), LABEL, n_folds, bound)
+    trials = best_first(compete(folds))
+    n_train = sum(fold.n_held_out for fold in folds.folds)
 
-    winner, n_train = training.fit_cards(trials[0].recipe, train), train.count()
-    winner.save(spark, f"{out_dir}/{training.MODEL_NAME}")
-    held_out = evaluate(winner.predict(rows.where(F.col("split") == TEST)), LABEL, "predicted")
+    winner = training.fit_cards(trials[0].recipe, train)
+    predictions = checkpoint(training.predict_cards(winner, rows.where(F.col("split") == TEST)))
+    held_out, _, _ = run_together(
+        spark,
+        [
+            lambda: evaluate(predictions, "label", "predicted"),
+            lambda: training.write_evaluation(predictions, out_dir),
+            lambda: winner.save(spark, f"{out_dir}/{training.MODEL_NAME}"),
+        ],
+    )
 
     lines = [
         (

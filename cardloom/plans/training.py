@@ -9,7 +9,6 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom import limits
 from cardloom.cards.features import KEY, LABEL, encode_for_model, feature_columns
 from cardloom.learning.examples import Examples, feature_array
 from cardloom.learning.model import Model
@@ -133,10 +132,9 @@ def set_aside_unusable(table: DataFrame, out_dir: str) -> None:
     write_tables({"unusable_rows": table.where(~usable), "row_counts": counts}, out_dir)
 
 
-def card_examples(table: DataFrame, bound: limits.Limit = limits.FIT_ROWS) -> Examples:
+def card_examples(table: DataFrame) -> Examples:
     """The usable rows of a feature table as training examples."""
-    usable = table.where(is_usable(table))
-    return Examples.of(usable, KEY, feature_columns(table), LABEL, bound)
+    return Examples.of(table.where(is_usable(table)), KEY, feature_columns(table), LABEL)
 
 
 def fit_cards(recipe: Recipe, table: DataFrame) -> Model:

@@ -24,6 +24,7 @@ from cardloom.learning.selection import STANDARD_CANDIDATES, CrossValidation, Tr
 from cardloom.plans import end_to_end, model_search, monitoring, processing, training
 from cardloom.schemas import TABLES
 from cardloom.session import session_settings
+from cardloom.sources import storage
 from cardloom.sources.tables import literal_table, read_table, write_table
 from cardloom.sources.versioned import read_versioned
 from tests.support import by_key, rows_of
@@ -105,6 +106,27 @@ class TestModel:
         with pytest.raises(MissingColumnError, match="year"):
             loaded.predict(cards.drop("year"))
 
+    @pytest.mark.parametrize("stop_at", ["model.json", ".commit"])
+    def test_an_interrupted_save_leaves_the_earlier_model(self, spark, cards, out_dir, stop_at):
+        def write_or_stop(spark, path, text):
+            if path.endswith(stop_at):
+                raise OSError("stopped")
+            storage.write_bytes(spark, path, text.encode())
+
+        def stopped_save(model):
+            with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+                patch.setattr(storage, "write_text", write_or_stop)
+                model.save(spark, out_dir)
+
+        old, new = (training.fit_cards(TREE.but(maxDepth=depth), cards) for depth in (1, 2))
+        stopped_save(old)
+        assert not Model.is_saved(spark, out_dir)
+        old.save(spark, out_dir)
+        stopped_save(new)
+        assert Model.load(spark, out_dir).pipeline.stages[-1].getMaxDepth() == 1
+        new.save(spark, out_dir)
+        assert Model.load(spark, out_dir).recipe == new.recipe
+
     def test_the_fit_does_not_depend_on_row_order(self, cards):
         shuffled = cards.orderBy(F.desc("row_id")).repartition(3)
         first, second = (training.fit_cards(SMALL_FOREST, rows) for rows in (cards, shuffled))
@@ -227,9 +249,9 @@ def test_importances_add_up_and_find_the_signal(spark, odd_dir):
 class TestModelSearch:
     def test_folds_are_scored_on_unseen_rows(self, spark):
         noise = spark.range(300).withColumn("label", F.pmod(F.hash("id"), 2))
-        folds = CrossValidation(Examples.of(noise, "id", ["id"], "label"), n_folds=3)
-        (memoriser,) = folds.score([TREE.but(maxDepth=20, maxBins=300)])
-        assert len(memoriser.fold_accuracies) == 3 and memoriser.accuracy < 0.62
+        folds = CrossValidation(noise, "id", ["id"], "label", n_folds=3)
+        for memoriser in folds.score([TREE.but(maxDepth=20, maxBins=300), TREE.but(maxDepth=20)]):
+            assert len(memoriser.fold_accuracies) == 3 and memoriser.accuracy < 0.62
 
     def test_ranking_saves_the_winner_and_all_scores(self, spark, odd_dir, out_dir):
         candidates = [TREE.but(preprocessor=name) for name in PREPROCESSORS]
@@ -241,6 +263,8 @@ class TestModelSearch:
         assert all(row.cv_accuracy == approx(fmean(row.fold_accuracies)) for row in scores)
         assert scores[0].test_accuracy > 0.7 and scores[1].test_accuracy is None
         assert Model.load(spark, f"{out_dir}/model").recipe.describe() == scores[0].candidate
+        overall = by_key(read_table(spark, out_dir, "class_report"))["weighted avg"]
+        assert overall.recall_score == approx(scores[0].test_accuracy)
 
     def test_evolution_improves_and_never_repeats_a_trial(self):
         def score(recipes):

@@ -1,7 +1,7 @@
 """Missing, non-finite and mapped values."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,18 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def distinct_names(names: Iterable[str], fold: Callable[[str], str] = str.lower) -> list[str]:
+    """Spark does not tell names apart by case, so a taken name gets ``__2``, ``__3``, ..."""
+    taken = {}
+    for plain in names:
+        name, attempt = plain, 1
+        while fold(name) in taken:
+            attempt += 1
+            name = f"{plain}__{attempt}"
+        taken[fold(name)] = name
+    return list(taken.values())
+
+
 def finite(value: Column) -> Column:
     """The number as a double, or null when it is NaN or infinite."""
     number = value.cast("double")

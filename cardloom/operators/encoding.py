@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom import limits
-from cardloom.functions.values import map_values
+from cardloom.functions.values import distinct_names, map_values
 from cardloom.operators.ranking import row_numbers
 from cardloom.operators.reshape import column_name
 from cardloom.workspace import stage
@@ -82,21 +82,12 @@ class MultiHotEncoder:
         return cls(prefixes, [Feature(s, v) for name in prefixes for s, _, v in rows if s == name])
 
     def columns(self) -> dict[str, Column]:
-        """The features as named columns, each with its source and value as column metadata.
-
-        Spark does not tell names apart by case, so a name that is taken gets ``__2``, ``__3``, ...
-        """
-        named, taken = {}, set()
-        for feature in self.features:
-            name = plain = self.prefixes[feature.source] + feature.value
-            attempt = 1
-            while name.lower() in taken:
-                attempt += 1
-                name = f"{plain}__{attempt}"
-            taken.add(name.lower())
-            flag = F.array_contains(feature.source, feature.value).cast("int")
-            named[name] = flag.alias(name, metadata=feature._asdict())
-        return named
+        """The features as columns of :func:`distinct_names`, with source and value as metadata."""
+        names = distinct_names(self.prefixes[source] + value for source, value in self.features)
+        return {
+            name: F.array_contains(*feature).cast("int").alias(name, metadata=feature._asdict())
+            for name, feature in zip(names, self.features)
+        }
 
     def flags(self) -> Column:
         """The features as one array."""

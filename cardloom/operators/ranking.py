@@ -50,27 +50,6 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str], name: st
     return numbered.withColumnRenamed("place_so_far", name).drop("place_total")
 
 
-def numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Land a file scan, with each row's place from 0 in a leading column; no row is shuffled.
-
-    Files count in name order, and the numbers do not depend on how they are split.
-    """
-    split = ["_file", "_split"]
-    rows = checkpoint(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
-    )
-    sizes = rows.groupBy(split).agg(F.count("*").alias("n"), F.max("_place").alias("last"))
-    shift = (F.col("rows_so_far") - 1 - F.col("last")).alias("_shift")
-    shifts = running_totals(sizes, [], split, rows=F.col("n")).select(*split, shift)
-    number = (F.col("_place") + F.col("_shift")).alias(name)
-    return attach(rows, shifts, split).select(number, "*").drop(*split, "_place", "_shift")
-
-
 def top_rows(df: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in a leading ``rank`` column."""
     best = df.orderBy(*order).limit(k)

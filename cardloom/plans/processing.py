@@ -8,17 +8,18 @@ from pyspark.sql.types import StringType, StructField
 
 from cardloom.cards import charts, features
 from cardloom.cards.features import KEY, LABEL, LIST_PREFIXES, MEASURES
-from cardloom.functions.values import column, whole_part
+from cardloom.functions.values import column, distinct_names, whole_part
 from cardloom.operators import profiling
 from cardloom.operators.cleaning import missing_to_null, numeric_columns
 from cardloom.operators.distribution import Distribution
-from cardloom.operators.encoding import MultiHotEncoder, list_vocabulary
+from cardloom.operators.encoding import MultiHotEncoder, list_vocabulary, recorded_features
 from cardloom.operators.splitting import TEST, TRAIN, stratified_split
 from cardloom.plans import profiles
 from cardloom.plans.splits import write_split
 from cardloom.registry import job
-from cardloom.session import run_together
+from cardloom.session import run_together, session_settings
 from cardloom.sources.csv_files import read_csv, write_csv
+from cardloom.sources.releases import new_release
 from cardloom.sources.tables import literal_table, read_table, write_table, write_tables
 from cardloom.workspace import checkpoint, output_folder
 
@@ -109,15 +110,18 @@ def processed_csv_export(
     """Export the feature table and its two sets as CSV, and add up each column as written.
 
     Writes ``processed.csv``, ``train.csv`` and ``test.csv`` without row ids, in the column order
-    that training expects. A text column's total is that of its lengths.
+    that training expects, as one release. A text column's total is that of its lengths.
     """
     out_dir = output_folder(spark, out_dir)
     cleaned = features.clean_metadata(read_table(spark, data_dir, "card_metadata"))
-    rows = missing_to_null(stratified_split(write_feature_table(cleaned, out_dir), KEY, LABEL))
-    schema = rows.drop(KEY, "split").schema
+    wide = write_feature_table(cleaned, out_dir)
+    rows = missing_to_null(stratified_split(wide, KEY, LABEL))
+    exact = {name: LIST_PREFIXES[s] + value for name, (s, value) in recorded_features(wide).items()}
+    header = distinct_names((exact.get(name, name) for name in wide.drop(KEY).columns), fold=str)
 
-    def export(name: str, wanted: Column) -> Row:
-        path = write_csv(rows.where(wanted).drop(KEY, "split"), out_dir, name)
+    def export(folder: str, name: str, wanted: Column) -> Row:
+        exported = rows.where(wanted).drop(KEY, "split").toDF(*header)
+        path, schema = write_csv(exported, folder, name), exported.schema
         return (
             read_csv(spark, path, schema, missing_words=())
             .select(
@@ -129,11 +133,17 @@ def processed_csv_export(
         )
 
     exports = {"processed": F.lit(True)} | {name: F.col("split") == name for name in (TRAIN, TEST)}
-    whole, train, test = run_together(spark, [partial(export, *item) for item in exports.items()])
+    with (
+        new_release(spark, out_dir, *(f"{name}.csv" for name in exports)) as folder,
+        # Two names in the header may differ only in case.
+        session_settings(spark, {"spark.sql.caseSensitive": "true"}),
+    ):
+        steps = [partial(export, folder, *item) for item in exports.items()]
+        whole, train, test = run_together(spark, steps)
     lines = [
         (at + 1, name, whole.n, whole.missing[at], whole.totals[at])
         + (train.n, test.n, train.totals[at], test.totals[at])
-        for at, name in enumerate(schema.names)
+        for at, name in enumerate(header)
     ]
     return literal_table(spark, lines, EXPORT_TOTALS)
 

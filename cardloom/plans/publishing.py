@@ -1,4 +1,7 @@
-"""The daily job that splits the raw records and publishes both sets as plain text cells."""
+"""The daily job that splits the raw records and publishes both sets as plain text cells.
+
+The two sets always change together, as one release of the output folder (see ``sources.releases``).
+"""
 
 from functools import partial, reduce
 
@@ -10,8 +13,10 @@ from cardloom.operators.splitting import TEST, TRAIN, random_split
 from cardloom.plans.ingest import read_dump
 from cardloom.registry import job
 from cardloom.session import run_together
-from cardloom.sources.csv_files import read_csv, write_csv
-from cardloom.sources.tables import read_table, write_table, write_tables
+from cardloom.sources import storage
+from cardloom.sources.csv_files import RECORD_NO, read_csv, read_csv_text, write_csv
+from cardloom.sources.releases import locate, new_release
+from cardloom.sources.tables import publish_tables, read_table, write_table
 from cardloom.workspace import output_folder, spread
 
 # The record fields that are published.
@@ -26,6 +31,8 @@ PUBLISHED_FIELDS = (
     "rarity",
     "image_uris",
 )
+SETS = (TRAIN, TEST)
+BATCH_ROWS = 1_000
 
 
 @job
@@ -59,24 +66,66 @@ def publish_sets(
     If either set is absent, neither table is touched.
     """
     schema = ", ".join([f"{key} BIGINT", *(f"{name} STRING" for name in PUBLISHED_FIELDS)])
-    sets = {
-        f"raw_{name}": read_csv(spark, f"{data_dir}/{name}.csv", schema, missing_words=())
-        for name in (TRAIN, TEST)
-    }
-    published = write_tables({table: rows.fillna("") for table, rows in sets.items()}, out_dir)
-    labelled = (
-        published[f"raw_{name}"].select(key, F.lit(name).alias("split"), *PUBLISHED_FIELDS)
-        for name in (TRAIN, TEST)
-    )
-    return reduce(DataFrame.union, labelled)
+    folder = locate(spark, data_dir, f"{TRAIN}.csv")
+    paths = [storage.require_path(spark, f"{folder}/{name}.csv") for name in SETS]
+    sets = run_together(spark, [partial(read_csv, spark, path, schema, ()) for path in paths])
+    published = _publish([rows.fillna("") for rows in sets], "raw", out_dir)
+    return published.select(key, "split", *PUBLISHED_FIELDS)
 
 
-def _split_and_publish(records: DataFrame, key: str, out_dir: str) -> DataFrame:
+@job
+def raw_csv_batch_upload(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_path: str | None = None,
+    test_path: str | None = None,
+    batch_rows: int = BATCH_ROWS,
+) -> DataFrame:
+    """Read both raw sets from CSV, and publish them together in numbered batches.
+
+    The sets are ``train.csv`` and ``test.csv`` unless other paths are given. Each may be one file
+    of any size, with line breaks in its cells. A record's ``row_no`` is its position there, from 1,
+    and each ``batch_no`` has ``batch_rows`` of them. Words for a missing value become ''.
+
+    The tables ``batched_train`` and ``batched_test`` are replaced in one step. An absent file, an
+    unclosed quote, a malformed record or a stop leaves both as they were.
+    """
+
+    def numbered(path: str) -> DataFrame:
+        cells = read_csv_text(spark, path, ["card_id", *PUBLISHED_FIELDS])
+        return cells.fillna("", list(PUBLISHED_FIELDS)).selectExpr(
+            f"{RECORD_NO} AS row_no",
+            f"({RECORD_NO} - 1) div {batch_rows} + 1 AS batch_no",
+            "bigint(card_id)",
+            *PUBLISHED_FIELDS,
+        )
+
+    folder = locate(spark, data_dir, f"{TRAIN}.csv")
+    paths = [
+        storage.require_path(spark, given or f"{folder}/{name}.csv")
+        for name, given in zip(SETS, (train_path, test_path))
+    ]
+    sets = run_together(spark, [partial(numbered, path) for path in paths])
+    return _publish(sets, "batched", output_folder(spark, out_dir))
+
+
+def split_cells(records: DataFrame, key: str) -> list[DataFrame]:
+    """The key and the published cells of the records in each of the ``SETS``."""
     fields = records.select(key, *PUBLISHED_FIELDS)
     cells = as_cells(spread(random_split(fields, key)), keep=[key, "split"])
+    return [cells.where(F.col("split") == name).drop("split") for name in SETS]
+
+
+def _split_and_publish(records: DataFrame, key: str, out_dir: str) -> DataFrame:
+    spark, sets = records.sparkSession, zip(split_cells(records, key), SETS)
+    with new_release(spark, out_dir, *(f"{name}.csv" for name in SETS)) as folder:
+        run_together(spark, [partial(write_csv, rows, folder, name) for rows, name in sets])
+    return publish_sets(spark, folder, out_dir, key)
 
-    def write_set(name: str) -> None:
-        write_csv(cells.where(F.col("split") == name).drop("split"), out_dir, name)
 
-    run_together(records.sparkSession, [partial(write_set, name) for name in (TRAIN, TEST)])
-    return publish_sets(records.sparkSession, out_dir, out_dir, key)
+def _publish(sets: list[DataFrame], prefix: str, out_dir: str) -> DataFrame:
+    """Release the sets as ``<prefix>_train`` and ``<prefix>_test``, and return them as one."""
+    stored = publish_tables({f"{prefix}_{name}": rows for name, rows in zip(SETS, sets)}, out_dir)
+    labelled = (stored[f"{prefix}_{name}"].select(F.lit(name).alias("split"), "*") for name in SETS)
+    return reduce(DataFrame.union, labelled)

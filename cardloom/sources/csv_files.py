@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from cardloom.functions.values import column
+from cardloom.errors import MalformedInputError
+from cardloom.functions.values import column, distinct_names
 from cardloom.sources import storage
+from cardloom.sources.csv_records import cells_of, read_records
 
 # The cell texts that pandas reads as a missing value by default.
 MISSING_WORDS = (
@@ -15,8 +17,9 @@ MISSING_WORDS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# A file with line breaks inside its cells cannot be split among tasks, so files are kept short.
+# Few other readers can split a file with line breaks inside its cells, so files are kept short.
 ROWS_PER_FILE = 500_000
+RECORD_NO = "_record_no"
 
 DIALECT = {
     "header": True,
@@ -29,10 +32,10 @@ DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, folder: str, name: str) -> str:
+def write_csv(df: DataFrame, folder: str, name: str, rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write or replace the folder of files ``<name>.csv`` and return its path. Nulls are empty."""
     path = storage.claim(df.sparkSession, folder, f"{name}.csv")
-    writer = df.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer = df.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=rows_per_file)
     writer.csv(path, lineSep="\n")
     return path
 
@@ -46,7 +49,7 @@ def read_csv(
     """Read what :func:`write_csv` wrote. A header or a cell that does not fit fails the read."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     cells = read_csv_text(spark, path, declared.names, missing_words=missing_words)
-    return cells.withColumns({f.name: column(f.name).cast(f.dataType) for f in declared})
+    return cells.select(*(column(f.name).cast(f.dataType) for f in declared))
 
 
 def read_csv_text(
@@ -55,29 +58,27 @@ def read_csv_text(
     columns: Sequence[str] | None = None,
     separator: str = ",",
     missing_words: Sequence[str] = MISSING_WORDS,
-    splittable: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder as text; empty cells and ``missing_words`` become null.
 
-    The header must match ``columns``, if given. Otherwise it names them, and also shows whether the
-    lines end in a carriage return. Each file is read by one task unless ``splittable`` says that
-    no cell holds a line break; :func:`is_splittable` finds that out.
+    A file of any size is read by many tasks, also if its cells hold line breaks. The leading column
+    ``RECORD_NO`` counts from 1 through the files in name order. All headers must be alike, and
+    match ``columns`` if given; otherwise they name the columns. A missing header or an unclosed
+    quote fails at once, and a record with too few or too many cells when it is read.
     """
-    storage.require_path(spark, path)
-    reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
-    reader = reader.option("multiLine", not splittable)
-    if columns:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in columns]))
-    # Left to detect the line ending itself, the parser would rewrite line breaks inside cells.
-    raw = reader.csv(path, sep=separator, lineSep="\n")
-    if raw.columns and "\r" in raw.columns[-1]:
-        raw = reader.csv(path, sep=separator, lineSep="\r\n")
-    missing = [F.lit(word) for word in ("", *missing_words)]
-    return raw.withColumns({n: F.when(~column(n).isin(missing), column(n)) for n in raw.columns})
+    headers, records = read_records(spark, path, separator)
+    cells = cells_of(F.col("text"), separator).alias("cells")
+    found = [row.cells for row in headers.select(cells).distinct().take(2)]
+    if len(found) != 1:
+        raise MalformedInputError(f"{path} has no header, or files with different ones: {found}")
+    if columns and [name.lower() for name in columns] != [name.lower() for name in found[0]]:
+        raise MalformedInputError(f"{path}: the header does not conform to {columns}: {found[0]}")
+    names = columns or distinct_names(name or f"_c{at}" for at, name in enumerate(found[0]))
 
-
-def is_splittable(spark: SparkSession, path: str) -> bool:
-    """Whether every line closes the quotes that it opens. The lines are checked in parallel."""
-    lines = spark.read.text(storage.require_path(spark, path), lineSep="\n")
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(n_quotes % 2 == 1).isEmpty()
+    problem = F.concat(F.lit(f"{path} does not have {len(names)} cells in record "), "record_no")
+    known = F.transform("cells", lambda cell: F.when(~cell.isin("", *missing_words), cell))
+    checked = F.when(F.size("cells") == len(names), known).otherwise(F.raise_error(problem))
+    # Nothing is pushed through a generator, so a record is parsed once however it is used.
+    rows = records.select("record_no", cells).select("record_no", F.explode(F.array(checked)))
+    values = (f"col[{at}]" for at in range(len(names)))
+    return rows.selectExpr("record_no", *values).toDF(RECORD_NO, *names)

@@ -1,6 +1,7 @@
 """Parquet tables. A table called ``name`` in a folder lies at ``<folder>/<name>.parquet``.
 
 Inputs and outputs follow the same rule, so one job's output folder can be the next one's input.
+Tables that must change together lie in a release of the folder instead, and are read alike.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from cardloom import schemas
 from cardloom.session import run_together
 from cardloom.sources import storage
+from cardloom.sources.releases import locate, new_release
 
 # Whatever the cluster's defaults: a table is replaced whole, and marked once it is complete.
 WRITE_OPTIONS = {
@@ -29,11 +31,17 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
-    path = storage.require_path(spark, table_path(folder, name))
+    path = storage.require_path(spark, table_path(locate(spark, folder, f"{name}.parquet"), name))
     reader = spark.read.schema(schemas.TABLES[name]) if name in schemas.TABLES else spark.read
     return reader.parquet(path)
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Read tables that were published together, all from the same release."""
+    release = locate(spark, folder, f"{names[0]}.parquet")
+    return [read_table(spark, release, name) for name in names]
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream that takes up each file once, as it arrives."""
     schema = read_table(spark, folder, name).schema
@@ -69,6 +77,13 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, run_together(spark, writes)))
 
 
+def publish_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace several tables in one step: after a stop or an error, all are as they were."""
+    spark = next(iter(tables.values())).sparkSession
+    with new_release(spark, folder, *(f"{name}.parquet" for name in tables)) as release:
+        return write_tables(tables, release)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder at ``path`` ran to its end."""
     return storage.exists(spark, f"{path}/_SUCCESS")

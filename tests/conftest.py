@@ -2,6 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as hypothesis_settings
 
 from cardloom.session import build_session, session_settings
 from cardloom.workspace import SMALL_TABLE_SETTING
@@ -9,6 +11,12 @@ from tests import odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+# Spark shares the machine, so how long an example takes says nothing.
+hypothesis_settings.register_profile(
+    "untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+hypothesis_settings.load_profile("untimed")
+
 
 def sample_tables(scale):
     if "TEST_DATA_DIR" not in os.environ:

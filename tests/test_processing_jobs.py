@@ -5,7 +5,9 @@ from pytest import approx
 from cardloom.cards.features import indicator_columns
 from cardloom.plans import processing
 from cardloom.plans.splits import read_set
-from cardloom.sources.tables import read_table
+from cardloom.schemas import TABLES
+from cardloom.sources.releases import locate
+from cardloom.sources.tables import literal_table, read_table, write_table
 from cardloom.sql_text import load_sql
 from tests.support import assert_matches_sql, assert_matches_statement, by_key, csv_rows
 
@@ -59,8 +61,10 @@ def test_the_csv_export_is_reconciled_from_its_files(spark, small_dir, odd_dir,
     processing.processed_csv_export(spark, small_dir, out_dir)
     report = processing.processed_csv_export(spark, odd_dir, out_dir).collect()
     wide = read_table(spark, out_dir, "card_features")
-    whole, train, test = (csv_rows(f"{out_dir}/{n}.csv") for n in ("processed", "train", "test"))
-    assert [line.column_name for line in report] == list(whole[0]) == wide.columns[1:]
+    release = locate(spark, out_dir, "processed.csv")
+    whole, train, test = (csv_rows(f"{release}/{n}.csv") for n in ("processed", "train", "test"))
+    header = [name.removesuffix("__2") for name in wide.columns[1:]]
+    assert [line.column_name for line in report] == list(whole[0]) == header
     subtypes = sorted(row.subtypes or "" for row in wide.collect())
     assert sorted(row["subtypes"] for row in whole) == subtypes
     labelled = [tuple(row.values()) for row in whole if row["rarity_numeric"]]
@@ -74,3 +78,16 @@ def test_the_csv_export_is_reconciled_from_its_files(spark, small_dir, odd_dir,
         assert (line.total, line.train_total, line.test_total) == approx(totals)
         assert (line.n_rows, line.n_train, line.n_test) == (len(whole), len(train), len(test))
         assert (line.column_no, line.n_missing) == (number, sum(not row[name] for row in whole))
+
+
+def test_the_csv_header_spells_case_variants_exactly(spark, out_dir):
+    rows = [
+        (n, "p", 1.0, None, 0, None, 2020, 0, 5, None, "rare", None, types, None)
+        for n, types in enumerate(["Unit", "unit", "unit,UNIT", "unit"])
+    ]
+    write_table(literal_table(spark, rows, TABLES["card_metadata"]), out_dir, "card_metadata")
+    report = processing.processed_csv_export(spark, out_dir, out_dir).collect()
+    totals = [(line.column_name, line.total) for line in report[-4:-1]]
+    assert totals == [("type_UNIT", 1), ("type_Unit", 1), ("type_unit", 3)]
+    written = csv_rows(f"{locate(spark, out_dir, 'train.csv')}/train.csv")
+    assert list(written[0]) == [line.column_name for line in report]

@@ -21,15 +21,20 @@ NO_URL, SKIPPED, FETCHED, FAILED = "no_url", "skipped", "fetched", "failed"
 TASKS_PER_CORE = 4
 
 
-def pending_paths(slots: DataFrame, listing: DataFrame) -> DataFrame:
-    """Each path that is not stored yet, with the first of the ``n_slots`` slots that share it."""
+def first_slots(slots: DataFrame) -> DataFrame:
+    """Each wanted path, with the first of the ``n_slots`` slots that share it."""
     first_slot = F.min(F.struct("card_id", "face_no", "url", "image_size"))
-    paths = (
+    return (
         slots.where(F.col("url").isNotNull())
         .groupBy("path")
         .agg(F.count("*").alias("n_slots"), first_slot.alias("slot"))
+        .select("path", "n_slots", "slot.*")
     )
-    return keep_unlisted(paths, listing).select("path", "n_slots", "slot.*")
+
+
+def pending_paths(slots: DataFrame, listing: DataFrame) -> DataFrame:
+    """Those of the :func:`first_slots` whose path is not stored yet."""
+    return keep_unlisted(first_slots(slots), listing)
 
 
 def with_attempts(pending: DataFrame, fetches: DataFrame) -> DataFrame:

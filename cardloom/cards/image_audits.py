@@ -69,7 +69,7 @@ def coverage_by_set(records: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def judge_pictures(files: DataFrame) -> DataFrame:
+def judge_pictures(files: DataFrame, *keep: str) -> DataFrame:
     """For each ``path`` and ``content``: what the file is, and the first fault found or 'ok'."""
     content, width, height = F.col("content"), F.col("width"), F.col("height")
     file_format = format_of_content(content)
@@ -90,5 +90,6 @@ def judge_pictures(files: DataFrame) -> DataFrame:
             width,
             height,
             or_default(first_broken_rule(rules), "ok").alias("verdict"),
+            *keep,
         )
     )

@@ -1,15 +1,15 @@
-"""The image download, and audits of the image folder."""
+"""The image download, and audits and repair of the image folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom import schemas
-from cardloom.cards import downloads, image_audits
+from cardloom.cards import downloads, image_audits, image_repair
 from cardloom.cards.image_paths import download_slots
 from cardloom.cards.records import eligibility_rules
 from cardloom.functions.values import or_default
 from cardloom.operators.cleaning import keep_valid
-from cardloom.operators.joins import keep_unlisted
+from cardloom.operators.joins import attach, keep_unlisted
 from cardloom.operators.pictures import format_of_content
 from cardloom.registry import job
 from cardloom.session import run_together
@@ -144,14 +144,59 @@ def image_store_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     The download skips any path that exists, so it would keep those for ever. Their paths and
     verdicts are written to ``faulty_images``; no file is changed.
     """
-    root = f"{data_dir}/{STORE_NAME}"
-    files = read_files(list_files(spark, root).select("path", "size_bytes"), root)
-    judged = checkpoint(image_audits.judge_pictures(files))
+    judged = _audit(spark, f"{data_dir}/{STORE_NAME}")
     faulty = judged.where(F.col("verdict") != "ok").select("path", "verdict")
     write_table(faulty, output_folder(spark, out_dir), "faulty_images")
     return judged.select(F.substring_index("path", "/", -1).alias("file_name"), "*").drop("path")
 
 
+@job
+def image_store_repair(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    root: str | None = None,
+    online: bool = False,
+    get: Getter = http_get,
+) -> DataFrame:
+    """Fetch the faulty pictures of a store again, and replace them without a gap.
+
+    The store is ``root``, or else the tree ``images``. Only files that the audit finds faulty are
+    asked for, from the recording ``image_responses`` or with ``online`` from the server. A path
+    always holds its whole old or its whole new file, so the job can be stopped and run again.
+
+    Returns every file as read back, with its verdicts before and after. Those that stay faulty are
+    written to ``unrepaired_images`` with the reason.
+    """
+    root = root or f"{data_dir}/{STORE_NAME}"
+    sources = downloads.first_slots(image_download_plan(spark, data_dir)).select("path", "url")
+    audit = _audit(spark, root).selectExpr("path", "verdict AS verdict_before")
+    files = spread(checkpoint(attach(audit, sources, ["path"])))
+    is_ok, has_url = F.col("verdict_before") == "ok", F.isnotnull("url")
+
+    faulty = files.where(~is_ok & has_url)
+    if online:
+        answers = downloads.ask_server(faulty, get)
+    else:
+        answers = downloads.ask_recording(faulty, read_table(spark, data_dir, "image_responses"))
+    tries = image_repair.replace_pictures(answers, root, "url", "verdict_before")
+    reread = read_files(tries, root).withColumn("size_bytes", F.length("content"))
+    tried = checkpoint(image_audits.judge_pictures(reread, *tries.columns[1:]))
+    untried = files.where(is_ok | ~has_url).withColumns(
+        {
+            "outcome": F.when(is_ok, image_repair.KEPT).otherwise(downloads.FAILED),
+            "reason": F.when(~is_ok, "no_url"),
+            "verdict": F.col("verdict_before"),
+        }
+    )
+
+    columns = *tries.columns, F.col("verdict").alias("verdict_after")
+    log = tried.select(*columns).union(untried.select(*columns))
+    left = log.where("verdict_after != 'ok'").select("path", "url", "verdict_after", "reason")
+    write_table(left, output_folder(spark, out_dir), "unrepaired_images")
+    return read_files(log.drop("reason"), root).withColumnRenamed("content", "file_bytes")
+
+
 @job
 def image_path_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find images that are saved under a path at which the metadata job never looks."""
@@ -178,6 +223,11 @@ def image_coverage_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _audit(spark: SparkSession, root: str) -> DataFrame:
+    files = read_files(list_files(spark, root).select("path", "size_bytes"), root)
+    return checkpoint(image_audits.judge_pictures(files))
+
+
 def _write_report(records: DataFrame, outcomes: DataFrame, out_dir: str) -> DataFrame:
     n_cards = keep_valid(records, eligibility_rules()).count()
     return write_table(downloads.download_report(outcomes, n_cards), out_dir, "download_report")

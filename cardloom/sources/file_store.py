@@ -3,7 +3,8 @@
 Spark's ``binaryFile`` source keeps the whole listing in one process, which an image store outgrows.
 It also passes over empty files and names that start with '_', and both occur in such a store. So
 the tree is walked here one level at a time, with each level's folders spread over the tasks. A
-folder's task only streams names; they are spread again before any file is measured or opened.
+folder's task only streams names; they are spread again before any file is measured or opened. A
+large folder of an object store is itself shared among tasks (see ``folder_pages``).
 """
 
 import os
@@ -21,16 +22,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardloom.sources import storage
+from cardloom.sources.folder_pages import Entry, NameRange, Pager, list_range, pager_for
 from cardloom.sources.tables import literal_table
 from cardloom.workspace import checkpoint
 
-ENTRY = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP"
+# A file, or else a range of a folder's names that is still to be listed.
+ENTRY = "path STRING, size_bytes BIGINT, modified_at TIMESTAMP, after STRING, until STRING"
 ENTRY_ARROW = pa.schema(
     {
         "path": pa.string(),
-        "is_folder": pa.bool_(),
         "size_bytes": pa.int64(),
         "modified_at": pa.timestamp("us", "UTC"),
+        "after": pa.string(),
+        "until": pa.string(),
     }
 )
 ENTRIES_PER_BATCH = 10_000
@@ -40,39 +44,42 @@ FILES_PER_READ = 64
 HELPER_NAMES = ("_SUCCESS", "_temporary", "_metadata", "_common_metadata", "_spark_metadata")
 
 
-def store_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each row's ``content`` to its ``path`` under ``root``, leaving existing files alone.
+def store_files(files: DataFrame, root: str, replace: bool = False) -> DataFrame:
+    """Write each row's ``content`` to its ``path`` under ``root``.
 
     In the returned rows ``content`` gives way to ``outcome``: 'written', 'exists' or 'failed'. A
     file appears under its name only when complete, so a repeated task cannot damage it. A row
     without content fails, and so does a path that leads out of the root.
+
+    Existing files are left alone, unless ``replace`` is set. The new file is then renamed over the
+    old one, so the path always holds one of them whole. Where a store refuses that, the row fails.
     """
     storage.make_folder(files.sparkSession, root)
-    write = partial(_store_batches, storage.qualified(files.sparkSession, root))
+    write = partial(_store_batches, storage.qualified(files.sparkSession, root), replace)
     schema = StructType(list(files.drop("content").schema)).add("outcome", "string")
     return checkpoint(files.mapInArrow(write, schema))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, pager: Pager | None = None) -> DataFrame:
     """Every file under ``root``: relative ``path``, ``folder``, ``size_bytes``, ``modified_at``.
 
-    The rows are spread evenly over partitions, however uneven the folders are.
+    The rows are spread evenly over partitions, however uneven the folders are. A ``pager`` lists a
+    store that the library has none for.
     """
     root = storage.qualified(spark, storage.require_path(spark, root))
-    folders = literal_table(spark, [("",)], "path STRING")
+    walk, is_range = partial(_list_batches, root, pager or pager_for(root)), F.isnotnull("after")
+    ranges = literal_table(spark, [("", None, None, *NameRange())], ENTRY)
     levels, n_files = [], 0
     while True:
         found = Observation()
-        entries = folders.mapInArrow(partial(_list_batches, root), ENTRY)
-        counts = F.count_if("is_folder").alias("folders"), F.count("*").alias("entries")
-        levels.append(checkpoint(entries.observe(found, *counts)))
-        n_folders = found.get["folders"]
-        n_files += found.get["entries"] - n_folders
-        if not n_folders:
+        counts = F.count_if(is_range).alias("ranges"), F.count_if(~is_range).alias("files")
+        levels.append(checkpoint(ranges.mapInArrow(walk, ENTRY).observe(found, *counts)))
+        n_files += found.get["files"]
+        if not found.get["ranges"]:
             break
-        folders = _dealt(levels[-1].where("is_folder").select("path"), n_folders)
+        ranges = _dealt(levels[-1].where(is_range), found.get["ranges"])
 
-    named = _dealt(reduce(DataFrame.union, levels).where(~F.col("is_folder")), n_files)
+    named = _dealt(reduce(DataFrame.union, levels).where(~is_range), n_files)
     files = checkpoint(named.mapInArrow(partial(_measure_batches, root), ENTRY))
     parent = F.try_element_at(F.split("path", "/"), F.lit(-2))
     folder = F.coalesce(parent, F.lit(posixpath.basename(root))).alias("folder")
@@ -94,7 +101,8 @@ def open_store(root: str) -> tuple[fs.FileSystem, str]:
 
 def _dealt(entries: DataFrame, n_entries: int) -> DataFrame:
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    return entries.repartition(max(1, min(n_entries, cores), n_entries // FILES_PER_TASK), "path")
+    n_tasks = max(1, min(n_entries, cores), n_entries // FILES_PER_TASK)
+    return entries.repartition(n_tasks, "path", "after")
 
 
 def _stays_inside(path: str | None) -> bool:
@@ -118,24 +126,28 @@ def _read_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             yield rows.append_column("content", pa.array(contents, pa.binary()))
 
 
-def _store_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _store_batches(
+    root: str, replace: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     file_system, base = open_store(root)
     for batch in batches:
         outcomes = [
-            _store(file_system, base, path.as_py(), content.as_py())
+            _store(file_system, base, path.as_py(), content.as_py(), replace)
             for path, content in zip(batch["path"], batch["content"])
         ]
         log = batch.drop_columns("content")
         yield log.append_column("outcome", pa.array(outcomes, pa.string()))
 
 
-def _store(file_system: fs.FileSystem, base: str, path: str | None, content: bytes | None) -> str:
+def _store(
+    file_system: fs.FileSystem, base: str, path: str | None, content: bytes | None, replace: bool
+) -> str:
     if content is None or not _stays_inside(path):
         return "failed"
     target = f"{base}/{path}"
     folder = posixpath.dirname(target)
     try:
-        if file_system.get_file_info(target).is_file:
+        if not replace and file_system.get_file_info(target).is_file:
             return "exists"
         file_system.create_dir(folder)
         unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
@@ -147,14 +159,25 @@ def _store(file_system: fs.FileSystem, base: str, path: str | None, content: byt
     return "written"
 
 
-def _list_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_batches(
+    root: str, pager: Pager | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     file_system, base = open_store(root)
+
+    def listed(folder: str, names: NameRange) -> Iterator[tuple]:
+        place = f"{base.rstrip('/')}/{folder}"
+        for found in list_range(pager, place, names) if pager else _children(file_system, place):
+            if isinstance(found, NameRange):
+                yield folder, None, None, *found
+            elif not found.name.startswith(".") and found.name.rstrip("/") not in HELPER_NAMES:
+                within = NameRange() if found.name.endswith("/") else (None, None)
+                yield folder + found.name, found.size_bytes, found.modified_at, *within
+
     entries = (
-        (posixpath.join(folder, name), is_folder, size, modified_at)
+        entry
         for batch in batches
-        for folder in batch["path"].to_pylist()
-        for name, is_folder, size, modified_at in _children(file_system, f"{base}/{folder}")
-        if not name.startswith(".") and name not in HELPER_NAMES
+        for row in batch.to_pylist()
+        for entry in listed(row["path"], NameRange(row["after"], row["until"]))
     )
     while rows := list(islice(entries, ENTRIES_PER_BATCH)):
         yield pa.record_batch(list(zip(*rows)), schema=ENTRY_ARROW)
@@ -167,16 +190,16 @@ def _measure_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield batch.filter(batch["size_bytes"].is_valid()).cast(ENTRY_ARROW)
         paths = batch["path"].filter(batch["size_bytes"].is_null()).to_pylist()
         infos = file_system.get_file_info([f"{base}/{path}" for path in paths])
-        if rows := [(p, False, i.size, i.mtime) for p, i in zip(paths, infos) if i.is_file]:
+        if rows := [(p, i.size, i.mtime, None, None) for p, i in zip(paths, infos) if i.is_file]:
             yield pa.record_batch(list(zip(*rows)), schema=ENTRY_ARROW)
 
 
-def _children(file_system: fs.FileSystem, folder: str) -> Iterator[tuple]:
-    """Name and folder flag of each entry, with size and time only where they cost no extra call."""
+def _children(file_system: fs.FileSystem, folder: str) -> Iterator[Entry]:
+    """A whole folder in any order, with sizes and times only where they cost no extra call."""
     if isinstance(file_system, fs.LocalFileSystem):
         with os.scandir(folder) as entries:
             for entry in entries:
-                yield entry.name, entry.is_dir(follow_symlinks=False), None, None
+                yield Entry(entry.name + "/" * entry.is_dir(follow_symlinks=False))
     else:
         for info in file_system.get_file_info(fs.FileSelector(folder.rstrip("/"))):
-            yield info.base_name, not info.is_file, info.size, info.mtime
+            yield Entry(info.base_name + "/" * (not info.is_file), info.size, info.mtime)

@@ -1,9 +1,11 @@
 from pathlib import Path
 
 import numpy as np
+from pyarrow import fs
 
 from cardloom.cards import downloads
 from cardloom.plans import images
+from cardloom.sources import file_store
 from cardloom.sources.tables import read_table
 from tests import png
 from tests.odd_tables import START, write_rows
@@ -125,3 +127,73 @@ def test_the_audit_gives_each_file_its_first_fault(spark, tmp_path, out_dir):
     assert rows_of(audit) == [(name, len(file[0]), *file[1:]) for name, file in files.items()]
     faulty = rows_of(read_table(spark, out_dir, "faulty_images"))
     assert faulty == [(f"deep/er/{name}", file[-1]) for name, file in files.items()][:6]
+
+
+def test_the_repair_replaces_only_faulty_files(spark, odd_dir, tmp_path, out_dir, monkeypatch):
+    grey = png.encode(np.full((204, 146, 3), 90, np.uint8))
+    large = png.encode(np.full((300, 400, 3), (200, 30, 90), np.uint8))
+    jpeg = as_jpeg(spark, grey, 146, 204)
+    # Made-up files and answers, some broken on purpose: ending, file, status, body, what follows.
+    cases = [
+        (".png", grey, 200, large, "ok", "kept", None),
+        (".JPG", b"", 200, jpeg, "empty", "copied", None),
+        (".png", jpeg, 200, jpeg, "wrong_ending", "converted", None),
+        (".png", large, 200, large, "wrong_size", "converted", None),
+        (".jpeg", jpeg[:-9], 200, large, "damaged", "converted", None),
+        (".png", b"<html>", 404, grey, "not_picture", "failed", "http_error"),
+        (".png", large, 200, grey[:-1], "wrong_size", "failed", "broken_picture"),
+        (".gif", grey, 200, grey, "wrong_ending", "failed", "unknown_ending"),
+        (".png", b"", None, None, "empty", "failed", "no_answer"),
+        (".png", b"orphan", None, None, "not_picture", "failed", "no_url"),
+    ]
+    root, urls = tmp_path / "elsewhere", [f"h/{n}{case[0]}" for n, case in enumerate(cases)]
+    (root / "cards/Ox").mkdir(parents=True)
+    paths = [root / f"cards/Ox/s_{n}{case[0]}" for n, case in enumerate(cases)]
+    for path, case in zip(paths, cases):
+        path.write_bytes(case[1])
+    card = {"name": "Ox", "lang": "en", "set_code": "s"}
+    answers = [(-1, urls[5], 200, grey), *((n, urls[n], *cases[n][2:4]) for n in range(9))]
+    tables = {
+        "card_records": [
+            card | {"card_id": n, "collector_number": str(n), "image_uris": [("small", url)]}
+            for n, url in enumerate(urls[:-1])
+        ],
+        "image_responses": [
+            dict(zip(("response_id", "url", "status", "content"), answer)) for answer in answers
+        ],
+    }
+    for name, rows in tables.items():
+        write_rows(tmp_path / f"{name}.parquet", name, rows, like=odd_dir)
+
+    found = sorted(images.image_store_repair(spark, str(tmp_path), out_dir, str(root)).collect())
+    reasons = {r.path: r.reason for r in read_table(spark, out_dir, "unrepaired_images").collect()}
+    assert [(*row[2:4], reasons.get(row.path)) for row in found] == [case[4:] for case in cases]
+    for row, path, case in zip(found, paths, cases):
+        is_replaced = row.outcome in ("copied", "converted")
+        assert row.verdict_after == ("ok" if is_replaced else row.verdict_before)
+        assert row.file_bytes == path.read_bytes() and (row.file_bytes != case[1]) == is_replaced
+    assert found[1].file_bytes == jpeg and (png.decode(found[3].file_bytes) == (200, 30, 90)).all()
+
+    # The same answers from a made-up server, which notes what it is asked for.
+    def get(url, asked=str(tmp_path)):
+        Path(asked, f"asked-{url[2]}").touch()
+        return cases[urls.index(url)][2:4]
+
+    monkeypatch.setattr(downloads, "TASKS_PER_CORE", 1)
+    before = [(path.stat().st_ino, path.stat().st_mtime_ns) for path in paths]
+    images.image_store_repair(spark, str(tmp_path), out_dir, str(root), online=True, get=get)
+    assert [(path.stat().st_ino, path.stat().st_mtime_ns) for path in paths] == before
+    assert sorted(path.name[-1] for path in tmp_path.glob("asked-*")) == list("5678")
+
+
+def test_a_file_stays_whole_until_its_replacement_is_complete(tmp_path):
+    class StopsAtTheRename(fs.LocalFileSystem):
+        def move(self, unfinished, target):
+            assert (Path(unfinished).read_bytes(), Path(target).read_bytes()) == (b"new", b"old")
+            raise OSError("stopped")
+
+    (tmp_path / "a").write_bytes(b"old")
+    assert file_store._store(StopsAtTheRename(), str(tmp_path), "a", b"new", True) == "failed"
+    with (tmp_path / "a").open("rb") as reader:
+        file_store._store(fs.LocalFileSystem(), str(tmp_path), "a", b"new", True)
+        assert (reader.read(), (tmp_path / "a").read_bytes()) == (b"old", b"new")

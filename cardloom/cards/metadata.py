@@ -11,6 +11,7 @@ from cardloom.functions.values import non_empty
 from cardloom.operators.cleaning import first_broken_rule, keep_valid
 from cardloom.operators.joins import keep_listed_elements
 from cardloom.schemas import METADATA_COLUMNS
+from cardloom.sources.lookup import KeyedLookup
 from cardloom.workspace import checkpoint, stage
 
 PATH_SEPARATOR = ";"
@@ -31,13 +32,19 @@ def flatten_records(records: DataFrame) -> DataFrame:
     )
 
 
-def screen_records(flat: DataFrame, catalog: TypeCatalog, listing: DataFrame) -> DataFrame:
+def screen_records(
+    flat: DataFrame, catalog: TypeCatalog, listing: DataFrame | KeyedLookup
+) -> DataFrame:
     """Each flattened record as a metadata row, with its ``name`` and any ``reason`` to drop it.
 
-    ``flat`` is computed once, and the later steps read that narrow copy.
+    ``flat`` is computed once, and the later steps read that narrow copy. Of a listing that is laid
+    out for lookups, only the buckets of these records' paths are read.
     """
     reason = F.coalesce("reason", first_broken_rule(_final_rules()))
-    parsed = catalog.parse(checkpoint(flat)).drop("type_line")
+    flat = checkpoint(flat)
+    if isinstance(listing, KeyedLookup):
+        listing = listing.matching(flat.select(F.explode("paths").alias("path")))
+    parsed = catalog.parse(flat).drop("type_line")
     parsed = parsed.withColumns({name: join_list(F.col(name)) for name in TYPE_LISTS})
     screened = _with_stored_images(parsed, listing)
     return screened.select("card_id", *METADATA_COLUMNS, "name", reason.alias("reason"))

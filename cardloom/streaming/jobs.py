@@ -15,11 +15,12 @@ from cardloom.cards.features import NEW_FROM_YEAR, RAW_MEASURES
 from cardloom.cards.predictions import daily_accuracy
 from cardloom.learning.model import Model
 from cardloom.learning.recipes import RARITY_FOREST
-from cardloom.operators.joins import laid_out
 from cardloom.operators.profiling import moment_profile
 from cardloom.plans import training
 from cardloom.plans.ingest import read_catalog
 from cardloom.registry import job
+from cardloom.sources import storage
+from cardloom.sources.lookup import ROWS_PER_BUCKET, KeyedLookup
 from cardloom.sources.tables import read_table, stream_table, table_path
 from cardloom.sources.versioned import VersionedTable
 from cardloom.streaming.runner import FILES_PER_BATCH, catch_up, keep_totals, stream_into
@@ -54,15 +55,19 @@ def stream_card_metadata(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    paths_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Turn card records into metadata rows as they arrive.
 
     The versioned table ``screened_records`` holds them, and the dropped records with their reason.
-    The listing is laid out by path once for the run, so each batch moves only its own rows.
+    The image listing is laid out in buckets under ``image_lookup``, and again only when it has
+    changed. A batch reads just the buckets in which its own paths would lie.
     """
-    catalog = read_catalog(spark, data_dir)
-    listing = laid_out(read_table(spark, data_dir, "image_files"))
-    path = f"{output_folder(spark, out_dir)}/screened_records"
+    out_dir, catalog = output_folder(spark, out_dir), read_catalog(spark, data_dir)
+    stored = read_table(spark, data_dir, "image_files").select("path")
+    source = storage.fingerprint(spark, table_path(data_dir, "image_files"))
+    listing = KeyedLookup.of(stored, "path", f"{out_dir}/image_lookup", source, paths_per_bucket)
+    path = f"{out_dir}/screened_records"
     schema = f"card_id BIGINT, {schemas.METADATA_FIELDS}, name STRING, reason STRING"
     screened = VersionedTable(spark, path, schema)
 

@@ -9,7 +9,8 @@ from cardloom.errors import MissingInputError
 from cardloom.learning.model import Model
 from cardloom.learning.recipes import Recipe
 from cardloom.plans import training
-from cardloom.sources.tables import read_table
+from cardloom.sources.lookup import KeyedLookup
+from cardloom.sources.tables import literal_table, read_table
 from cardloom.sources.versioned import VersionedTable, read_versioned
 from cardloom.sql_text import load_sql
 from cardloom.streaming import jobs
@@ -84,3 +85,31 @@ def test_a_table_without_its_progress_is_not_resumed(spark, odd_dir, out_dir):
     VersionedTable(spark, f"{out_dir}/running_profile", "id BIGINT").replace(spark.range(1))
     with pytest.raises(MissingInputError, match="progress"):
         jobs.stream_running_profile(spark, odd_dir, out_dir)
+
+
+def test_a_small_later_batch_reads_few_buckets(spark, medium_dir, tmp_path, out_dir, monkeypatch):
+    for name in ("catalog_responses", "image_files"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{medium_dir}/{name}.parquet")
+    (tmp_path / "card_records.parquet").mkdir()
+    records = pq.read_table(f"{medium_dir}/card_records.parquet")
+    scans, scan = [], KeyedLookup.scan
+    monkeypatch.setattr(KeyedLookup, "scan", lambda *own: scans.append(scan(*own)) or scans[-1])
+
+    for name, part in [("most", records[5:]), ("few", records[:5])]:
+        pq.write_table(part, tmp_path / "card_records.parquet" / f"{name}.parquet")
+        rows = jobs.stream_card_metadata(spark, str(tmp_path), out_dir, paths_per_bucket=100)
+    assert_matches_sql(rows, "stream_card_metadata", medium_dir)
+    first, later = (set(listing.inputFiles()) for listing in scans)
+    assert set() < later < first and 5 * scans[1].count() < scans[0].count()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_lookup_finds_exactly_its_keys_and_follows_its_source(spark, out_dir):
+    def look_up(n_rows, source, *keys):
+        table = spark.range(n_rows).selectExpr("string(id) AS name", "id")
+        wanted = literal_table(spark, [(key,) for key in keys], "name STRING")
+        return rows_of(KeyedLookup.of(table, "name", out_dir, source, 1).matching(wanted))
+
+    assert look_up(6, "first", "1", "1", "5", "7", "x", None) == [("1", 1), ("5", 5)]
+    assert look_up(9, "first", "7") == look_up(9, "first") == []
+    assert look_up(9, "second", "7") == [("7", 7)] and look_up(0, "third", "7") == []

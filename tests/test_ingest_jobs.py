@@ -15,6 +15,7 @@ from cardloom.plans import feed as feed_jobs
 from cardloom.plans import ingest, metadata, publishing, sheets
 from cardloom.schemas import TABLES
 from cardloom.session import session_settings
+from cardloom.sources.releases import locate
 from cardloom.sources.tables import literal_table, read_table
 from cardloom.sources.versioned import read_versioned
 from tests.odd_tables import START, write_rows
@@ -107,6 +108,16 @@ def test_each_daily_dump_replaces_the_stored_cards(spark, tmp_path, out_dir):
     assert rows_of(stored.select("card_id", "name")) == [(2, None), (3, "c")]
 
 
+def test_the_upsert_never_undoes_a_daily_refresh_unless_asked(spark, odd_dir, tmp_path, out_dir):
+    feed_jobs.card_snapshot_upsert(spark, odd_dir, out_dir)
+    (tmp_path / "card_dump.json").write_text('[{"card_id": -5, "name": "today"}]')
+    feed_jobs.daily_dump_refresh(spark, str(tmp_path), out_dir)
+    merged = feed_jobs.card_snapshot_upsert(spark, odd_dir, out_dir)
+    assert rows_of(merged.where("feed_id IS NULL").select("card_id", "name")) == [(-5, "today")]
+    restarted = feed_jobs.card_snapshot_upsert(spark, odd_dir, out_dir, restart=True)
+    assert_matches_sql(restarted, "card_snapshot_upsert", odd_dir)
+
+
 def test_the_upsert_takes_in_a_new_table_of_records(spark, odd_dir, small_dir, out_dir):
     feed_jobs.card_snapshot_upsert(spark, odd_dir, out_dir)
     merged = feed_jobs.card_snapshot_upsert(spark, small_dir, out_dir)
@@ -140,11 +151,11 @@ def test_an_export_without_ids_is_imported(spark, tmp_path, out_dir):
 def test_one_csv_file_is_numbered_in_order_and_written_by_several_tasks(spark, tmp_path, note):
     lines = ["cmc,note", *(f"{i},{note}" for i in range(600))]
     (tmp_path / "card_features.csv").write_text("\n".join(lines))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         table = ingest.csv_import(spark, str(tmp_path), str(tmp_path), "card_features")
     text = note[1:-1].replace('""', '"')
     assert sorted(table.collect()) == [(i, i, text) for i in range(600)]
-    assert len(table.inputFiles()) > (10 if "\n" not in note else 1)
+    assert len(table.inputFiles()) > 10
 
 
 def test_published_cells_are_the_records_as_text(spark, odd_dir, out_dir):
@@ -153,7 +164,8 @@ def test_published_cells_are_the_records_as_text(spark, odd_dir, out_dir):
     assert rows_of(published) == first
     cells, records = by_key(published), by_key(read_table(spark, odd_dir, "card_records"))
     assert cells.keys() == records.keys()
-    assert len(csv_rows(f"{out_dir}/test.csv")) == (3 * len(records) + 9) // 10
+    release = locate(spark, out_dir, "test.csv")
+    assert len(csv_rows(f"{release}/test.csv")) == (3 * len(records) + 9) // 10
     for card_id, record in records.items():
         row = cells[card_id]
         for name in ("name", "type_line", "oracle_text", "set_code", "collector_number", "rarity"):

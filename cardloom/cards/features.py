@@ -29,6 +29,8 @@ LIST_PREFIXES = {
     "types": "type_",
     "supertypes": "supertype_",
 }
+# Subtypes are many, so they become indicators only where a job asks for them.
+SUBTYPES = {"subtypes": "subtype_"}
 LIST_SIZES = {"num_colors": "colors", "num_types": "types", "num_supertypes": "supertypes"}
 
 RAW_MEASURES = ("cmc", "num_colors", "year", "num_types", "text_length")
@@ -100,7 +102,7 @@ def encode_for_model(
     list value sets the indicator of exactly that value, as in training. If there is none, it sets
     those that equal it ignoring case, and otherwise nothing.
     """
-    source_of = {prefix: source for source, prefix in LIST_PREFIXES.items()}
+    source_of = {prefix: source for source, prefix in (LIST_PREFIXES | SUBTYPES).items()}
     indicators = {
         name: origins.get(name, Feature(source_of[prefix], name.removeprefix(prefix)))
         for name, prefix in columns_with_prefix(features, source_of).items()
@@ -113,6 +115,7 @@ def encode_for_model(
         return F.array_contains(own, F.lower(F.lit(value))).cast("int")
 
     scorable = metadata.where(_has_usable_cost()).dropna(subset=["year", "text_length"])
+    scorable = scorable.withColumn("subtypes", split_list(F.col("subtypes")))
     flags = (flag(*feature).alias(name) for name, feature in indicators.items())
     return _with_derived_fields(scorable).select(KEY, *MEASURES, *flags, LABEL)
 

@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom import limits
 from cardloom.cards import features
-from cardloom.cards.features import KEY, LIST_PREFIXES, MEASURES, NEW_FROM_YEAR
+from cardloom.cards.features import KEY, LABEL, LIST_PREFIXES, MEASURES, NEW_FROM_YEAR, SUBTYPES
 from cardloom.functions.lists import split_list
-from cardloom.operators.encoding import encode_flags, list_vocabulary, sparse_encode
+from cardloom.functions.values import column
+from cardloom.operators.encoding import (
+    Feature,
+    MultiHotEncoder,
+    encode_flags,
+    feature_names,
+    list_vocabulary,
+    sparse_encode,
+)
+from cardloom.operators.feature_selection import KEPT, MAX_CORRELATION, MIN_SHARE, judge_features
 from cardloom.operators.scaling import MinMaxScaler, StandardScaler, clean_and_scale
 from cardloom.registry import job
-from cardloom.sources.tables import read_table, write_table
-from cardloom.workspace import output_folder
+from cardloom.sources.tables import literal_table, publish_tables, read_table, write_table
+from cardloom.workspace import checkpoint, output_folder
 
 
 @job
@@ -45,11 +55,45 @@ def subtype_sparse_encoding(
     """Encode the many subtypes as lists of indices, and save the vocabulary that numbers them."""
     metadata = read_table(spark, data_dir, "card_metadata")
     rows = metadata.select(KEY, split_list(F.col("subtypes")).alias("subtypes"))
-    learned = list_vocabulary(rows, {"subtypes": "subtype_"})
+    learned = list_vocabulary(rows, SUBTYPES)
     saved = write_table(learned, output_folder(spark, out_dir), "subtype_vocabulary")
     return sparse_encode(rows, KEY, "subtypes", saved)
 
 
+@job
+def feature_selection_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_share: float = MIN_SHARE,
+    max_correlation: float = MAX_CORRELATION,
+) -> DataFrame:
+    """Encode the subtypes too, drop constant, rare and redundant features, and say why each went.
+
+    The folder ``selected`` gets, in one step, the ``decisions``, the ``kept_features`` in order,
+    and ``card_features`` with only those. The training jobs take that folder as their input.
+    """
+    table, prefix = read_table(spark, data_dir, "card_features"), SUBTYPES["subtypes"]
+    rows = table.withColumn("subtypes", split_list(F.col("subtypes")))
+    indicators, subtypes = features.indicator_columns(table), feature_names({prefix: rows.subtypes})
+    judged = checkpoint(
+        judge_features(rows, MEASURES, indicators, subtypes, min_share, max_correlation)
+    )
+
+    chosen = judged.where(F.col("decision") == KEPT).select("place", "feature")
+    kept = [name for _, name in sorted(limits.INDICATOR_COLUMNS.collect(chosen, "kept features"))]
+    columns = {name: column(name) for name in kept if name in table.columns}
+    added = [Feature("subtypes", name.removeprefix(prefix)) for name in kept[len(columns) :]]
+    columns |= MultiHotEncoder(SUBTYPES, added).columns()
+    order = zip(range(1, len(kept) + 1), kept, columns)
+    outputs = {
+        "decisions": judged.drop("place"),
+        "kept_features": literal_table(spark, order, "place INT, feature STRING, column STRING"),
+        "card_features": rows.select(KEY, *columns.values(), LABEL),
+    }
+    return publish_tables(outputs, f"{output_folder(spark, out_dir)}/selected")["decisions"]
+
+
 @job
 def feature_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the six measures to mean 0 and standard deviation 1."""

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.errors import MissingInputError, ModelLoadError
@@ -46,13 +46,15 @@ class Model:
 
         Features are picked by name, so the order of the table's columns does not matter.
         """
-        require_columns(df, *self.features)
-        is_scorable = all_finite(df, self.features)
-        blank = F.array_repeat(F.lit(0.0), len(self.features))
-        values = F.when(is_scorable, feature_array(self.features)).otherwise(blank)
-        scored = self.pipeline.transform(df.withColumn(VECTOR, array_to_vector(values)))
-        predicted = F.when(is_scorable, F.lit(list(self.classes))[F.col(PREDICTED_NO).cast("int")])
-        return scored.select(*map(quoted, df.columns), predicted.alias("predicted"))
+        predicted = F.lit(list(self.classes))[F.col(PREDICTED_NO).cast("int")]
+        return self._applied(self.pipeline, df, predicted, "predicted")
+
+    def vote(self, df: DataFrame, classes: Sequence[int]) -> DataFrame:
+        """Add ``_votes``: for each of ``classes``, the shares that a forest's trees give it."""
+        voting = self.pipeline.copy({self.pipeline.stages[-1].rawPredictionCol: "_shares"})
+        own = {label: vector_to_array("_shares")[at] for at, label in enumerate(self.classes)}
+        votes = F.array(*(own.get(label, F.lit(0.0)) for label in classes))
+        return self._applied(voting, df, votes, "_votes")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity; for trees and forests only."""
@@ -95,3 +97,11 @@ class Model:
             raise ModelLoadError(f"There is no saved model at {path}.") from error
         except (KeyError, TypeError, ValueError, PySparkException, Py4JJavaError) as error:
             raise ModelLoadError(f"The saved model at {path} is incomplete or damaged.") from error
+
+    def _applied(self, steps: PipelineModel, df: DataFrame, result: Column, name: str) -> DataFrame:
+        require_columns(df, *self.features)
+        is_scorable = all_finite(df, self.features)
+        blank = F.array_repeat(F.lit(0.0), len(self.features))
+        values = F.when(is_scorable, feature_array(self.features)).otherwise(blank)
+        scored = steps.transform(df.withColumn(VECTOR, array_to_vector(values)))
+        return scored.select(*map(quoted, df.columns), F.when(is_scorable, result).alias(name))

@@ -232,8 +232,8 @@ def _test_block(trees: Nodes, block: Block, cuts: Sequence[Cut]) -> Iterator[tup
     roots, n_rows, depth = np.flatnonzero(trees.paths == 1), len(block.classes), 0
     places, rows = roots.repeat(n_rows), np.tile(np.arange(n_rows), len(roots))
     for cut in sorted(cuts, key=lambda cut: cut.max_depth):
-        places, depth = trees.descend(places, rows, block.bins, cut.max_depth - depth), cut.max_depth
-        counts = trees.counts[places.reshape(-1, n_rows)[: cut.n_trees]]
+        places = trees.descend(places, rows, block.bins, cut.max_depth - depth)
+        depth, counts = cut.max_depth, trees.counts[places.reshape(-1, n_rows)[: cut.n_trees]]
         votes = (counts / np.maximum(counts.sum(axis=2, keepdims=True), 1)).sum(axis=0)
         yield cut, int((votes.argmax(axis=1) == block.classes).sum())
 

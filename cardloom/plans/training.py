@@ -1,7 +1,8 @@
 """Jobs that fit the rarity forest, evaluate it and score cards with it.
 
 Trees grow to Spark's greatest depth. The one bound on a fit is ``spark.cardloom.maxFitRows``, the
-number of labelled rows that it learns from; every row is scored.
+number of labelled rows that it learns from; every row is scored. To learn from more rows than that,
+:func:`sharded_forest_train` makes several fits.
 """
 
 import json
@@ -13,6 +14,7 @@ from cardloom.cards.features import KEY, LABEL, encode_for_model, feature_column
 from cardloom.learning.examples import Examples, feature_array
 from cardloom.learning.model import Model
 from cardloom.learning.recipes import RARITY_FOREST, SCALED_FOREST, Recipe
+from cardloom.learning.sharded_forest import ShardedForest
 from cardloom.operators import metrics
 from cardloom.operators.cleaning import all_finite
 from cardloom.operators.quality import validate_dataset
@@ -68,6 +70,28 @@ def forest_train_evaluate(
     return run_together(spark, [evaluate, lambda: save_with_test_set(model, rows, out_dir)])[0]
 
 
+@job
+def sharded_forest_train(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    recipe: Recipe = RARITY_FOREST,
+    min_shards: int = 2,
+) -> DataFrame:
+    """Fit the rarity forest on every training row, however many, as sub-forests that vote together.
+
+    The cards are split as in :func:`forest_train_evaluate`. Writes the ``sharded_model``, all
+    ``predictions``, and the held-out ``metrics`` and ``class_report``.
+    """
+    out_dir = output_folder(spark, out_dir)
+    rows = hold_out(read_training_table(spark, data_dir))
+    train, path = rows.where(F.col("split") == TRAIN), f"{out_dir}/sharded_model"
+    forest = ShardedForest.fit(recipe, train, KEY, feature_columns(rows), LABEL, path, min_shards)
+    predictions = write_table(predict_cards(forest, rows, "split"), out_dir, "predictions")
+    write_evaluation(predictions.where(F.col("split") == TEST), out_dir)
+    return predictions
+
+
 @job
 def scaled_forest_predict(
     spark: SparkSession, data_dir: str, recipe: Recipe = SCALED_FOREST
@@ -142,7 +166,7 @@ def fit_cards(recipe: Recipe, table: DataFrame) -> Model:
     return Model.fit(recipe, card_examples(table))
 
 
-def predict_cards(model: Model, table: DataFrame, *keep: str) -> DataFrame:
+def predict_cards(model: Model | ShardedForest, table: DataFrame, *keep: str) -> DataFrame:
     """Each card's id, ``label`` and ``predicted`` rarity code."""
     return model.predict(spread(table)).select(KEY, F.col(LABEL).alias("label"), *keep, "predicted")
 

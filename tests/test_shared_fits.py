@@ -62,7 +62,7 @@ def test_a_forest_scores_as_sparks_own_up_to_its_random_draws(folds):
 
 def test_smaller_forests_are_cut_from_one_fit(folds, monkeypatch):
     grown = []
-    monkeypatch.setattr(selection, "grow", lambda all_: grown.append(all_) or tree_growth.grow(all_))
+    monkeypatch.setattr(selection, "grow", lambda own: grown.append(own) or tree_growth.grow(own))
     small = FOREST.but(numTrees=3, maxDepth=2, preprocessor="min_max")
     together = folds.score([FOREST.but(maxDepth=3), FOREST.but(numTrees=5), small])
     assert [growth[:2] for _, growth in grown[0]] == [(12, 6)] * 2
@@ -127,4 +127,4 @@ def test_a_level_takes_the_best_of_all_splits_of_each_bootstrap_sample(impurity,
         rows = visits.rows.repeat(visits.draws * (visits.places == tree))
         least = min(cost(rows, feature, cut) for feature in range(4) for cut in range(5))
         assert cost(rows, decided.features[tree], decided.cuts[tree]) == approx(least)
-    assert visits.draws.sum() == approx(6 * 40, rel=0.25) and len(visits.rows) < 0.75 * 6 * 40
+    assert int(visits.draws.sum()) == approx(6 * 40, rel=0.25) and len(visits.rows) < 0.75 * 6 * 40

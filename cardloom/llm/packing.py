@@ -11,7 +11,6 @@ the result independent of the cluster. Each shard is packed on its own:
 
 import heapq
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import inf
 from typing import NamedTuple
@@ -21,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.llm.copies import numbered_copies
+from cardloom.llm.text_arrays import text_bytes
 from cardloom.llm.tokenizing import tokenize
 
 PIECE = (
@@ -30,7 +31,6 @@ PIECE = (
 SHARD_BYTES = 4 << 20
 ROW_BYTES = 128
 IDS_PER_SHARD = 1 << 32
-POOL_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -81,28 +81,28 @@ def pack_documents(
     end_id: int,
     tiers: Tiers = Tiers(),
     shard_bytes: int = SHARD_BYTES,
+    match_special: bool = False,
 ) -> DataFrame:
     """Tokenize each ``text``, append ``end_id`` and return the ``PIECE`` rows of all sequences.
 
     Every id lies in exactly one piece; ``ids`` holds them as little-endian 32-bit numbers. Apart
     from the slack, at most one sequence of a shard is not full. Sequence and step ids are unique
-    but not consecutive.
+    but not consecutive. The string of a special token inside a text is ordinary text, or with
+    ``match_special`` that token.
 
     A null or empty text is just ``end_id``. A text of any length is packed whole, over as many
-    sequences as it needs. Every row is packed, also a repeated one or one without an id. Equal
-    lengths are ordered by id. Other columns are ignored, and no rows give no pieces.
+    sequences as it needs. Every row is packed, also one without an id; the copies of a repeated one
+    are dealt over the shards. Equal lengths are ordered by id. Other columns are ignored, and no
+    rows give no pieces.
     """
     row_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint") + ROW_BYTES
     n_shards = (docs.select(F.sum(row_bytes)).first()[0] or 0) // shard_bytes + 1
-    tokens, id_type = tokenize(docs, tokenizer_path)
-    shards = tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(n_shards)))
-
-    def pack(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        return _pack_shard(key[0].as_py(), batches, id_type, end_id, tiers)
-
-    return shards.groupBy("shard").applyInArrow(pack, PIECE)
+    identity = F.struct(F.col("doc_id").cast("bigint"), F.sha2(text_bytes(), 256))
+    rows = numbered_copies(docs.select("doc_id", "text"), identity)
+    tokens, id_type = tokenize(rows, tokenizer_path, match_special, keep=["copy"])
+    shard = F.pmod(F.xxhash64("doc_id", "ids", "copy"), F.lit(n_shards)).alias("shard")
+    shards = tokens.select("doc_id", "ids", shard).groupBy("shard")
+    return shards.applyInArrow(lambda group: _pack_shard(group, id_type, end_id, tiers), PIECE)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
@@ -189,41 +189,26 @@ def _take_from_front(spans: list[Span], window: Window) -> int:
     return taken
 
 
-def _pack_shard(
-    shard: int, batches: Iterator[pa.RecordBatch], id_type: np.dtype, end_id: int, tiers: Tiers
-) -> Iterator[pa.RecordBatch]:
+def _pack_shard(shard: pa.Table, id_type: np.dtype, end_id: int, tiers: Tiers) -> pa.Table:
     names = [field.split()[0] for field in PIECE.split(", ")]
     schema = pa.schema({name: pa.binary() if name == "ids" else pa.int64() for name in names})
-    sequence_id = step_id = shard * IDS_PER_SHARD
-    for pool in _pools(batches):
-        pool.sort(key=lambda doc: (doc[0] is None, doc))
-        tokens = [_packed(np.frombuffer(ids, id_type)) + _packed([end_id]) for _, ids in pool]
-        rows = []
-        for size, windows in plan_windows([len(ids) // 4 for ids in tokens], tiers).items():
-            for step in balance_steps(windows, tiers.step_tokens // size):
-                for window in step:
-                    offset = 0
-                    for length, doc, start in window.spans:
-                        ids = tokens[doc][4 * start : 4 * (start + length)]
-                        piece = (pool[doc][0], start, length, len(tokens[doc]) // 4)
-                        rows.append((*piece, sequence_id, offset, size, step_id, ids))
-                        offset += length
-                    sequence_id += 1
-                step_id += 1
-        yield pa.record_batch(list(zip(*rows)), schema=schema)
-
-
-def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int | None, bytes]]]:
-    """A shard's documents: normally all at once, in parts if one repeated row has swollen it."""
-    pool, n_bytes = [], 0
-    for batch in batches:
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
-            if n_bytes > POOL_BYTES:
-                yield pool
-                pool, n_bytes = [], 0
-            pool.append((doc_id, ids))
-            n_bytes += len(ids) + ROW_BYTES
-    yield pool
+    sequence_id = step_id = shard["shard"][0].as_py() * IDS_PER_SHARD
+    docs = list(zip(shard["doc_id"].to_pylist(), shard["ids"].to_pylist()))
+    docs.sort(key=lambda doc: (doc[0] is None, doc))
+    tokens = [_packed(np.frombuffer(ids, id_type)) + _packed([end_id]) for _, ids in docs]
+    rows = []
+    for size, windows in plan_windows([len(ids) // 4 for ids in tokens], tiers).items():
+        for step in balance_steps(windows, tiers.step_tokens // size):
+            for window in step:
+                offset = 0
+                for length, doc, start in window.spans:
+                    ids = tokens[doc][4 * start : 4 * (start + length)]
+                    piece = (docs[doc][0], start, length, len(tokens[doc]) // 4)
+                    rows.append((*piece, sequence_id, offset, size, step_id, ids))
+                    offset += length
+                sequence_id += 1
+            step_id += 1
+    return pa.table(list(zip(*rows)), schema=schema)
 
 
 def _packed(ids: np.ndarray | list[int]) -> bytes:

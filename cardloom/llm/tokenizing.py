@@ -5,7 +5,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import compress
 
@@ -52,16 +52,17 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{file_name}"
 
 
-def valid_texts(docs: DataFrame) -> DataFrame:
+def valid_texts(docs: DataFrame, *keep: str) -> DataFrame:
     """``doc_id`` and ``text`` as well-formed UTF-8 bytes, spread over the cores; null is empty."""
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return spread(docs.select(F.col("doc_id").cast("bigint"), text.cast("binary").alias("text")))
+    doc_id = F.col("doc_id").cast("bigint")
+    return spread(docs.select(doc_id, *keep, text.cast("binary").alias("text")))
 
 
 def tokenize(
-    docs: DataFrame, tokenizer_path: str, match_special: bool = False
+    docs: DataFrame, tokenizer_path: str, match_special: bool = False, keep: Sequence[str] = ()
 ) -> tuple[DataFrame, np.dtype]:
-    """Each row's ``doc_id`` and packed ``ids``, and the narrowest type that holds an id.
+    """Each row's ``doc_id``, ``keep`` and packed ``ids``, and the narrowest type that holds an id.
 
     No special token is added. The string of one inside a text is ordinary text, or with
     ``match_special`` that token. The tokenizer is broadcast, so executors need not see its file.
@@ -69,7 +70,8 @@ def tokenize(
     definition = storage.read_text(docs.sparkSession, tokenizer_path)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     encode = partial(_encode_batches, shared, match_special)
-    tokens = valid_texts(docs).mapInArrow(encode, "doc_id BIGINT, ids BINARY")
+    texts = valid_texts(docs, *keep)
+    tokens = texts.mapInArrow(encode, texts.withColumnRenamed("text", "ids").schema)
     return tokens, id_type_for(Tokenizer.from_str(definition).get_vocab_size())
 
 
@@ -127,8 +129,7 @@ def _encode_batches(
 ) -> Iterator[pa.RecordBatch]:
     encoder = TextEncoder(definition.value, match_special)
     for batch in text_slices(batches):
-        ids = encoder.encode_packed(batch["text"])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        yield batch.drop_columns("text").append_column("ids", encoder.encode_packed(batch["text"]))
 
 
 def _plain_word_normalizer(tokenizer: Tokenizer) -> Callable[[str], str] | None:

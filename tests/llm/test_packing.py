@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -106,5 +106,20 @@ def test_the_result_does_not_depend_on_the_partitions(spark):
     assert one == other and len({row[4] >> 32 for row in one}) > 3
 
 
+def test_the_string_of_a_special_token_is_that_token_only_on_request(spark):
+    docs = documents(spark, [(1, text := "one <|endoftext|> two")])
+    for pieces, match_special in [(jobs.packed_pieces(docs), True), (pack(docs), False)]:
+        ids = np.frombuffer(pieces.first().ids, "<u4").tolist()
+        assert ids == [*library_ids([text], match_special=match_special)[0], 1]
+        assert (50_256 in ids) == match_special
+
+
+def test_the_copies_of_a_row_are_dealt_over_the_shards_whatever_the_partitions(spark):
+    docs = documents(spark, [(None, "same")] * 2500 + [(1, None)] * 2 + [(1, "other")])
+    one, other = (rows_of(pack(docs.repartition(n), shard_bytes=30_000)) for n in (1, 5))
+    assert one == other and sum(row[2] for row in one) == 2 * 2500 + 2 + 2
+    assert max(Counter(row[4] >> 32 for row in one).values()) < 300
+
+
 def test_no_documents(spark):
     assert pack(documents(spark, [])).count() == 0

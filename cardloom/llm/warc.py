@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardloom.llm.copies import numbered_copies
 from cardloom.llm.seekable import FrameReader, FrameWriter
 from cardloom.llm.text_arrays import text_bytes, text_slices
 from cardloom.operators.joins import attach
-from cardloom.operators.ranking import latest_per_key
 from cardloom.sources import storage
 from cardloom.sources.file_store import open_store
 from cardloom.sources.tables import read_table, write_table
@@ -56,27 +56,24 @@ def write_archive(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a
     response and the others are revisits of it. Records are dated with the time of writing. Pages
-    are written where they are read, unless rows repeat or the revisits are too many to broadcast;
-    then they are shuffled once, by record id.
+    are written where they are read, unless the revisits are too many to broadcast; then they are
+    shuffled by record id.
 
     Null HTML is an empty payload, and a payload larger than a frame gets a longer frame. White
     space, control characters and non-ASCII in a URL are percent-encoded; a null or empty URL is
-    read back as null. Pages without an id come last in the choice of the response. Rows equal in
-    all three columns are one capture and one record. Other columns are ignored, and no pages give
-    an empty index.
+    read back as null. Pages without an id come last in the choice of the response. Each copy of a
+    repeated row is a record of its own, and so a revisit of the first. Other columns are ignored,
+    and no pages give an empty index.
     """
     spark = pages.sparkSession
     captures = pages.select(F.col("page_id").cast("bigint"), "url", text_bytes("html"))
     # SHA-1, the archive's customary digest, has known collisions and cannot decide equality.
     captures = captures.withColumn("content", F.sha2("html", 256))
-    captures = captures.withColumn("record_id", _record_id())
-    facts = checkpoint(captures.withColumn("payload_bytes", F.length("html")).drop("html"))
-    revisits = _revisits(facts.where(F.col("payload_bytes") >= min_revisit_bytes))
-    if facts.groupBy("record_id").count().where("count > 1").isEmpty():
-        distinct = spread(captures.drop("content"))
-    else:
-        distinct = latest_per_key(captures.drop("content"), ["record_id"], ["page_id"])
-    records = distinct.join(stage(revisits).for_join(), "record_id", "left")
+    captures, facts = _identified(captures.withColumn("copy", F.lit(0)))
+    if not facts.groupBy("record_id").count().where("count > 1").isEmpty():
+        captures, facts = _identified(numbered_copies(captures, F.col("record_id")))
+    revisits = stage(_revisits(facts.where(F.col("payload_bytes") >= min_revisit_bytes)))
+    records = spread(captures.drop("content")).join(revisits.for_join(), "record_id", "left")
 
     bundles = storage.claim(spark, folder, "bundles")
     storage.make_folder(spark, bundles)
@@ -118,9 +115,15 @@ def archive_inventory(records: DataFrame) -> DataFrame:
     )
 
 
+def _identified(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The captures with their ``record_id``, and all but their payloads in stored form."""
+    named = captures.withColumn("record_id", _record_id()).drop("copy")
+    return named, checkpoint(named.withColumn("payload_bytes", F.length("html")).drop("html"))
+
+
 def _record_id() -> Column:
     """A version 8 UUID made from the capture itself, so that every attempt gives the same."""
-    digest = F.sha2(F.to_json(F.struct("page_id", "url", "content")), 256)
+    digest = F.sha2(F.to_json(F.struct("page_id", "url", "content", "copy")), 256)
     return F.regexp_replace(
         digest, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "urn:uuid:$1-$2-8$3-8$4-$5"
     )
@@ -136,7 +139,6 @@ def _revisits(captures: DataFrame) -> DataFrame:
         attach(captures, payloads.where("n > 1"), ["content"], "inner")
         .where("record_id != first.record_id")
         .selectExpr("record_id", "first.record_id AS refers_to_id", "first.url AS refers_to_url")
-        .distinct()
     )
 
 

@@ -32,11 +32,12 @@ def pages(spark, rows):
 
 def inventory(rows, min_bytes=0):
     firsts = {}
-    for page_id, _, html in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
+    for page_id, _, html in sorted(rows, key=lambda row: (row[0] is None, row[0])):
         payload = (html or "").encode()
-        first = firsts.setdefault(payload, page_id) if len(payload) >= min_bytes else page_id
+        is_revisit = payload in firsts and len(payload) >= min_bytes
+        first = firsts.setdefault(payload, page_id)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        kind = ("response", None) if first == page_id else ("revisit", first)
+        kind = ("revisit", first) if is_revisit else ("response", None)
         yield page_id, len(payload), digest, *kind
 
 
@@ -89,7 +90,7 @@ def test_writing_again_gives_the_same_bundles(spark, out_dir):
     for _ in range(2):
         write_archive(pages(spark, PAGES[:6]), out_dir)
         names.append(sorted(Path(out_dir, "bundles").iterdir()))
-    assert names[0] == names[1] and read_records(spark, out_dir).count() == 5
+    assert names[0] == names[1] and read_records(spark, out_dir).count() == 6
 
 
 def test_the_stored_pages(spark, small_dir):

@@ -1,12 +1,14 @@
-"""The Viterbi search over pieces for many short segments at once, a character of each per step.
+"""The streaming Viterbi search for many segments side by side, a character of each per step.
 
-A segment ends where all paths are certain to meet, so its ids are committed there. The vocabulary
-is a trie in arrays. Its last node is the empty text: the root, and also where a failed look-up,
-which gives -1, ends up.
+Each segment is a lane. A lane keeps scores only for a window as wide as the longest piece. After
+every character, the backpointers of its surviving paths are followed until they meet, and the ids
+up to that boundary are committed. The vocabulary is a trie in arrays. Its last node is the empty
+text: the root, and also where a failed look-up, which gives -1, ends up.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -15,10 +17,9 @@ import pyarrow as pa
 from cardloom.llm.merge_order import NO_MERGE, Stage, merge_stages
 from cardloom.llm.text_arrays import binary_array, flat_bytes, offsets_of
 
-# A path is ranked by one number: its score, and in the low bits the length of its last piece.
-LENGTH_BITS = 6
-LONGEST_SEGMENT = (1 << LENGTH_BITS) - 1
 KEY_BITS = 32
+# Arrays do not pay for fewer lanes. Those stream on one by one, from their last commit.
+FEWEST_LANES = 32
 
 
 @dataclass(frozen=True)
@@ -67,68 +68,84 @@ class Trie:
 
 
 class LockstepSearch:
-    """Encodes segments of 1 to ``LONGEST_SEGMENT`` characters."""
-
-    def __init__(self, trie: Trie, fall_back: Callable[[str], tuple[int, ...]]):
-        self._trie, self._fall_back = trie, fall_back
+    """Encodes non-empty segments of any length. ``stream`` is the same search for a single text."""
+
+    def __init__(
+        self,
+        trie: Trie,
+        window: int,
+        fall_back: Callable[[str], tuple[int, ...]],
+        stream: Callable[[str], Iterable[list[int]]],
+    ):
+        self._trie, self._window, self._fall_back, self._stream = trie, window, fall_back, stream
         self._edges, self._merges = pd.Index(trie.edges), pd.Index(trie.merges)
         self._packed = binary_array(trie.ids.astype(np.int32), np.arange(len(trie.ids) + 1))
+        self._can_grow = np.isin(np.arange(len(trie.ids)), trie.edges >> KEY_BITS)
+        self._can_grow[-1] = False
 
     def encode(self, segments: list[str]) -> list[bytes]:
         """The ids of each segment, packed as 32-bit numbers."""
         codes = np.frombuffer("".join(segments).encode("utf-32-le"), "<u4")
         offsets = offsets_of(list(map(len, segments)))
-        nodes, lengths = self._last_steps(codes, offsets)
-
-        is_end = np.zeros(len(codes), bool)
-        ends, firsts = offsets[1:] - 1, offsets[:-1]
-        while len(ends):
-            is_end[ends] = True
-            ends = ends - lengths[ends]
-            ends, firsts = ends[ends >= firsts], firsts[ends >= firsts]
+        is_end, nodes = np.zeros(len(codes), bool), np.zeros(len(codes), np.int64)
+        for _, ends, committed in self.commits(codes, offsets):
+            is_end[ends], nodes[ends] = True, committed
 
         ends = np.flatnonzero(is_end)
-        steps = nodes[ends]
+        steps, bounds = nodes[ends], np.searchsorted(ends, offsets)
         is_unknown = self._trie.ids[steps] < 0
         unknown, which = np.unique(codes[ends[is_unknown]], return_inverse=True)
         steps[is_unknown] = len(self._packed) + which
         spelled = [np.array(self._fall_back(chr(code)), np.int32).tobytes() for code in unknown]
         packed = pa.concat_arrays([self._packed, pa.array(spelled, pa.binary())])
         ids, id_offsets = flat_bytes(packed.take(steps))
-        encoded = binary_array(ids, id_offsets[np.searchsorted(ends, offsets)])
-        return encoded.to_numpy(zero_copy_only=False).tolist()
-
-    def _last_steps(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each character, the node and length of the last step of the best path through it."""
-        trie, root = self._trie, len(self._trie.ids) - 1
-        # The extra last place stands for the start of every segment.
-        ranks = np.append(np.full(len(codes), np.iinfo(np.int64).min), 0)
-        last_nodes = np.full(len(ranks), root)
-        has_next = np.ones(len(codes), bool)
-        has_next[offsets[1:] - 1] = False
-        places, n_read = offsets[:-1], 1
-        ends = nodes = lengths = np.empty(0, np.int64)
-        while len(places):
-            ends = np.append(ends + 1, places)
-            lengths = np.append(lengths + 1, np.ones_like(places))
-            nodes = np.append(nodes, np.full_like(places, root))
-            nodes = self._edges.get_indexer(nodes << KEY_BITS | codes[ends])
-            before = np.where(lengths == n_read, -1, ends - lengths)
+        encoded = binary_array(ids, id_offsets[bounds]).to_numpy(zero_copy_only=False).tolist()
+
+        n_done = np.maximum(np.append(0, ends + 1)[bounds[1:]] - offsets[:-1], 0)
+        for lane in np.flatnonzero(n_done < np.diff(offsets)):
+            rest = chain.from_iterable(self._stream(segments[lane][n_done[lane] :]))
+            encoded[lane] += np.fromiter(rest, np.int32).tobytes()
+        return encoded
+
+    def commits(self, codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Steps as they become final: the characters read by then, their last places and nodes."""
+        trie, root, ring = self._trie, len(self._trie.ids) - 1, self._window + 1
+        bases, sizes, length_bits = offsets[:-1] - 1, np.diff(offsets), ring.bit_length()
+        # A path is ranked by one number: its score, and in the low bits its last step's length.
+        ranks = np.zeros((ring, len(sizes)), np.int64)
+        last_nodes = np.full_like(ranks, root)
+        back_lengths, back_nodes = np.zeros((2, len(codes)), np.int32)
+        running, n_committed, n_read = np.arange(len(sizes)), np.zeros_like(sizes), 0
+        lanes = nodes = lengths = np.empty(0, np.int64)
+        while len(running) >= FEWEST_LANES:
+            n_read += 1
+            lanes = np.append(lanes, running)
+            lengths = np.append(lengths + 1, np.ones_like(running))
+            nodes = np.append(nodes, np.full_like(running, root))
+            nodes = self._edges.get_indexer(nodes << KEY_BITS | codes[bases[lanes] + n_read])
+            now, before = n_read % ring, (n_read - lengths) % ring * len(sizes) + lanes
 
             # One character is always a step; under BPE it wins only if no longer one is possible.
             is_step = lengths == 1
             longer = np.flatnonzero(~is_step & (trie.ids[nodes] >= 0))
-            is_step[longer] = self._can_follow(last_nodes[before[longer]], nodes[longer])
-            totals = (ranks[before] >> LENGTH_BITS) + trie.scores[nodes]
-            offered = totals << LENGTH_BITS | lengths
-            np.maximum.at(ranks, ends[is_step], offered[is_step])
-            won = is_step & (offered == ranks[ends])
-            last_nodes[ends[won]] = nodes[won]
-
-            survives = (nodes >= 0) & has_next[ends]
-            ends, nodes, lengths = ends[survives], nodes[survives], lengths[survives]
-            places, n_read = places[has_next[places]] + 1, n_read + 1
-        return last_nodes, ranks & LONGEST_SEGMENT
+            is_step[longer] = self._can_follow(last_nodes.take(before[longer]), nodes[longer])
+            totals = (ranks.take(before) >> length_bits) + trie.scores[nodes]
+            offered = np.where(is_step, totals << length_bits | lengths, np.iinfo(np.int64).min)
+            ranks[now] = np.iinfo(np.int64).min
+            np.maximum.at(ranks[now], lanes, offered)
+            won = np.flatnonzero(offered == ranks[now][lanes])
+            last_nodes[now, lanes[won]], places = nodes[won], bases[lanes[won]] + n_read
+            back_lengths[places], back_nodes[places] = lengths[won], nodes[won]
+
+            alive = np.flatnonzero(self._can_grow[nodes] & (sizes[lanes] > n_read))
+            lanes, nodes, lengths = lanes[alive], nodes[alive], lengths[alive]
+            meeting = _meeting_places(back_lengths, bases + n_read, lanes, lengths)[running]
+            done, n_committed[running] = (bases + n_committed)[running], meeting - bases[running]
+            while len(pending := np.flatnonzero(meeting > done)):
+                meeting, done = meeting[pending], done[pending]
+                yield n_read, meeting, back_nodes[meeting]
+                meeting = meeting - back_lengths[meeting]
+            running = running[sizes[running] > n_read]
 
     def _can_follow(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """Whether each two neighbours are made without a merge across their border falling due."""
@@ -145,3 +162,21 @@ class LockstepSearch:
             left, right = left + (left_due >= right_due), right + (left_due < right_due)
             pairs, left, right = pairs[is_open], left[is_open], right[is_open]
         return allowed
+
+
+def _meeting_places(
+    back_lengths: np.ndarray, latest: np.ndarray, lanes: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """For each lane, the last place that its best path shares with those of its open matches."""
+    meeting, with_matches = latest.copy(), np.flatnonzero(np.bincount(lanes))
+    fronts = np.append(latest[lanes] - lengths, latest[with_matches])
+    lanes = np.append(lanes, with_matches)
+    while len(lanes):
+        np.minimum.at(meeting, lanes, fronts)
+        ahead = np.flatnonzero(fronts > meeting[lanes])
+        fronts[ahead] -= back_lengths[fronts[ahead]]
+        is_apart = np.zeros(len(latest), bool)
+        is_apart[lanes[ahead]] = True
+        apart = np.flatnonzero(is_apart[lanes])
+        lanes, fronts = lanes[apart], fronts[apart]
+    return meeting

@@ -4,18 +4,17 @@ The search reads one character at a time and keeps only the partial matches that
 a piece, so its window is never wider than the longest piece. Each of them points back along the
 best path to its start. Where all those paths meet, everything before is final and is committed.
 Between two bytes that no piece spans they are sure to meet, so a text falls into segments there.
-Each distinct segment is searched once, and the short ones side by side in arrays.
+Each distinct segment is searched once, and many of them side by side in arrays (``lockstep``).
 
 The result is SentencePiece's own segmentation for both kinds of model. With a unigram model, a step
 costs its piece's log probability. A BPE model has an order of merges instead: a step is free if
 that order lets its piece follow the one before, and impossible otherwise.
 """
 
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cardloom.llm.lockstep import LONGEST_SEGMENT, LockstepSearch, Trie
+from cardloom.llm.lockstep import LockstepSearch, Trie
 from cardloom.llm.merge_order import neighbour_rule
 from cardloom.llm.text_arrays import SegmentMemo, binary_array, flat_bytes, text_slices
 from cardloom.llm.tokenizing import valid_texts
@@ -155,8 +154,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     A null or empty text has no ids. Texts of any length are encoded whole; ill-formed bytes count
     as U+FFFD. Each row is encoded on its own, so repeated rows and rows without an id are returned
-    like any other. Other columns are ignored. A "▁" in a text is encoded as its bytes so that it
-    survives decoding, where SentencePiece would turn it into a space.
+    like any other. Other columns are ignored, and no rows give no rows. A "▁" in a text is encoded
+    as its bytes so that it survives decoding, where SentencePiece would turn it into a space.
     """
     trie = Trie.of(model.prefixes, model.merge_scores, model.unknown_score)
     fields = docs.sparkSession.sparkContext.broadcast((vars(model), vars(trie)))
@@ -168,7 +167,9 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     """For each row: ``doc_id`` and the ``text`` of its ``ids``.
 
     A null list gives an empty text. Control ids leave nothing, null ids and those outside the
-    vocabulary read as the unknown piece, and bytes that form no character as U+FFFD.
+    vocabulary read as the unknown piece, and bytes that form no character as U+FFFD. Lists of any
+    length are decoded whole, each on its own, so repeated rows and rows without an id are returned
+    like any other. Other columns are ignored, and no rows give no rows.
     """
     work = partial(_decode_batches, rows.sparkSession.sparkContext.broadcast(vars(model)))
     ids = F.coalesce(F.col("ids"), F.array()).cast("array<bigint>").alias("ids")
@@ -201,17 +202,13 @@ def _encode_batches(
 ) -> Iterator[pa.RecordBatch]:
     model, trie = PieceModel(**fields.value[0]), Trie(**fields.value[1])
     surfaces = pa.array(model.surfaces, pa.large_binary())
-    lockstep, can_follow = LockstepSearch(trie, model.fall_back), neighbour_rule(model.merge_scores)
+    stream = partial(model.stream, can_follow=neighbour_rule(model.merge_scores))
+    lockstep = LockstepSearch(trie, model.window, model.fall_back, stream)
 
     def search(segments: list[bytes]) -> Iterator[bytes]:
         for first in range(0, len(segments), SEGMENTS_AT_ONCE):
-            some = list(map(bytes.decode, segments[first : first + SEGMENTS_AT_ONCE]))
-            short = iter(lockstep.encode([text for text in some if len(text) <= LONGEST_SEGMENT]))
-            for text in some:
-                if len(text) <= LONGEST_SEGMENT:
-                    yield next(short)
-                else:
-                    yield array("i", chain.from_iterable(model.stream(text, can_follow))).tobytes()
+            some = segments[first : first + SEGMENTS_AT_ONCE]
+            yield from lockstep.encode(list(map(bytes.decode, some)))
 
     memo = SegmentMemo(lambda segments: list(search(segments)))
     for batch in text_slices(batches):

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from cardloom.llm.columns import let
 from cardloom.operators import joins
+from cardloom.operators.ranking import row_numbers
 from cardloom.workspace import stage
 
 PART = (
@@ -27,7 +28,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 PLACEHOLDER = r"<\|[a-z]+\|>"
 BLOCK_CHARS = 4096
 TURNS_PER_ROW = 4096
-WHOLE = 0
+TURN_ORDER = ("unnumbered", "turn", "text", "attachments")
 
 
 @dataclass(frozen=True)
@@ -79,28 +80,52 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def format_conversations(
-    turns: DataFrame, costs: TokenCosts = TokenCosts(), turns_per_row: int = TURNS_PER_ROW
-) -> DataFrame:
+def format_conversations(turns: DataFrame, costs: TokenCosts = TokenCosts()) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, one row for each conversation.
 
     The result has ``formatted``, the ``loss_spans`` that cover the assistant's texts,
     ``attachments`` in order, and their sum ``attachment_tokens``; places count code points from 0.
-    Turns are rendered before their one shuffle. ``chunk`` is ``WHOLE`` for a conversation of up to
-    ``turns_per_row`` turns. A longer one is split into equal ranges of turn numbers, which are
-    formatted in different tasks; in the order of ``chunk``, from 1, they add up to the same text.
+    Turns are rendered before their one shuffle. Where a conversation may be too long for one row,
+    use :func:`format_in_chunks`.
 
     Turns are ordered by number, those without one last, and ties by their rendered text; repeated
     rows are repeated turns. A null role, text or list of parts is empty, and a part without a type
     is text. An attachment of unknown type or size has a null token count. Roles are URL-encoded.
-    Rows without an id form one conversation. Texts are never cut. Other columns are ignored.
+    Rows without an id form one conversation. Texts are never cut. Other columns are ignored, and no
+    rows give no rows.
     """
-    role = F.coalesce("role", F.lit(""))
-    chunked = _with_chunks(turns.select("conv_id", "turn", "role", "parts"), turns_per_row)
-    rendered = chunked.select("conv_id", "chunk", "turn", F.inline(F.array(_render(role, costs))))
-    order = Window.partitionBy("conv_id", "chunk").orderBy(
-        F.asc_nulls_last("turn"), "text", "attachments"
-    )
+    return _assembled(_rendered(turns, costs), "conv_id")
+
+
+def format_in_chunks(
+    turns: DataFrame, costs: TokenCosts = TokenCosts(), turns_per_row: int = TURNS_PER_ROW
+) -> DataFrame:
+    """As :func:`format_conversations`, but with a row for every ``turns_per_row`` turns.
+
+    ``chunk`` counts a conversation's ``n_chunks`` rows from 0; in that order they add up to the
+    same text. Chunks are formatted in different tasks, whatever numbers their turns have.
+    """
+    sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_row).alias("n_chunks"))
+    long_ones, key = stage(sizes.where("n_chunks > 1")), ("conv_id", "chunk", "n_chunks")
+    only_chunk = {"chunk": F.expr("0L"), "n_chunks": F.expr("1L")}
+    if not long_ones.n_rows:
+        return _assembled(_rendered(turns, costs).withColumns(only_chunk), *key)
+
+    marked = joins.attach(turns.select("conv_id", "turn", "role", "parts"), long_ones, ["conv_id"])
+    short = _rendered(marked.where("n_chunks IS NULL"), costs).withColumns(only_chunk)
+    long = _rendered(marked.where("n_chunks IS NOT NULL"), costs, "n_chunks")
+    numbered = row_numbers(long, ["conv_id"], TURN_ORDER, "chunk")
+    chunked = numbered.withColumn("chunk", F.expr(f"(chunk - 1) div {turns_per_row}"))
+    return _assembled(short.unionByName(chunked), *key)
+
+
+def _rendered(turns: DataFrame, costs: TokenCosts, *keep: str) -> DataFrame:
+    rendering = F.inline(F.array(_render(F.coalesce("role", F.lit("")), costs)))
+    return turns.select("conv_id", *keep, F.isnull("turn").alias("unnumbered"), "turn", rendering)
+
+
+def _assembled(rendered: DataFrame, *key: str) -> DataFrame:
+    order = Window.partitionBy(*key).orderBy(*TURN_ORDER)
     so_far = F.sum(F.length("text")).over(order.rowsBetween(Window.unboundedPreceding, 0))
     placed = rendered.withColumn("start", so_far - F.length("text"))
 
@@ -111,11 +136,10 @@ def format_conversations(
 
     turn = F.struct("start", "text", shifted("spans"), shifted("attachments"))
     in_order = F.sort_array(F.collect_list(turn))
-    whole = placed.groupBy("conv_id", "chunk").agg(in_order.alias("turns"))
+    whole = placed.groupBy(*key).agg(in_order.alias("turns"))
     attachments = F.flatten("turns.attachments")
     return whole.select(
-        "conv_id",
-        "chunk",
+        *key,
         F.array_join("turns.text", "").alias("formatted"),
         F.flatten("turns.spans").alias("loss_spans"),
         attachments.alias("attachments"),
@@ -153,22 +177,6 @@ def text_under(formatted: Column, spans: Column) -> Column:
     return F.array_join(texts, "")
 
 
-def _with_chunks(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Add ``chunk``. Turns of one number stay together, and those without one follow the rest."""
-    sizes = turns.groupBy("conv_id").agg(
-        F.ceil(F.count("*") / turns_per_row).alias("n_chunks"),
-        F.min("turn").cast("double").alias("first_turn"),
-        (F.max("turn").cast("double") + 1).alias("end_turn"),
-    )
-    long_ones, chunk = stage(sizes.where("n_chunks > 1")), F.lit(WHOLE).cast("bigint")
-    if not long_ones.n_rows:
-        return turns.withColumn("chunk", chunk)
-    n_chunks = F.col("n_chunks")
-    place = F.coalesce(F.width_bucket("turn", "first_turn", "end_turn", n_chunks), n_chunks + 2)
-    marked = joins.attach(turns, long_ones, ["conv_id"])
-    return marked.withColumn("chunk", F.when(n_chunks.isNotNull(), place).otherwise(chunk))
-
-
 def _render(role: Column, costs: TokenCosts) -> Column:
     """One turn's ``text``, loss ``spans`` and ``attachments``, by a fold over its parts."""
 

@@ -46,7 +46,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into sequences of up to 2,048 tokens, with a checksum of each piece's ids."""
     vocabulary = vocabulary_path(PACKING_VOCABULARY, tokenizer_dir)
-    pieces = pack_documents(docs, vocabulary, END_OF_DOCUMENT)
+    pieces = pack_documents(docs, vocabulary, END_OF_DOCUMENT, match_special=True)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, *pieces.columns[3:])
 
@@ -148,7 +148,7 @@ def conversation_digests(turns: DataFrame, turns_per_row: int = chat.TURNS_PER_R
     since a SHA-256 cannot be put together from parts.
     """
     formatted = F.col("formatted")
-    chunks = chat.format_conversations(turns, turns_per_row=turns_per_row)
+    chunks = chat.format_in_chunks(turns, turns_per_row=turns_per_row)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     texts = {
         "lines": F.array_join(lines, ""),
@@ -162,7 +162,7 @@ def conversation_digests(turns: DataFrame, turns_per_row: int = chat.TURNS_PER_R
     }
     read_back = chunks.withColumn("turns", chat.parse_turns(formatted)).withColumns(texts | counts)
 
-    is_whole = F.col("chunk") == chat.WHOLE
+    is_whole = F.col("n_chunks") == 1
     in_order = F.sort_array(F.collect_list(F.struct("chunk", *texts)))
     joined = [F.array_join(in_order[name], "").alias(name) for name in texts]
     totals = [F.sum(name).alias(name) for name in counts]

@@ -1,10 +1,11 @@
 import random
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardloom.llm import jobs
-from cardloom.llm.chat import PART, content_part, format_conversations
+from cardloom.llm.chat import PART, content_part, format_conversations, format_in_chunks
 from cardloom.sources.tables import literal_table
 from tests.llm.support import passage, uses_python, with_clashing_columns
 from tests.support import assert_rows
@@ -81,26 +82,27 @@ def test_nulls_ties_and_repeated_rows(spark):
     table = with_clashing_columns(turns(spark, [*rows, rows[1]]), "text", "start", "chunk")
     heads = ["\n", "b\n", "b\n", "a\nlast"]
     formatted = "".join(f"<|im_start|>{head}<|im_end|>\n" for head in heads)
-    assert_rows(format_conversations(table), [(None, 0, formatted, [], [], 0)])
+    assert_rows(format_conversations(table), [(None, formatted, [], [], 0)])
 
 
 def test_a_huge_conversation_can_be_split_over_rows(spark):
     parts = F.array(content_part("text", text=F.col("id"))).alias("parts")
     table = spark.range(3000).select(F.expr("7L AS conv_id"), F.expr("id AS turn"), parts)
     table = table.withColumn("role", F.lit("assistant"))
-    chunks = sorted(format_conversations(table, turns_per_row=100).collect())
+    chunks = sorted(format_in_chunks(table, turns_per_row=100).collect())
     assert len(chunks) == 30
     assert "".join(c.formatted for c in chunks) == format_conversations(table).first().formatted
 
 
-def test_a_conversation_with_a_third_of_all_turns_is_split_by_default(spark):
+@pytest.mark.parametrize("turn", ["if(id = 0, 1000000000000, id)", "bigint(NULL)"])
+def test_a_conversation_with_a_third_of_all_turns_falls_into_full_chunks(spark, turn):
     table = spark.range(30_000).selectExpr(
-        "if(id % 3 = 0, NULL, id div 6) AS conv_id", "1000 * id - 7 AS turn", "'user' AS role"
+        "if(id % 3 = 0, NULL, id div 6) AS conv_id", f"{turn} AS turn", "'user' AS role"
     )
     table = table.withColumn("parts", F.array(content_part("text", text=F.lit("a"))))
-    chunks = format_conversations(table).where("chunk != 0 OR conv_id IS NULL").collect()
-    assert sorted(row.chunk for row in chunks) == [1, 2, 3]
-    assert sorted(row.formatted.count("<|im_end|>") for row in chunks) == [3333, 3333, 3334]
+    chunks = format_in_chunks(table).where("chunk != 0 OR conv_id IS NULL").collect()
+    assert sorted(row.chunk for row in chunks) == [0, 1, 2]
+    assert sorted(row.formatted.count("<|im_end|>") for row in chunks) == [1808, 4096, 4096]
 
 
 def test_splitting_changes_no_digest(spark):

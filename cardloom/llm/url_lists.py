@@ -5,11 +5,13 @@ an optional path, which covers everything below it: ``example.org`` or ``example
 Everything here is built from Spark's own functions.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import utc_date
-from cardloom.llm.columns import let, restore_row, whole_row
+from cardloom.llm.columns import restore_row, whole_row
 from cardloom.operators.joins import attach
 from cardloom.workspace import stage
 
@@ -63,12 +65,13 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     the first category. Hosts are compared in lower case and paths exactly.
 
     Every row is returned, repeated ones too. A null, empty or hostless URL matches nothing. A URL
-    may have any length. A capture without a time is judged by the latest state of the lists.
+    may have any length; it is looked up only at the depths that some pattern has. A capture without
+    a time is judged by the latest state of the lists. No captures give no rows.
     """
     intervals = stage(validity_intervals(entries))
-    max_labels, max_segments = intervals.rows.select(
-        *(F.zeroifnull(F.max(F.size(parts("pattern")))) for parts in (_labels, _segments))
-    ).first()
+    sizes = (F.size(parts("pattern")) for parts in (_labels, _segments))
+    depths = sorted(intervals.rows.select(*sizes).distinct().collect())
+    max_labels, max_segments = map(max, zip((0, 0), *depths))
 
     # No pattern looks further into a URL than this, so a hot site shrinks to a few rows a day.
     sites = captures.select(
@@ -78,7 +81,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         whole_row(),
     )
     site = ["labels", "segments", "day"]
-    lookups = sites.select(site).distinct().select("*", F.inline(_covering_patterns()))
+    lookups = sites.select(site).distinct().select("*", F.inline(_covering_patterns(depths)))
     in_force = lookups.join(intervals.for_join(), "pattern").where(
         "valid_from <= day AND (valid_to IS NULL OR day < valid_to)"
     )
@@ -108,20 +111,16 @@ def _pattern(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
 
 
-def _covering_patterns() -> Column:
-    """Every ``pattern`` that would cover a site, with its ``n_labels`` and ``n_segments``."""
+def _covering_patterns(depths: list[tuple[int, int]]) -> Column:
+    """For each ``n_labels`` and ``n_segments`` that a site reaches, the ``pattern`` over it."""
+
+    def reaches(depth: Column) -> Column:
+        return (depth[0] <= F.size("labels")) & (depth[1] <= F.size("segments"))
 
-    def under_domain(n_labels: Column) -> Column:
-        return let(
-            F.reverse(F.slice("labels", 1, n_labels)),
-            lambda domain: F.transform(
-                F.sequence(F.lit(0), F.size("segments")),
-                lambda n_segments: F.struct(
-                    _pattern(domain, F.slice("segments", 1, n_segments)).alias("pattern"),
-                    n_labels.alias("n_labels"),
-                    n_segments.alias("n_segments"),
-                ),
-            ),
-        )
+    def covering(depth: Column) -> Column:
+        domain, path = F.reverse(F.slice("labels", 1, depth[0])), F.slice("segments", 1, depth[1])
+        sizes = depth[0].alias("n_labels"), depth[1].alias("n_segments")
+        return F.struct(_pattern(domain, path).alias("pattern"), *sizes)
 
-    return F.flatten(F.transform("labels", lambda _, place: under_domain(place + 1)))
+    listed = F.from_json(F.lit(json.dumps(depths)), "ARRAY<ARRAY<INT>>")
+    return F.transform(F.filter(listed, reaches), covering)

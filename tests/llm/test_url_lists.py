@@ -113,3 +113,10 @@ def test_other_columns_pass_through(spark):
 def test_no_entries_or_no_captures(spark):
     assert not judge(spark, [(1, "http://bad.example", at(6))], []).first().blocked
     assert judge(spark, [], ENTRIES).count() == 0
+
+
+def test_very_deep_hosts_and_paths_in_both_lists_and_captures(spark):
+    deep = "a." * 50_000 + "bad.example" + "/b" * 50_000
+    captures = [(1, f"http://x.{deep}/c", at(6)), (2, f"http://{deep[2:]}", at(6))]
+    judged = judge(spark, captures, [*ENTRIES, ("fine", deep, "allow", day(1))])
+    assert_rows(judged.select("capture_id", "blocked", "n_matches"), [(1, False, 2), (2, True, 1)])

@@ -16,6 +16,7 @@ from cardloom.llm.text_arrays import offsets_of
 # Groups of tags, and of the words that sites commonly use in class, id and role attributes.
 TAG_GROUPS = {
     "main_tag": {"article", "main"},
+    "section_tag": {"section"},
     "furniture_tag": {"aside", "dialog", "footer", "menu", "nav", "search"} | CONTROLS,
     "header_tag": {"header"},
     "form_tag": {"form"},
@@ -23,31 +24,35 @@ TAG_GROUPS = {
     "title_tag": {"h1"},
     "heading_tag": HEADINGS,
     "prose_tag": {"blockquote", "p", "pre"},
+    "code_tag": {"code", "pre"},
     "list_tag": {"dd", "dl", "dt", "li", "ol", "ul"},
     "table_tag": {"table", "tbody", "td", "tfoot", "th", "thead", "tr"},
     "text_node": {TEXT_NODE},
     "block_tag": BLOCKS,
 }
+# Some names of page furniture are everyday words too, and so turn up in the anchors of headings.
+TOPIC_WORDS = (
+    "advertising alert banner complementary consent cookie cookies copyright dialog discussion "
+    "foot gdpr legal login menu modal navigation notice popular rail recommended related responses "
+    "search share sharing side skip social tags trending"
+)
 WORD_GROUPS = {
     "main_word": "article blog body content entry main post story text",
     "furniture_word": (
-        "ad ads adsbygoogle adslot advert advertisement advertising adverts alert aside banner "
-        "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
-        "cookie cookies copyright cta dialog disclaimer discussion disqus foot footer gdpr legal "
-        "login masthead menu modal nav navbar navigation newsletter notice pager pagination "
-        "paywall popular popup promo rail recommended related replies reply respond responses "
-        "search share sharing side sidebar signup skip social sponsor sponsored subscribe tags "
-        "toolbar topbar trending widget"
+        "ad ads adsbygoogle adslot advert advertisement adverts aside breadcrumb breadcrumbs "
+        "comment commentlist comments contentinfo cta disclaimer disqus footer masthead nav navbar "
+        "newsletter pager pagination paywall popup promo replies reply respond sidebar signup "
+        f"sponsor sponsored subscribe toolbar topbar widget {TOPIC_WORDS}"
     ),
     "header_word": "head header top",
 }
 NAMING_ATTRIBUTE = re.compile(
-    r"""(?<![\w-])(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I
+    r"""(?<![\w-])(class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden=["']?true""")
 HIDING_ATTRIBUTE = re.compile(r"""[\s"'=]hidden(?![\w-])""")
-FLAGS = (*TAG_GROUPS, *WORD_GROUPS, "hidden")
+FLAGS = (*TAG_GROUPS, *WORD_GROUPS, "hidden", "only_in_id", "only_topics")
 
 
 @dataclass(frozen=True)
@@ -108,10 +113,23 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     own_chars, own_links, own_marks = forest.own_text()
     chars, links, nodes = forest.below(own_chars), forest.below(own_links), forest.below(ones)
 
-    # A wrapper named after its side bar, or a form round the whole page, is not furniture itself.
-    is_named = flag["furniture_tag"] | flag["furniture_word"] | flag["form_tag"] | flag["hidden"]
     is_header = flag["header_tag"] | flag["header_word"]
     is_main = flag["main_tag"] | flag["main_word"]
+
+    # Names say nothing about layout in highlighted code, or as the anchor of a heading or chapter.
+    is_chapter = (
+        (forest.above(is_main | (forest.children(flag["title_tag"]) > 0))[parents] > 0)
+        & (flag["section_tag"] | (forest.children(flag["heading_tag"]) > 0))
+        & (forest.children(flag["prose_tag"]) > 0)
+        & (forest.below(flag["control_tag"]) == 0)
+        & (2 * links < chars)
+    )
+    is_anchor = flag["only_in_id"] & (flag["heading_tag"] | is_chapter & flag["only_topics"])
+    in_code = forest.above(flag["code_tag"]) > 0
+    flag["furniture_word"] = flag["furniture_word"] & ~is_anchor & ~in_code
+
+    # A wrapper named after its side bar, or a form round the whole page, is not furniture itself.
+    is_named = flag["furniture_tag"] | flag["furniture_word"] | flag["form_tag"] | flag["hidden"]
     titles = forest.below(flag["title_tag"])
     is_furniture = is_named & ~((titles > 0) & (2 * chars > chars[roots]))
     in_furniture = forest.above(is_furniture) > 0
@@ -153,6 +171,8 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "grandparent_page_share": of_subtree["page_share"][parents[parents]],
         "depth": forest.above(ones),
         "in_furniture": in_furniture,
+        "in_anchored": forest.above(is_anchor),
+        "in_code": in_code,
         "in_header": forest.above(is_header),
         "in_main": forest.above(is_main),
         "in_densest": forest.above(is_densest),
@@ -168,14 +188,26 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
 
 def _flags(pages: list[Page]) -> np.ndarray:
     word_groups = [set(words.split()) for words in WORD_GROUPS.values()]
+    furniture, topics = set(WORD_GROUPS["furniture_word"].split()), set(TOPIC_WORDS.split())
     kinds: dict[tuple[str, str], int] = {}
     elements = chain.from_iterable(zip(page.tags, page.attributes) for page in pages)
     numbers = [kinds.setdefault(element, len(kinds)) for element in elements]
     rows = []
     for tag, attributes in kinds:
-        names = " ".join(NAMING_ATTRIBUTE.findall(attributes))
-        words = set(map(str.lower, NAME_WORD.findall(names)))
-        is_hidden = HIDING_STYLE.search(attributes) or HIDING_ATTRIBUTE.search(attributes)
-        in_groups = [tag in group for group in TAG_GROUPS.values()]
-        rows.append([*in_groups, *(bool(words & group) for group in word_groups), bool(is_hidden)])
+        named = [
+            (attribute.lower(), word.lower())
+            for attribute, value in NAMING_ATTRIBUTE.findall(attributes)
+            for word in NAME_WORD.findall(value)
+        ]
+        words = {word for _, word in named}
+        places = {attribute for attribute, word in named if word in furniture}
+        rows.append(
+            [
+                *(tag in group for group in TAG_GROUPS.values()),
+                *(bool(words & group) for group in word_groups),
+                bool(HIDING_STYLE.search(attributes) or HIDING_ATTRIBUTE.search(attributes)),
+                places == {"id"},
+                bool(places) and words & furniture <= topics,
+            ]
+        )
     return np.array(rows, bool)[numbers]

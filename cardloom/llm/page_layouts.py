@@ -2,13 +2,16 @@
 
 A layout names its regions with semantic tags, with telling classes or not at all, and surrounds
 the article with a random choice of menus, notices, adverts, forms, side bars and comments. The
-article is marked with ``data-main="1"`` and everything else in it with ``data-main="0"``.
+article is marked with ``data-main="1"`` and everything else in it with ``data-main="0"``. Its own
+headings, chapters and code carry names that look like furniture, as they do on real pages.
 """
 
 import random
 from collections.abc import Callable
 from html import escape
 
+from cardloom.llm.node_features import TOPIC_WORDS
+
 # Customary tags and class names of each kind of region.
 REGIONS = {
     "article": ("article main", "article-body content entry-content main-content post story"),
@@ -63,10 +66,26 @@ class Layout:
             runs = ("".join(blocks[first : first + 3]) for first in range(0, len(blocks), 3))
             tag = self._random.choice(("section", "div"))
             blocks = [f"<{tag}>{run}</{tag}>" for run in runs]
+        if self._chance(0.2):
+            blocks += [self._chapter() for _ in range(self._size(1, 4))]
         body = self._wrapped("".join(blocks), 0.25, ("body", "entry-content", "text", ""))
         tail = self._maybe(0.15, self._comments) if self._naming != "none" else ""
         return self._region("article", title + body + tail)
 
+    def _chapter(self) -> str:
+        tag = self._random.choice(("section", "div"))
+        title = "" if tag == "section" and self._chance(0.2) else f"<h2>{self._text(1, 6)}</h2>"
+        inner = title + self._repeat("<p>{}</p>", 1, 4, 5, 120)
+        return f"<{tag}{self._anchor()}>{inner}</{tag}>"
+
+    def _anchor(self) -> str:
+        return f' id="{self._random.choice(TOPIC_WORDS.split())}-matters"'
+
+    def _code(self) -> str:
+        name = self._random.choice(("hljs-comment", "token comment", "keyword"))
+        lines = [self._text(1, 30), f'<span class="{name}">{self._text(1, 12)}</span>']
+        return f"<pre><code>{' '.join(self._random.sample(lines, 2))}</code></pre>"
+
     def _paragraph(self) -> str:
         inline = self._random.choices(
             (
@@ -86,8 +105,9 @@ class Layout:
 
         return self._random.choice(
             (
-                f"<h2>{self._text(1, 10)}</h2>",
-                f"<h3>{self._text(1, 10)}</h3>",
+                f"<h2{self._maybe(0.3, self._anchor)}>{self._text(1, 10)}</h2>",
+                f"<h3{self._maybe(0.3, self._anchor)}>{self._text(1, 10)}</h3>",
+                self._code(),
                 f"<ul>{self._repeat('<li>{}</li>', 2, 5, 1, 40)}</ul>",
                 f"<blockquote>{self._repeat('<p>{}</p>', 1, 2, 3, 60)}</blockquote>",
                 f"<blockquote>{self._text(3, 60)}</blockquote>",
@@ -155,7 +175,8 @@ class Layout:
             tag = "form" if kind == "form" else "div"
         if self._naming == "none" or (tag not in ("div", "section") and self._chance(0.7)):
             name = ""
-        return f'<{tag} class="{name}" data-main="{int(kind == "article")}">{inner}</{tag}>'
+        attribute = "id" if self._chance(0.25) else "class"
+        return f'<{tag} {attribute}="{name}" data-main="{int(kind == "article")}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str, chance: float = 0.35, names: tuple = WRAPPERS) -> str:
         name = self._random.choice(names) if self._naming != "none" else ""

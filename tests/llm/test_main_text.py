@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.linalg import Vectors
 
-from cardloom.llm import main_text
+from cardloom.llm import jobs, main_text
 from cardloom.llm.dom import parse_page
 from cardloom.llm.node_features import Forest, node_features
 from cardloom.llm.page_layouts import Layout
@@ -106,6 +106,26 @@ def test_hand_made_layouts(spark, model):
     assert extract(spark, model, HAND_MADE) == list(HAND_MADE.values())
 
 
+def test_an_article_keeps_its_own_parts_whatever_they_are_called(spark, model):
+    own = {
+        f'<h2 id="legal-background">Law</h2><p>{B}</p>': f"Law\n{B}\n",
+        f'<h3 id="comments-on-the-ad-market">Ads</h3><p>{B}</p>': f"Ads\n{B}\n",
+        f'<section id="related-work"><h2>Others</h2><p>{B}</p></section>': f"Others\n{B}\n",
+        f'<section id="related-work"><p>{B}</p></section>': f"{B}\n",
+        f"<div id=sideEffects><h3>Harm</h3><p>{B}<p>{A}</div>": f"Harm\n{B}\n{A}\n",
+        f'<section id="discussion"><h2>Why</h2><p>{C}</p></section>': f"Why\n{C}\n",
+        '<pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>': "x = 1 # one\n",
+        '<pre><span class="cm-comment">// no</span> y()</pre>': "// no y()\n",
+        f'<div id="ad-leaderboard"><h3>Offer</h3><p>{B}</p></div>': "",
+        f'<section id="reader-comments"><h2>Comments</h2><p>{B}</p></section>': "",
+        f'<section id="related-posts"><h2>More</h2>{LINKS}</section>': "",
+        f'<div id="cookie-notice"><p>{B}</p></div>': "",
+        f'<div class="legal"><h2>Terms</h2><p>{B}</p></div>': "",
+    }
+    htmls = [f"<article><h1>Title</h1><p>{A}</p>{part}<p>{C}</p></article>" for part in own]
+    assert extract(spark, model, htmls) == [f"Title\n{A}\n{text}{C}" for text in own.values()]
+
+
 def test_held_out_layouts(spark, model):
     htmls = [Layout([passage(seed, 3000)], seed).page() for seed in range(300)]
     n_common = n_found = n_wanted = 0
@@ -125,6 +145,7 @@ def test_the_articles_of_other_stored_pages(spark, model, medium_dir):
         text = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert_rows(main_text.extract_main_text(table, model), expected)
+    assert_rows(jobs.page_main_text(spark, medium_dir), expected)
 
 
 def test_odd_rows(spark, model):

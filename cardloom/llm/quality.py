@@ -7,6 +7,7 @@ The n-grams are words, word pairs, and pairs of word shapes; the shapes carry ov
 even a small trusted set has never seen.
 """
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,6 +20,8 @@ from cardloom.llm.sampling import hash_sample
 from cardloom.llm.text_arrays import GOLDEN, Words, count_between, mix, text_bytes, text_slices
 from cardloom.workspace import spread
 
+log = logging.getLogger(__name__)
+
 N_BUCKETS = 1 << 16
 PRIOR_NGRAMS_PER_BUCKET = 2
 MAX_TRUSTED = 200_000
@@ -69,11 +72,12 @@ def judge_quality(
     The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in
     three-word windows that the text has more than once). The base rules fail a text of under 50
-    words or with over half of them repeated. Any other text is kept from ``min_score`` up.
+    words or with over half of them repeated. Any other text is kept from ``min_score`` up. A
+    warning is logged if the trusted texts were too few for scores to get that low.
 
     A null, empty or blank text has zero counts and a score of 0, and fails. Texts of any length
     are read whole. Each row is judged by its text alone, so repeated rows and rows without an id
-    are returned like any other. Other columns are ignored.
+    are returned like any other. Other columns are ignored, and no rows give no rows.
     """
     verdict = _verdict(docs, log_ratios, min_score).alias("verdict")
     judged = spread(docs.select("doc_id", "text")).select(F.col("doc_id").cast("bigint"), verdict)
@@ -110,6 +114,13 @@ def _byte_kinds() -> np.ndarray:
 
 
 def _verdict(docs: DataFrame, log_ratios: np.ndarray, min_score: float) -> Column:
+    if log_ratios.min() > 2 * min_score:
+        log.warning(
+            "Too little trusted text: no n-gram scores below %.2f, so hardly any document will "
+            "average below %.2f. Label more documents, or raise min_score.",
+            log_ratios.min(),
+            min_score,
+        )
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     @F.arrow_udf(MEASURES)

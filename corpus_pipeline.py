@@ -19,7 +19,8 @@ from cardloom.workspace import output_folder
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and resemble those labelled as good.
 
-    Null, empty and very short texts go. Repeated rows and rows without an id are judged as usual.
+    Null, empty and very short texts go, and very long ones are judged whole. A score equal to the
+    threshold is kept. Repeated rows and rows without an id are judged as usual.
     """
     trusted = quality.trusted_documents(docs, read_table(spark, sf_dir, "labels"))
     return quality.keep_quality(docs, quality.fit_log_ratios(docs, trusted))
@@ -29,7 +30,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first of each line that ten or more documents have, and update ``n_chars``.
 
     Sparing the first lets one copy of a much-copied document through. A document that loses all
-    its words goes; one that loses no line, a null or empty one too, passes unchanged.
+    its words goes; one that loses no line, a null or empty one too, passes unchanged. Very long
+    texts are read whole. Repeated rows count as one document, and each gets its result.
     """
     others = whole_row().withField("text", F.lit("")).alias("row")
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", others), min_docs=10)
@@ -45,12 +47,17 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Keep the smallest id of each group linked by 80 percent of their five-word shingles.
 
     Texts without words and rows without an id stay. Rows that share an id stay or go together.
+    Very long texts are compared whole, and a similarity of exactly 80 percent links.
     """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the pieces of the packed sequences with their token ids; every row is packed."""
+    """Return the pieces of the packed sequences with their token ids; every row is packed.
+
+    A null or empty text is just the end id, and a very long one is cut over many sequences. Equal
+    lengths are ordered by id, and a repeated row is packed as often as it occurs.
+    """
     return packed_pieces(docs)
 
 

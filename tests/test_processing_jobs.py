@@ -63,7 +63,8 @@ def test_the_csv_export_is_reconciled_from_its_files(spark, small_dir, odd_dir,
     wide = read_table(spark, out_dir, "card_features")
     release = locate(spark, out_dir, "processed.csv")
     whole, train, test = (csv_rows(f"{release}/{n}.csv") for n in ("processed", "train", "test"))
-    header = [name.removesuffix("__2") for name in wide.columns[1:]]
+    plain = {name: name.removesuffix("__2") for name in wide.columns[1:]}
+    header = [name if own in plain else own for name, own in plain.items()]
     assert [line.column_name for line in report] == list(whole[0]) == header
     subtypes = sorted(row.subtypes or "" for row in wide.collect())
     assert sorted(row["subtypes"] for row in whole) == subtypes

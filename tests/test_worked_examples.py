@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from cardloom.cards.features import indicator_columns
-from cardloom.plans import charts, feed, images, monitoring, profiles, sheets
+from cardloom.plans import charts, feed, images, metadata, monitoring, profiles, sheets, training
 from cardloom.schemas import TABLES
 from cardloom.sources.tables import read_table
 from tests.odd_tables import START, write_rows
@@ -286,3 +286,67 @@ def test_sheet_header_promotion(spark, tables):
             (1, 9000, 5, ["a", ""], ["x", " "], 2),
         ],
     )
+
+
+def test_feature_zero_profile(spark, features):
+    data_dir = features(cmc=[0, 0, 0.5, 2], text_length=[0, None, 3, 4])
+    without = ("num_colors", "year", "num_types", "num_supertypes", "rarity_numeric")
+    expected = [("cmc", 2, 50.0), ("text_length", 1, 25.0), *((name, 0, 0.0) for name in without)]
+    assert_rows(profiles.feature_zero_profile(spark, data_dir), expected)
+
+
+def test_metadata_distinct_profile(spark, tables):
+    cells = [(0.0, "B,G", "rare"), (-0.0, "G,B", "Rare"), (nan, "", "rare"), (2.0, None, "rare ")]
+    rows = [dict(zip(("cmc", "colors", "rarity"), own), row_id=n) for n, own in enumerate(cells)]
+    found = profiles.metadata_distinct_profile(spark, tables(card_metadata=rows))
+    expected = [("cmc", 3, 2, False), ("colors", 2, 2, True), ("rarity", 4, 3, False)]
+    assert_rows(found.where("n_values > 0 OR n_distinct > 0 OR is_unique"), expected)
+    assert found.count() == 13
+
+
+def test_strong_correlation_pairs(spark, features):
+    data_dir = features(
+        cmc=[1, 2, 3, 4], year=[1, 3, 2, 4], text_length=[9, 6, 3, None], num_types=[2, 1, 3, 2]
+    )
+    expected = [("cmc", "text_length", -1.0), ("cmc", "year", 0.8)]
+    assert_rows(charts.strong_correlation_pairs(spark, data_dir), expected)
+
+
+def test_sheet_type_inference(spark, tables):
+    cells = [["a", "b", "c", "d"], ["+4", ".5", "12d", ""], ["7", "3", "2.5E1"], [None]]
+    rows = [(n, 1, own) for n, own in enumerate(cells)] + [(9, 2, ["alone"])]
+    assert_rows(
+        sheets.sheet_type_inference(spark, tables(sheet_rows=rows)),
+        [
+            (1, 1, "a", 1, 2, 0, 0, "bigint"),
+            (1, 2, "b", 1, 1, 1, 0, "double"),
+            (1, 3, "c", 1, 0, 1, 1, "string"),
+            (1, 4, "d", 3, 0, 0, 0, "empty"),
+            (2, 1, "alone", 0, 0, 0, 0, "empty"),
+        ],
+    )
+
+
+def test_record_scalar_features(spark, tables):
+    texts = {"oracle_text": " one\xa0two\nthree ", "type_line": "Old  Unit - x — Elf Ox"}
+    records = [
+        {"card_id": 1},
+        card(2, "012", cmc=0.5, colors=["G", None, "G"], released_at="1999-12-31", **texts),
+        card(3, cmc=nan, rarity="Rare", color_identity=["W", "B"], released_at="05/03/2019"),
+    ]
+    assert_rows(
+        metadata.record_scalar_features(spark, tables(card_records=records)),
+        [
+            (1, 0.0, "0", "", "", "", 0, 2000, 0, 1),
+            (2, 0.5, "012", "", "G,G", "", 2, 1999, 3, 5),
+            (3, 0.0, "1", "Rare", "", "W,B", 0, None, 0, 1),
+        ],
+    )
+
+
+def test_feature_vector_assembly(spark, features):
+    data_dir = features(
+        cmc=[2.5, 1, 1], text_length=[7, None, 1], color_g=[1, 0, 0], rarity_numeric=[3, 0, None]
+    )
+    vector = [2.5, 1, 2020, 1, 7, 1, 0, 1, *[0] * 32]
+    assert_rows(training.feature_vector_assembly(spark, data_dir), [(0, vector, 3)])

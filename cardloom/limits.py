@@ -33,4 +33,4 @@ INDICATOR_COLUMNS = Limit("spark.cardloom.maxIndicatorColumns", 5_000)
 # Beyond these numbers of labelled rows, a fit learns from a stratified sample; all rows are scored.
 # Fully grown trees are as large as their data, and an evolutionary search grows thousands of them.
 FIT_ROWS = Limit("spark.cardloom.maxFitRows", 100_000)
-SEARCH_ROWS = Limit("spark.cardloom.maxSearchRows", 10_000)
+SEARCH_ROWS = Limit("spark.cardloom.maxSearchRows", 5_000)

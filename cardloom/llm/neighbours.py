@@ -3,6 +3,9 @@
 Vectors are dealt into shards by a hash of their id, so shards are even whatever the vectors look
 like. Queries travel in blocks; a task searches a few shards for one block and hands on only the
 best of them. Scores are then exact: they are computed again from the original vectors.
+
+Every query visits every shard, so shards are as large as a task's memory allows. In a full one, a
+search looks at under a tenth of the vectors.
 """
 
 from collections.abc import Iterator
@@ -23,7 +26,10 @@ SHARD = (
     "vec_ids ARRAY<ARRAY<BIGINT>>"
 )
 HIT = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
-SHARD_ROWS = 8192
+# A full shard has this many vectors or this many numbers, which a task holds as 256 MB.
+SHARD_ROWS, SHARD_NUMBERS = 1 << 17, 1 << 25
+# Before any shard grows beyond the small size, there are this many to share the work.
+SMALL_SHARD_ROWS, SMALL_SHARDS = 1 << 13, 8
 SEARCH_BEAM = 160
 QUERIES_PER_BLOCK = 16_384
 QUERIES_AT_ONCE = 256
@@ -41,7 +47,9 @@ def build_index(
     ignored. The index is an ordinary table that can be stored and read again.
     """
     usable = checkpoint(_usable(embeddings))
-    n_shards = max(1, ceil(usable.count() / shard_rows))
+    n_rows, n_numbers = usable.select(F.count("*"), F.zeroifnull(F.sum("dimension"))).first()
+    n_small = min(n_rows / SMALL_SHARD_ROWS, SMALL_SHARDS)
+    n_shards = ceil(max(1, n_small, n_rows / shard_rows, n_numbers / SHARD_NUMBERS))
     shards = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
     groups = shards.repartitionById(n_shards, "shard").groupBy("shard", "dimension")
     return checkpoint(groups.applyInArrow(lambda rows: _index_shard(rows, settings), SHARD))
@@ -54,7 +62,8 @@ def search_index(
 
     Queries are rows like those of :func:`build_index`, under the same rules. A query never finds
     its own id or a vector of another dimension, and gets all candidates if there are fewer than
-    ``k``. Ties go to the smaller id. An empty index or no queries give no rows.
+    ``k``. Ties go to the smaller id. An empty index or no queries give no rows. ``beam`` is the
+    width of the search in a small shard; it grows with the fourth root of a larger one's size.
     """
     queries = checkpoint(_usable(queries))
     n_blocks = max(1, ceil(queries.count() / QUERIES_PER_BLOCK))
@@ -126,7 +135,8 @@ def _search_shard(
 ) -> list[np.ndarray]:
     asked = _matrix(queries)
     vectors, edges = (part.to_numpy().reshape(len(vec_ids), -1) for part in (vectors, edges))
-    found = search_graph(vectors, edges, asked, beam)
+    widening = max(len(vectors) / SMALL_SHARD_ROWS, 1) ** 0.25
+    found = search_graph(vectors, edges, asked, ceil(beam * widening))
     owners, slots = np.nonzero(found < len(vectors))
     points = found[owners, slots]
     scores = np.concatenate(list(_exact_scores(vectors, asked, found)))

@@ -4,8 +4,8 @@ Every task enters its lines in a once-seen filter, or in a twice-seen filter if
 already. The filters grow with the corpus and are never whole in one place: tasks hand on only the
 words they touched, and each segment is merged by a task of its own. Lines that the merged
 twice-seen filter knows are suspects. Only they are shuffled by their text, to be counted exactly,
-so a false alarm costs a little time and changes no result. The documents move once at most, whole,
-to meet the places of their suspects and then of their dropped lines.
+so a false alarm costs a little time and changes no result. Documents read from Parquet never
+move: the places of their suspects, and then of their dropped lines, come to the scan as notes.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardloom.llm.columns import let, restore_row, whole_row
+from cardloom.llm.row_notes import scan_address, with_notes
 from cardloom.llm.text_arrays import binary_array, text_bytes, text_slices
 from cardloom.workspace import checkpoint, stage
 
@@ -42,22 +43,23 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
 
     A null or empty text is one empty line and stays as it is. Texts of any length are read whole.
     Rows equal in id and text count as one document, and each gets that document's result. Rows
-    without an id take part too and come last in the choice of the first.
+    without an id take part too and come last in the choice of the first. No rows give no rows.
     """
     doc = F.struct(F.isnull("doc_id"), F.zeroifnull("doc_id"), F.xxhash64("text")).cast(DOC)
-    places = checkpoint(_suspect_places(docs.select(doc.alias("doc"), "text"), min_docs))
-    # Both joins take the row unpruned, so that Spark shuffles it once and reads that shuffle again.
-    rows, own_text = docs.select(doc.alias("doc"), whole_row()), let(F.col("row"), lambda r: r.text)
+    address = scan_address(docs)
+    address = (doc if address is None else address).alias("address")
+    places = _suspect_places(docs.select(address, "text"), min_docs)
     suspects = (
-        rows.join(places, "doc")
-        .withColumn("text", own_text)
-        .select("doc", "places", _lines_at(F.col("places")).alias("lines"))
-        .select("doc", F.inline_outer(F.arrays_zip("places", "lines")))
-        .select("doc", F.col("places").alias("place"), _key("lines").alias("key"))
+        with_notes(docs.select(address, "doc_id", "text"), places, "places")
+        .where(F.isnotnull("places"))
+        .select("address", doc.alias("doc"), "places", _lines_at(F.col("places")).alias("lines"))
+        .select("address", "doc", F.inline_outer(F.arrays_zip("places", "lines")))
+        .select("address", "doc", F.col("places").alias("place"), _key("lines").alias("key"))
     )
-    dropped = _confirmed_places(suspects, min_docs, keep_first)
+    dropped = _confirmed_places(checkpoint(suspects), min_docs, keep_first)
 
-    marked = rows.join(dropped, "doc", "left").withColumn("text", own_text)
+    marked = with_notes(docs.select(address, whole_row()), dropped, "places")
+    marked = marked.withColumn("text", F.col("row.text"))
     n_lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n"))
     kept = _lines_at(F.array_except(F.sequence(F.lit(0), n_lines - 1), "places"))
     text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
@@ -80,12 +82,12 @@ def twice_seen_filter(hashed: DataFrame, n_words: int) -> DataFrame:
 def _suspect_places(texts: DataFrame, min_docs: int) -> DataFrame:
     """For each document with suspects, the ``places`` of the lines that may occur elsewhere."""
     total = Observation()
-    hashed = texts.select("doc", text_bytes())
-    hashed = hashed.mapInArrow(_hash_batches, f"doc {DOC}, hashes ARRAY<BIGINT>")
+    schema = f"address {texts.schema['address'].dataType.simpleString()}, hashes ARRAY<BIGINT>"
+    hashed = texts.select("address", text_bytes()).mapInArrow(_hash_batches, schema)
     hashed = checkpoint(hashed.observe(total, F.sum(F.size("hashes")).alias("lines")))
     n_words = (total.get["lines"] or 0) // LINES_PER_WORD + 1
 
-    lines = hashed.select("doc", F.posexplode("hashes").alias("place", "hash")).dropna()
+    lines = hashed.select("address", F.posexplode("hashes").alias("place", "hash")).dropna()
     if min_docs > 1:
         mask = F.lit(0).cast("bigint")
         for lane in range(LANES):
@@ -94,7 +96,7 @@ def _suspect_places(texts: DataFrame, min_docs: int) -> DataFrame:
         lines = lines.withColumn("word", F.shiftrightunsigned("hash", CHOICE_BITS) % n_words)
         lines = lines.join(stage(twice_seen_filter(hashed, n_words)).for_join(), "word")
         lines = lines.where(F.col("bits").bitwiseAND(mask) == mask)
-    return lines.groupBy("doc").agg(F.collect_set("place").alias("places"))
+    return lines.groupBy("address").agg(F.collect_set("place").alias("places"))
 
 
 def _confirmed_places(suspects: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
@@ -108,7 +110,7 @@ def _confirmed_places(suspects: DataFrame, min_docs: int, keep_first: bool) -> D
     lines = suspects.join(repeated, F.col("key").eqNullSafe(F.col("repeated")))
     if keep_first:
         lines = lines.where(occurrence != F.col("first"))
-    return lines.groupBy("doc").agg(F.collect_set("place").alias("places"))
+    return lines.groupBy("address").agg(F.collect_set("place").alias("places"))
 
 
 def _key(line: str) -> Column:
@@ -130,7 +132,7 @@ def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for text in batch["text"].to_pylist()
         ]
         hashes = pa.array(hashes, pa.list_(pa.int64()))
-        yield pa.record_batch({"doc": batch["doc"], "hashes": hashes})
+        yield pa.record_batch({"address": batch["address"], "hashes": hashes})
 
 
 def _fragment_batches(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

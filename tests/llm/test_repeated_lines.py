@@ -2,9 +2,9 @@ from collections import defaultdict
 
 import pytest
 
-from cardloom.llm import jobs
+from cardloom.llm import jobs, row_notes
 from cardloom.llm.repeated_lines import LINES_PER_WORD, drop_repeated_lines, twice_seen_filter
-from cardloom.sources.tables import read_table
+from cardloom.sources.tables import write_table
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, final_plan
 
@@ -57,7 +57,7 @@ def test_the_first_occurrence_stays(spark):
     )
 
 
-@pytest.mark.parametrize(("min_docs", "keep_first"), [(1, True), (2, False), (10, True)])
+@pytest.mark.parametrize("min_docs, keep_first", [(1, True), (2, False), (10, True), (10, False)])
 def test_many_partitions_and_a_very_long_text(spark, as_if_large, min_docs, keep_first):
     rows = ROWS + [(100 + n, f"hot\nline {n % 40}\nown {n}\npair {n // 2}") for n in range(390)]
     rows.append((1000, "\n".join(f"line {n}" for n in range(120_000))))
@@ -70,9 +70,17 @@ def test_few_unique_lines_reach_the_twice_seen_filter(spark):
     assert twice_seen_filter(hashed, 200_000 // LINES_PER_WORD).count() < 2_000
 
 
-def test_the_documents_are_shuffled_only_once(spark, small_dir, as_if_large):
-    plan = final_plan(drop_repeated_lines(read_table(spark, small_dir, "documents")))
-    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+@pytest.mark.usefixtures("as_if_large")
+def test_stored_documents_cross_no_exchange(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(row_notes, "ROWS_PER_STRETCH", 16)
+    rows = ROWS + [(100 + n, f"own {n}" + "\nmenu" * (n < 30)) for n in range(200)]
+    table = with_clashing_columns(documents(spark, rows), "address", "places", "_metadata")
+    stored = write_table(table.coalesce(3), f"{out_dir}/a b", "docs")
+    cleaned = drop_repeated_lines(stored.where("doc_id IS DISTINCT FROM 299"), min_docs=3)
+    assert "Exchange" not in final_plan(cleaned) and cleaned.columns[:-2] == table.columns
+    found = cleaned.select("doc_id", "text", "n_lines", "n_dropped")
+    assert_rows(found.union(found).coalesce(1), [*brute_force(rows[:-1], 3, True)] * 2)
+    assert drop_repeated_lines(stored.where("false")).collect() == []
 
 
 def test_other_columns_pass_through(spark):

@@ -16,8 +16,8 @@ def component_roots(links: Staged) -> DataFrame:
 
     Roots themselves get no row. In each step a node takes its smallest neighbour as its parent,
     hands its other links to that parent, and moves on to its grandparent, which halves every chain.
-    The links never grow in number, and a step is one aggregation and two joins, so a huge component
-    is never gathered anywhere.
+    The links never grow in number, and a step is two aggregations and two joins, so a huge
+    component is never gathered anywhere.
     """
     edges, n_edges = links.rows, links.n_rows
     cores = edges.sparkSession.sparkContext.defaultParallelism
@@ -25,10 +25,12 @@ def component_roots(links: Staged) -> DataFrame:
     n_moved = n_edges
     while n_moved:
         parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+        # A null-safe join shuffles both sides anew, which lets adaptive execution split a hub.
         handed_over = (
-            edges.join(parents, "high")
+            edges.join(parents.toDF("node", "parent"), F.expr("high <=> node"))
             .where("low != parent")
             .selectExpr("parent AS low", "low AS high", "true AS moved")
+            .distinct()
         )
         jumped = parents.join(parents.toDF("parent", "grandparent"), "parent", "left").selectExpr(
             "coalesce(grandparent, parent) AS low", "high", "grandparent IS NOT NULL AS moved"

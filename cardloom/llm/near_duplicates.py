@@ -6,6 +6,7 @@
    groups; a crowd of near copies is joined up here with about one comparison for each text.
 3. What is left are buckets that still hold several groups. There, the texts outside the largest
    group are screened against all others, block against block, so no bucket is capped or skipped.
+   A pair that shares several such buckets is screened only in the first.
 
 Screening uses parity bitmaps, which never rule out a true link. Texts are shuffled only for the
 pairs that pass it.
@@ -13,12 +14,12 @@ pairs that pass it.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import product
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.llm.components import component_roots
@@ -32,6 +33,7 @@ PAIR = "low BIGINT, high BIGINT"
 BLOCK_SIZE = 128
 CROWD_BLOCKS = 8
 SPARING_PASSES = 4
+WORDS_AT_ONCE = 1 << 18
 # With this many texts for each pair, comparing all pairs is cheaper than another pass.
 TEXTS_PER_PAIR = 4
 
@@ -48,7 +50,8 @@ def near_duplicate_groups(
 
     Null, empty and blank texts have no shingles and no links. Texts of any length are read whole.
     Rows that share an id are one document with the links of all its texts, and each is returned.
-    A row without an id has no links and no component, and is kept. Other columns are ignored.
+    A row without an id has no links and no component, and is kept. Other columns are ignored, and
+    no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
     sketched = spread(texts).mapInArrow(partial(sketch_batches, rule), SKETCH)
@@ -58,7 +61,8 @@ def near_duplicate_groups(
     originals = distinct.rows.toDF("digest", "doc_id")
     members = _bucket_members(sketches.join(originals, ["digest", "doc_id"], "semi"), block_size)
 
-    blocks = members.groupBy("bucket", "block").agg(_gathered(F.col("doc_id")))
+    each_alone = _gathered(F.col("doc_id"), F.array().cast("array<bigint>").alias("earlier"))
+    blocks = members.groupBy("bucket", "block").agg(each_alone)
     proposed = stage(blocks.mapInArrow(partial(_forest_batches, rule), PAIR).distinct())
     roots = literal_table(docs.sparkSession, [], "node BIGINT, root BIGINT")
     roots = _join_up(roots, proposed, texts, distinct.n_rows, rule)
@@ -111,11 +115,14 @@ def _pairs_across_groups(
         thinned = _without_loners(mixed.where(is_crowd), texts, rule).select(members.columns)
         mixed = mixed.where(~is_crowd).unionByName(_mixed_buckets(thinned, block_size))
 
+    shared = F.collect_list("bucket").over(Window.partitionBy("doc_id", "digest"))
+    earlier = F.filter("shared", lambda other: other < F.col("bucket")).alias("earlier")
+    mixed = mixed.withColumn("shared", shared)
     outer, inner = F.col("outer_blocks"), F.col("inner_blocks")
     block = F.when(F.col("group") == F.col("largest"), outer + _block_among(inner))
     blocks = mixed.groupBy(
         "bucket", outer, inner, block.otherwise(_block_among(outer)).alias("block")
-    ).agg(_gathered(F.col("group")))
+    ).agg(_gathered(F.col("group"), earlier))
     visits = blocks.where(F.col("block") < outer).select(
         "bucket",
         F.explode(F.sequence("block", outer + inner - 1)).alias("block"),
@@ -212,18 +219,28 @@ def _block_among(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "doc_id"), n_blocks)
 
 
-def _gathered(group: Column) -> Column:
-    member = F.struct("doc_id", group.alias("group"), "n_shingles", "bitmap")
+def _gathered(group: Column, earlier: Column) -> Column:
+    member = F.struct("doc_id", group.alias("group"), "n_shingles", "bitmap", earlier)
     return F.collect_list(member).alias("members")
 
 
 class _Members(NamedTuple):
-    """The members of a block whose bitmaps have one width."""
+    """The members of a block whose bitmaps have one width, each with its ``earlier`` buckets."""
 
     ids: np.ndarray
     groups: np.ndarray
     sizes: np.ndarray
     bitmaps: np.ndarray
+    earlier: list[np.ndarray]
+
+    def have_met(self, others: "_Members") -> np.ndarray:
+        """For each of these and each of the others, whether they share an earlier bucket."""
+        lists = self.earlier + others.earlier
+        buckets = np.concatenate(lists)
+        distinct, rows = np.unique(buckets), np.arange(len(lists)).repeat(list(map(len, lists)))
+        holds = np.zeros((len(lists), len(distinct)), np.float32)
+        holds[rows, distinct.searchsorted(buckets)] = 1
+        return holds[: len(self.ids)] @ holds[len(self.ids) :].T > 0
 
     def folded(self, width: int) -> np.ndarray:
         """The bitmaps as they would be with only ``width`` words."""
@@ -231,28 +248,42 @@ class _Members(NamedTuple):
 
 
 def _by_width(block: pa.ListScalar) -> list[_Members]:
-    *facts, bitmaps = block.values.flatten()
+    *facts, bitmaps, earlier = block.values.flatten()
     data, offsets = flat_bytes(bitmaps)
     widths, classes = np.diff(offsets), []
+    buckets, bounds = earlier.values.to_numpy(), earlier.offsets.to_numpy()
     for width in set(widths.tolist()):
         own = widths == width
         words = data[np.repeat(own, widths)].view(np.uint64).reshape(-1, width // 8)
-        classes.append(_Members(*(fact.to_numpy()[own] for fact in facts), words))
+        numbers = (fact.to_numpy()[own] for fact in facts)
+        lists = [buckets[bounds[at] : bounds[at + 1]] for at in own.nonzero()[0]]
+        classes.append(_Members(*numbers, words, lists))
     return classes
 
 
+def _new_pairs(a: _Members, b: _Members) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs from different groups that have not met before; once each within one block."""
+    is_new = a.groups[:, None] != b.groups
+    if any(map(len, a.earlier)) and any(map(len, b.earlier)):
+        is_new &= ~a.have_met(b)
+    return np.nonzero(np.triu(is_new) if a is b else is_new)
+
+
 def _screen(left: list[_Members], right: list[_Members], percent: int) -> set[tuple[int, int, int]]:
     """The least possible difference and the two ids of each pair that cannot be ruled out."""
     passed = set()
-    for a, b in product(left, right):
+    for a, b in combinations_with_replacement(left, 2) if left is right else product(left, right):
+        rows, columns = _new_pairs(a, b)
         width = min(a.bitmaps.shape[1], b.bitmaps.shape[1])
-        others = b.folded(width)
-        flipped = [np.bitwise_count(own ^ others).sum(1, np.int64) for own in a.folded(width)]
-        difference = np.maximum(flipped, np.abs(a.sizes[:, None] - b.sizes))
-        may_link = difference * (100 + percent) <= (a.sizes[:, None] + b.sizes) * (100 - percent)
-        rows, columns = np.nonzero(may_link & (a.groups[:, None] != b.groups))
-        ids = np.sort([a.ids[rows], b.ids[columns]], axis=0)
-        passed.update(zip(difference[rows, columns].tolist(), *ids.tolist()))
+        own, others, step = a.folded(width), b.folded(width), WORDS_AT_ONCE // width + 1
+        for first in range(0, len(rows), step):
+            row, column = rows[first : first + step], columns[first : first + step]
+            flipped = np.bitwise_count(own[row] ^ others[column]).sum(1, np.int64)
+            difference = np.maximum(flipped, np.abs(a.sizes[row] - b.sizes[column]))
+            total = a.sizes[row] + b.sizes[column]
+            may_link = difference * (100 + percent) <= total * (100 - percent)
+            ids = np.sort([a.ids[row], b.ids[column]], axis=0)[:, may_link]
+            passed.update(zip(difference[may_link].tolist(), *ids.tolist()))
     return passed
 
 
@@ -275,7 +306,9 @@ def _forest_batches(
 def _tile_batches(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for visitors, members in zip(batch["visitors"], batch["members"]):
-            if passed := _screen(_by_width(visitors), _by_width(members), rule.percent):
+            hosts = _by_width(members)
+            guests = hosts if visitors == members else _by_width(visitors)
+            if passed := _screen(guests, hosts, rule.percent):
                 yield _pair_batch([(low, high) for _, low, high in passed])
 
 

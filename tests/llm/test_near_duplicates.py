@@ -1,5 +1,7 @@
 import random
 from itertools import combinations
+from types import SimpleNamespace
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -7,13 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardloom.llm import near_duplicates
-from cardloom.llm import jobs, sketching
+from cardloom.llm import jobs, near_duplicates, sketching
 from cardloom.llm.components import component_roots
 from cardloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from cardloom.llm.sketching import Similarity
 from cardloom.llm.text_arrays import Words, mix
-from cardloom.sources.tables import literal_table
+from cardloom.sources.tables import literal_table, read_table
 from cardloom.workspace import stage
 from tests.llm.support import documents, passage, prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows
@@ -160,3 +161,23 @@ def test_crowds_cost_about_one_comparison_for_each_text(spark, monkeypatch):
         (doc_id, doc_id % 2) for doc_id in range(400)
     ]
     assert sum(compared) < 1.3 * len(rows)
+
+
+def test_the_stored_documents_against_brute_force_with_four_words(spark, small_dir):
+    rows = read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    assert_rows(jobs.near_duplicate_documents(spark, small_dir), brute_force(rows, width=4))
+
+
+def test_a_pair_that_shares_many_buckets_is_screened_in_one(spark, monkeypatch, tmp_path):
+    def noted(rule, batches, folder=str(tmp_path), screen=near_duplicates._tile_batches):
+        batches = list(batches)
+        # Under this rule no pair is ruled out, so every one that is screened comes back.
+        for pairs in screen(SimpleNamespace(percent=0), batches):
+            np.save(f"{folder}/{uuid4()}", np.array(pairs.columns).T)
+        return screen(rule, batches)
+
+    monkeypatch.setattr(near_duplicates, "_tile_batches", noted)
+    rows = [(n, f"{passage(0, 100)} {passage(n + 1, 8 + n % 20)}") for n in range(60)]
+    assert_rows(near_duplicate_groups(documents(spark, rows), block_size=8), brute_force(rows))
+    screened = np.concatenate([np.load(path) for path in tmp_path.glob("*.npy")])
+    assert len(screened) == len(np.unique(screened, axis=0)) > 1000

@@ -109,10 +109,18 @@ def run_report(docs: DataFrame) -> DataFrame:
     )
 
 
-def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the node model on layouts round the crawl's own texts, and extract every page with it."""
+def page_main_text(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the node model on layouts round the crawl's own texts, and extract every page with it.
+
+    With ``model_dir``, only the first run fits: it saves the model there, and later runs load it.
+    They shuffle no sample, and a page gets the same text whichever crawl it comes in.
+    """
     pages = read_table(spark, data_dir, "pages")
-    model = main_text.fit_node_model(main_text.compose_labelled_pages(pages))
+    model = main_text.load_node_model(spark, model_dir) if model_dir else None
+    if model is None:
+        model = main_text.fit_node_model(main_text.compose_labelled_pages(pages))
+        if model_dir:
+            main_text.save_node_model(spark, model, model_dir)
     return main_text.extract_main_text(pages, model)
 
 

@@ -6,6 +6,7 @@ dropped comment box, and a weak wrapper is kept for the sake of strong paragraph
 trees. They are applied in the task that parses the page, so no node and no text is shuffled.
 """
 
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,16 +16,21 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.errors import ModelLoadError
 from cardloom.llm.dom import parse_page
 from cardloom.llm.node_features import Forest, node_features
 from cardloom.llm.page_layouts import Layout
 from cardloom.llm.sampling import hash_sample
 from cardloom.llm.text_arrays import text_bytes, text_slices
+from cardloom.sources import storage
+from cardloom.sources.releases import current_release, new_release
 from cardloom.sources.tables import literal_table
 from cardloom.workspace import checkpoint, spread
 
@@ -32,6 +38,8 @@ MAX_FIT_PAGES = 800
 FIT_PARTITIONS = 4
 SLICE_BYTES = 1 << 20
 MAIN_MARK = re.compile(r'data-main="([01])"')
+TREES_FOLDER = "node_trees"
+FEATURES_FILE = "node_features.json"
 
 
 @dataclass(frozen=True)
@@ -101,6 +109,31 @@ def fit_node_model(
     return GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.4, seed=0).fit(examples)
 
 
+def save_node_model(spark: SparkSession, model: GBTClassificationModel, folder: str) -> None:
+    """Replace the model in ``folder``. Until the save is complete, the earlier one is loaded."""
+    with new_release(spark, folder) as release:
+        model.save(f"{release}/{TREES_FOLDER}")
+        storage.write_text(spark, f"{release}/{FEATURES_FILE}", json.dumps(_feature_names()))
+
+
+def load_node_model(spark: SparkSession, folder: str) -> GBTClassificationModel | None:
+    """The model last saved in ``folder``, or None if no save has finished there.
+
+    Trees know their features only by position, so a model fitted on other features is refused.
+    """
+    release = current_release(spark, folder, FEATURES_FILE)
+    if release is None:
+        return None
+    try:
+        features = json.loads(storage.read_text(spark, f"{release}/{FEATURES_FILE}"))
+        model = GBTClassificationModel.load(f"{release}/{TREES_FOLDER}")
+    except (ValueError, PySparkException, Py4JJavaError) as error:
+        raise ModelLoadError(f"The node model in {folder} is incomplete or damaged.") from error
+    if features != _feature_names():
+        raise ModelLoadError(f"The node model in {folder} has other features; fit a new one.")
+    return model
+
+
 def extract_main_text(pages: DataFrame, model: GBTClassificationModel) -> DataFrame:
     """For each row: ``page_id``, ``url``, the main ``text`` of its ``html``, and ``n_chars``.
 
@@ -141,6 +174,10 @@ def marked_nodes(forest: Forest) -> np.ndarray:
     return np.array(is_main)
 
 
+def _feature_names() -> list[str]:
+    return list(node_features(Forest.of([parse_page("")])))
+
+
 def _describe(htmls: pa.Array) -> tuple[Forest, np.ndarray, np.ndarray]:
     """The parsed pages, which of their nodes have any text, and the features of those."""
     forest = Forest.of([parse_page(html.decode(errors="replace")) for html in htmls.to_pylist()])

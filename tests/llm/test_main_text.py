@@ -1,6 +1,8 @@
 import html
+import json
 import re
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,11 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.linalg import Vectors
 
+from cardloom.errors import ModelLoadError
 from cardloom.llm import jobs, main_text
 from cardloom.llm.dom import parse_page
 from cardloom.llm.node_features import Forest, node_features
 from cardloom.llm.page_layouts import Layout
-from cardloom.sources.tables import literal_table, read_table
+from cardloom.sources import storage
+from cardloom.sources.tables import literal_table, read_table, write_table
 from tests.llm.support import passage, with_clashing_columns
 from tests.support import assert_rows
 
@@ -148,6 +152,33 @@ def test_the_articles_of_other_stored_pages(spark, model, medium_dir):
     assert_rows(jobs.page_main_text(spark, medium_dir), expected)
 
 
+def test_later_crawls_reuse_the_saved_model(spark, model, out_dir, monkeypatch):
+    fits = []
+    monkeypatch.setattr(main_text, "compose_labelled_pages", fits.append)
+    monkeypatch.setattr(main_text, "fit_node_model", lambda _: model)
+    rows = [(number, "u", source) for number, source in enumerate(HAND_MADE)]
+    for crawl in (rows[:1], rows):
+        write_table(pages(spark, crawl), out_dir, "pages")
+        texts = jobs.page_main_text(spark, out_dir, f"{out_dir}/model").select("page_id", "text")
+        assert_rows(texts, [(number, HAND_MADE[source]) for number, _, source in crawl])
+    assert len(fits) == 1
+
+
+def test_a_saved_model_is_loaded_exactly_or_refused(spark, model, out_dir):
+    assert main_text.load_node_model(spark, out_dir) is None
+    main_text.save_node_model(spark, model, out_dir)
+    loaded = main_text.NodeScorer.of(main_text.load_node_model(spark, out_dir))
+    np.testing.assert_equal(vars(loaded), vars(main_text.NodeScorer.of(model)))
+
+    # The list of features is deliberately corrupted: first reordered, then cut off.
+    (path,) = Path(out_dir).rglob(main_text.FEATURES_FILE)
+    reordered = json.dumps(json.loads(path.read_text())[::-1])
+    for text, reason in [(reordered, "other features"), ("[", "damaged")]:
+        storage.write_text(spark, str(path), text)
+        with pytest.raises(ModelLoadError, match=reason):
+            main_text.load_node_model(spark, out_dir)
+
+
 def test_odd_rows(spark, model):
     article, text = f"<article><h1>😀</h1><p>{A}</p></article>", f"😀\n{A}"
     long_text = "\n".join([B] * 20_000)

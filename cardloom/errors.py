@@ -6,7 +6,7 @@ class CardloomError(Exception):
 
 
 class ConfigurationError(CardloomError):
-    """The Spark session lacks a setting that the job needs."""
+    """The job cannot run with the session's settings or with the options given."""
 
 
 class MissingInputError(CardloomError, FileNotFoundError):

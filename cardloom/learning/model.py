@@ -18,8 +18,10 @@ from cardloom.learning.recipes import PREDICTED_NO, VECTOR, Recipe
 from cardloom.operators.cleaning import all_finite
 from cardloom.operators.encoding import Feature
 from cardloom.operators.quality import require_columns
+from cardloom.operators.splitting import TEST
 from cardloom.sources import storage
 from cardloom.sources.releases import current_release, new_release
+from cardloom.sources.tables import write_table
 
 PIPELINE_FOLDER = "pipeline"
 DESCRIPTION_FILE = "model.json"
@@ -61,8 +63,11 @@ class Model:
         shares = self.pipeline.stages[-1].featureImportances.toArray()
         return dict(zip(self.features, shares.tolist()))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model at ``path``. Until the save is complete, the earlier one is loaded."""
+    def save(self, spark: SparkSession, path: str, test_set: DataFrame | None = None) -> None:
+        """Replace the model at ``path``. Until the save is complete, the earlier one is loaded.
+
+        A ``test_set`` goes into the same release, so the two are only ever replaced together.
+        """
         description = {
             "recipe": self.recipe.as_dict(),
             "features": self.features,
@@ -71,6 +76,8 @@ class Model:
         }
         with new_release(spark, path) as folder:
             self.pipeline.save(f"{folder}/{PIPELINE_FOLDER}")
+            if test_set is not None:
+                write_table(test_set, folder, TEST)
             text = json.dumps(description, indent=2)
             storage.write_text(spark, f"{folder}/{DESCRIPTION_FILE}", text)
 

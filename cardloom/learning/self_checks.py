@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.errors import CardloomError
-from cardloom.learning.model import Model
+from cardloom.learning.saved_models import load_model
+from cardloom.learning.sharded_forest import ShardedForest
 from cardloom.operators.metrics import evaluate
 from cardloom.operators.quality import FAILED, validate_dataset
 from cardloom.sources.tables import literal_table
@@ -53,7 +54,9 @@ def _checks(
     spark: SparkSession, model_path: str, read_test_set: Callable[[], DataFrame], label: str
 ) -> Iterator[int | None]:
     """After each check that passes, the number of predictions if it is known by then."""
-    model = Model.load(spark, model_path)
+    model = load_model(spark, model_path)
+    if isinstance(model, ShardedForest):
+        model.check_members(spark)
     yield None
 
     test_set = validate_dataset(read_test_set(), label)

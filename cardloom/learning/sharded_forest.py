@@ -7,7 +7,7 @@ rows. They are saved as they are fitted, and loaded a few at a time to vote.
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom import limits
-from cardloom.errors import EmptyDatasetError, ModelLoadError
+from cardloom.errors import ConfigurationError, EmptyDatasetError, MissingInputError, ModelLoadError
 from cardloom.functions.values import column, quoted
 from cardloom.learning.examples import Examples
 from cardloom.learning.model import Model
 from cardloom.learning.recipes import Recipe
+from cardloom.operators.encoding import Feature, recorded_features
 from cardloom.operators.ranking import row_numbers
-from cardloom.operators.splitting import SEED, class_counts
+from cardloom.operators.splitting import SEED, TEST, class_counts
 from cardloom.session import run_together
 from cardloom.sources import storage
 from cardloom.sources.releases import current_release, new_release
@@ -41,11 +42,13 @@ def deal_shards(df: DataFrame, key: str, label: str, n_shards: int) -> DataFrame
 
 @dataclass(frozen=True)
 class ShardedForest:
-    """Saved sub-forests, numbered from 0 under ``path``."""
+    """Saved sub-forests, numbered from 0 under ``path``, that all have the same ``features``."""
 
     path: str
     n_shards: int
     classes: Sequence[int]
+    features: Sequence[str]
+    origins: Mapping[str, Feature]
 
     @classmethod
     def fit(
@@ -57,11 +60,12 @@ class ShardedForest:
         label: str,
         path: str,
         min_shards: int = 1,
+        test_set: DataFrame | None = None,
     ) -> "ShardedForest":
         """Fit a forest on rows that all have a label and finite features, and save it at ``path``.
 
         The recipe's trees are shared out among the shards, and each shard gets at least one. Until
-        the last sub-forest is saved, :meth:`load` gives the earlier forest.
+        the last sub-forest and the ``test_set`` are saved, :meth:`load` gives the earlier forest.
         """
         spark, counts = df.sparkSession, class_counts(df, label)
         if not (n_rows := sum(counts.values())):
@@ -78,40 +82,64 @@ class ShardedForest:
             examples = Examples.of(shards.where(F.col("_shard") == number), key, features, label)
             Model.fit(own, examples).save(spark, f"{folder}/{number}")
 
+        description = {
+            "n_shards": n_shards,
+            "classes": list(counts),
+            "features": list(features),
+            "origins": recorded_features(df),
+        }
         with new_release(spark, path) as folder:
-            forest = cls(folder, n_shards, list(counts))
+            forest = cls(folder, **description)
             for numbers in forest._teams():
                 run_together(spark, [partial(fit_member, folder, number) for number in numbers])
-            description = json.dumps({"n_shards": n_shards, "classes": forest.classes})
-            storage.write_text(spark, f"{folder}/{DESCRIPTION_FILE}", description)
+            if test_set is not None:
+                write_table(test_set, folder, TEST)
+            storage.write_text(spark, f"{folder}/{DESCRIPTION_FILE}", json.dumps(description))
         return forest
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ShardedForest":
-        """Open the forest last saved at ``path``; no tree is read yet."""
-        if not (folder := current_release(spark, path, DESCRIPTION_FILE)):
-            raise ModelLoadError(f"There is no saved forest at {path}.")
-        return cls(folder, **json.loads(storage.read_text(spark, f"{folder}/{DESCRIPTION_FILE}")))
+        """Open the forest last saved at ``path``, or one release of it; no tree is read yet."""
+        folder = current_release(spark, path, DESCRIPTION_FILE) or path
+        try:
+            description = json.loads(storage.read_text(spark, f"{folder}/{DESCRIPTION_FILE}"))
+            origins = {name: Feature(*origin) for name, origin in description["origins"].items()}
+            return cls(folder, **description | {"origins": origins})
+        except MissingInputError as error:
+            raise ModelLoadError(f"There is no saved forest at {path}.") from error
+        except (KeyError, TypeError, ValueError) as error:
+            raise ModelLoadError(f"The saved forest at {path} is incomplete or damaged.") from error
 
     def member(self, spark: SparkSession, number: int) -> Model:
         """Load one sub-forest."""
         return Model.load(spark, f"{self.path}/{number}")
 
+    def check_members(self, spark: SparkSession) -> None:
+        """Fail unless every sub-forest can be loaded."""
+        for _ in self._loaded_teams(spark):
+            pass
+
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted``, as one forest of all the trees would; null where a feature is missing.
 
         The rows are not shuffled. They are stored with their votes after every few sub-forests.
         """
-        spark, total = df.sparkSession, F.col("_total")
+        if df.isStreaming:
+            raise ConfigurationError("A sharded forest cannot score a stream; score its batches.")
+        total = F.col("_total")
         rows = df.withColumn("_total", F.array_repeat(F.lit(0.0), len(self.classes)))
-        for numbers in self._teams():
-            for member in run_together(spark, [partial(self.member, spark, n) for n in numbers]):
+        for team in self._loaded_teams(df.sparkSession):
+            for member in team:
                 added = F.zip_with(total, "_votes", lambda before, more: before + more)
                 rows = member.vote(rows, self.classes).withColumn("_total", added).drop("_votes")
             rows = checkpoint(rows)
         winner = F.array_position(total, F.array_max(total)).cast("int") - 1
         return rows.withColumn("predicted", F.get(F.lit(list(self.classes)), winner)).drop(total)
 
+    def _loaded_teams(self, spark: SparkSession) -> Iterator[list[Model]]:
+        for numbers in self._teams():
+            yield run_together(spark, [partial(self.member, spark, number) for number in numbers])
+
     def _teams(self) -> list[range]:
         numbers = range(self.n_shards)
         return [numbers[first : first + MEMBERS_AT_ONCE] for first in numbers[::MEMBERS_AT_ONCE]]

@@ -89,7 +89,7 @@ def _choose(
         [
             lambda: evaluate(predictions, "label", "predicted"),
             lambda: training.write_evaluation(predictions, out_dir),
-            lambda: winner.save(spark, f"{out_dir}/{training.MODEL_NAME}"),
+            lambda: training.save_with_test_set(winner, rows, out_dir),
         ],
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardloom import schemas
 from cardloom.cards import predictions
 from cardloom.cards.features import LABEL
-from cardloom.learning.model import Model
+from cardloom.learning.saved_models import load_model
 from cardloom.learning.self_checks import CHECK_RESULT, check_model
 from cardloom.operators import metrics
 from cardloom.operators.quality import (
@@ -50,8 +50,9 @@ def model_monitoring_run(
         training_dir = out_dir
         training.train_for_monitoring(spark, data_dir, training_dir)
 
-    model = Model.load(spark, f"{training_dir}/{training.MODEL_NAME}")
-    test_set = validate_dataset(read_table(spark, training_dir, TEST), LABEL)
+    model_path, test_dir = training.locate_with_test_set(spark, training_dir)
+    model = load_model(spark, model_path)
+    test_set = validate_dataset(read_table(spark, test_dir, TEST), LABEL)
     scored = training.predict_cards(model, test_set)
     is_right = F.col("predicted") == F.col("label")
     n_test, n_correct = scored.agg(F.count("*"), F.count_if(is_right)).first()
@@ -78,13 +79,14 @@ def model_self_checks(
 ) -> DataFrame:
     """Check that a saved model loads and predicts its test set, and record the outcome.
 
-    ``data_dir`` holds the table ``test`` and, unless ``model_path`` names another, the ``model``. A
-    failing check does not fail the job. Status and log are added to the versioned table
-    ``check_runs``, where :func:`model_monitoring_run` finds them.
+    ``data_dir`` is the output folder of a training job, or holds a table ``test``. Its ``model`` is
+    checked unless ``model_path`` names another. A failing check does not fail the job. Status and
+    log go to the versioned table ``check_runs``, where :func:`model_monitoring_run` finds them.
     """
-    model_path = model_path or f"{data_dir}/{training.MODEL_NAME}"
+    own_model, test_dir = training.locate_with_test_set(spark, data_dir)
+    model_path = model_path or own_model
     started_at = datetime.now(timezone.utc)
-    result = check_model(spark, model_path, lambda: read_table(spark, data_dir, TEST), LABEL)
+    result = check_model(spark, model_path, lambda: read_table(spark, test_dir, TEST), LABEL)
     runs = _check_runs(spark, output_folder(spark, out_dir))
     run = (runs.version() + 1, model_path, started_at, result.test_status, result.test_log)
     runs.add(literal_table(spark, [run], schemas.TABLES["monitor_runs"]))

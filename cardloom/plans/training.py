@@ -14,6 +14,7 @@ from cardloom.cards.features import KEY, LABEL, encode_for_model, feature_column
 from cardloom.learning.examples import Examples, feature_array
 from cardloom.learning.model import Model
 from cardloom.learning.recipes import RARITY_FOREST, SCALED_FOREST, Recipe
+from cardloom.learning.saved_models import load_model, saved_release
 from cardloom.learning.sharded_forest import ShardedForest
 from cardloom.operators import metrics
 from cardloom.operators.cleaning import all_finite
@@ -23,7 +24,7 @@ from cardloom.operators.splitting import TEST, TRAIN, random_split, stratified_s
 from cardloom.registry import job
 from cardloom.session import run_together
 from cardloom.sources import storage
-from cardloom.sources.tables import literal_table, read_table, write_table, write_tables
+from cardloom.sources.tables import literal_table, read_table, table_path, write_table, write_tables
 from cardloom.workspace import output_folder, spread
 
 MODEL_NAME = "model"
@@ -52,7 +53,7 @@ def forest_train_evaluate(
 ) -> DataFrame:
     """Fit the rarity forest on a stratified 70% of the cards and evaluate it on the rest.
 
-    Writes the ``model``, the ``test`` set, all ``predictions``, ``metrics`` and ``class_report``,
+    Writes the ``model`` with its test set, all ``predictions``, ``metrics`` and ``class_report``,
     and sets unusable rows aside.
     """
     out_dir = output_folder(spark, out_dir)
@@ -80,13 +81,16 @@ def sharded_forest_train(
 ) -> DataFrame:
     """Fit the rarity forest on every training row, however many, as sub-forests that vote together.
 
-    The cards are split as in :func:`forest_train_evaluate`. Writes the ``sharded_model``, all
-    ``predictions``, and the held-out ``metrics`` and ``class_report``.
+    The cards are split as in :func:`forest_train_evaluate`. Writes the ``model`` with its test set,
+    all ``predictions``, and the held-out ``metrics`` and ``class_report``. Monitoring, self-checks
+    and batch scoring take that model like any other.
     """
     out_dir = output_folder(spark, out_dir)
     rows = hold_out(read_training_table(spark, data_dir))
-    train, path = rows.where(F.col("split") == TRAIN), f"{out_dir}/sharded_model"
-    forest = ShardedForest.fit(recipe, train, KEY, feature_columns(rows), LABEL, path, min_shards)
+    train, path = rows.where(F.col("split") == TRAIN), f"{out_dir}/{MODEL_NAME}"
+    forest = ShardedForest.fit(
+        recipe, train, KEY, feature_columns(rows), LABEL, path, min_shards, _test_set(rows)
+    )
     predictions = write_table(predict_cards(forest, rows, "split"), out_dir, "predictions")
     write_evaluation(predictions.where(F.col("split") == TEST), out_dir)
     return predictions
@@ -115,7 +119,7 @@ def saved_model_scoring(
     if model_path is None:
         model_path = f"{out_dir}/{MODEL_NAME}"
         fit_cards(RARITY_FOREST, read_training_table(spark, data_dir)).save(spark, model_path)
-    model = Model.load(spark, model_path)
+    model = load_model(spark, model_path)
     predictions = predict_cards(model, encode_for_model(metadata, model.features, model.origins))
     return write_table(predictions, out_dir, "predictions")
 
@@ -177,9 +181,19 @@ def hold_out(table: DataFrame) -> DataFrame:
 
 
 def save_with_test_set(model: Model, rows: DataFrame, out_dir: str) -> None:
-    """Write what the monitoring job reads: the ``model`` and the ``test`` rows it has not seen."""
-    write_table(rows.where(F.col("split") == TEST).drop("split"), out_dir, TEST)
-    model.save(rows.sparkSession, f"{out_dir}/{MODEL_NAME}")
+    """Replace, in one step, what monitoring reads: the ``model`` and the rows it has not seen."""
+    model.save(rows.sparkSession, f"{out_dir}/{MODEL_NAME}", _test_set(rows))
+
+
+def locate_with_test_set(spark: SparkSession, training_dir: str) -> tuple[str, str]:
+    """The path of the current model, and the folder that holds its table ``test``.
+
+    Both stay as they are if training runs again meanwhile. A model that was saved without a test
+    set goes with the one in ``training_dir``.
+    """
+    path = f"{training_dir}/{MODEL_NAME}"
+    release = saved_release(spark, path) or path
+    return release, release if storage.exists(spark, table_path(release, TEST)) else training_dir
 
 
 def train_for_monitoring(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -193,3 +207,7 @@ def write_evaluation(predictions: DataFrame, out_dir: str) -> None:
     pairs = metrics.pair_counts(predictions, "label", "predicted")
     reports = {"metrics": metrics.error_summary(pairs), "class_report": metrics.class_report(pairs)}
     write_tables(reports, out_dir)
+
+
+def _test_set(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("split") == TEST).drop("split")

@@ -37,10 +37,11 @@ def new_release(spark: SparkSession, folder: str, *names: str) -> Iterator[str]:
     storage.write_text(spark, f"{folder}/{RELEASES}/{number:010d}-{release}.commit", "")
 
 
-def current_release(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The newest complete release that holds ``name``. Several jobs may release into one folder."""
+def current_release(spark: SparkSession, folder: str, *names: str) -> str | None:
+    """The newest complete release with any of ``names``. Several jobs may share one folder."""
     paths = (f"{folder}/{RELEASES}/{release}" for _, release in _pointers(spark, folder))
-    return next((path for path in paths if storage.exists(spark, f"{path}/{name}")), None)
+    found = (path for path in paths for name in names if storage.exists(spark, f"{path}/{name}"))
+    return next(found, None)
 
 
 def locate(spark: SparkSession, folder: str, name: str) -> str:

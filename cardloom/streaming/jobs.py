@@ -13,8 +13,8 @@ from cardloom.cards import feed, metadata
 from cardloom.cards.downloads import hourly_progress
 from cardloom.cards.features import NEW_FROM_YEAR, RAW_MEASURES
 from cardloom.cards.predictions import daily_accuracy
-from cardloom.learning.model import Model
 from cardloom.learning.recipes import RARITY_FOREST
+from cardloom.learning.saved_models import load_model, saved_release
 from cardloom.operators.profiling import moment_profile
 from cardloom.plans import training
 from cardloom.plans.ingest import read_catalog
@@ -134,18 +134,18 @@ def stream_model_scoring(
     """Score new cards with a saved model as they arrive, appending to ``streamed_predictions``.
 
     Without ``model_path``, the first run fits the rarity forest on the older cards and saves it;
-    later runs load that model.
+    later runs load that model. A sharded forest is refused, since it needs several passes.
     """
     out_dir = output_folder(spark, out_dir)
     year = F.col("year")
     if model_path is None:
         model_path = f"{out_dir}/{training.MODEL_NAME}"
-        if not Model.is_saved(spark, model_path):
+        if not saved_release(spark, model_path):
             older = training.read_training_table(spark, data_dir).where(year < new_from)
             training.fit_cards(RARITY_FOREST, older).save(spark, model_path)
 
     cards = stream_table(spark, data_dir, "card_features", files_per_batch).where(year >= new_from)
-    scored = training.predict_cards(Model.load(spark, model_path), cards)
+    scored = training.predict_cards(load_model(spark, model_path), cards)
     path = table_path(out_dir, "streamed_predictions")
     catch_up(scored.writeStream.format("parquet").option("path", path), path)
     return spark.read.schema(scored.schema).parquet(path)

@@ -81,12 +81,6 @@ class Model:
             text = json.dumps(description, indent=2)
             storage.write_text(spark, f"{folder}/{DESCRIPTION_FILE}", text)
 
-    @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a save at ``path`` has finished."""
-        folder = current_release(spark, path, DESCRIPTION_FILE) or path
-        return storage.exists(spark, f"{folder}/{DESCRIPTION_FILE}")
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Model":
         """Read the model last saved at ``path``, or fail with a message that names it.

@@ -43,7 +43,7 @@ def records_to_model_run(
     """Build metadata, features and split, fit and evaluate the forest, and sum up each label.
 
     Run again with the same ``out_dir``, it takes up at the first stage that is unfinished or whose
-    input has changed.
+    input has changed. The model is saved with its test set, so monitoring can follow.
     """
     out_dir = output_folder(spark, out_dir)
 
@@ -66,7 +66,7 @@ def records_to_model_run(
             training.write_evaluation(scored, out_dir)
 
         model_path = f"{out_dir}/{training.MODEL_NAME}"
-        run_together(spark, [evaluate, lambda: model.save(spark, model_path)])
+        run_together(spark, [evaluate, lambda: model.save(spark, model_path, test)])
 
     sources = [table_path(data_dir, name) for name in ("card_records", "image_files")]
     sources.append(catalog_source(spark, data_dir))

@@ -20,6 +20,7 @@ from cardloom.learning.evolution import SEARCH_SPACE, Search
 from cardloom.learning.examples import Examples
 from cardloom.learning.model import Model
 from cardloom.learning.recipes import PREPROCESSORS, RARITY_FOREST, SCALED_FOREST, Recipe
+from cardloom.learning.saved_models import saved_release
 from cardloom.learning.selection import STANDARD_CANDIDATES, CrossValidation, Trial
 from cardloom.plans import end_to_end, model_search, monitoring, processing, training
 from cardloom.schemas import TABLES
@@ -120,7 +121,7 @@ class TestModel:
 
         old, new = (training.fit_cards(TREE.but(maxDepth=depth), cards) for depth in (1, 2))
         stopped_save(old)
-        assert not Model.is_saved(spark, out_dir)
+        assert saved_release(spark, out_dir) is None
         old.save(spark, out_dir)
         stopped_save(new)
         assert Model.load(spark, out_dir).pipeline.stages[-1].getMaxDepth() == 1
@@ -265,6 +266,8 @@ class TestModelSearch:
         assert Model.load(spark, f"{out_dir}/model").recipe.describe() == scores[0].candidate
         overall = by_key(read_table(spark, out_dir, "class_report"))["weighted avg"]
         assert overall.recall_score == approx(scores[0].test_accuracy)
+        monitored = monitoring.model_monitoring_run(spark, odd_dir, training_dir=out_dir).first()
+        assert monitored.accuracy == approx(scores[0].test_accuracy)
 
     def test_evolution_improves_and_never_repeats_a_trial(self):
         def score(recipes):
@@ -331,6 +334,8 @@ def test_the_chain_resumes_at_the_first_unfinished_stage(spark, small_dir, tmp_p
     n_test = (3 * sum(row.n_rows for row in labels) + 9) // 10
     assert sum(row.n_test for row in labels) == sum(row.n_predicted for row in labels) == n_test
     assert all(row.n_correct <= row.n_test == row.n_rows - row.n_train for row in labels)
+    monitored = monitoring.model_monitoring_run(spark, small_dir, training_dir=out_dir).first()
+    assert monitored[:2] == (n_test, sum(row.n_correct for row in labels))
 
     assert sorted(run()) == sorted(labels) and files() == finished
     (data_dir / "card_records.parquet").touch()

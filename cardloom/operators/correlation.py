@@ -4,11 +4,15 @@ Pearson correlations are pairwise complete: a gap in a third column removes no r
 ``pyspark.ml.stat.Correlation`` cannot offer, and as SQL aggregates 41 columns would take thousands
 of buffers per row. Instead each task reduces its rows to centred moments with matrix products, and
 Spark merges those per pair (Chan, Golub and LeVeque, 1979).
+
+The columns are cut into tiles, and each pair of tiles has a scan that reads only its own columns.
+So a task's matrices do not grow with the width of the table, and no row is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -24,27 +28,33 @@ from cardloom.sources.tables import literal_table
 from cardloom.workspace import Staged, stage
 
 MAX_COMMON_VALUES = 1_000
+# The moments of two such tiles take 32 MiB.
+TILE_COLUMNS = 512
 PAIR_MOMENTS = (
     "a BIGINT, b BIGINT, n BIGINT, mean_a DOUBLE, mean_b DOUBLE, "
     "squares_a DOUBLE, squares_b DOUBLE, products DOUBLE"
 )
 
 
-def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def pearson_matrix(
+    df: DataFrame, columns: Sequence[str], tile_columns: int = TILE_COLUMNS
+) -> DataFrame:
     """``n_pairs`` and ``correlation`` for every ordered pair of columns.
 
-    The correlation is null when either column is constant on the rows where both are finite.
+    The correlation is null when either column is constant on the rows where both are finite. Each
+    column is read once for every tile of ``tile_columns``, so store a wider ``df`` first.
     """
     k = len(columns)
+    tiles = [range(k)[first : first + tile_columns] for first in range(0, k or 1, tile_columns)]
     a, b, n = F.col("a"), F.col("b"), F.col("n")
     # An empty share for each pair keeps the matrix complete when the table has no rows.
     empty_shares = (
-        df.sparkSession.range(0, k, numPartitions=1)
+        df.sparkSession.range(0, k, numPartitions=len(tiles))
         .toDF("a")
         .select(a, F.explode(F.sequence(a, F.lit(k - 1))).alias("b"), F.lit(0).alias("n"))
     )
-    values = df.select(*map(quoted, columns)).toDF(*(f"value_{i}" for i in range(k)))
-    shares = values.mapInArrow(_task_moments, PAIR_MOMENTS)
+    pairings = combinations_with_replacement(tiles, 2)
+    shares = reduce(DataFrame.union, (_tile_shares(df, columns, *pairing) for pairing in pairings))
 
     # A pair has one row for each task of the scan.
     pair = Window.partitionBy(a, b)
@@ -163,14 +173,26 @@ class _Moments(NamedTuple):
     products: np.ndarray
 
 
-def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tile_shares(df: DataFrame, columns: Sequence[str], left: range, right: range) -> DataFrame:
+    """Each task's moments for the pairs of a column in ``left`` with one in ``right``."""
+    numbers = sorted({*left, *right})
+    values = df.select(*(quoted(columns[i]) for i in numbers))
+    values = values.toDF(*(f"value_{i}" for i in numbers))
+    return values.mapInArrow(partial(_task_moments, left, right), PAIR_MOMENTS)
+
+
+def _task_moments(
+    left: range, right: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     parts = (_batch_moments(batch) for batch in batches if batch.num_rows)
     first = next(parts, None)
     if first is not None:
         n, mean, squares, products = reduce(_merge, parts, first)
-        a, b = np.nonzero(np.triu(n))
-        fields = a, b, n[a, b], mean[a, b], mean[b, a], squares[a, b], squares[b, a], products[a, b]
-        yield pa.record_batch(list(fields), [f.split()[0] for f in PAIR_MOMENTS.split(",")])
+        numbers = np.union1d(left, right)
+        a, b = np.nonzero(np.triu(n) * np.outer(np.isin(numbers, left), np.isin(numbers, right)))
+        fields = n[a, b], mean[a, b], mean[b, a], squares[a, b], squares[b, a], products[a, b]
+        names = [field.split()[0] for field in PAIR_MOMENTS.split(",")]
+        yield pa.record_batch([numbers[a], numbers[b], *fields], names)
 
 
 def _batch_moments(batch: pa.RecordBatch) -> _Moments:

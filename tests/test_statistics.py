@@ -14,7 +14,7 @@ from cardloom.operators import correlation, ranking, scaling, sketches
 from cardloom.operators.distribution import Distribution, histogram
 from cardloom.plans import profiles
 from cardloom.session import session_settings
-from cardloom.sources.tables import literal_table
+from cardloom.sources.tables import literal_table, write_table
 from tests.support import assert_rows, by_key, rows_of
 
 N = 6_000
@@ -82,6 +82,26 @@ def test_pearson_is_pairwise_complete_and_stable(spark, table, finite):
     assert np.isnan(found.loc["wild_in_gaps", "gappy"])
 
 
+def test_pearson_in_tiles_gives_every_pair_once(table, finite):
+    matrix = correlation.pearson_matrix(table.coalesce(2), table.columns, tile_columns=3)
+    found = matrix.toPandas().pivot(index="column_a", columns="column_b")
+    names, known = table.columns, finite.notna().astype(int)
+    expected = (finite - finite.median()).corr()
+    np.testing.assert_allclose(found["correlation"].loc[names, names], expected, atol=1e-9)
+    np.testing.assert_array_equal(found["n_pairs"].loc[names, names], known.T @ known)
+
+
+def test_no_task_of_a_wide_correlation_reads_more_than_two_tiles(spark, out_dir):
+    names = [f"c{n}" for n in range(30)]
+    wide = spark.range(0, 500, 1, 1).selectExpr(*(f"hash(id, '{n}') & 1 AS {n}" for n in names))
+    wide = write_table(wide, out_dir, "wide")
+    matrix = correlation.pearson_matrix(wide, names, tile_columns=8)
+    scans = matrix._jdf.queryExecution().sparkPlan().collectLeaves()
+    widths = [scans.apply(at).output().size() for at in range(scans.size())]
+    assert max(widths) == 16
+    np.testing.assert_allclose(as_square(matrix, names), wide.toPandas().corr(), atol=1e-9)
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_spearman_shares_ranks_among_ties(table, finite, request, is_large):
     if is_large:

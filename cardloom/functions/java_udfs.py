@@ -1,4 +1,4 @@
-"""Column functions written in Java, for what the Java runtime can do and Python here cannot.
+"""Functions written in Java, for what the Java runtime can do and Python here cannot.
 
 A function's source lies beside this module. Janino, the compiler that Spark itself ships, builds
 it once for each session, so neither a JDK nor a prebuilt jar is needed.
@@ -22,7 +22,8 @@ from cardloom.sources import storage
 from cardloom.workspace import output_folder
 
 _registered: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
-_registering = threading.Lock()
+_classes: WeakKeyDictionary[SparkSession, dict[str, JavaObject]] = WeakKeyDictionary()
+_registering = threading.RLock()
 
 
 def call_java(spark: SparkSession, class_name: str, result_type: str, *arguments: Column) -> Column:
@@ -30,15 +31,23 @@ def call_java(spark: SparkSession, class_name: str, result_type: str, *arguments
     name = f"cardloom_{class_name.lower()}"
     with _registering:
         if name not in _registered.setdefault(spark, set()):
-            function = _load(spark, class_name)
+            function = new_java_object(spark, class_name)
             result = spark._jsparkSession.parseDataType(DataType.fromDDL(result_type).json())
             spark._jsparkSession.udf().register(name, function, result)
             _registered[spark].add(name)
     return F.call_function(name, *arguments)
 
 
+def new_java_object(spark: SparkSession, class_name: str) -> JavaObject:
+    """An instance of the class in ``<class_name>.java``, which the executors can load too."""
+    with _registering:
+        if class_name not in _classes.setdefault(spark, {}):
+            _classes[spark][class_name] = _load(spark, class_name)
+        return _classes[spark][class_name].newInstance()
+
+
 def _load(spark: SparkSession, class_name: str) -> JavaObject:
-    """Compile a class, hand it to the executors as a jar in the shared folder, and create one."""
+    """Compile a class, and hand it to the executors as a jar in the shared folder."""
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     try:
         compiler.cook(Path(__file__).with_name(f"{class_name}.java").read_text(encoding="utf-8"))
@@ -56,4 +65,4 @@ def _load(spark: SparkSession, class_name: str) -> JavaObject:
     storage.write_bytes(spark, path, jar.getvalue())
     spark.sql(f'ADD JAR "{path}"')
     loader = spark._jsparkSession.sharedState().jarClassLoader()
-    return loader.loadClass(f"cardloom.{class_name}").newInstance()
+    return loader.loadClass(f"cardloom.{class_name}")

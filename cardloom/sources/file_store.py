@@ -4,7 +4,8 @@ Spark's ``binaryFile`` source keeps the whole listing in one process, which an i
 It also passes over empty files and names that start with '_', and both occur in such a store. So
 the tree is walked here one level at a time, with each level's folders spread over the tasks. A
 folder's task only streams names; they are spread again before any file is measured or opened. A
-large folder of an object store is itself shared among tasks (see ``folder_pages``).
+large folder of an object store is itself shared among tasks (see ``folder_pages``). A remote store
+without a pager is read through its Hadoop connector's iterator, one page at a time.
 """
 
 import os
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardloom.functions.java_udfs import new_java_object
 from cardloom.sources import storage
 from cardloom.sources.folder_pages import Entry, NameRange, Pager, list_range, pager_for
 from cardloom.sources.tables import literal_table
@@ -37,6 +39,7 @@ ENTRY_ARROW = pa.schema(
         "until": pa.string(),
     }
 )
+CONNECTOR_ENTRY = "folder STRING, name STRING, is_folder BOOLEAN, size_bytes LONG, modified_ms LONG"
 ENTRIES_PER_BATCH = 10_000
 FILES_PER_TASK = 100_000
 FILES_PER_READ = 64
@@ -63,24 +66,28 @@ def store_files(files: DataFrame, root: str, replace: bool = False) -> DataFrame
 def list_files(spark: SparkSession, root: str, pager: Pager | None = None) -> DataFrame:
     """Every file under ``root``: relative ``path``, ``folder``, ``size_bytes``, ``modified_at``.
 
-    The rows are spread evenly over partitions, however uneven the folders are. A ``pager`` lists a
-    store that the library has none for.
+    The rows are spread evenly over partitions, however uneven the folders are. Any store that Spark
+    can reach can be listed; a ``pager`` also lets several tasks share one of its folders.
     """
     root = storage.qualified(spark, storage.require_path(spark, root))
-    walk, is_range = partial(_list_batches, root, pager or pager_for(root)), F.isnotnull("after")
+    pager, is_range = pager or pager_for(root), F.isnotnull("after")
+    by_connector = not pager and not root.startswith("file:")
+    walk = partial(_list_batches, root, pager)
     ranges = literal_table(spark, [("", None, None, *NameRange())], ENTRY)
     levels, n_files = [], 0
     while True:
         found = Observation()
         counts = F.count_if(is_range).alias("ranges"), F.count_if(~is_range).alias("files")
-        levels.append(checkpoint(ranges.mapInArrow(walk, ENTRY).observe(found, *counts)))
+        level = _list_by_connector(ranges, root) if by_connector else ranges.mapInArrow(walk, ENTRY)
+        levels.append(checkpoint(level.observe(found, *counts)))
         n_files += found.get["files"]
         if not found.get["ranges"]:
             break
         ranges = _dealt(levels[-1].where(is_range), found.get["ranges"])
 
-    named = _dealt(reduce(DataFrame.union, levels).where(~is_range), n_files)
-    files = checkpoint(named.mapInArrow(partial(_measure_batches, root), ENTRY))
+    files = _dealt(reduce(DataFrame.union, levels).where(~is_range), n_files)
+    measure = partial(_measure_batches, root)
+    files = checkpoint(files if by_connector else files.mapInArrow(measure, ENTRY))
     parent = F.try_element_at(F.split("path", "/"), F.lit(-2))
     folder = F.coalesce(parent, F.lit(posixpath.basename(root))).alias("folder")
     return files.select("path", folder, "size_bytes", "modified_at")
@@ -159,14 +166,36 @@ def _store(
     return "written"
 
 
+def _list_by_connector(folders: DataFrame, root: str) -> DataFrame:
+    """An ``ENTRY`` for all that lies directly in the folders, read with Spark's own settings."""
+    spark = folders.sparkSession
+    java, function = spark._jvm.org.apache.spark, new_java_object(spark, "FolderEntries")
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    function.configure(root.rstrip("/"), java.util.SerializableConfiguration(settings))
+    schema = spark._jsparkSession.parseDataType(StructType.fromDDL(CONNECTOR_ENTRY).json())
+    entries = folders.select("path")._jdf.flatMap(function, java.sql.Encoders.row(schema))
+    is_helper = F.col("name").startswith(".") | F.col("name").isin(*HELPER_NAMES)
+    return (
+        DataFrame(entries, spark)
+        .where(~is_helper)
+        .selectExpr(
+            "folder || name || if(is_folder, '/', '') AS path",
+            "size_bytes",
+            "timestamp_millis(modified_ms) AS modified_at",
+            "if(is_folder, '', NULL) AS after",
+            "string(NULL) AS until",
+        )
+    )
+
+
 def _list_batches(
     root: str, pager: Pager | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    file_system, base = open_store(root)
+    _, base = open_store(root)
 
     def listed(folder: str, names: NameRange) -> Iterator[tuple]:
         place = f"{base.rstrip('/')}/{folder}"
-        for found in list_range(pager, place, names) if pager else _children(file_system, place):
+        for found in list_range(pager, place, names) if pager else _local_children(place):
             if isinstance(found, NameRange):
                 yield folder, None, None, *found
             elif not found.name.startswith(".") and found.name.rstrip("/") not in HELPER_NAMES:
@@ -194,12 +223,8 @@ def _measure_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield pa.record_batch(list(zip(*rows)), schema=ENTRY_ARROW)
 
 
-def _children(file_system: fs.FileSystem, folder: str) -> Iterator[Entry]:
-    """A whole folder in any order, with sizes and times only where they cost no extra call."""
-    if isinstance(file_system, fs.LocalFileSystem):
-        with os.scandir(folder) as entries:
-            for entry in entries:
-                yield Entry(entry.name + "/" * entry.is_dir(follow_symlinks=False))
-    else:
-        for info in file_system.get_file_info(fs.FileSelector(folder.rstrip("/"))):
-            yield Entry(info.base_name + "/" * (not info.is_file), info.size, info.mtime)
+def _local_children(folder: str) -> Iterator[Entry]:
+    """Names in any order. Sizes and times would cost a call each, and are left to other tasks."""
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            yield Entry(entry.name + "/" * entry.is_dir(follow_symlinks=False))

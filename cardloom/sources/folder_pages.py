@@ -66,7 +66,7 @@ def pager_for(root: str) -> Pager | None:
     if not root.startswith(("s3://", "s3a://")):
         return None
     if util.find_spec("boto3") is None:
-        log.warning("Without boto3, each folder of %s is listed in one piece.", root)
+        log.warning("Without boto3, each folder of %s is paged through by one task.", root)
         return None
     return S3Pager(lambda: import_module("boto3").client("s3"))
 

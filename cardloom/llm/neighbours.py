@@ -32,7 +32,6 @@ SHARD_ROWS, SHARD_NUMBERS = 1 << 17, 1 << 25
 SMALL_SHARD_ROWS, SMALL_SHARDS = 1 << 13, 8
 SEARCH_BEAM = 160
 QUERIES_PER_BLOCK = 16_384
-QUERIES_AT_ONCE = 256
 SHARDS_PER_TASK = 2
 
 
@@ -118,44 +117,35 @@ def _index_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
 
 
 def _search_team(k: int, beam: int, block: pa.Table, team: pa.Table) -> pa.Table:
-    no_hits = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-    found = [no_hits]
-    for first in range(0, len(block), QUERIES_AT_ONCE):
-        some, hits = block.slice(first, QUERIES_AT_ONCE), [no_hits]
-        for shard in zip(team["dimension"], team["vectors"], team["edges"], team["vec_ids"]):
-            queries = some.filter(some["dimension"].to_numpy() == shard[0].as_py())
-            if len(queries):
-                hits.append(_search_shard(queries, *(part.values for part in shard[1:]), k, beam))
-        found.append(_best_hits(*map(np.concatenate, zip(*hits)), k))
-    return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
+    hits = [[np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]]
+    for shard in zip(team["dimension"], team["vectors"], team["edges"], team["vec_ids"]):
+        queries = block.filter(block["dimension"].to_numpy() == shard[0].as_py())
+        if len(queries):
+            hits += _search_shard(queries, *(part.values for part in shard[1:]), k, beam)
+    best = _best_hits(*map(np.concatenate, zip(*hits)), k)
+    return pa.table(best, names=["query_id", "vec_id", "score"])
 
 
 def _search_shard(
     queries: pa.Table, vectors: pa.Array, edges: pa.Array, vec_ids: pa.ListArray, k: int, beam: int
-) -> list[np.ndarray]:
+) -> Iterator[list[np.ndarray]]:
+    """For each query, the hits among which its ``k`` best of the shard are."""
     asked = _matrix(queries)
     vectors, edges = (part.to_numpy().reshape(len(vec_ids), -1) for part in (vectors, edges))
+    ids, starts = vec_ids.flatten().to_numpy(), offsets_of(vec_ids.value_lengths().to_numpy())
     widening = max(len(vectors) / SMALL_SHARD_ROWS, 1) ** 0.25
     found = search_graph(vectors, edges, asked, ceil(beam * widening))
-    owners, slots = np.nonzero(found < len(vectors))
-    points = found[owners, slots]
-    scores = np.concatenate(list(_exact_scores(vectors, asked, found)))
-
-    # A point stands for all its copies, of which only the k + 1 smallest ids can be among the best.
-    all_copies = vec_ids.value_lengths().to_numpy()
-    n_copies = np.minimum(all_copies[points], k + 1)
-    places = np.repeat(offsets_of(all_copies)[points] - offsets_of(n_copies)[:-1], n_copies)
-    ids = vec_ids.flatten().to_numpy()[places + np.arange(len(places))]
-    query_ids = queries["vec_id"].to_numpy()[owners]
-    return [np.repeat(query_ids, n_copies), ids, np.repeat(scores, n_copies)]
-
-
-def _exact_scores(
-    vectors: np.ndarray, asked: np.ndarray, found: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Products summed from left to right, so equal vectors tie exactly in every shard."""
-    for query, points in zip(asked, found):
-        yield np.cumsum(vectors[points[points < len(vectors)]] * query, axis=1)[:, -1].copy()
+    for query_id, query, points in zip(queries["vec_id"].to_numpy(), asked, found):
+        points = points[points < len(vectors)]
+        # Products are summed from left to right, so equal vectors tie exactly in every shard.
+        scores = np.cumsum(vectors[points] * query, axis=1)[:, -1]
+        best = np.lexsort([ids[starts[points]], -scores])[: k + 1]
+        firsts, ends = starts[points[best]], starts[points[best] + 1]
+        # A point stands for all its copies, and each better point takes one of the k + 1 places.
+        n_copies = np.minimum(ends - firsts, k + 1 - np.arange(len(best)))
+        places = (firsts + n_copies - n_copies.cumsum()).repeat(n_copies)
+        own = ids[places + np.arange(len(places))]
+        yield [np.full(len(own), query_id), own, scores[best].repeat(n_copies)]
 
 
 def _best_hits(

@@ -2,15 +2,21 @@
 
 Points are inserted in batches of doubling size. A greedy search of the graph so far proposes each
 point's neighbours, and pruning drops a proposal when a neighbour already chosen is much closer to
-it, which keeps edges in diverse directions. All steps work on many points at once.
+it, which keeps edges in diverse directions. Edges back to new points gather in spare slots, and a
+list is pruned again only when those run out. All steps work on many points at once.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 N_ENTRIES = 16
 MAX_BATCH = 256
+# A step of a search expands one point for every so many places in its beam.
+PLACES_PER_EXPANSION = 16
+# Vectors are gathered in portions that stay in the processor's cache.
+GATHERED_NUMBERS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -29,22 +35,25 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     otherwise draw all edges to themselves. A last edge leads from each vector to the next, so every
     one can be reached.
     """
-    n = len(vectors)
+    n, degree = len(vectors), settings.degree
     points = with_blank_row(split_norms(vectors)[0])
-    graph = np.full((n + 1, settings.degree), n, np.int32)
+    graph = np.full((n + 1, degree + degree // 2 + 1), n, np.int32)
     order = np.random.default_rng(0).permutation(n)
     done = 1
     while done < n:
         batch = order[done : done + min(done, MAX_BATCH)]
         entries = order[: min(done, N_ENTRIES)]
         proposals = beam_search(points, graph, entries, points[batch], settings.build_beam)
-        graph[batch] = robust_prune(points, batch, proposals, settings)
+        graph[batch, :degree] = robust_prune(points, batch, proposals, settings)
         _link_back(points, graph, batch, settings)
         done += len(batch)
 
-    following = (np.arange(n) + 1) % n
-    following[(graph[:n] == following[:, None]).any(axis=1)] = n
-    return np.column_stack([graph[:n], following]).astype(np.int32)
+    crowded = np.flatnonzero(graph[:, degree] != n)
+    for centres in _in_batches(crowded):
+        graph[centres, :degree] = robust_prune(points, centres, graph[centres], settings)
+    graph, following = graph[:n, :degree], (np.arange(n) + 1) % n
+    following[(graph == following[:, None]).any(axis=1)] = n
+    return np.column_stack([graph, following]).astype(np.int32)
 
 
 def search_graph(
@@ -58,41 +67,40 @@ def search_graph(
     points = with_blank_row(directions * np.exp(log_norms - log_norms.max())[:, None])
     spaced = np.linspace(0, len(vectors) - 1, N_ENTRIES).astype(np.int64)
     entries = np.union1d(np.argsort(-log_norms)[:beam], spaced)
-    return beam_search(points, graph, entries, split_norms(queries)[0].astype(np.float32), beam)
+    batches = (split_norms(some)[0].astype(np.float32) for some in _in_batches(queries))
+    return np.vstack([beam_search(points, graph, entries, some, beam) for some in batches])
 
 
 def beam_search(
     points: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int
 ) -> np.ndarray:
-    """Expand each query's best unexpanded point until its ``width`` best are all expanded."""
-    blank = len(points) - 1
+    """Expand each query's best unexpanded points until its ``width`` best are all expanded."""
+    blank, n_expanded = len(points) - 1, max(width // PLACES_PER_EXPANSION, 1)
     seen = np.zeros((len(queries), len(points)), bool)
-    seen[:, blank] = True
     found = np.full((len(queries), width), blank, np.int32)
     active = np.arange(len(queries))
     beam, scores = found.copy(), np.full(found.shape, -np.inf, np.float32)
     unexpanded = scores.copy()
     met = np.broadcast_to(entries.astype(np.int32), (len(queries), len(entries)))
     while len(active):
-        marks = active[:, None] * len(points) + met
-        fresh = (points.take(met, axis=0) @ queries[active, :, None])[:, :, 0]
-        fresh[seen.take(marks)] = -np.inf
-        seen.put(marks, True)
+        met = _first_meetings(seen, active, met)
+        fresh = np.where(met == blank, -np.inf, _products(points, met, queries[active]))
 
         pool = np.hstack([scores, fresh])
-        rows = np.arange(len(active))
-        kept = np.argpartition(pool, -width, axis=1)[:, -width:] + rows[:, None] * pool.shape[1]
+        kept = _largest(pool, width)
         beam, scores = np.hstack([beam, met]).take(kept), pool.take(kept)
         unexpanded = np.hstack([unexpanded, fresh]).take(kept)
 
-        best = unexpanded.argmax(axis=1)
-        goes_on = unexpanded[rows, best] > -np.inf
-        unexpanded[rows, best] = -np.inf
-        met = graph[beam[rows, best][goes_on]]
+        goes_on = unexpanded.max(axis=1) > -np.inf
         if not goes_on.all():
             found[active[~goes_on]] = np.where(scores > -np.inf, beam, blank)[~goes_on]
             active, beam = active[goes_on], beam[goes_on]
             scores, unexpanded = scores[goes_on], unexpanded[goes_on]
+        best = _largest(unexpanded, n_expanded)
+        met = graph[np.minimum(beam.take(best), blank - 1)]
+        met[unexpanded.take(best) == -np.inf] = blank
+        met = met.reshape(len(active), n_expanded * graph.shape[1])
+        unexpanded.put(best, -np.inf)
     return found
 
 
@@ -130,19 +138,51 @@ def with_blank_row(points: np.ndarray) -> np.ndarray:
     return np.pad(points.astype(np.float32), ((0, 1), (0, 0)))
 
 
+def _in_batches(rows: np.ndarray, size: int = MAX_BATCH) -> Iterator[np.ndarray]:
+    return (rows[first : first + size] for first in range(0, len(rows), size))
+
+
+def _largest(values: np.ndarray, n: int) -> np.ndarray:
+    """The flat positions of the ``n`` largest values of each row."""
+    row_starts = np.arange(len(values))[:, None] * values.shape[1]
+    return np.argpartition(values, -n, axis=1)[:, -n:] + row_starts
+
+
+def _first_meetings(seen: np.ndarray, active: np.ndarray, met: np.ndarray) -> np.ndarray:
+    """Of the points that each query meets, those new to it, once each; they are seen from now."""
+    blank, row_starts = seen.shape[1] - 1, active[:, None] * seen.shape[1]
+    met = np.sort(np.maximum(met, seen.take(row_starts + met) * np.int32(blank)), axis=1)
+    met = met[:, : max(np.count_nonzero(met.min(axis=0) < blank), 1)]
+    met[:, 1:][met[:, 1:] == met[:, :-1]] = blank
+    seen.put(row_starts + met, True)
+    return met
+
+
+def _products(points: np.ndarray, met: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    size = max(GATHERED_NUMBERS // (met.shape[1] * points.shape[1]), 1)
+    portions = zip(_in_batches(met, size), _in_batches(queries[:, :, None], size))
+    return np.vstack([points.take(own, axis=0) @ asked for own, asked in portions])[:, :, 0]
+
+
 def _link_back(
     points: np.ndarray, graph: np.ndarray, batch: np.ndarray, settings: GraphSettings
 ) -> None:
-    """Offer each new point to its neighbours, which prune their lists again."""
-    blank = len(points) - 1
-    heads, tails = graph[batch].ravel(), np.repeat(batch, settings.degree)
+    """Offer each new point to its neighbours; those without room prune their lists again."""
+    blank, degree = len(points) - 1, settings.degree
+    heads, tails = graph[batch, :degree].ravel(), np.repeat(batch, degree)
     order = np.argsort(heads, kind="stable")[: np.count_nonzero(heads != blank)]
-    centres, firsts, counts = np.unique(heads[order], return_index=True, return_counts=True)
-    tails = np.append(tails[order], blank)
+    heads, tails = heads[order], np.append(tails[order], blank)
+    centres, firsts, counts = np.unique(heads, return_index=True, return_counts=True)
+
+    n_used = np.count_nonzero(graph[centres] != blank, axis=1)
+    has_room = n_used + counts <= graph.shape[1]
+    taken = np.flatnonzero(has_room.repeat(counts))
+    graph[heads[taken], (n_used - firsts).repeat(counts)[taken] + taken] = tails[taken]
+
     by_count = np.argsort(counts, kind="stable")
-    for first in range(0, len(centres), MAX_BATCH):
-        chunk = by_count[first : first + MAX_BATCH]
+    for chunk in _in_batches(by_count[~has_room[by_count]]):
         slots = np.arange(counts[chunk].max())
         offers = tails[np.where(slots < counts[chunk, None], firsts[chunk, None] + slots, -1)]
-        proposals = np.hstack([graph[centres[chunk]], offers])
-        graph[centres[chunk]] = robust_prune(points, centres[chunk], proposals, settings)
+        full = centres[chunk]
+        pruned = robust_prune(points, full, np.hstack([graph[full], offers]), settings)
+        graph[full, :degree], graph[full, degree:] = pruned, blank

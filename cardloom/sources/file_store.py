@@ -180,7 +180,7 @@ def _list_by_connector(folders: DataFrame, root: str) -> DataFrame:
         .where(~is_helper)
         .selectExpr(
             "folder || name || if(is_folder, '/', '') AS path",
-            "size_bytes",
+            "if(is_folder, NULL, size_bytes) AS size_bytes",
             "timestamp_millis(modified_ms) AS modified_at",
             "if(is_folder, '', NULL) AS after",
             "string(NULL) AS until",

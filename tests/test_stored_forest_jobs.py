@@ -37,3 +37,10 @@ def test_training(spark, training_dir):
     forest = load_model(spark, f"{training_dir}/model").forest
     assert reported.accuracy >= 0.65 and reported.mae <= 0.45
     assert (forest.n_trees, forest.max_depth) == (100, 30)
+
+
+def test_folds_learn_from_all_rows_of_the_others(spark):
+    rows = spark.range(210_000).selectExpr("id", "id % 5 AS x", "int(id % 5 = 0) AS label")
+    folds = CrossValidation(rows, "id", ["x"], "label", n_folds=2)
+    assert [fold.examples.n_rows for fold in folds.folds] == [105_000] * 2
+    assert folds.score([FOREST])[0].fold_accuracies == (1, 1)

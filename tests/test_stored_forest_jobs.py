@@ -44,3 +44,9 @@ def test_folds_learn_from_all_rows_of_the_others(spark):
     folds = CrossValidation(rows, "id", ["x"], "label", n_folds=2)
     assert [fold.examples.n_rows for fold in folds.folds] == [105_000] * 2
     assert folds.score([FOREST])[0].fold_accuracies == (1, 1)
+
+
+def test_monitoring(spark, medium_dir, training_dir):
+    reported = read_table(spark, training_dir, "metrics").first()
+    run = monitoring.model_monitoring_run(spark, medium_dir, training_dir=training_dir).first()
+    assert run[:2] == (reported.n_scored, reported.n_correct)

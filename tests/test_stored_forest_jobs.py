@@ -50,3 +50,8 @@ def test_monitoring(spark, medium_dir, training_dir):
     reported = read_table(spark, training_dir, "metrics").first()
     run = monitoring.model_monitoring_run(spark, medium_dir, training_dir=training_dir).first()
     assert run[:2] == (reported.n_scored, reported.n_correct)
+
+
+def test_shards(spark, medium_dir):
+    held_out = training.sharded_forest_train(spark, medium_dir).where("split = 'test'")
+    assert held_out.where("predicted = label").count() >= 0.65 * held_out.count() > 0

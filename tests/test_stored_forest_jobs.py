@@ -55,3 +55,10 @@ def test_monitoring(spark, medium_dir, training_dir):
 def test_shards(spark, medium_dir):
     held_out = training.sharded_forest_train(spark, medium_dir).where("split = 'test'")
     assert held_out.where("predicted = label").count() >= 0.65 * held_out.count() > 0
+
+
+def test_a_stream_is_scored_like_a_table(spark, small_dir, out_dir):
+    streamed = rows_of(stream_model_scoring(spark, small_dir, out_dir))
+    newer = read_table(spark, small_dir, "card_features").where("year >= 2020")
+    model = load_model(spark, f"{out_dir}/model")
+    assert streamed and streamed == rows_of(training.predict_cards(model, newer))

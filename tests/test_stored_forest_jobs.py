@@ -62,3 +62,10 @@ def test_a_stream_is_scored_like_a_table(spark, small_dir, out_dir):
     newer = read_table(spark, small_dir, "card_features").where("year >= 2020")
     model = load_model(spark, f"{out_dir}/model")
     assert streamed and streamed == rows_of(training.predict_cards(model, newer))
+
+
+def test_importances(spark, medium_dir):
+    ranked = training.forest_feature_importance(spark, medium_dir).collect()
+    assert "text_length" in [row.feature for row in ranked[:3]]
+    assert sum(row.importance for row in ranked) == pytest.approx(1)
+    assert not any(row.importance for row in ranked if row.is_constant)

@@ -160,3 +160,12 @@ def test_thumbnails_keep_the_colour_of_their_source(spark, medium_dir):
         assert row[-3:] == approx(pixels.mean(axis=(0, 1)))
         source = png.decode(sources[row.image_id].content)
         assert row[-3:] == approx(source.mean(axis=(0, 1)), abs=1)
+
+
+@pytest.mark.parametrize("width, height", [(13, 11), (4, 3), (1, 1), (30, 7), (5, 26)])
+def test_each_pixel_is_the_mean_of_its_area_at_any_ratio(spark, width, height):
+    table = literal_table(spark, [(build_png(13, 11, 8, 2, filtered(PIXELS)),)], "content BINARY")
+    result = table.select(resized(spark, F.col("content"), width, height, F.lit("png"))).first()[0]
+    fine = PIXELS.repeat(height, axis=0).repeat(width, axis=1)
+    expected = fine.reshape(height, 11, width, 13, 3).mean(axis=(1, 3))
+    assert (png.decode(bytes(result.picture)) == np.rint(expected)).all()

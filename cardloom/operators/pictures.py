@@ -41,5 +41,5 @@ def resized(
 
 
 def measured(spark: SparkSession, content: Column) -> Column:
-    """Decode a whole picture for its ``source_width``, ``source_height`` and mean colour."""
-    return resized(spark, content, 1, 1, F.lit(None))
+    """Decode a whole picture for its ``source_width`` and ``source_height``, without scaling it."""
+    return resized(spark, content, 0, 0, F.lit(None))

@@ -11,7 +11,7 @@ from pytest import approx
 from cardloom.cards.downloads import thumbnails
 from cardloom.errors import ConfigurationError
 from cardloom.functions import java_udfs
-from cardloom.operators.pictures import resized
+from cardloom.operators.pictures import measured, resized
 from cardloom.plans import images
 from cardloom.sources.tables import literal_table, read_table
 from tests import png
@@ -162,6 +162,14 @@ def test_thumbnails_keep_the_colour_of_their_source(spark, medium_dir):
         assert row[-3:] == approx(source.mean(axis=(0, 1)), abs=1)
 
 
+def test_measuring_scales_nothing_and_still_reads_the_last_row(spark):
+    lines = list(filtered(PIXELS))
+    bodies = [(build_png(13, 11, 8, 2, own),) for own in (lines, lines[:-1])]
+    result = measured(spark, F.col("content"))
+    whole, short = literal_table(spark, bodies, "content BINARY").select(result).collect()
+    assert whole[0] == (13, 11, None, None, None, None) and short[0] is None
+
+
 @pytest.mark.parametrize("width, height", [(13, 11), (4, 3), (1, 1), (30, 7), (5, 26)])
 def test_each_pixel_is_the_mean_of_its_area_at_any_ratio(spark, width, height):
     table = literal_table(spark, [(build_png(13, 11, 8, 2, filtered(PIXELS)),)], "content BINARY")

@@ -52,6 +52,12 @@ def test_monitoring(spark, medium_dir, training_dir):
     assert run[:2] == (reported.n_scored, reported.n_correct)
 
 
+def test_self_checks(spark, training_dir):
+    n_test = read_table(spark, training_dir, "metrics").first().n_scored
+    result = monitoring.model_self_checks(spark, training_dir).first()
+    assert result[:4] == ("PASSED", None, 4, n_test)
+
+
 def test_shards(spark, medium_dir):
     held_out = training.sharded_forest_train(spark, medium_dir).where("split = 'test'")
     assert held_out.where("predicted = label").count() >= 0.65 * held_out.count() > 0

@@ -58,6 +58,13 @@ def test_self_checks(spark, training_dir):
     assert result[:4] == ("PASSED", None, 4, n_test)
 
 
+def test_the_chain(spark, small_dir, out_dir):
+    labels = end_to_end.records_to_model_run(spark, small_dir, out_dir, FOREST).collect()
+    run = monitoring.model_monitoring_run(spark, small_dir, training_dir=out_dir).first()
+    assert run.n_test == sum(row.n_predicted for row in labels)
+    assert run.n_correct == sum(row.n_correct for row in labels)
+
+
 def test_shards(spark, medium_dir):
     held_out = training.sharded_forest_train(spark, medium_dir).where("split = 'test'")
     assert held_out.where("predicted = label").count() >= 0.65 * held_out.count() > 0

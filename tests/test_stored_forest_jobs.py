@@ -65,6 +65,12 @@ def test_the_chain(spark, small_dir, out_dir):
     assert run.n_correct == sum(row.n_correct for row in labels)
 
 
+def test_scoring_of_metadata(spark, medium_dir, training_dir):
+    scored = training.saved_model_scoring(spark, medium_dir, model_path=f"{training_dir}/model")
+    assert scored.where("predicted IS NULL").isEmpty()
+    assert scored.where("predicted = label").count() >= 0.65 * scored.dropna().count()
+
+
 def test_shards(spark, medium_dir):
     held_out = training.sharded_forest_train(spark, medium_dir).where("split = 'test'")
     assert held_out.where("predicted = label").count() >= 0.65 * held_out.count() > 0

@@ -88,3 +88,10 @@ def test_importances(spark, medium_dir):
     assert "text_length" in [row.feature for row in ranked[:3]]
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     assert not any(row.importance for row in ranked if row.is_constant)
+
+
+def test_the_search_refits_its_winner_as_a_table(spark, small_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(model_search.Search, "run", lambda _, score: score([FOREST]))
+    (best,) = model_search.evolutionary_model_search(spark, small_dir, out_dir, n_folds=2).collect()
+    assert load_model(spark, f"{out_dir}/model").forest.n_trees == 6
+    assert best.test_accuracy == read_table(spark, out_dir, "metrics").first().accuracy

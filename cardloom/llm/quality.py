@@ -23,6 +23,8 @@ from cardloom.workspace import spread
 log = logging.getLogger(__name__)
 
 N_BUCKETS = 1 << 16
+# Three n-grams for each word make the working arrays larger than those of other steps.
+SLICE_BYTES = 1 << 18
 PRIOR_NGRAMS_PER_BUCKET = 2
 MAX_TRUSTED = 200_000
 MIN_SCORE = -0.25
@@ -125,7 +127,8 @@ def _verdict(docs: DataFrame, log_ratios: np.ndarray, min_score: float) -> Colum
 
     @F.arrow_udf(MEASURES)
     def judge_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in text_slices(pa.record_batch({"text": texts}) for texts in columns):
+        batches = (pa.record_batch({"text": texts}) for texts in columns)
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             yield _measure(batch["text"], shared.value, min_score)
 
     return judge_texts(text_bytes())
@@ -133,7 +136,7 @@ def _verdict(docs: DataFrame, log_ratios: np.ndarray, min_score: float) -> Colum
 
 def _count_batches(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(n_buckets, np.int64)
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, max_bytes=SLICE_BYTES):
         buckets, _ = ngram_buckets(Words.of(batch["text"]), n_buckets)
         counts += np.bincount(buckets, minlength=n_buckets)
     used = np.flatnonzero(counts)

@@ -12,6 +12,7 @@ from cardloom.llm.columns import restore_row, whole_row
 from cardloom.llm.jobs import packed_pieces
 from cardloom.llm.near_duplicates import drop_near_duplicates
 from cardloom.llm.repeated_lines import WHITE_SPACE, drop_repeated_lines
+from cardloom.llm.text_arrays import in_small_batches
 from cardloom.sources.tables import read_table, write_table
 from cardloom.workspace import output_folder
 
@@ -23,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     threshold is kept. Repeated rows and rows without an id are judged as usual.
     """
     trusted = quality.trusted_documents(docs, read_table(spark, sf_dir, "labels"))
-    return quality.keep_quality(docs, quality.fit_log_ratios(docs, trusted))
+    return quality.keep_quality(docs, quality.fit_log_ratios(in_small_batches(docs), trusted))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     texts are read whole. Repeated rows count as one document, and each gets its result.
     """
     others = whole_row().withField("text", F.lit("")).alias("row")
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", others), min_docs=10)
+    texts = in_small_batches(docs).select("doc_id", "text", others)
+    cleaned = drop_repeated_lines(texts, min_docs=10)
     untouched, changes = F.col("n_dropped") == 0, {"text": F.col("text")}
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -49,7 +51,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts without words and rows without an id stay. Rows that share an id stay or go together.
     Very long texts are compared whole, and a similarity of exactly 80 percent links.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is just the end id, and a very long one is cut over many sequences. Equal
     lengths are ordered by id, and a repeated row is packed as often as it occurs.
     """
-    return packed_pieces(docs)
+    return packed_pieces(in_small_batches(docs))
 
 
 STAGES = [

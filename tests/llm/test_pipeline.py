@@ -1,6 +1,8 @@
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from cardloom.session import session_settings
 from cardloom.sources.tables import literal_table, read_table, write_table
 from tests.llm.support import passage, with_clashing_columns
 
@@ -47,5 +49,22 @@ def test_texts_without_words_pass_the_middle_stages(spark, stage):
     assert sorted(stage(spark, docs, "").collect()) == docs.collect()
 
 
+def test_texts_reach_python_in_small_batches_unless_the_session_chooses(spark, out_dir):
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch():
+        corpus_pipeline.filter_quality(spark, docs.limit(1), out_dir)
+        return max(row.n_bytes for row in docs.mapInArrow(sizes, "n_bytes BIGINT").collect())
+
+    docs = spark.range(0, 1200, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    write_table(literal_table(spark, [(0, 1)], "doc_id BIGINT, quality INT"), out_dir, "labels")
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    assert largest_batch() < 3 << 20
+    with session_settings(spark, {setting: str(8 << 20)}):
+        assert largest_batch() > 7 << 20
+
+
 def test_no_documents(spark, out_dir):
     assert run(spark, out_dir, [], []) == [[]] * 4

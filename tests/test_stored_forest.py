@@ -2,8 +2,10 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -14,6 +16,7 @@ from cardloom.learning.examples import Examples
 from cardloom.learning.model import Model
 from cardloom.learning.recipes import RARITY_FOREST
 from cardloom.session import session_settings
+from cardloom.sources.tables import literal_table
 from tests.support import rows_of
 from tests.test_shared_fits import FEATURES, TREE, noisy_rows
 
@@ -102,3 +105,12 @@ def test_a_saved_forest_votes_alike_and_a_lost_piece_is_noticed(spark, rows, exa
     next(Path(loaded.forest.path).glob("part-*")).write_bytes(b"")
     with pytest.raises(ModelLoadError, match="damaged"):
         Model.load(spark, out_dir)
+
+
+def test_levels_that_no_row_reaches_are_not_visited(spark, out_dir):
+    # This made-up tree splits at cut 1 into a leaf of class 1 and a node whose children are absent.
+    nodes = np.array([0, -1, 0, 1, -3, 2], "<i4").tobytes()
+    literal_table(spark, [(0, 0, 1, nodes, b"")], tree_growth.PIECES).write.parquet(out_dir)
+    forest = stored_forest.StoredForest(out_dir, 1, 2, 1, 30, [[0.5, 1.5]])
+    going_left = spark.range(3).select(array_to_vector(F.array(F.lit(0.0))))
+    assert [row[-1] for row in forest.transform(going_left).collect()] == [1, 1, 1]

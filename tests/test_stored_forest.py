@@ -114,3 +114,19 @@ def test_levels_that_no_row_reaches_are_not_visited(spark, out_dir):
     forest = stored_forest.StoredForest(out_dir, 1, 2, 1, 30, [[0.5, 1.5]])
     going_left = spark.range(3).select(array_to_vector(F.array(F.lit(0.0))))
     assert [row[-1] for row in forest.transform(going_left).collect()] == [1, 1, 1]
+
+
+@pytest.mark.usefixtures("as_table")
+def test_only_the_wanted_columns_wait_for_the_trees(rows, examples, monkeypatch):
+    model, carried = Model.fit(FOREST, examples), []
+    gaps = rows.withColumn("wide", F.when(F.col("id") > 0, F.col("wide")))
+    expected = rows_of(model.predict(gaps).select("id", "predicted"))
+    transform = stored_forest.StoredForest.transform
+
+    def noting(forest, df):
+        carried.extend(df.columns)
+        return transform(forest, df)
+
+    monkeypatch.setattr(stored_forest.StoredForest, "transform", noting)
+    assert rows_of(model.predict(gaps, ["id"])) == expected
+    assert set(carried) & set(rows.columns) == {"id"}

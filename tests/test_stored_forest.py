@@ -130,3 +130,17 @@ def test_only_the_wanted_columns_wait_for_the_trees(rows, examples, monkeypatch)
     monkeypatch.setattr(stored_forest.StoredForest, "transform", noting)
     assert rows_of(model.predict(gaps, ["id"])) == expected
     assert set(carried) & set(rows.columns) == {"id"}
+
+
+@pytest.mark.parametrize("impurity", ["gini", "entropy"])
+def test_indicators_that_are_counted_together_split_as_in_sparks_tree(spark, impurity):
+    flags = {f"flag_{n}": F.expr(f"int(pmod(hash(id, {n}), 3) = 0)") for n in range(70)}
+    # Every leaf is pure, so there are no agreeing siblings for Spark to merge.
+    label = "4 * int(wide > 2) + 2 * flag_2 + flag_62 * flag_66 AS label"
+    rows = noisy_rows(spark, 900).drop("label").withColumns(flags).selectExpr("*", label)
+    examples = Examples.of(rows, "id", ["constant", "wide", *flags], "label")
+    expected = Model.fit(TREE.but(impurity=impurity, minInstancesPerNode=1), examples)
+    with session_settings(spark, {limits.IN_MEMORY_TREE_ROWS.setting: "0"}):
+        stored = Model.fit(expected.recipe, examples)
+    assert stored.importances() == approx(expected.importances())
+    assert stored.predict(rows, ["label"]).where("predicted = label").count() == 900

@@ -144,3 +144,16 @@ def test_indicators_that_are_counted_together_split_as_in_sparks_tree(spark, imp
         stored = Model.fit(expected.recipe, examples)
     assert stored.importances() == approx(expected.importances())
     assert stored.predict(rows, ["label"]).where("predicted = label").count() == 900
+
+
+@pytest.mark.usefixtures("as_table")
+def test_large_nodes_are_counted_without_handing_rows_to_python(rows, examples, monkeypatch):
+    recipe = FOREST.but(numTrees=20)
+    whole = Model.fit(recipe, examples)
+    sizes = {"SMALL_NODE_ROWS": 800, "BLOCK_ROWS": 200, "TALLIED_BYTES": 9_000}
+    for name, size in sizes.items():
+        monkeypatch.setattr(tree_growth, name, size)
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *_: pytest.fail("Rows go to Python."))
+    divided = Model.fit(recipe, examples)
+    assert divided.forest.n_pieces >= 3 * whole.forest.n_pieces
+    assert divided.importances() == approx(whole.importances())

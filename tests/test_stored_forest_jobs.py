@@ -3,6 +3,7 @@
 import pytest
 
 from cardloom import limits
+from cardloom.learning import tree_growth
 from cardloom.learning.saved_models import load_model
 from cardloom.learning.selection import CrossValidation
 from cardloom.plans import end_to_end, model_search, monitoring, training
@@ -95,3 +96,11 @@ def test_the_search_refits_its_winner_as_a_table(spark, small_dir, out_dir, monk
     (best,) = model_search.evolutionary_model_search(spark, small_dir, out_dir, n_folds=2).collect()
     assert load_model(spark, f"{out_dir}/model").forest.n_trees == 6
     assert best.test_accuracy == read_table(spark, out_dir, "metrics").first().accuracy
+
+
+def test_the_chain_counts_large_nodes_in_the_jvm(spark, small_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(tree_growth, "SMALL_NODE_ROWS", 150)
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda *_: pytest.fail("In Python."))
+    labels = end_to_end.records_to_model_run(spark, small_dir, out_dir, FOREST).collect()
+    assert load_model(spark, f"{out_dir}/model").forest.n_pieces > 6
+    assert sum(row.n_predicted for row in labels) == sum(row.n_test for row in labels) > 0

@@ -3,7 +3,7 @@
 import pytest
 
 from cardloom import limits
-from cardloom.learning import tree_growth
+from cardloom.learning import stored_forest, tree_growth
 from cardloom.learning.saved_models import load_model
 from cardloom.learning.selection import CrossValidation
 from cardloom.plans import end_to_end, model_search, monitoring, training
@@ -104,3 +104,20 @@ def test_the_chain_counts_large_nodes_in_the_jvm(spark, small_dir, out_dir, monk
     labels = end_to_end.records_to_model_run(spark, small_dir, out_dir, FOREST).collect()
     assert load_model(spark, f"{out_dir}/model").forest.n_pieces > 6
     assert sum(row.n_predicted for row in labels) == sum(row.n_test for row in labels) > 0
+
+
+def test_a_stream_waits_for_the_trees_without_its_features(spark, small_dir, out_dir, monkeypatch):
+    transform, carried = stored_forest.StoredForest.transform, set()
+
+    def noting(forest, df):
+        carried.update(df.columns)
+        return transform(forest, df)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stored_forest.StoredForest, "transform", noting)
+        patch.setattr(stored_forest, "ROWS_PER_VOTE", 30)
+        streamed = rows_of(stream_model_scoring(spark, small_dir, out_dir))
+    newer = read_table(spark, small_dir, "card_features").where("year >= 2020")
+    assert carried & set(newer.columns) == {"row_id", "rarity_numeric"}
+    whole = load_model(spark, f"{out_dir}/model").predict(newer)
+    assert streamed == rows_of(whole.selectExpr("row_id", "rarity_numeric AS label", "predicted"))

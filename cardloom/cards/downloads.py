@@ -11,6 +11,7 @@ from cardloom.operators.pictures import CHANNEL_MEANS, format_of_name, resized
 from cardloom.operators.ranking import latest_per_key
 from cardloom.sources.file_store import store_files
 from cardloom.sources.web import HTTP_OK, Getter, fetch_urls, http_get
+from cardloom.workspace import stage
 
 # The size of a 'small' picture, and the larger sizes that are scaled down to it.
 THUMBNAIL_WIDTH, THUMBNAIL_HEIGHT = 146, 204
@@ -19,6 +20,7 @@ OVERSIZED = ("normal", "large")
 NO_URL, SKIPPED, FETCHED, FAILED = "no_url", "skipped", "fetched", "failed"
 # A work list is small in bytes but slow to do, so it is cut finer than its size would suggest.
 TASKS_PER_CORE = 4
+ANSWERS_PER_TASK = 5_000
 
 
 def first_slots(slots: DataFrame) -> DataFrame:
@@ -64,9 +66,17 @@ def ask_server(pending: DataFrame, get: Getter = http_get) -> DataFrame:
 
 
 def ask_recording(pending: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the ``status`` and ``content`` of the last recorded answer for each ``url``."""
-    latest = latest_per_key(responses, ["url"], ["response_id"]).drop("response_id")
-    return attach(pending, latest, ["url"])
+    """Add the ``status`` and ``content`` of the last recorded answer for each ``url``.
+
+    Spark sizes a join's tasks by their bytes, which would leave a few of them minutes of decoding.
+    So the answers of a large recording are dealt out again, in many short tasks.
+    """
+    latest = stage(latest_per_key(responses, ["url"], ["response_id"]).drop("response_id"))
+    answers = attach(pending, latest, ["url"])
+    if latest.is_small:
+        return answers
+    n_tasks = pending.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
+    return answers.repartition(max(n_tasks, latest.n_rows // ANSWERS_PER_TASK), "path")
 
 
 def store_answers(answers: DataFrame, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from cardloom.cards import downloads
 from cardloom.cards.downloads import thumbnails
 from cardloom.errors import ConfigurationError
 from cardloom.functions import java_udfs
@@ -177,3 +178,16 @@ def test_each_pixel_is_the_mean_of_its_area_at_any_ratio(spark, width, height):
     fine = PIXELS.repeat(height, axis=0).repeat(width, axis=1)
     expected = fine.reshape(height, 11, width, 13, 3).mean(axis=(1, 3))
     assert (png.decode(bytes(result.picture)) == np.rint(expected)).all()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_answers_of_a_large_recording_are_dealt_into_short_tasks(spark, monkeypatch):
+    monkeypatch.setattr(downloads, "ANSWERS_PER_TASK", 10, raising=False)
+    # Half of these made-up paths want the same picture.
+    pending = spark.range(1000).selectExpr("string(id) AS path", "string(least(id, 500)) AS url")
+    responses = spark.range(501).selectExpr(
+        "id AS response_id", "string(id) AS url", "200 AS status", "binary(string(id)) AS content"
+    )
+    tasks = downloads.ask_recording(pending, responses).rdd.glom().collect()
+    assert sum(row.content.decode() == row.url for task in tasks for row in task) == 1000
+    assert max(map(len, tasks)) <= 50

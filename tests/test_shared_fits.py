@@ -128,3 +128,12 @@ def test_a_level_takes_the_best_of_all_splits_of_each_bootstrap_sample(impurity,
         least = min(cost(rows, feature, cut) for feature in range(4) for cut in range(5))
         assert cost(rows, decided.features[tree], decided.cuts[tree]) == approx(least)
     assert int(visits.draws.sum()) == approx(6 * 40, rel=0.25) and len(visits.rows) < 0.75 * 6 * 40
+
+
+def test_a_tree_is_walked_no_deeper_than_its_deepest_cut(spark, folds, out_dir):
+    # This made-up tree is a root with class counts, whose children are absent.
+    nodes = np.array([0, 0, 0, len(FEATURES), 1, 5, 2], "<i4").tobytes()
+    spark.createDataFrame([(0, 0, 1, nodes, b"")], tree_growth.PIECES).write.parquet(out_dir)
+    fold, cut = folds.folds[0], tree_growth.Cut(1, 0)
+    found = tree_growth.count_correct([tree_growth.Grown(out_dir, 1, 3)], [(fold.binned[1], [cut])])
+    assert found == {(0, cut): fold.held_out.where("_class_no = 1").count()}

@@ -157,3 +157,21 @@ def test_large_nodes_are_counted_without_handing_rows_to_python(rows, examples,
     divided = Model.fit(recipe, examples)
     assert divided.forest.n_pieces >= 3 * whole.forest.n_pieces
     assert divided.importances() == approx(whole.importances())
+
+
+def test_a_stored_forest_grows_without_sorting_its_rows_into_vectors(spark, monkeypatch):
+    many = noisy_rows(spark, 7000)
+    examples = Examples.of(many, "id", FEATURES, "label")
+    expected = Model.fit(FOREST, examples.with_rows(examples.rows)).forest
+    monkeypatch.setattr(
+        "cardloom.learning.examples.array_to_vector", lambda _: pytest.fail("Vectors are made.")
+    )
+    found = Model.fit(FOREST, Examples.of(many.repartition(3), "id", FEATURES, "label")).forest
+    assert (found.edges, found.checksum) == (expected.edges, expected.checksum)
+
+
+def test_every_value_is_found_once_although_a_task_remembers_fewer(spark):
+    zero = "if(id % 2 = 0, 0D, double('-0.0')) AS zero"
+    many = spark.range(0, 180_000, 1, 1).selectExpr("id", "id % 90000 AS x", zero, "0 AS label")
+    values = Examples.of(many, "id", ["x", "zero"], "label").values
+    assert dict(values.groupBy("pos").count().collect()) == {0: 90_000, 1: 1}

@@ -62,8 +62,9 @@ def _checks(
     test_set = validate_dataset(read_test_set(), label)
     yield None
 
-    n_rows = test_set.count()
-    n_predicted = model.predict(spread(test_set)).select(F.count("predicted")).first()[0]
+    n_rows, rows = test_set.count(), spread(test_set)
+    scored = model.predict(rows) if isinstance(model, ShardedForest) else model.predict(rows, [])
+    n_predicted = scored.select(F.count("predicted")).first()[0]
     if n_predicted != n_rows:
         raise CardloomError(f"{n_rows} rows got {n_predicted} predictions.")
     yield n_predicted

@@ -121,3 +121,15 @@ def test_a_stream_waits_for_the_trees_without_its_features(spark, small_dir, out
     assert carried & set(newer.columns) == {"row_id", "rarity_numeric"}
     whole = load_model(spark, f"{out_dir}/model").predict(newer)
     assert streamed == rows_of(whole.selectExpr("row_id", "rarity_numeric AS label", "predicted"))
+
+
+def test_self_checks_hold_no_column_while_the_trees_pass(spark, training_dir, monkeypatch):
+    transform, carried = stored_forest.StoredForest.transform, []
+
+    def noting(forest, df):
+        carried.append(df.columns)
+        return transform(forest, df)
+
+    monkeypatch.setattr(stored_forest.StoredForest, "transform", noting)
+    assert monitoring.model_self_checks(spark, training_dir).first().test_status == "PASSED"
+    assert carried == [["_is_scorable", "_vector"]]

@@ -175,3 +175,14 @@ def test_every_value_is_found_once_although_a_task_remembers_fewer(spark):
     many = spark.range(0, 180_000, 1, 1).selectExpr("id", "id % 90000 AS x", zero, "0 AS label")
     values = Examples.of(many, "id", ["x", "zero"], "label").values
     assert dict(values.groupBy("pos").count().collect()) == {0: 90_000, 1: 1}
+
+
+@pytest.mark.usefixtures("as_table")
+def test_a_forest_is_saved_as_it_was_grown_without_a_shuffle(spark, examples, out_dir):
+    model = Model.fit(FOREST, examples)
+    model.save(spark, f"{out_dir}/a folder")
+    grown, saved = (
+        {file.name: file.read_bytes() for file in Path(own.forest.path).glob("part-*")}
+        for own in (model, Model.load(spark, f"{out_dir}/a folder"))
+    )
+    assert grown and saved == grown

@@ -1,6 +1,7 @@
 """The model jobs must do their whole work without ever holding a forest in one process."""
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from cardloom import limits
 from cardloom.learning import stored_forest, tree_growth
@@ -133,3 +134,17 @@ def test_self_checks_hold_no_column_while_the_trees_pass(spark, training_dir, mo
     monkeypatch.setattr(stored_forest.StoredForest, "transform", noting)
     assert monitoring.model_self_checks(spark, training_dir).first().test_status == "PASSED"
     assert carried == [["_is_scorable", "_vector"]]
+
+
+def test_a_stream_reaches_the_trees_without_vectors(spark, small_dir, training_dir, monkeypatch):
+    path = f"{training_dir}/model"
+    newer = read_table(spark, small_dir, "card_features").where("year >= 2020")
+    model, usable = load_model(spark, path), newer.where(training.is_usable(newer))
+    vectors = usable.select("row_id", array_to_vector(training.feature_array(model.features)))
+    voted = model.forest.transform(vectors).collect()
+    expected = {row.row_id: model.classes[int(row[-1])] for row in voted}
+    monkeypatch.setattr(
+        "cardloom.learning.model.array_to_vector", lambda _: pytest.fail("Vectors are made.")
+    )
+    streamed = stream_model_scoring(spark, small_dir, model_path=path).dropna().collect()
+    assert expected and {row.row_id: row.predicted for row in streamed} == expected

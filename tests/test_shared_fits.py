@@ -137,3 +137,9 @@ def test_a_tree_is_walked_no_deeper_than_its_deepest_cut(spark, folds, out_dir):
     fold, cut = folds.folds[0], tree_growth.Cut(1, 0)
     found = tree_growth.count_correct([tree_growth.Grown(out_dir, 1, 3)], [(fold.binned[1], [cut])])
     assert found == {(0, cut): fold.held_out.where("_class_no = 1").count()}
+
+
+def test_folds_are_cut_from_the_needed_columns_alone(spark, folds):
+    rows = noisy_rows(spark, 3000).selectExpr("*", "string(raise_error('Read.')) AS unused")
+    narrow = CrossValidation(rows, "id", FEATURES, "label", n_folds=2)
+    assert narrow.score([FOREST]) == folds.score([FOREST])

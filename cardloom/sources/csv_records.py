@@ -29,6 +29,8 @@ ENDS_IN_A_CELL = rf'\A(?:(?:{OPENED}")?(?:[^"\n][^\n]*)?\n)*{OPENED}\z'
 SUMMARY = "file STRING, split BIGINT, ends_in_cell ARRAY<BOOLEAN>, n_records ARRAY<BIGINT>"
 PIECE = "file_no BIGINT, record_no BIGINT, batch_no BIGINT, is_whole BOOLEAN, text BINARY"
 BATCH_BITS = 24
+# More than the records of one split of Spark's default size, 128 MB.
+HELD_BYTES = 192 << 20
 
 # How a split starts: in a cell or not, in which file, after how many records of that file and of
 # the files before it, and with which batch number.
@@ -115,6 +117,23 @@ def _summary_batches(separator: str, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _piece_batches(
     separator: str, starts: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The task's records, held back until its lines are all read or ``HELD_BYTES`` are waiting.
+
+    Bulk traffic in both directions at once can stall the socket between Spark and Python for good.
+    """
+    held, n_bytes = [], 0
+    for pieces in _cut_batches(separator, starts, batches):
+        held.append(pieces)
+        n_bytes += pieces.nbytes
+        if n_bytes >= HELD_BYTES:
+            yield from held
+            held, n_bytes = [], 0
+    yield from held
+
+
+def _cut_batches(
+    separator: str, starts: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The records of each batch. Its first and last may be parts; headers count as such."""
     for split, chunks in by_split(batches):
